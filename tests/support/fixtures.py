@@ -1,0 +1,76 @@
+"""The Spark session and the data sets on which the tests run."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+from functools import partial
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support import made_up
+from tests.support.compare import table
+from tillhouse.operators import joins, ordering
+from tillhouse.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    # A zone with summer time shows up any result that depends on the session's zone.
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York"}
+    session = build_session(
+        "local[*]", {**settings, "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def write_tables(spark: SparkSession, sample: Path, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Path]:
+    """Writes the given tables to a new folder, with the usual rules and contracts and all others empty."""
+
+    def write(**tables: list[dict]) -> Path:
+        return made_up.write_tables(tmp_path_factory.mktemp("tables"), **tables)
+
+    return partial(write, **{name: table(sample, name) for name in ("quality_rules", "column_contracts")})
+
+
+@pytest.fixture(scope="session")
+def awkward(write_tables: Callable[..., Path]) -> Path:
+    return write_tables(**made_up.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(write_tables: Callable[..., Path]) -> Path:
+    return write_tables()
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables take the paths meant for large ones: no broadcast, salted keys, many partitions."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def awkward_as_if_large(awkward: Path, as_if_large: None) -> Path:
+    return awkward
+
+
+@pytest.fixture(params=["sample", "awkward_as_if_large", "empty"])
+def folder(request: pytest.FixtureRequest) -> Path:
+    """Each data set in turn."""
+    return request.getfixturevalue(request.param)

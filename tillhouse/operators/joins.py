@@ -12,6 +12,9 @@ from tillhouse.functions.sql import named, one_of, quoted
 # A key with fewer rows than this is no burden for a single task.
 HOT_KEY_ROWS = 50_000
 
+# Salts are hashed to partitions, so it takes many of them to fill even a few partitions evenly.
+FEWEST_SALTS = 512
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for the rows is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -60,7 +63,7 @@ def spread_join(
     is_hot = hot_key_test(rows if typical_rows is None else typical_rows, on)
     if is_hot is None:
         return rows.join(side, list(on), how)
-    salts = 4 * shuffle_partitions(rows)
+    salts = max(FEWEST_SALTS, shuffle_partitions(rows))
     salt = f"if({is_hot}, pmod(hash({', '.join(map(quoted, spread_by))}), {salts}), 0)"
     copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"
     salted, copied = rows.select("*", *named(_salt=salt)), side.select("*", *named(_salt=copies))

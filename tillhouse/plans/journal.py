@@ -67,6 +67,9 @@ class Journal:
     def _labels(self) -> list[str]:
         return [label for label in self._plans.labels() if label.rpartition("-")[0] == self._job]
 
+    def is_empty(self) -> bool:
+        return not self._labels()
+
     def unfinished(self) -> Run | None:
         labels = self._labels()
         if not labels or self._archive.has(labels[-1]):

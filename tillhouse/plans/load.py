@@ -142,8 +142,8 @@ def load_oldest_batch(deliveries: Deliveries, contracts: Sequence[Contract], war
     files = Loader(deliveries, contracts, warehouse).load_next().files(spark)
     sizes = map_together(spark, lambda entity: warehouse[entity.table].count(), ENTITIES)
     table_rows = first_label((f"entity = {literal(entity.name)}", rows) for entity, rows in sizes.items())
-    counts = ("rows_read", "rows_rejected", "inserted", "updated")
-    return files.select("entity", "batch_ts", "status", *counts, *named(table_rows=f"bigint({table_rows})"), "unresolved")
+    counts = ("rows_read", "rows_rejected", "inserted", "updated", *named(table_rows=f"bigint({table_rows})"))
+    return files.select("entity", "batch_ts", "status", *counts, "unresolved")
 
 
 def _added(entity_name: str) -> str:

@@ -117,7 +117,9 @@ def _load_feed(spark: SparkSession, source: Source, out_dir: Location | None, en
 
     if interrupted := journal.unfinished():
         load(interrupted)
-    if waiting := journal.waiting(b for b, entities in deliveries.arrivals().items() if entity in entities):
+    waiting = journal.waiting(batch for batch, entities in deliveries.arrivals().items() if entity in entities)
+    # The first run also brings the derived columns of the seed up to date, so it runs even without batches.
+    if waiting or journal.is_empty():
         load(journal.begin(waiting))
     return warehouse
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import SparkSession
@@ -77,7 +77,7 @@ class Contract(Setting):
     is_required: bool = False
     is_unique: bool = False
     not_future: bool = False
-    coercions: Sequence[str] = ()
+    coercions: Sequence[str] = field(default_factory=list)
     min_length: int | None = None
     max_length: int | None = None
     max_digits: int | None = None

@@ -33,17 +33,18 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def scan_objects(spark: SparkSession, root: Location) -> DataFrame:
-    """The files under a folder in the shape of ``store_objects``; its subfolders are the buckets.
+def scan_objects(spark: SparkSession, root: Location, folders: Iterable[str]) -> DataFrame:
+    """The files in some folders of a store, such as its buckets, in the shape of ``store_objects``.
 
     A file is opened only by queries that use its content. Spark does not list files of no bytes.
     """
-    folder = SharedPath(spark, root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.uri)
+    store = SharedPath(spark, root)
+    present = [(store / folder).uri for folder in folders if (store / folder).exists()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
     types = ((f"endswith(lower(path), '{suffix}')", name) for suffix, name in CONTENT_TYPES.items())
     return files.select(
         *named(
-            object_path=f"substr(path, {len(folder.qualified()) + 2})",
+            object_path=f"substr(path, {len(store.qualified()) + 2})",
             last_modified="convert_timezone('UTC', cast(modificationTime AS timestamp_ntz))",
             content_type=first_label(types, "application/octet-stream"),
             content="string(content)",

@@ -24,14 +24,14 @@ from tillhouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def stream_sales_fact_append(
-    spark: SparkSession, folder: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Validate arriving sales, append each to the facts exactly once, and keep the rejected ones for review."""
-    warehouse, contracts = Warehouse(spark, out_dir, seed=folder), read_contracts(spark, folder)
+    warehouse, contracts = Warehouse(spark, out_dir, seed=source), read_contracts(spark, source)
     facts, quarantine = warehouse.facts(), warehouse.audit("rejected_rows")
 
     def store(sales: DataFrame, label: str) -> None:
-        feeds = {**read_feeds(spark, folder, with_parents(contracts, SALES)), SALES: sales}
+        feeds = {**read_feeds(spark, source, with_parents(contracts, SALES)), SALES: sales}
         checked = apply_contracts(SALES, feeds, contracts).stored()
         run_together(
             spark,
@@ -42,23 +42,23 @@ def stream_sales_fact_append(
     def is_stored(label: str) -> bool:
         return facts.has(label) and quarantine.has(label)
 
-    run_stream(read_stream(spark, folder, SALES.feed, pace), warehouse.root, "sales_stream", pace, store, is_stored)
+    run_stream(read_stream(spark, source, SALES.feed, pace), warehouse.root, "sales_stream", pace, store, is_stored)
     keys = ("customer_key", "product_key", "date_key")
     return facts.appended().select("sale_id", "batch_ts", *keys, "quantity", "net_amount")
 
 
 def stream_product_scd2(
-    spark: SparkSession, folder: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the product dimension and its history up to date, and return the versions added so far."""
-    warehouse, contracts = Warehouse(spark, out_dir, seed=folder), read_contracts(spark, folder)
+    warehouse, contracts = Warehouse(spark, out_dir, seed=source), read_contracts(spark, source)
     dimension = warehouse.dimension(PRODUCTS)
 
     def store(products: DataFrame, label: str) -> None:
         checked = apply_contracts(PRODUCTS, {PRODUCTS: products}, contracts)
         merge_dimension(warehouse, PRODUCTS, staged_rows(checked, now()), label)
 
-    arriving = read_stream(spark, folder, PRODUCTS.feed, pace)
+    arriving = read_stream(spark, source, PRODUCTS.feed, pace)
     run_stream(arriving, warehouse.root, "product_stream", pace, store, dimension.has)
     added = dimension.read().where(f"product_key > {highest_key(dimension.initial(), 'product_key')}")
     period = ("effective_date", "expiration_date", "is_current")

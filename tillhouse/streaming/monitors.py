@@ -24,11 +24,11 @@ RULE_COUNTS = LiveTable(
 
 
 def stream_rule_monitor(
-    spark: SparkSession, folder: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Running breach counts per batch for the rules that a sale can be tested against on its own."""
-    rules = [rule for rule in read_rules(spark, folder) if rule.judges_row_alone]
-    marked = apply_rules(SALES, {SALES: read_stream(spark, folder, SALES.feed, pace)}, rules)
+    rules = [rule for rule in read_rules(spark, source) if rule.judges_row_alone]
+    marked = apply_rules(SALES, {SALES: read_stream(spark, source, SALES.feed, pace)}, rules)
     breaches = array(f"count_if(array_contains({FINDINGS}, {n}))" for n in range(len(marked.findings)))
     counts = (
         marked.rows.groupBy("batch_ts")
@@ -47,13 +47,13 @@ def stream_rule_monitor(
 
 
 def stream_batch_completion(
-    spark: SparkSession, folder: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Add each batch to a stored queue, once, as soon as its third file has landed.
 
     The stream's state is one small row per batch, so the files may land any time apart.
     """
-    files = batch_files(read_stream(spark, folder, "store_objects", pace), [WAITING_BUCKET])
+    files = batch_files(read_stream(spark, source, "store_objects", pace), [WAITING_BUCKET])
     landed = ", ".join(f"min(if(entity = {literal(name)}, last_modified, NULL))" for name in ENTITY_BY_NAME)
     sizes = (f"max(if(entity = {literal(name)}, bigint(octet_length(content)), NULL))" for name in ENTITY_BY_NAME)
     # The sum of the sizes is null while a file is missing.

@@ -32,12 +32,12 @@ CUSTOMER_VALUE = LiveTable(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, folder: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Daily revenue and profit per category. A late sale corrects the day on which it was made."""
-    facts = dated(read_stream(spark, folder, "fact_sales", pace))
+    facts = dated(read_stream(spark, source, "fact_sales", pace))
     days = (
-        with_category(facts, read_table(spark, folder, "dim_products"), read_table(spark, folder, "fact_sales"))
+        with_category(facts, read_table(spark, source, "dim_products"), read_table(spark, source, "fact_sales"))
         .groupBy(*named(full_date="sale_day"), "category")
         .agg(
             *named(
@@ -52,12 +52,12 @@ def stream_daily_revenue(
 
 
 def stream_customer_value(
-    spark: SparkSession, folder: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each customer's lifetime value and segment, across all their versions."""
-    facts = dated(read_stream(spark, folder, "fact_sales", pace))
+    facts = dated(read_stream(spark, source, "fact_sales", pace))
     customers = (
-        with_customer_id(facts, read_table(spark, folder, "dim_customers"), read_table(spark, folder, "fact_sales"))
+        with_customer_id(facts, read_table(spark, source, "dim_customers"), read_table(spark, source, "fact_sales"))
         .groupBy("customer_id")
         .agg(
             *named(
