@@ -12,7 +12,7 @@ from tillhouse.functions.retail import discount_amount
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import date_key
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.ordering import highest_key, number_rows
+from tillhouse.operators.ordering import highest_key, number_in_place
 
 
 def key_timeline(entity: Entity, dimension: DataFrame, added: DataFrame | None = None) -> DataFrame:
@@ -35,8 +35,8 @@ def new_facts(
 ) -> DataFrame:
     """The facts for staged sales that are not stored yet. Of a sale sent twice the first delivery wins.
 
-    Each points at the customer and product versions that were current in its own batch, or at null. Keys are
-    given in the order of sale days, so the written files cover few days each and date filters can skip them.
+    Each points at the customer and product versions that were current in its own batch, or at null. The facts
+    of each partition come sorted by day, so that date filters can skip most of a written file.
     """
     delivery_no = "row_number() OVER (PARTITION BY sale_id ORDER BY batch_ts, row_id)"
     unseen = (
@@ -68,4 +68,4 @@ def new_facts(
         "batch_ts",
     )
     after = highest_key(facts, SALES.surrogate_key)
-    return number_rows(priced, ["date_key", "sale_id"], SALES.surrogate_key, after)
+    return number_in_place(priced, ["date_key", "sale_id"], SALES.surrogate_key, after)

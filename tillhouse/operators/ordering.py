@@ -26,13 +26,17 @@ def highest_key(table: DataFrame, key: str) -> int:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Add the column ``name``, counting on from ``after`` without gaps in an ``order`` that has no ties.
+    """Add the column ``name``, counting on from ``after`` without gaps in an ``order`` that has no ties."""
+    return number_in_place(rows.repartitionByRange(*order), order, name, after)
 
-    Each range of the order is numbered where it is sorted; the numbers are then shifted by the sizes of the
-    ranges before it. The ranges are stored first, since Spark picks other boundaries each time it sorts.
+
+def number_in_place(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Like :func:`number_rows`, but without a shuffle: the ``order`` holds only within each partition.
+
+    Each partition numbers its own rows, and the numbers are then shifted by the sizes of the partitions before
+    it. The rows are stored in between, since Spark may partition them differently the next time.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranges.select("*", *named(_place="monotonically_increasing_id()")))
+    placed = materialize(rows.sortWithinPartitions(*order).selectExpr("*", "monotonically_increasing_id() AS _place"))
     range_no = f"int(_place DIV {PARTITION_ID_STEP})"
     sizes = dict(placed.groupBy(F.expr(range_no)).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)

@@ -6,7 +6,7 @@ batches share one pass over the dimensions and the facts, with the result of loa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, datetime
 from functools import partial
@@ -47,15 +47,22 @@ class Progress:
 
 
 class Loader:
-    """Loads deliveries into a warehouse, each batch exactly once. ``as_of`` is the date of the views."""
+    """Loads deliveries into a warehouse, each batch exactly once.
+
+    ``after_load`` is called when a pass has stored its facts; the batches are archived only if it succeeds.
+    """
 
     def __init__(
-        self, deliveries: Deliveries, contracts: Sequence[Contract], warehouse: Warehouse, as_of: date = REPORT_DATE
+        self,
+        deliveries: Deliveries,
+        contracts: Sequence[Contract],
+        warehouse: Warehouse,
+        after_load: Callable[[], object] = lambda: None,
     ) -> None:
         self.deliveries = deliveries
         self.contracts = contracts
         self.warehouse = warehouse
-        self.as_of = as_of
+        self.after_load = after_load
         self._journal = Journal(warehouse, "warehouse_load")
 
     def load_next(self, max_batches: int | None = 1) -> Progress:
@@ -125,21 +132,20 @@ class Loader:
             partial(check_staging, warehouse, staged, self.contracts, run.batches, run.label),
         )
         sales = load[SALES]()
-        run_together(
-            spark,
-            partial(check_warehouse, warehouse, warehouse, now(), run.label),
-            partial(register_views, spark, warehouse, self.as_of),
-        )
+        run_together(spark, partial(check_warehouse, warehouse, warehouse, now(), run.label), self.after_load)
         return [*customers, *products, *sales]
 
 
-def load_oldest_batch(deliveries: Deliveries, contracts: Sequence[Contract], warehouse: Warehouse) -> DataFrame:
-    """Load the oldest complete batch that still waits, and return a row per entity; none if nothing waits.
+def load_oldest_batch(
+    deliveries: Deliveries, contracts: Sequence[Contract], warehouse: Warehouse, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Load the oldest complete batch that still waits and point the session's analytics views at the result.
 
-    A halted batch changes no warehouse table and stays waiting.
+    Returns a row per entity, or none if nothing waits. A halted batch changes no warehouse table and stays waiting.
     """
     spark = warehouse.spark
-    files = Loader(deliveries, contracts, warehouse).load_next().files(spark)
+    refresh_views = partial(register_views, spark, warehouse, as_of)
+    files = Loader(deliveries, contracts, warehouse, refresh_views).load_next().files(spark)
     sizes = map_together(spark, lambda entity: warehouse[entity.table].count(), ENTITIES)
     table_rows = first_label((f"entity = {literal(entity.name)}", rows) for entity, rows in sizes.items())
     counts = ("rows_read", "rows_rejected", "inserted", "updated", *named(table_rows=f"bigint({table_rows})"))
