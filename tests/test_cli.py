@@ -29,6 +29,7 @@ def test_deliveries_reach_the_dashboards(command, tmp_path):
     deliver(inbox, "20251118_120000", [3, 3])
 
     assert command("gate", inbox, root) == cli.HALTED
+    assert command("gate", inbox, root, "--no-profiles") == 0, "nothing new has arrived"
     assert command("load", root) == 0
     assert command("publish", root, "--as-of", "2025-06-30") == 0
     assert command("dashboards", root, "--grain", "year", "--save", tmp_path / "cards") == 0

@@ -12,6 +12,7 @@ from tests.support.made_up import customer, feed, sale
 from tillhouse.entities import CUSTOMERS, ENTITIES, PRODUCTS, SALES
 from tillhouse.plans import steps
 from tillhouse.plans.audit import staging_quality_checks
+from tillhouse.plans.halts import BatchHalted
 from tillhouse.plans.preload import preload_rejection_log, preload_validation_gate
 from tillhouse.quality.breaches import contract_violation_summary
 from tillhouse.settings.files import load_contracts, load_rules
@@ -133,6 +134,12 @@ def test_batches_are_judged_reported_and_handed_on(spark, folder, tmp_path):
         assert sum(part["summary"]["violations_by_column"].values()) == len(offenders)
 
 
+def test_a_halt_can_end_the_run_after_the_report(spark, write_tables, tmp_path):
+    with pytest.raises(BatchHalted, match="products of .*: empty_dataset"):
+        preload_validation_gate(spark, write_tables(sales_feed=feed([sale(1)])), tmp_path, fail_on_halt=True)
+    assert len(list(tmp_path.rglob("schema_val_*.json"))) == 1
+
+
 def test_staging_is_checked_batch_by_batch(spark, folder, tmp_path):
     results = staging_quality_checks(spark, folder, tmp_path).collect()
     batches = by_hand.grouped(contracted_rows(folder), "batch_ts")

@@ -66,6 +66,12 @@ def test_literals_come_back_unchanged(spark, value):
     assert evaluate(spark, literal(value), [None]) == [value]
 
 
+def test_a_declared_time_format_comes_before_iso(spark):
+    sent = [" 09.03.2025 02:30", "2025-03-09", "30.02.2025 10:00", "soon"]
+    expected = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9), None, None]
+    assert evaluate(spark, times.to_timestamp("v", "dd.MM.yyyy HH:mm"), sent) == expected
+
+
 def test_only_real_days_are_date_keys(spark):
     keys = list(range(20230000, 20250200))
     days = [date(2023, 12, 1) + timedelta(n) for n in range(397)]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import fits_broadcast, look_up, spread_join
+from tillhouse.operators.joins import look_up, spread_join
 from tillhouse.operators.ordering import number_rows, with_previous
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.tables import small_frame
 
 

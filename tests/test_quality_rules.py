@@ -11,7 +11,8 @@ from tests.support.compare import assert_records, assert_rows, table
 from tests.support.made_up import BATCHES, customer, feed, product, sale, uuid
 from tillhouse.entities import ENTITY_BY_NAME, SALES
 from tillhouse.operators.rules import apply_rules
-from tillhouse.plans.gate import GateFailed, ingestion_gate_all_or_nothing, ingestion_quality_gate
+from tillhouse.plans.gate import ingestion_gate_all_or_nothing, ingestion_quality_gate
+from tillhouse.plans.halts import BatchHalted
 from tillhouse.quality import breaches
 from tillhouse.settings.model import Rule
 from tillhouse.sources.tables import read_feeds
@@ -130,7 +131,7 @@ def test_gate_writes_every_row_once_and_reports(spark, folder, tmp_path):
 
 
 def test_gate_fails_after_writing_and_a_rerun_adds_nothing(spark, awkward, tmp_path):
-    with pytest.raises(GateFailed, match="critical"):
+    with pytest.raises(BatchHalted, match="critical"):
         ingestion_quality_gate(spark, awkward, tmp_path, fail_on_halt=True)
     written = sorted(tmp_path.rglob("*"))
     assert len(list(tmp_path.rglob("dq_report_*.json"))) == 6

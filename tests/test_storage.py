@@ -10,8 +10,8 @@ import pytest
 from tests.support import made_up
 from tests.support.compare import assert_rows
 from tillhouse.entities import CUSTOMERS
-from tillhouse.session import SPARK_ERRORS
-from tillhouse.sources.files import SharedPath, checkpoint_root, materialize
+from tillhouse.session import SPARK_ERRORS, run_together
+from tillhouse.sources.files import SharedPath, checkpoint_root, materialize, scratch_scope
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from tillhouse.sources.tables import read_table, small_frame
@@ -71,6 +71,15 @@ def test_scratch_lies_in_the_shared_folder(spark, rows):
     assert Path(urlparse(file).path).is_relative_to(urlparse(checkpoint_root(spark).uri).path)
 
 
+def test_a_scope_drops_its_own_scratch_and_no_other(spark, rows):
+    lasting = materialize(rows((1, "a")))
+    with scratch_scope(spark):
+        [[file]] = run_together(spark, lambda: materialize(rows((2, "b"))).inputFiles())
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert_rows(lasting, [(1, "a")])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

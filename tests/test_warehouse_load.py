@@ -1,5 +1,6 @@
 """Loading dimensions and facts, against a model that takes one row and one batch at a time."""
 
+import json
 from itertools import count
 
 import pytest
@@ -171,6 +172,10 @@ def test_landed_files_are_loaded_one_batch_at_a_time(spark, tmp_path):
     for _ in range(2):
         assert load()["customers"] == (BATCHES[2], "halted", 2, 0, 0, 0, 1, 0)
     assert "missing_required_columns" in warehouse["etl_runs"].where("status = 'failed'").first().error_message
+    [report] = tmp_path.rglob("schema_val_*_halted.json")
+    summaries = {name: part["summary"] for name, part in json.loads(report.read_text())["entities"].items()}
+    assert "unit_price" in summaries["products"]["missing_columns"]
+    assert summaries["sales"]["extra_columns"] == ["opt_in"]
 
     deliver(PRODUCTS, 2, [product(1)])
     mended = load()

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.filters import NO_FILTERS, Filters
 from tillhouse.analytics.star import (
     ORDERS,
     ORDERS_OF_SUBTOTALS,
@@ -29,6 +30,7 @@ from tillhouse.sources.tables import Source, read_table
 
 _PROFILE = ("customer_id", "full_name", "city", "state", "country", "age_group")
 _SPENDING = {"spent": "sum(net_amount)", "priced": "count(net_amount)"}
+_REPEAT_RATE = percent("count_if(orders > 1)", "count(orders)", 6)
 
 
 def _spending_by_version(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,11 +124,15 @@ def customer_retention_cohorts(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def _located_spending(spark: SparkSession, source: Source) -> DataFrame:
+    versions = subtotals(read_orders(spark, source), "customer_key", **_SPENDING, orders=ORDERS)
+    return versions.join(read_table(spark, source, "dim_customers"), "customer_key")
+
+
 def geo_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, revenue and the share of repeat customers for each state and city, undated sales included."""
-    versions = subtotals(read_orders(spark, source), "customer_key", **_SPENDING, orders=ORDERS)
     return (
-        versions.join(read_table(spark, source, "dim_customers"), "customer_key")
+        _located_spending(spark, source)
         .groupBy("state", "city")
         .agg(
             *named(
@@ -134,10 +140,28 @@ def geo_performance(spark: SparkSession, source: Source) -> DataFrame:
                 active_customers="count(orders)",
                 net_revenue=money_total("spent"),
                 avg_order_value=f"coalesce({ratio('sum(spent)', 'sum(priced)')}, 0.00)",
-                repeat_customer_rate_pct=percent("count_if(orders > 1)", "count(orders)", 6),
+                repeat_customer_rate_pct=_REPEAT_RATE,
+            )
+        )
+    )
+
+
+def revenue_by_state(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Revenue and orders of each state, with the plain mean of its cities' repeat rates."""
+    states = (
+        _located_spending(spark, source)
+        .groupBy("state", "city", "repeated_id")
+        .agg(*named(single_orders="sum(single_orders)", spent="sum(spent)", rate=_REPEAT_RATE))
+        .groupBy("state")
+        .agg(
+            *named(
+                net_revenue=money_total("spent"),
+                total_orders=ORDERS_OF_SUBTOTALS,
+                repeat_customer_rate_pct=mean("sum(rate)", "count(rate)"),
             )
         )
     )
+    return filters.apply(states)
 
 
 def active_customers_approx(spark: SparkSession, source: Source) -> DataFrame:

@@ -133,11 +133,6 @@ def category_performance_by_grain(
     return CARDS["category_performance_by_grain"].answer(periods, filters)
 
 
-def revenue_by_state(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Revenue, orders and the mean repeat rate of the cities, for each state."""
-    return CARDS["revenue_by_state"].answer(customers.geo_performance(spark, source), filters)
-
-
 def repeat_rate_by_geography(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
     """The 100 cities with the highest share of repeat customers."""
     cities = CARDS["repeat_rate_by_geography"].answer(customers.geo_performance(spark, source), filters)

@@ -18,9 +18,13 @@ from tillhouse.functions.sql import literal, named
 from tillhouse.operators.calendar import FIRST_DAY
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.scd2 import in_force_at
+from tillhouse.operators.sizing import share_out
 from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import Source, read_table
 
+# This many months fit the bits of a long.
+_ERA_MONTHS = 60
+
 
 def customer_as_of_snapshot(
     spark: SparkSession, source: Source, moment: datetime = datetime(2025, 1, 1)
@@ -37,55 +41,90 @@ def customer_as_of_snapshot(
     )
 
 
-def _months_in_force(products: DataFrame, first: date, last: date) -> DataFrame:
-    """One row per version and ``period_month`` in which it is in force at some midnight from first to last.
-
-    ``from_day`` and ``to_day`` are the first and last such midnights of that month.
-    """
+def _midnights_in_force(versions: DataFrame, first: date, last: date) -> DataFrame:
+    """Add ``starts`` and ``ends``: the first and last day, within limits, at whose midnight a version is in force."""
 
     def day_before(time: str) -> str:
         return f"date({time} - INTERVAL 1 MICROSECOND)"
 
-    spans = products.select(
-        "*",
-        *named(
-            starts=f"greatest(date_add({day_before('effective_date')}, 1), {literal(first)})",
-            ends=f"least({day_before('expiration_date')}, {literal(last)})",
-        ),
-    ).where("starts <= ends")
-    later_months = "12 * (year(ends) - year(starts)) + month(ends) - month(starts)"
-    return spans.selectExpr("*", f"explode(sequence(0, {later_months})) AS month_no").select(
-        "*",
-        *named(
-            period_month="add_months(trunc(starts, 'month'), month_no)",
-            from_day="greatest(starts, period_month)",
-            to_day="least(ends, last_day(period_month))",
-        ),
-    )
+    starts = f"greatest(date_add({day_before('effective_date')}, 1), {literal(first)})"
+    ends = f"least({day_before('expiration_date')}, {literal(last)})"
+    return versions.select("*", *named(starts=starts, ends=ends)).where("starts <= ends")
+
+
+def _month_no(day: str) -> str:
+    return f"(12 * year({day}) + month({day}) - 1)"
+
+
+def _month_start(month_no: str) -> str:
+    return f"make_date({month_no} DIV 12, {month_no} % 12 + 1, 1)"
 
 
 def monthly_inventory_value(
     spark: SparkSession, source: Source, first: date = date(2023, 7, 1), last: date = REPORT_DATE
 ) -> DataFrame:
-    """The stock of each category at the start of every month, rebuilt from the product history."""
+    """The stock of each category at the start of every month, rebuilt from the product history.
+
+    A version carries the months in which it is in force as bits, five years to an ``era``, and loses those
+    that a later version claims. Only the totals per category and set of months are expanded into rows.
+    """
+    first_month, last_month = f"({_month_no('starts - 1')} + 1)", _month_no("ends")
+    from_bit = f"greatest({first_month} - {_ERA_MONTHS} * era, 0)"
+    to_bit = f"least({last_month} - {_ERA_MONTHS} * era, {_ERA_MONTHS - 1})"
     version = "struct(effective_date, product_key, category, stock_quantity, cost_price, unit_price)"
-    return (
-        _months_in_force(read_table(spark, source, "dim_products"), first, last)
-        .where("from_day = period_month")
-        .groupBy(*named(snapshot_date="period_month"), "product_id")
+    # Of the versions with the same months only the latest can count, which bounds the window.
+    claims = (
+        _midnights_in_force(read_table(spark, source, "dim_products"), first, last)
+        .where(f"{first_month} <= {last_month}")
+        .selectExpr("*", f"explode(sequence({first_month} DIV {_ERA_MONTHS}, {last_month} DIV {_ERA_MONTHS})) AS era")
+        .groupBy("product_id", "era", *named(months=f"shiftleft(2L, int({to_bit})) - shiftleft(1L, int({from_bit}))"))
         .agg(*named(version=f"max({version})"))
-        .select("snapshot_date", "version.*")
-        .groupBy("snapshot_date", *named(category=category_or_unknown("category")))
+        .select("product_id", "era", "months", "version.*")
+    )
+    claimed = """bit_or(months) OVER (PARTITION BY product_id, era ORDER BY effective_date DESC, product_key DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    subtotals = (
+        claims.select("*", *named(held=f"months & ~coalesce({claimed}, 0)"))
+        .groupBy("era", "held", *named(category=category_or_unknown("category")))
         .agg(
             *named(
                 products="count(*)",
-                stock_units=total("stock_quantity"),
-                cost_value=money_total("stock_quantity * cost_price"),
-                sales_value=money_total("stock_quantity * unit_price"),
+                units="sum(stock_quantity)",
+                at_cost="sum(stock_quantity * cost_price)",
+                at_price="sum(stock_quantity * unit_price)",
                 stockouts="count_if(stock_quantity <= 0)",
             )
         )
     )
+    return (
+        subtotals.selectExpr("*", f"explode(sequence(0, {_ERA_MONTHS - 1})) AS bit")
+        .where("getbit(held, bit) = 1")
+        .groupBy(*named(snapshot_date=_month_start(f"({_ERA_MONTHS} * era + bit)")), "category")
+        .agg(
+            *named(
+                products="sum(products)",
+                stock_units=total("units"),
+                cost_value=money_total("at_cost"),
+                sales_value=money_total("at_price"),
+                stockouts="sum(stockouts)",
+            )
+        )
+    )
+
+
+def _spans_by_month(products: DataFrame, first: date, last: date) -> DataFrame:
+    """Per product and ``period_month``, the ``spans`` of days that its versions cover, each with its latest."""
+    months = f"explode(sequence({_month_no('starts')}, {_month_no('ends')})) AS month_no"
+    days = named(from_day="greatest(starts, period_month)", to_day="least(ends, last_day(period_month))")
+    return (
+        _midnights_in_force(share_out(products, "product_key"), first, last)
+        .selectExpr("*", months)
+        .select("*", *named(period_month=_month_start("month_no")))
+        .groupBy("product_id", "period_month", *days)
+        .agg(*named(version="max(struct(effective_date, product_key, cost_price))"))
+        .groupBy("product_id", "period_month")
+        .agg(*named(spans="collect_list(struct(version, from_day, to_day))"))
+    )
 
 
 def point_in_time_cost_restatement(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,13 +137,7 @@ def point_in_time_cost_restatement(spark: SparkSession, source: Source) -> DataF
     products = read_table(spark, source, "dim_products")
     facts = dated(read_table(spark, source, "fact_sales")).select("sale_key", "product_key", "quantity", "sale_day")
     [(first, last)] = facts.selectExpr("min(sale_day)", "max(sale_day)").collect()
-    spans = materialize(
-        _months_in_force(products, first or FIRST_DAY, last or FIRST_DAY)
-        .groupBy("product_id", "period_month", "from_day", "to_day")
-        .agg(*named(version="max(struct(effective_date, product_key, cost_price))"))
-        .groupBy("product_id", "period_month")
-        .agg(*named(spans="collect_list(struct(version, from_day, to_day))"))
-    )
+    spans = materialize(_spans_by_month(products, first or FIRST_DAY, last or FIRST_DAY))
     booked_versions = products.select(
         "product_key", "product_id", "cost_price", *named(category=category_or_unknown("category"))
     )

@@ -1,4 +1,4 @@
--- The totals of each state's cities, and the mean of their repeat rates.
+-- Revenue and orders of each state, and the mean of its cities' repeat rates.
 WITH versions AS (
     SELECT customer_key, count(DISTINCT sale_id) AS orders FROM fact_sales GROUP BY customer_key
 ),
@@ -11,7 +11,9 @@ cities AS (
     FROM fact_sales JOIN dim_customers USING (customer_key) JOIN versions USING (customer_key)
     GROUP BY state, city
 )
-SELECT state, sum(net_revenue)::DECIMAL(18,2) AS net_revenue, sum(total_orders)::BIGINT AS total_orders,
+SELECT state, sum(net_revenue)::DECIMAL(18,2) AS net_revenue,
+    (SELECT count(DISTINCT sale_id) FROM fact_sales JOIN dim_customers c USING (customer_key)
+        WHERE c.state IS NOT DISTINCT FROM cities.state) AS total_orders,
     avg(repeat_customer_rate_pct) AS repeat_customer_rate_pct
 FROM cities
 GROUP BY state

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,16 @@ from tillhouse.analytics.models import analytics_models_publish, published_model
 from tillhouse.catalog import QUERIES
 from tillhouse.clock import now
 from tillhouse.functions.times import GRAINS
+from tillhouse.operators.contracts import MAX_REJECTED_PCT
+from tillhouse.operators.rules import MAX_QUARANTINE_PCT
 from tillhouse.plans.audit import record_reports
-from tillhouse.plans.gate import GateFailed, raise_on_failure, run_gate
+from tillhouse.plans.gate import run_gate, unreported
+from tillhouse.plans.halts import BatchHalted, raise_on_halt
 from tillhouse.plans.load import Loader
 from tillhouse.session import build_session
 from tillhouse.settings.files import STANDARD_CONTRACTS, STANDARD_RULES, load_contracts, load_rules
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.landing import LandingZone, complete_batches
 from tillhouse.sources.objects import WAITING_BUCKET, scan_objects
 from tillhouse.sources.reports import GATE_REPORT_FOLDER, gate_reports
 from tillhouse.sources.warehouse import Warehouse
@@ -48,17 +52,25 @@ def _filters(options: argparse.Namespace) -> Filters:
 
 
 def gate(options: argparse.Namespace) -> int:
-    """Test the CSV deliveries in INBOX against the quality rules and publish the clean rows under ROOT."""
+    """Test the new, complete batches in INBOX against the quality rules and publish the clean rows under ROOT."""
     spark = build_session()
     inbox, warehouse = LandingZone(SharedPath(spark, options.inbox)), Warehouse(spark, options.root)
-    feeds = inbox.extract(inbox.arrivals()).feeds
-    files = run_gate(feeds, load_rules(options.rules), warehouse.root, all_or_nothing=options.all_or_nothing)
+    arrivals = inbox.arrivals()
+    batches = list(arrivals) if options.everything else unreported(complete_batches(arrivals), warehouse.root)
+    files = run_gate(
+        inbox.extract(batches).feeds,
+        load_rules(options.rules),
+        warehouse.root,
+        all_or_nothing=options.all_or_nothing,
+        max_quarantine_pct=options.max_quarantine_pct,
+        with_profiles=options.profiles,
+    )
     record_reports(warehouse, gate_reports(scan_objects(spark, options.root, [GATE_REPORT_FOLDER])))
     shown = ("batch_ts", "entity", "total_rows", "quarantined_rows", "halt_cause", "overall_status", "uploaded")
     _output(files.select(*shown).orderBy("batch_ts", "entity"), options)
     try:
-        raise_on_failure(files)
-    except GateFailed as failure:
+        raise_on_halt(files)
+    except BatchHalted as failure:
         log.error("halted: %s", failure)
         return HALTED
     return 0
@@ -68,7 +80,8 @@ def load(options: argparse.Namespace) -> int:
     """Load the complete batches that wait under ROOT into its warehouse, oldest first."""
     warehouse = Warehouse(build_session(), options.root, options.seed)
     waiting = LandingZone(warehouse.root / WAITING_BUCKET)
-    files = Loader(waiting, load_contracts(options.contracts), warehouse).load_backlog(options.batches_per_pass)
+    loader = Loader(waiting, load_contracts(options.contracts), warehouse, max_rejected_pct=options.max_rejected_pct)
+    files = loader.load_backlog(options.batches_per_pass)
     _output(files.orderBy("batch_ts", "entity"), options)
     return 0 if files.where("status = 'halted'").isEmpty() else HALTED
 
@@ -134,10 +147,14 @@ def _parser() -> argparse.ArgumentParser:
     gating.add_argument("root", metavar="ROOT")
     gating.add_argument("--rules", type=Path, default=STANDARD_RULES, metavar="TOML")
     gating.add_argument("--all-or-nothing", action="store_true", help="publish only batches without a bad row")
+    gating.add_argument("--everything", action="store_true", help="also take incomplete and reported batches")
+    gating.add_argument("--no-profiles", dest="profiles", action="store_false", help="leave out the column profiles")
+    gating.add_argument("--max-quarantine-pct", type=Decimal, default=MAX_QUARANTINE_PCT, metavar="PCT")
 
     loading = add(load, stored, shown)
     loading.add_argument("--contracts", type=Path, default=STANDARD_CONTRACTS, metavar="TOML")
     loading.add_argument("--batches-per-pass", type=int, metavar="N", help="default: all that wait")
+    loading.add_argument("--max-rejected-pct", type=Decimal, default=MAX_REJECTED_PCT, metavar="PCT")
 
     add(publish, stored, dated, shown)
     add(dashboards, filtered, shown).add_argument("root", metavar="ROOT")

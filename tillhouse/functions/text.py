@@ -16,6 +16,8 @@ WHITE_SPACE = (
 TRUE_WORDS = ("true", "1", "yes", "t", "y")
 FALSE_WORDS = ("false", "0", "no", "f", "n")
 
+_ONE_CAPITALISED_WORD = r"[A-Z][a-z]*+\z"
+
 
 def _starts_visibly(text: str) -> str:
     """Whether the text starts with printable ASCII. Nearly all do, and it takes two byte comparisons."""
@@ -52,7 +54,8 @@ def title_case(text: str) -> str:
     ``initcap`` starts words only at spaces, so each run borrows a space for the call.
     """
     spaced = rf"regexp_replace({text}, r'\p{{L}}+', ' $0')"
-    return rf"regexp_replace(initcap({spaced}), r' (?=\p{{L}})', '')"
+    capitalised = rf"regexp_replace(initcap({spaced}), r' (?=\p{{L}})', '')"
+    return f"if({matches(text, _ONE_CAPITALISED_WORD)}, {text}, {capitalised})"
 
 
 def matches(text: str, pattern: str) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import date
 
 from tillhouse.functions.sql import array, first_label, literal, struct
-from tillhouse.functions.text import matches, trimmed_match
+from tillhouse.functions.text import matches, trim, trimmed_match
 
 _YEAR = "(?<year>(?!0000)[0-9]{4})"
 _MONTH = "(?<month>[0-9]{2})"
@@ -27,14 +27,22 @@ DAY_LAYOUTS = {
 GRAINS = ("day", "week", "month", "quarter", "year")
 
 
-def to_timestamp(text: str) -> str:
-    """An ISO day or time, with up to six decimals and no zone."""
+def formatted_time(text: str, time_format: str) -> str:
+    """Text read by a Spark datetime pattern such as ``dd.MM.yyyy HH:mm``."""
+    # Read as UTC, the text cannot fall into a gap of the session's zone.
+    instant = f"try_to_timestamp({text} || ' Z', {literal(f'{time_format} X')})"
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+
+
+def to_timestamp(text: str, time_format: str | None = None) -> str:
+    """A time in the given format or else an ISO day or time, with up to six decimals and no zone."""
     iso_text = trimmed_match(text, rf"{_ISO_DAY}(?:{_CLOCK}(?:\.[0-9]{{1,6}})?)?")
-    return f"try_cast({iso_text} AS timestamp_ntz)"
+    iso_time = f"try_cast({iso_text} AS timestamp_ntz)"
+    return f"coalesce({formatted_time(trim(text), time_format)}, {iso_time})" if time_format else iso_time
 
 
-def to_date(text: str) -> str:
-    return f"cast({to_timestamp(text)} AS date)"
+def to_date(text: str, time_format: str | None = None) -> str:
+    return f"cast({to_timestamp(text, time_format)} AS date)"
 
 
 def leading_iso_day(text: str) -> str:

@@ -20,6 +20,7 @@ from tillhouse.functions.sql import first_label, literal, named, one_of, outside
 from tillhouse.operators.columns import with_computed
 from tillhouse.operators.findings import Finding, MarkedRows
 from tillhouse.operators.keys import KeyTests
+from tillhouse.operators.sizing import share_out
 from tillhouse.settings.model import Contract, Severity, for_entity
 from tillhouse.sources.tables import Feeds, union_all
 
@@ -61,9 +62,9 @@ def _as_type(contract: Contract, value: str) -> str:
         case "decimal":
             return numbers.to_decimal(value, contract.max_digits or WIDEST_DECIMAL)
         case "timestamp":
-            return times.to_timestamp(value)
+            return times.to_timestamp(value, contract.time_format)
         case "date":
-            return times.to_date(value)
+            return times.to_date(value, contract.time_format)
         case "boolean":
             return text.to_boolean(value)
     too_long = outside(f"length({value})", None, contract.max_length)
@@ -86,11 +87,16 @@ def apply_contracts(
         *_cross_findings(declared),
     ]
     kept = [*rows.columns, "_coercions", *(f"_misfit_{field}" for field in declared)]
-    return MarkedRows.mark(entity, _type_fields(keys.add_to(rows), declared), findings, kept)
+    # The key tests scan the feed again, so the fields that they do not need are typed after them.
+    keyed = {field: c for field, c in declared.items() if c.is_unique or c.ref_entity}
+    others = {field: c for field, c in declared.items() if field not in keyed}
+    untyped = share_out(rows, "row_id").selectExpr("*", "0 AS _coercions")
+    typed = _type_fields(keys.add_to(_type_fields(untyped, keyed)), others)
+    return MarkedRows.mark(entity, typed, findings, kept)
 
 
 def _type_fields(rows: DataFrame, declared: dict[str, Contract]) -> DataFrame:
-    """Replace each field by its typed value.
+    """Replace each of the declared fields by its typed value.
 
     Text that does not fit its type is kept in ``_misfit_<field>``; ``_coercions`` counts the fields whose
     text the coercions changed.
@@ -105,12 +111,10 @@ def _type_fields(rows: DataFrame, declared: dict[str, Contract]) -> DataFrame:
         f"_misfit_{field}": f"if(_typed_{field} IS NOT NULL OR {text.is_blank(value)}, NULL, {value})"
         for field, value in texts.items()
     }
-    changed = " + ".join(f"int(NOT {texts[field]} <=> {field})" for field in coerced) or "0"
-    return with_computed(typed, {**misfits, "_coercions": changed}).selectExpr(
-        *(f"_typed_{column} AS {column}" if column in declared else column for column in rows.columns),
-        *misfits,
-        "_coercions",
-    )
+    replaced = {field: f"_typed_{field}" for field in declared}
+    replaced["_coercions"] = " + ".join(["_coercions", *(f"int(NOT {texts[f]} <=> {f})" for f in coerced)])
+    columns = (f"{replaced.get(column, column)} AS {column}" for column in rows.columns)
+    return with_computed(typed, misfits).selectExpr(*columns, *misfits)
 
 
 def _declared_fields(entity: Entity, contracts: Sequence[Contract]) -> dict[str, Contract]:
@@ -130,7 +134,7 @@ def _field_findings(contract: Contract, keys: KeyTests) -> Iterator[Finding]:
     if contract.is_required:
         yield constraint("not_null", Severity.HIGH, f"{field} IS NULL AND _misfit_{field} IS NULL")
     if contract.is_unique:
-        yield constraint("unique", Severity.HIGH, f"{keys.first_copy(typed_value(contract))} < row_id")
+        yield constraint("unique", Severity.HIGH, f"{keys.first_copy(field)} < row_id")
     if data_type in ("integer", "decimal"):
         yield constraint("range_check", Severity.HIGH, outside(field, *contract.limits(Decimal)))
     if data_type in ("date", "timestamp"):
@@ -154,7 +158,7 @@ def _reference_findings(
     field, parent = contract.column_name, ENTITY_BY_NAME.get(contract.ref_entity)
     if parent in feeds:
         parent_id = _declared_fields(parent, contracts)[parent.own_id]
-        orphan = keys.orphan(typed_value(contract), feeds[parent], typed_value(parent_id))
+        orphan = keys.orphan(field, feeds[parent], typed_value(parent_id))
         yield Finding("foreign_key", "referential_integrity", Severity.HIGH, field, orphan)
         unavailable = f"NOT {orphan}"
     else:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES, Entity
 from tillhouse.functions.retail import discount_amount
@@ -13,6 +14,7 @@ from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import date_key
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import highest_key, number_in_place
+from tillhouse.operators.sizing import fits_broadcast
 
 
 def key_timeline(entity: Entity, dimension: DataFrame, added: DataFrame | None = None) -> DataFrame:
@@ -38,21 +40,13 @@ def new_facts(
     Each points at the customer and product versions that were current in its own batch, or at null. The facts
     of each partition come sorted by day, so that date filters can skip most of a written file.
     """
-    delivery_no = "row_number() OVER (PARTITION BY sale_id ORDER BY batch_ts, row_id)"
-    unseen = (
-        staged.withColumnRenamed("source_id", "sale_id")
-        .select("*", *named(delivery_no=delivery_no))
-        .where("delivery_no = 1 AND sale_id IS NOT NULL")
-        .join(facts.select("sale_id").distinct(), "sale_id", "left_anti")
-    )
     keys = {
         key: f"array_max(filter({key}s, k -> k.since IS NULL OR k.since <= batch_ts)).key"
         for key in (entity.surrogate_key for entity in timelines)
     }
     sides = [(timeline, [entity.own_id]) for entity, timeline in timelines.items()]
-    priced = look_up(unseen, ["sale_id"], sides).select(
-        "sale_id",
-        *named(**keys, date_key=date_key("sale_date")),
+    priced = look_up(staged, ["batch_ts", "row_id"], sides).select(
+        *named(sale_id="source_id", **keys, date_key=date_key("sale_date")),
         "quantity",
         "unit_price",
         "total_amount",
@@ -66,6 +60,21 @@ def new_facts(
         "row_hash",
         *named(created_at=literal(loaded_at)),
         "batch_ts",
+        "row_id",
+    )
+    unseen = (
+        priced.selectExpr("*", "row_number() OVER (PARTITION BY sale_id ORDER BY batch_ts, row_id) AS delivery_no")
+        .where("delivery_no = 1 AND sale_id IS NOT NULL")
+        .drop("row_id", "delivery_no")
+        .join(_stored_ids(facts, staged.selectExpr("source_id AS sale_id")), "sale_id", "left_anti")
     )
     after = highest_key(facts, SALES.surrogate_key)
-    return number_in_place(priced, ["date_key", "sale_id"], SALES.surrogate_key, after)
+    return number_in_place(unseen, ["date_key", "sale_id"], SALES.surrogate_key, after)
+
+
+def _stored_ids(facts: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored sale ids; for a small delivery just those that it repeats, so that the rest is never shuffled."""
+    ids = facts.select("sale_id")
+    if fits_broadcast(delivered):
+        ids = ids.join(F.broadcast(delivered), "sale_id", "left_semi")
+    return ids.distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, one_of, quoted
+from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
 
 # A key with fewer rows than this is no burden for a single task.
 HOT_KEY_ROWS = 50_000
@@ -16,19 +17,6 @@ HOT_KEY_ROWS = 50_000
 FEWEST_SALTS = 512
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That size comes from the files behind the rows and takes no credit for filters or grouping.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> str | None:
     """A condition that holds for every key too frequent for one task, or None if there is no such key.
 

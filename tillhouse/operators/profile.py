@@ -8,6 +8,7 @@ from tillhouse.entities import Entity
 from tillhouse.functions.numbers import number_text, percent
 from tillhouse.functions.sketches import distinct_sketch, estimated_distinct
 from tillhouse.functions.sql import array, literal, named, one_of, struct
+from tillhouse.operators.sizing import share_out
 
 # The texts that a profile counts as missing, besides null. Nothing is trimmed.
 MISSING_WORDS = ("", "None")
@@ -24,7 +25,8 @@ def column_profile(entity: Entity, rows: DataFrame) -> DataFrame:
     however often it occurs. Lengths are given only for fields without any number.
     """
     value_counts = (
-        rows.selectExpr("batch_ts", f"posexplode({array(map(_present, entity.fields))}) AS (field_no, value)")
+        share_out(rows, "row_id")
+        .selectExpr("batch_ts", f"posexplode({array(map(_present, entity.fields))}) AS (field_no, value)")
         .groupBy("batch_ts", "field_no", "value")
         .agg(*named(copies="count(*)"))
         .select("*", *named(number=f"double({number_text('value')})", size="length(value)"))
@@ -69,10 +71,11 @@ def sketched_profile(entity: Entity, rows: DataFrame) -> DataFrame:
         struct(
             column_name=literal(field),
             total_rows="count(*)",
-            non_null_count=f"count({_present(field)})",
-            approx_unique_count=estimated_distinct(distinct_sketch(_present(field))),
+            non_null_count=f"count({field})",
+            approx_unique_count=estimated_distinct(distinct_sketch(field)),
         )
         for field in entity.fields
     )
-    measured = rows.agg(*named(profiles=array(profiles)))
+    present = rows.select(*named(**{field: _present(field) for field in entity.fields}))
+    measured = present.agg(*named(profiles=array(profiles)))
     return measured.selectExpr(f"{literal(entity.name)} AS entity", "inline(profiles)").where("total_rows > 0")

@@ -20,6 +20,7 @@ from tillhouse.operators.columns import with_computed
 from tillhouse.operators.findings import Finding, MarkedRows
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.keys import KeyTests
+from tillhouse.operators.sizing import share_out
 from tillhouse.settings.model import Rule, Severity, for_entity
 from tillhouse.sources.tables import Feeds
 
@@ -47,7 +48,7 @@ def apply_rules(entity: Entity, feeds: Feeds, rules: Sequence[Rule]) -> MarkedRo
         for rule in for_entity(rules, entity)
         if not rule.judges_file
     ]
-    prepared = with_computed(tests.keys.add_to(rows), tests.readings)
+    prepared = with_computed(tests.keys.add_to(share_out(rows, "row_id")), tests.readings)
     return MarkedRows.mark(entity, prepared, findings, keep=rows.columns)
 
 
@@ -81,6 +82,8 @@ class _RowTests:
             case "range":
                 number = self._read(numbers.number_text, field)
                 return f"({number} IS NULL OR {numbers.number_outside(number, *rule.limits(Decimal))})"
+            case "date_format" if rule.time_format:
+                return f"{times.formatted_time(field, rule.time_format)} IS NULL"
             case "date_format":
                 return f"{times.leading_iso_day(field)} IS NULL"
             case "date_range":

@@ -12,7 +12,8 @@ A file that is already there stays as it is, so running the gate again leaves no
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
@@ -24,21 +25,18 @@ from tillhouse.functions.sql import first_label, literal, named, struct
 from tillhouse.operators import rules as rule_ops
 from tillhouse.operators.findings import MarkedRows
 from tillhouse.operators.profile import column_profile
+from tillhouse.plans.halts import raise_on_halt
 from tillhouse.session import map_together, run_together
 from tillhouse.settings.model import Rule, Severity, read_rules
-from tillhouse.sources.files import Location, SharedPath, materialize, output_folder
-from tillhouse.sources.landing import FILE_STAMP, LandingZone, write_csv_files
+from tillhouse.sources.files import Location, SharedPath, materialize, output_folder, scratch_scope
+from tillhouse.sources.landing import FILE_STAMP, LandingZone, stamped_time, write_csv_files
 from tillhouse.sources.objects import QUARANTINE_BUCKET, WAITING_BUCKET
 from tillhouse.sources.reports import GATE_REPORT_FOLDER, write_reports
-from tillhouse.sources.tables import Feeds, Source, read_feeds, union_all
+from tillhouse.sources.tables import Feeds, Source, read_feeds, settled, union_all
 
 _FILE = ["batch_ts", "entity"]
 
 
-class GateFailed(RuntimeError):
-    """The gate halted a file. Its quarantine files and reports have been written."""
-
-
 def run_gate(
     feeds: Feeds,
     rules: Sequence[Rule],
@@ -46,33 +44,42 @@ def run_gate(
     *,
     all_or_nothing: bool = False,
     max_quarantine_pct: Decimal = rule_ops.MAX_QUARANTINE_PCT,
+    with_profiles: bool = True,
 ) -> DataFrame:
     """Run the gate and return its verdict on each file, with the batch's ``overall_status`` and ``uploaded``.
 
-    With ``all_or_nothing``, a batch that has any bad row or halt gets a report and no other file.
+    With ``all_or_nothing``, a batch that has any bad row or halt gets a report and no other file. The column
+    profiles in the reports count distinct values exactly, which makes them the gate's largest shuffle.
     """
     spark = store.spark
-    marked = map_together(spark, lambda entity: rule_ops.apply_rules(entity, feeds, rules).stored(), feeds)
     statuses = [
         ("count(halt_cause) OVER (PARTITION BY batch_ts) > 0", "FAIL"),
         ("sum(quarantined_rows) OVER (PARTITION BY batch_ts) > 0", "WARN"),
     ]
-    files = materialize(
-        union_all(rule_ops.judge_files(rows, rules, max_quarantine_pct) for rows in marked.values())
-        .select("*", *named(overall_status=first_label(statuses, "PASS")))
-        .select("*", *named(uploaded="overall_status = 'PASS'" if all_or_nothing else "true"))
-    )
-    uploads = (
-        partial(upload, rows, files.where("uploaded"), store)
-        for rows in marked.values()
-        for upload in (_publish_clean, _quarantine)
-    )
-    reports, *_ = run_together(spark, lambda: materialize(_reports(files, marked.values())), *uploads)
-    # A report is written last, so whoever sees it can rely on the batch's files.
-    write_reports(reports, store / GATE_REPORT_FOLDER)
+    with scratch_scope(spark):
+        marked = map_together(spark, lambda e: rule_ops.apply_rules(e, feeds, rules).stored(), feeds).values()
+        files = settled(
+            union_all(rule_ops.judge_files(rows, rules, max_quarantine_pct) for rows in marked)
+            .select("*", *named(overall_status=first_label(statuses, "PASS")))
+            .select("*", *named(uploaded="overall_status = 'PASS'" if all_or_nothing else "true"))
+        )
+        uploaded = files.where("uploaded")
+        reports, *_ = run_together(
+            spark,
+            lambda: materialize(_reports(files, marked, with_profiles)),
+            *(partial(upload, rows, uploaded, store) for rows in marked for upload in (_publish_clean, _quarantine)),
+        )
+        # A report is written last, so whoever sees it can rely on the batch's files.
+        write_reports(reports, store / GATE_REPORT_FOLDER)
     return files
 
 
+def unreported(batches: Iterable[datetime], store: SharedPath) -> list[datetime]:
+    """Those of the batches that the gate has not finished with."""
+    reported = {stamped_time(name, "dq_report_", ".json") for name in (store / GATE_REPORT_FOLDER).names()}
+    return [batch for batch in batches if batch not in reported]
+
+
 def _publish_clean(marked: MarkedRows, files: DataFrame, store: SharedPath) -> None:
     clean = rule_ops.route_rows(marked, files).where("route = 'clean'")
     LandingZone(store / WAITING_BUCKET).publish(marked.entity, clean)
@@ -86,7 +93,7 @@ def _quarantine(marked: MarkedRows, files: DataFrame, store: SharedPath) -> None
     write_csv_files(held.select(*columns, *file), store / QUARANTINE_BUCKET / entity.name)
 
 
-def _reports(files: DataFrame, marked: Iterable[MarkedRows]) -> DataFrame:
+def _reports(files: DataFrame, marked: Collection[MarkedRows], with_profiles: bool) -> DataFrame:
     """One report per batch. Its lists have an entry per rule or field, so their size is fixed."""
     by_severity = ", ".join(f"'{severity}', {severity.lower()}_count" for severity in Severity)
     summary = struct(
@@ -102,7 +109,10 @@ def _reports(files: DataFrame, marked: Iterable[MarkedRows]) -> DataFrame:
         halt_reason="concat_ws(': ', halt_cause, halt_rule || ' in row ' || halt_row_id)",
         violations_by_severity=f"map({by_severity})",
     )
-    part = struct(summary=summary, violation_details="coalesce(details, array())", profile="profile")
+    part = {"summary": summary, "violation_details": "coalesce(details, array())"}
+    described = files.join(_violation_details(files, marked), _FILE, "left")
+    if with_profiles:
+        part["profile"], described = "profile", described.join(_profiles(marked), _FILE)
     totals = struct(
         total_rows="sum(total_rows)",
         total_clean="sum(clean_rows)",
@@ -110,10 +120,8 @@ def _reports(files: DataFrame, marked: Iterable[MarkedRows]) -> DataFrame:
         overall_pass_rate=percent("sum(clean_rows)", "sum(total_rows)"),
     )
     return (
-        files.join(_violation_details(files, marked), _FILE, "left")
-        .join(_profiles(marked), _FILE)
-        .groupBy("batch_ts", "uploaded", "overall_status")
-        .agg(*named(totals=totals, entities=f"map_from_entries(collect_list(struct(entity, {part})))"))
+        described.groupBy("batch_ts", "uploaded", "overall_status")
+        .agg(*named(totals=totals, entities=f"map_from_entries(collect_list(struct(entity, {struct(**part)})))"))
         .select(
             *named(
                 file=f"'dq_report_' || {FILE_STAMP} || '.json'",
@@ -148,23 +156,16 @@ def _profiles(marked: Iterable[MarkedRows]) -> DataFrame:
     return columns.groupBy(*_FILE).agg(*named(profile=by_column))
 
 
-def raise_on_failure(files: DataFrame) -> None:
-    """End a scheduled run in :class:`GateFailed` if any batch among the gate's verdicts is FAIL."""
-    halted = files.where("halt_cause IS NOT NULL").select(*_FILE, "halt_cause").collect()
-    if halted:
-        raise GateFailed("; ".join(f"{entity} of {batch}: {cause}" for batch, entity, cause in sorted(halted)))
-
-
 def ingestion_quality_gate(
     spark: SparkSession, source: Source, out_dir: Location | None = None, fail_on_halt: bool = False
 ) -> DataFrame:
     """Publish clean rows, quarantine bad ones, halt bad files and report on every batch.
 
-    Returns one row per file. With ``fail_on_halt`` a halt raises :class:`GateFailed` after all is written.
+    Returns one row per file. With ``fail_on_halt`` a halt raises ``BatchHalted`` after all is written.
     """
     files = run_gate(read_feeds(spark, source), read_rules(spark, source), output_folder(spark, out_dir))
     if fail_on_halt:
-        raise_on_failure(files)
+        raise_on_halt(files)
     counts = ("total_rows", "clean_rows", "quarantined_rows", "warning_rows")
     return files.select(*_FILE, *counts, "pass_rate", "halt_cause", "overall_status")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tillhouse.clock import REPORT_DATE, now
 from tillhouse.entities import DIMENSIONS, ENTITIES, SALES
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.functions.sql import first_label, literal, named
+from tillhouse.operators.contracts import MAX_REJECTED_PCT
 from tillhouse.plans.audit import check_staging, check_warehouse
 from tillhouse.plans.gate import run_gate
 from tillhouse.plans.journal import FileOutcome, Journal, Run
@@ -25,7 +27,7 @@ from tillhouse.plans.preload import Validation, record_validation, stage, valida
 from tillhouse.plans.steps import load_staged
 from tillhouse.session import map_together, run_together
 from tillhouse.settings.model import Contract, read_contracts, read_rules
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, scratch_scope
 from tillhouse.sources.landing import Deliveries, FeedTables, LandingZone, complete_batches
 from tillhouse.sources.objects import WAITING_BUCKET
 from tillhouse.sources.tables import Source, read_feeds, small_frame
@@ -58,11 +60,13 @@ class Loader:
         contracts: Sequence[Contract],
         warehouse: Warehouse,
         after_load: Callable[[], object] = lambda: None,
+        max_rejected_pct: Decimal = MAX_REJECTED_PCT,
     ) -> None:
         self.deliveries = deliveries
         self.contracts = contracts
         self.warehouse = warehouse
         self.after_load = after_load
+        self.max_rejected_pct = max_rejected_pct
         self._journal = Journal(warehouse, "warehouse_load")
 
     def load_next(self, max_batches: int | None = 1) -> Progress:
@@ -97,7 +101,11 @@ class Loader:
     def _load(self, batches: Sequence[datetime], interrupted: Run | None = None) -> Progress:
         if not batches:
             return Progress()
-        validation = validate_batches(self.deliveries, batches, self.contracts)
+        with scratch_scope(self.warehouse.spark):
+            validation = validate_batches(self.deliveries, batches, self.contracts, self.max_rejected_pct)
+            return self._load_validated(batches, validation, interrupted)
+
+    def _load_validated(self, batches: Sequence[datetime], validation: Validation, interrupted: Run | None) -> Progress:
         verdicts = sorted(validation.files.collect(), key=lambda file: (file.batch_ts, file.entity))
         files = [FileOutcome(f.batch_ts, f.entity, f.total_rows, f.rejected_rows) for f in verdicts]
         # The batches of an interrupted pass were accepted when it began, and may be partly stored.

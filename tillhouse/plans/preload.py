@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,18 @@ from tillhouse.functions.identifiers import audit_id
 from tillhouse.functions.numbers import percent
 from tillhouse.functions.sql import any_of, literal, named, one_of, struct
 from tillhouse.functions.times import batch_stamp, time_of_stamp
-from tillhouse.operators.contracts import apply_contracts, judge_batches, rejected_rows
+from tillhouse.operators.contracts import MAX_REJECTED_PCT, apply_contracts, judge_batches, rejected_rows
 from tillhouse.operators.findings import MarkedRows
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.staging import staged_rows
+from tillhouse.plans.halts import raise_on_halt
 from tillhouse.session import map_together, run_together
 from tillhouse.settings.model import Contract, for_entity, read_contracts
 from tillhouse.sources import objects
-from tillhouse.sources.files import Location, materialize
+from tillhouse.sources.files import Location, materialize, scratch_scope
 from tillhouse.sources.landing import FILE_STAMP, Deliveries, FeedTables
 from tillhouse.sources.reports import write_reports
-from tillhouse.sources.tables import Feeds, Source, read_feeds, read_table, small_frame, union_all
+from tillhouse.sources.tables import Feeds, Source, read_feeds, read_table, settled, small_frame, union_all
 from tillhouse.sources.warehouse import Warehouse
 
 REPORT_FOLDER = "processed-data/schema-validation"
@@ -34,6 +36,8 @@ REPORT_FOLDER = "processed-data/schema-validation"
 REPORTED_VIOLATIONS = 50
 
 _FILE = ["batch_ts", "entity"]
+_STRUCTURE = """batch_ts timestamp_ntz, entity string, lacks_required boolean, missing_columns array<string>,
+    extra_columns array<string>"""
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,22 @@ def _required(contracts: Sequence[Contract], entity: Entity) -> set[str]:
 
 
 def validate_batches(
-    deliveries: Deliveries, batches: Sequence[datetime], contracts: Sequence[Contract]
+    deliveries: Deliveries,
+    batches: Sequence[datetime],
+    contracts: Sequence[Contract],
+    max_rejected_pct: Decimal = MAX_REJECTED_PCT,
 ) -> Validation:
-    """Validate batches in one pass. A file that a batch lacks counts as empty."""
+    """Validate batches in one pass. A file that a batch lacks counts as empty; undeclared columns are ignored."""
     spark, extract = deliveries.spark, deliveries.extract(batches)
     checked = _check_feeds(spark, extract.feeds, contracts)
-    expected = (
-        (batch, entity.name, not _required(contracts, entity).isdisjoint(extract.absent(batch, entity)))
-        for batch in batches
-        for entity in ENTITIES
-    )
-    files = small_frame(spark, expected, "batch_ts timestamp_ntz, entity string, lacks_required boolean")
-    return Validation(checked, materialize(judge_batches(checked.values(), files)))
+
+    def structure(batch: datetime, entity: Entity) -> tuple:
+        header = extract.header(batch, entity)
+        drift = (sorted(entity.fields.keys() - header), sorted(header - entity.fields.keys()))
+        return batch, entity.name, not _required(contracts, entity) <= header, *drift
+
+    files = small_frame(spark, (structure(batch, entity) for batch in batches for entity in ENTITIES), _STRUCTURE)
+    return Validation(checked, settled(judge_batches(checked.values(), files, max_rejected_pct=max_rejected_pct)))
 
 
 def rejection_entries(checked: Iterable[MarkedRows], stamp: str = batch_stamp("batch_ts")) -> DataFrame:
@@ -147,6 +155,8 @@ def _reports(validation: Validation) -> DataFrame:
         coercions_applied="coercions_applied",
         batch_halted="halt_cause IS NOT NULL",
         halt_reason="coalesce(halt_cause, '')",
+        missing_columns="missing_columns",
+        extra_columns="extra_columns",
         violations_by_phase="coalesce(by_phase, map())",
         violations_by_column="coalesce(by_column, map())",
     )
@@ -174,16 +184,24 @@ def _reports(validation: Validation) -> DataFrame:
     )
 
 
-def preload_validation_gate(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Decide PASS, WARN or HALT for every batch, and stage the valid rows of those that do not halt."""
+def preload_validation_gate(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, fail_on_halt: bool = False
+) -> DataFrame:
+    """Decide PASS, WARN or HALT for every batch, and stage the valid rows of those that do not halt.
+
+    With ``fail_on_halt`` a halt raises ``BatchHalted`` after all is written.
+    """
     warehouse, deliveries = Warehouse(spark, out_dir), FeedTables(spark, read_feeds(spark, source))
-    validation = validate_batches(deliveries, list(deliveries.arrivals()), read_contracts(spark, source))
-    passed = {file.batch_ts for file in validation.files.where("overall_status != 'HALT'").collect()}
-    run_together(
-        spark,
-        partial(record_validation, validation, warehouse),
-        partial(stage, validation.only(passed).checked, warehouse),
-    )
+    with scratch_scope(spark):
+        validation = validate_batches(deliveries, list(deliveries.arrivals()), read_contracts(spark, source))
+        passed = {file.batch_ts for file in validation.files.where("overall_status != 'HALT'").collect()}
+        run_together(
+            spark,
+            partial(record_validation, validation, warehouse),
+            partial(stage, validation.only(passed).checked, warehouse),
+        )
+    if fail_on_halt:
+        raise_on_halt(validation.files)
     counts = ("total_rows", "valid_rows", "rejected_rows", "coercions_applied")
     return validation.files.select(*_FILE, *counts, "pass_rate", "halt_cause", "overall_status")
 

@@ -24,7 +24,7 @@ from tillhouse.operators.facts import key_timeline, new_facts
 from tillhouse.plans.journal import FileOutcome, Journal, Run
 from tillhouse.plans.preload import stage
 from tillhouse.settings.model import read_contracts, with_parents
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import Location, scratch_scope
 from tillhouse.sources.landing import FeedTables
 from tillhouse.sources.tables import Source, read_feeds, read_table
 from tillhouse.sources.warehouse import Warehouse
@@ -109,7 +109,7 @@ def _load_feed(spark: SparkSession, source: Source, out_dir: Location | None, en
 
     def load(run: Run) -> None:
         files = [FileOutcome(batch, entity.name) for batch in run.batches]
-        with journal.logging_failure(files):
+        with journal.logging_failure(files), scratch_scope(spark):
             checked = apply_contracts(entity, deliveries.extract(run.batches).feeds, contracts)
             staged = stage({entity: checked}, warehouse, run.label)[entity]
             outcomes = load_staged(warehouse, entity, staged, run.label, files)

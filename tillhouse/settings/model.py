@@ -33,7 +33,10 @@ KEY_RULE_TYPES = ("unique", "referential")
 
 @dataclass(frozen=True, kw_only=True)
 class Setting:
-    """The constraints that both a rule and a contract can state about an entity."""
+    """The constraints that both a rule and a contract can state about an entity.
+
+    ``time_format`` is a Spark datetime pattern for senders who do not write ISO times. Only TOML files can set it.
+    """
 
     entity: str
     min_value: str | None = None
@@ -42,6 +45,7 @@ class Setting:
     allowed_values: Sequence[str] | None = None
     ref_entity: str | None = None
     expression: str | None = None
+    time_format: str | None = None
 
     def limits[T](self, read: Callable[[str], T]) -> tuple[T | None, T | None]:
         """The inclusive limits, read as numbers or days."""

@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,14 +81,6 @@ class SharedPath:
             system, path = folder._resolve()
             system.delete(path, True)
 
-    def temporary(self) -> SharedPath:
-        """A new subfolder that is dropped when the Spark application ends."""
-        folder = self / f"tillhouse-scratch-{uuid4().hex}"
-        system, path = folder._resolve()
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-        return folder
-
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
     """The shared folder that the cluster names for checkpoints; only local mode may do without one."""
@@ -108,12 +101,30 @@ def output_folder(spark: SparkSession, out_dir: Location | None) -> SharedPath:
     return SharedPath(spark, out_dir)
 
 
+_scratch: ContextVar[SharedPath | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop, when the block ends, the tables that :func:`materialize` made within it."""
+    with checkpoint_root(spark).draft() as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a Parquet table under the checkpoint folder, and read them from there.
 
     Unlike a cache, the result outlives lost executors, has no lineage, and tells the planner its true size.
+    It lasts until the enclosing :func:`scratch_scope` ends or, outside of one, until the application does.
     """
-    spark = rows.sparkSession
-    folder = checkpoint_root(spark).temporary()
-    rows.write.mode("append").parquet(folder.uri)
+    spark, scope = rows.sparkSession, _scratch.get()
+    folder = (scope or checkpoint_root(spark)) / f"tillhouse-scratch-{uuid4().hex}"
+    rows.write.parquet(folder.uri)
+    if scope is None:
+        system, path = folder._resolve()
+        system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder.uri)

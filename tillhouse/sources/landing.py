@@ -37,13 +37,13 @@ FILE_STAMP = "translate(string(batch_ts), ' -:', '_')"
 
 @dataclass(frozen=True)
 class Extract:
-    """The records of some batches, and per file the fields that its header lacks."""
+    """The records of some batches and, for those that came as CSV, the header of each file."""
 
     feeds: Feeds
-    absent_fields: Mapping[tuple[datetime, Entity], set[str]] = field(default_factory=dict)
+    headers: Mapping[tuple[datetime, Entity], Sequence[str]] = field(default_factory=dict)
 
-    def absent(self, batch: datetime, entity: Entity) -> set[str]:
-        return self.absent_fields.get((batch, entity), set())
+    def header(self, batch: datetime, entity: Entity) -> set[str]:
+        return set(self.headers.get((batch, entity), entity.fields))
 
 
 class Deliveries(Protocol):
@@ -99,7 +99,7 @@ class LandingZone:
             (batch, entity): self._folder / entity.name / name
             for entity in ENTITIES
             for name in (self._folder / entity.name).names()
-            if (batch := _delivery_time(entity, name))
+            if (batch := stamped_time(name, f"{entity.name}_", ".csv"))
         }
 
     def arrivals(self) -> dict[datetime, set[Entity]]:
@@ -107,20 +107,18 @@ class LandingZone:
 
     def extract(self, batches: Collection[datetime]) -> Extract:
         """Read each file by its own header, every field as text; files with equal headers share a scan."""
+        files = {file: path for file, path in self._files().items() if file[0] in batches}
+        headers = {file: _header(path) for file, path in files.items()}
         layouts = {entity: defaultdict(list) for entity in ENTITIES}
-        absent_fields = {}
-        for (batch, entity), path in self._files().items():
-            if batch in batches:
-                header = _header(path)
-                layouts[entity][header].append(path)
-                absent_fields[batch, entity] = set(entity.fields) - set(header)
+        for (batch, entity), header in headers.items():
+            layouts[entity][header].append(files[batch, entity])
 
         def read(entity: Entity) -> DataFrame:
             scans = [self._scan(entity, header, paths) for header, paths in layouts[entity].items() if header]
             # Storing the records fixes their row ids, and spares later passes the CSV parsing.
             return materialize(union_all(scans)) if scans else small_frame(self.spark, [], SCHEMAS[entity.feed])
 
-        return Extract(map_together(self.spark, read, ENTITIES), absent_fields)
+        return Extract(map_together(self.spark, read, ENTITIES), headers)
 
     def _scan(self, entity: Entity, header: Sequence[str], paths: Sequence[SharedPath]) -> DataFrame:
         cells = {name: f"coalesce(cell_{n}, '')" for n, name in enumerate(header)}
@@ -155,8 +153,9 @@ def write_csv_files(rows: DataFrame, folder: SharedPath) -> None:
             written.publish_as(folder / name)
 
 
-def _delivery_time(entity: Entity, name: str) -> datetime | None:
-    match = re.fullmatch(rf"{entity.name}_(\d{{8}})_(\d{{6}}(?:\.\d{{1,6}})?)\.csv", name, re.ASCII)
+def stamped_time(name: str, prefix: str, suffix: str) -> datetime | None:
+    """The time in a name made of prefix, :data:`FILE_STAMP` and suffix; None for any other name."""
+    match = re.fullmatch(re.escape(prefix) + r"(\d{8})_(\d{6}(?:\.\d{1,6})?)" + re.escape(suffix), name, re.ASCII)
     try:
         return match and datetime.fromisoformat("T".join(match.groups()))
     except ValueError:

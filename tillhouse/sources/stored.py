@@ -43,8 +43,8 @@ class _StoredTable:
             self._conform(rows).write.parquet(draft.uri)
             draft.publish_as(self.folder / name)
 
-    def _scan(self, *names: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / n).uri for n in names))
+    def _scan(self, name: str) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet((self.folder / name).uri)
 
     def initial(self) -> DataFrame:
         """The table before the first write."""
@@ -74,12 +74,13 @@ class AppendTable(_StoredTable):
 
     def append_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
         """Add those rows whose key no earlier write has, which is safe to repeat even without a label."""
-        self.append(rows.join(self.appended(), list(key), "left_anti") if self.labels() else rows, label)
+        self.append(rows.join(self.appended(), list(key), "left_anti"), label)
 
     def appended(self) -> DataFrame:
         """The rows added since the seed."""
-        names = self.folder.names()
-        return self._scan(*names) if names else small_frame(self.folder.spark, [], self.schema)
+        if not self.folder.exists():
+            return small_frame(self.folder.spark, [], self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.uri, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         return self.appended() if self._seed is None else self.initial().unionByName(self.appended())

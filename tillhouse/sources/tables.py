@@ -110,6 +110,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def settled(summary: DataFrame) -> DataFrame:
+    """Compute a summary of one row per delivered file now, and keep it in the session."""
+    return small_frame(summary.sparkSession, summary.collect(), summary.schema.toNullable())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType) -> DataFrame:
     """A few bookkeeping rows as a DataFrame. Going through Arrow spares the start of Python workers."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

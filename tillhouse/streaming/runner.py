@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Location, SharedPath
+from tillhouse.sources.files import Location, SharedPath, scratch_scope
 from tillhouse.sources.stored import KeyedTable
 from tillhouse.sources.tables import SCHEMAS, table_path
 
@@ -59,7 +59,8 @@ def run_stream(
             # A stream saves its state only for micro-batches that were computed in full.
             batch.write.format("noop").mode("append").save()
         else:
-            store(batch, label)
+            with scratch_scope(root.spark):
+                store(batch, label)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
