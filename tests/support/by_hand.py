@@ -288,13 +288,13 @@ def contracted_rows(folder: Path, raw_rows: list[dict] | None = None, batch: str
                 values = [_as_time(row[field]) for field in fields]
                 if None not in values and not holds(*values):
                     found.append(("*", contract["cross_rule"], "HIGH"))
-        hashed = "|".join(_hash_text(row[field]) for field in entity.hashed_fields)
+        hashed = "|".join(as_text(row[field]) for field in entity.hashed_fields)
         row["change_hash"] = row["row_hash"] or hashlib.md5(hashed.encode()).hexdigest()
         row["violations"], row["valid"] = found, all(severity != "HIGH" for _, _, severity in found)
     return rows
 
 
-def _hash_text(value: object) -> str:
+def as_text(value: object) -> str:
     if isinstance(value, datetime) and value.microsecond:
         return str(value).rstrip("0")
     return "" if value is None else str(value)

@@ -14,7 +14,7 @@ from tillhouse.plans import steps
 from tillhouse.plans.audit import staging_quality_checks
 from tillhouse.plans.halts import BatchHalted
 from tillhouse.plans.preload import preload_rejection_log, preload_validation_gate
-from tillhouse.quality.breaches import contract_violation_summary
+from tillhouse.quality.breaches import contract_violation_records, contract_violation_summary
 from tillhouse.settings.files import load_contracts, load_rules
 from tillhouse.settings.model import read_contracts, read_rules
 from tillhouse.sources.warehouse import Warehouse
@@ -48,6 +48,20 @@ def test_standard_settings_equal_the_tables(spark, sample):
     assert load_contracts() == read_contracts(spark, sample)
 
 
+def test_every_violation_is_recorded_with_its_value(spark, folder):
+    def shown(row, column):
+        if row.get(column) is not None:
+            return by_hand.as_text(row[column])
+        return row["texts"][column] if by_hand.trim(row["texts"].get(column) or "") else None
+
+    expected = [
+        (row["entity"], row["row_id"], column, name, row["batch_ts"], phase(column, name), severity, shown(row, column))
+        for row in contracted_rows(folder)
+        for column, name, severity in row["violations"]
+    ]
+    assert_rows(contract_violation_records(spark, folder), expected)
+
+
 def test_violations_are_counted(spark, folder):
     assert_rows(contract_violation_summary(spark, folder), violation_counts(folder))
 

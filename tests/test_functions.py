@@ -94,6 +94,8 @@ def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
 def test_formulas_know_a_small_vocabulary(spark):
     formula = bind_formula("max(x, 2) == 2 and not len('a b') < abs(min(x, 0))", {"x": "v"})
     assert evaluate(spark, formula, [1, 3, -4], "int") == [True, False, False]
+    formula = bind_formula("0.1 < 0.3 / x <= 0.3 or x in (7, -8)", {"x": "v"})
+    assert evaluate(spark, formula, [0, 1, 3, -8], "int") == [None, True, False, True]
     for forbidden in ("x; DROP", "x -- note", "current_user()", "`y` > 1"):
         with pytest.raises(ValueError):
             bind_formula(forbidden, {"x": "v"})

@@ -1,51 +1,74 @@
 """Cross-field conditions such as ``cost_price <= unit_price``, as rules and contracts state them.
 
-Spark parses and evaluates them. This module only points their field names at typed values and refuses
-everything else that SQL could say, since settings must not run subqueries or arbitrary functions.
+A formula is written like a Python expression and evaluated by Spark. It may use fields, constants, arithmetic,
+comparisons, ``in``, ``and``, ``or``, ``not`` and a few functions. Anything else is refused, since settings must
+not be able to run subqueries or code.
 """
 
 from __future__ import annotations
 
-import re
+import ast
 from collections.abc import Mapping
+from decimal import Decimal
 
-# The words that a formula may use besides field names, with their Spark SQL spelling.
-VOCABULARY = {
-    "abs": "abs",
-    "len": "length",
-    "min": "least",
-    "max": "greatest",
-    "and": "AND",
-    "or": "OR",
-    "not": "NOT",
-    "true": "true",
-    "false": "false",
+from tillhouse.functions.sql import literal
+
+_FUNCTIONS = {"abs": "abs", "len": "length", "min": "least", "max": "greatest"}
+_ARITHMETIC = {
+    ast.Add: "({} + {})",
+    ast.Sub: "({} - {})",
+    ast.Mult: "({} * {})",
+    ast.Div: "try_divide({}, {})",
+    ast.Mod: "try_mod({}, {})",
+}
+_COMPARISONS = {
+    ast.Eq: "=",
+    ast.NotEq: "!=",
+    ast.Lt: "<",
+    ast.LtE: "<=",
+    ast.Gt: ">",
+    ast.GtE: ">=",
+    ast.In: "IN",
+    ast.NotIn: "NOT IN",
 }
 
-_TOKEN = re.compile(
-    r"(?P<word>[A-Za-z_]\w*)"
-    r"|(?P<plain>\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|'[^'\\$]*'|(?!--|/\*)[-+*/%<>=!(),\s])"
-    r"|."
-)
+
+def _parsed(formula: str) -> ast.expr:
+    try:
+        return ast.parse(formula.strip(), mode="eval").body
+    except SyntaxError as error:
+        raise ValueError(f"the formula {formula!r} is not an expression") from error
 
 
-def formula_fields(formula: str) -> list[str]:
-    """The field names in a formula, each once."""
-    words = (token["word"] for token in _TOKEN.finditer(formula) if token["word"])
-    return list(dict.fromkeys(word for word in words if word.lower() not in VOCABULARY))
+def formula_names(formula: str) -> set[str]:
+    """The names of the fields and functions in a formula."""
+    return {node.id for node in ast.walk(_parsed(formula)) if isinstance(node, ast.Name)}
 
 
 def bind_formula(formula: str, values: Mapping[str, str]) -> str:
-    """The formula as Spark SQL, with each field replaced by its expression in ``values``."""
-
-    def translate(token: re.Match[str]) -> str:
-        text = token[0]
-        if token["plain"]:
-            return text
-        if text in values:
-            return f"({values[text]})"
-        if text.lower() in VOCABULARY:
-            return VOCABULARY[text.lower()]
-        raise ValueError(f"{text!r} is not allowed in the formula {formula!r}")
-
-    return f"({_TOKEN.sub(translate, formula)})"
+    """The formula as Spark SQL, with each field replaced by its entry in ``values``. Dividing by zero gives null."""
+
+    def sql(node: ast.expr) -> str:
+        match node:
+            case ast.Name(field) if field in values:
+                return values[field]
+            case ast.Constant(value):
+                return literal(Decimal(str(value)) if isinstance(value, float) else value)
+            case ast.Tuple(items) | ast.List(items):
+                return f"({', '.join(map(sql, items))})"
+            case ast.Call(ast.Name(name), arguments, []) if name in _FUNCTIONS:
+                return f"{_FUNCTIONS[name]}({', '.join(map(sql, arguments))})"
+            case ast.BinOp(left, operator, right) if type(operator) in _ARITHMETIC:
+                return _ARITHMETIC[type(operator)].format(sql(left), sql(right))
+            case ast.UnaryOp(ast.USub(), operand):
+                return f"(-{sql(operand)})"
+            case ast.UnaryOp(ast.Not(), operand):
+                return f"(NOT {sql(operand)})"
+            case ast.BoolOp(operator, conditions):
+                return f"({(' AND ' if isinstance(operator, ast.And) else ' OR ').join(map(sql, conditions))})"
+            case ast.Compare(first, operators, others) if all(type(o) in _COMPARISONS for o in operators):
+                links = zip([first, *others], operators, others, strict=False)
+                return f"({' AND '.join(f'{sql(a)} {_COMPARISONS[type(o)]} {sql(b)}' for a, o, b in links)})"
+        raise ValueError(f"{ast.unparse(node)!r} is not allowed in the formula {formula!r}")
+
+    return sql(_parsed(formula))

@@ -75,5 +75,5 @@ def percent(part: str, whole: str, digits: int = 5) -> str:
 
 
 def mean(value_sum: str, value_count: str) -> str:
-    """An unrounded mean from an exact sum, so that it does not depend on the order of the rows."""
-    return f"try_divide(double({value_sum}), {value_count})"
+    """The nearest double to the mean of amounts with two decimals, whatever the order of the rows."""
+    return f"try_divide(double(100 * {value_sum}), 100 * {value_count})"

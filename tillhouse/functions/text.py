@@ -24,14 +24,17 @@ def _starts_visibly(text: str) -> str:
     return f"({text} >= '!' AND {text} < '~')"
 
 
+def _is_bare(text: str) -> str:
+    return f"({_starts_visibly(text)} AND {_starts_visibly(f'substr({text}, -1)')})"
+
+
 def _strip(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
 def trim(text: str) -> str:
     """Remove all Unicode white space at both ends; Spark's own ``trim`` removes only spaces."""
-    is_bare = f"{_starts_visibly(text)} AND {_starts_visibly(f'substr({text}, -1)')}"
-    return f"if({is_bare}, {text}, {_strip(text)})"
+    return f"if({_is_bare(text)}, {text}, {_strip(text)})"
 
 
 def is_blank(text: str, or_one_of: Sequence[str] = ()) -> str:
@@ -66,7 +69,8 @@ def matches(text: str, pattern: str) -> str:
 def trimmed_match(text: str, pattern: str) -> str:
     """The trimmed text if all of it fits the pattern, else null."""
     whole = rf"(?:{pattern})\z"
-    return f"CASE WHEN {matches(text, whole)} THEN {text} WHEN {matches(_strip(text), whole)} THEN {_strip(text)} END"
+    is_padded_match = f"NOT {_is_bare(text)} AND {matches(_strip(text), whole)}"
+    return f"CASE WHEN {matches(text, whole)} THEN {text} WHEN {is_padded_match} THEN {_strip(text)} END"
 
 
 def to_boolean(text: str) -> str:

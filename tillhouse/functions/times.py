@@ -89,9 +89,14 @@ def is_key_between(key: str, first: date, last: date) -> str:
     return f"({in_range} AND {key} DIV 100 % 100 = month({day_of_key(key)}))"
 
 
+def exact_stamp(time: str) -> str:
+    """A time as ``YYYYMMDD_HHMMSS``, followed by any fraction of a second."""
+    return f"replace(replace(replace(string({time}), '-'), ':'), ' ', '_')"
+
+
 def batch_stamp(time: str) -> str:
     """A time as ``YYYYMMDD_HHMMSS``."""
-    return f"translate(left(string({time}), 19), ' -:', '_')"
+    return f"left({exact_stamp(time)}, 15)"
 
 
 def time_of_stamp(stamp: str) -> str:

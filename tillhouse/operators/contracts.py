@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITY_BY_NAME, Entity
 from tillhouse.functions import identifiers, numbers, text, times
@@ -21,6 +22,7 @@ from tillhouse.operators.columns import with_computed
 from tillhouse.operators.findings import Finding, MarkedRows
 from tillhouse.operators.keys import KeyTests
 from tillhouse.operators.sizing import share_out
+from tillhouse.session import run_together
 from tillhouse.settings.model import Contract, Severity, for_entity
 from tillhouse.sources.tables import Feeds, union_all
 
@@ -95,6 +97,11 @@ def apply_contracts(
     return MarkedRows.mark(entity, typed, findings, kept)
 
 
+def check_feeds(spark: SparkSession, feeds: Feeds, contracts: Sequence[Contract]) -> list[MarkedRows]:
+    """:func:`apply_contracts` for every feed, with their key tests run side by side."""
+    return run_together(spark, *(partial(apply_contracts, entity, feeds, contracts) for entity in feeds))
+
+
 def _type_fields(rows: DataFrame, declared: dict[str, Contract]) -> DataFrame:
     """Replace each of the declared fields by its typed value.
 
@@ -181,13 +188,15 @@ def valid_rows(checked: MarkedRows) -> DataFrame:
     return checked.rows.where(f"NOT {checked.has(Severity.HIGH)}").select(*columns)
 
 
-def rejected_rows(checked: MarkedRows) -> DataFrame:
-    """The rejected rows, with their fields folded into ``source_data`` and their violations as sorted lists.
+def _shown(field: str) -> str:
+    """The field's typed value as text, or its coerced text where that did not fit the type."""
+    return f"coalesce(string({field}), _misfit_{field})"
 
-    ``source_data`` is a JSON object of the typed values, or of the coerced text where that did not fit.
-    """
+
+def rejected_rows(checked: MarkedRows) -> DataFrame:
+    """The rejected rows, with their fields as the JSON ``source_data`` and their violations as sorted lists."""
     fields = checked.entity.fields
-    record = struct(**{field: f"coalesce(string({field}), _misfit_{field})" for field in fields})
+    record = struct(**{field: _shown(field) for field in fields})
     reasons = checked.labels(Severity.HIGH, label=lambda found: f"{found.column_name}:{found.rule_name}")
     return checked.rows.where(checked.has(Severity.HIGH)).select(
         *(column for column in checked.rows.columns if not column.startswith("_") and column not in fields),
@@ -200,11 +209,16 @@ def rejected_rows(checked: MarkedRows) -> DataFrame:
     )
 
 
+def list_violations(checked: MarkedRows) -> DataFrame:
+    """One row per row and violation, with the ``phase`` of the validation that found it."""
+    return checked.violations(_shown).withColumnRenamed("rule_type", "phase")
+
+
 def summarize_violations(checked: MarkedRows) -> DataFrame:
     """One row per file, column and violation: how many rows have it, and the first of them."""
     return (
-        checked.violations()
-        .groupBy("batch_ts", "entity", "column_name", "rule_name", *named(phase="rule_type"), "severity")
+        list_violations(checked)
+        .groupBy("batch_ts", "entity", "column_name", "rule_name", "phase", "severity")
         .agg(*named(violation_count="count(*)", first_row_id="min(row_id)"))
     )
 

@@ -92,10 +92,10 @@ class MarkedRows:
         labels = self._constants(lambda finding: label(finding) if finding.severity in severities else None)
         return f"array_compact(transform({FINDINGS}, n -> {labels}[n]))"
 
-    def violations(self) -> DataFrame:
-        """One row per row and finding, with the finding's description and the value it is about."""
+    def violations(self, text_of: Callable[[str], str] = str) -> DataFrame:
+        """One row per row and finding, with its description and, as ``actual_value``, the ``text_of`` its field."""
         attributes = ("rule_name", "rule_type", "severity", "column_name")
-        values = " ".join(f"WHEN {literal(field)} THEN string({field})" for field in self.entity.fields)
+        values = " ".join(f"WHEN {literal(field)} THEN {text_of(field)}" for field in self.entity.fields)
         return self.rows.selectExpr("*", f"explode({FINDINGS}) AS finding_no").select(
             "batch_ts",
             "row_id",

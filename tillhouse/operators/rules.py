@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.entities import ENTITY_BY_NAME, Entity
 from tillhouse.functions import numbers, text, times
-from tillhouse.functions.formulas import bind_formula, formula_fields
+from tillhouse.functions.formulas import bind_formula, formula_names
 from tillhouse.functions.sql import array, first_label, literal, named, one_of, outside, struct
 from tillhouse.operators.columns import with_computed
 from tillhouse.operators.findings import Finding, MarkedRows
@@ -64,9 +64,11 @@ class _RowTests:
     def breach(self, rule: Rule) -> str:
         if rule.rule_type == "cross_field":
             return "false" if rule.expression is None else f"{self._formula(rule.expression)} IS NOT TRUE"
-        if rule.column_name is None:
+        field = rule.column_name
+        if field is None:
             return "false"
-        field = self._known(rule.column_name)
+        if field not in self.entity.fields:
+            raise ValueError(f"rule {rule.rule_name!r} names {field!r}, which is not a field of {self.entity.name}")
         if rule.rule_type == "not_null":
             return text.is_blank(field, NULL_WORDS)
         return f"({field} IS NOT NULL AND {self._value_breach(rule, field)})"
@@ -104,10 +106,10 @@ class _RowTests:
         """The formula over fields read as what they are stored as: numbers, times or text.
 
         Numbers of up to ten whole digits and eight decimals multiply exactly within Spark's 38 digits. A row
-        with a longer one is computed in doubles.
+        with a longer one is computed to the precision of a double.
         """
         exact, approximate, fits = {}, {}, ["true"]
-        for field in map(self._known, formula_fields(formula)):
+        for field in sorted(formula_names(formula) & self.entity.fields.keys()):
             stored_as = self.entity.fields[field]
             if stored_as == "string":
                 exact[field] = field
@@ -127,11 +129,6 @@ class _RowTests:
         self.readings[name] = reader(field)
         return name
 
-    def _known(self, field: str) -> str:
-        if field not in self.entity.fields:
-            raise ValueError(f"a rule names {field!r}, which is not a field of {self.entity.name}")
-        return field
-
 
 def _completeness_targets(entity: Entity, rules: Sequence[Rule]) -> list[tuple[Rule, str]]:
     return [

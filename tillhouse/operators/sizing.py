@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# A Parquet file of up to this size is often a single row group, which only one task can read.
-ONE_TASK_BYTES = 64 << 20
+# An input larger than this is taken to come in enough pieces.
+SMALL_INPUT_BYTES = 256 << 20
 
 # Less input than this is not worth a task of its own.
 SMALLEST_TASK_BYTES = 512 << 10
@@ -27,10 +27,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def share_out(rows: DataFrame, unique: str) -> DataFrame:
-    """Deal a small input out to several tasks, by a ``unique`` column, before costly work on each row.
+    """Deal a small input out by a ``unique`` column if it would leave most cores idle during costly work.
 
-    A large input already comes in enough pieces and is never shuffled for this.
+    A Parquet row group is read by one task, and a small table has only a few. A large one is never shuffled for this.
     """
     size = 0 if rows.isStreaming else estimated_bytes(rows)
     tasks = min(size // SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, unique) if tasks > 1 and size <= ONE_TASK_BYTES else rows
+    if tasks < 3 or size > SMALL_INPUT_BYTES:
+        return rows
+    busy_tasks = len(rows.selectExpr("spark_partition_id()").distinct().collect())
+    return rows.repartition(tasks, unique) if 3 * busy_tasks <= tasks else rows

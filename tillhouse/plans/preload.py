@@ -16,7 +16,14 @@ from tillhouse.functions.identifiers import audit_id
 from tillhouse.functions.numbers import percent
 from tillhouse.functions.sql import any_of, literal, named, one_of, struct
 from tillhouse.functions.times import batch_stamp, time_of_stamp
-from tillhouse.operators.contracts import MAX_REJECTED_PCT, apply_contracts, judge_batches, rejected_rows
+from tillhouse.operators.contracts import (
+    MAX_REJECTED_PCT,
+    apply_contracts,
+    check_feeds,
+    judge_batches,
+    list_violations,
+    rejected_rows,
+)
 from tillhouse.operators.findings import MarkedRows
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.staging import staged_rows
@@ -52,7 +59,7 @@ class Validation:
         return Validation({e: rows.where(chosen) for e, rows in self.checked.items()}, self.files.where(chosen))
 
 
-def _check_feeds(
+def _check_and_store(
     spark: SparkSession, feeds: Feeds, contracts: Sequence[Contract], batch: str = "batch_ts"
 ) -> dict[Entity, MarkedRows]:
     return map_together(spark, lambda entity: apply_contracts(entity, feeds, contracts, batch).stored(), feeds)
@@ -70,7 +77,7 @@ def validate_batches(
 ) -> Validation:
     """Validate batches in one pass. A file that a batch lacks counts as empty; undeclared columns are ignored."""
     spark, extract = deliveries.spark, deliveries.extract(batches)
-    checked = _check_feeds(spark, extract.feeds, contracts)
+    checked = _check_and_store(spark, extract.feeds, contracts)
 
     def structure(batch: datetime, entity: Entity) -> tuple:
         header = extract.header(batch, entity)
@@ -123,9 +130,9 @@ def stage(
 
 def _reports(validation: Validation) -> DataFrame:
     """One report per batch. A halted batch's has its own name, leaving room for one on the mended batch."""
-    violations = union_all(rows.violations() for rows in validation.checked.values())
+    violations = union_all(map(list_violations, validation.checked.values()))
     counts = (
-        violations.selectExpr(*_FILE, "stack(2, true, rule_type, false, column_name) AS (is_phase, name)")
+        violations.selectExpr(*_FILE, "stack(2, true, phase, false, column_name) AS (is_phase, name)")
         .groupBy(*_FILE, "is_phase", "name")
         .count()
     )
@@ -138,7 +145,7 @@ def _reports(validation: Validation) -> DataFrame:
         )
     )
     detail = struct(
-        number="number", row_id="row_id", rule="rule_name", phase="rule_type", severity="severity", column="column_name"
+        number="number", row_id="row_id", rule="rule_name", phase="phase", severity="severity", column="column_name"
     )
     number = "row_number() OVER (PARTITION BY batch_ts, entity ORDER BY row_id, finding_no)"
     # Each task passes on only its own first violations of a file.
@@ -209,9 +216,8 @@ def preload_validation_gate(
 def preload_rejection_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Keep every record that the contracts reject, as JSON with its reasons, and return the log."""
     warehouse = Warehouse(spark, out_dir)
-    contracts, feeds = read_contracts(spark, source), read_feeds(spark, source)
-    checked = map_together(spark, lambda entity: apply_contracts(entity, feeds, contracts), feeds)
-    keep_rejections(warehouse, rejection_entries(checked.values()))
+    checked = check_feeds(spark, read_feeds(spark, source), read_contracts(spark, source))
+    keep_rejections(warehouse, rejection_entries(checked))
     lists = {name: f"array_join({name}, ',')" for name in ("violated_rules", "rejection_reasons")}
     return warehouse["rejected_rows"].select("entity", "row_id", "report_id", *named(**lists), "source_data")
 
@@ -233,7 +239,7 @@ def landed_batch_validation(spark: SparkSession, source: Source, out_dir: Locati
         # A large object is one cell and so is parsed by one task; its records are validated by many.
         return materialize(timed.withColumnRenamed("record_no", "row_id").repartition("batch_stamp", "row_id"))
 
-    checked = _check_feeds(spark, map_together(spark, records, ENTITIES), contracts, "batch_stamp")
+    checked = _check_and_store(spark, map_together(spark, records, ENTITIES), contracts, "batch_stamp")
     lacks_required = any_of(
         f"entity = '{entity.name}' AND NOT array_contains(header, {literal(field)})"
         for entity in ENTITIES

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql import first_label, literal, named
 from tillhouse.operators import rules as rule_ops
-from tillhouse.operators.contracts import apply_contracts, summarize_violations
+from tillhouse.operators.contracts import check_feeds, list_violations, summarize_violations
 from tillhouse.operators.findings import MarkedRows
 from tillhouse.session import map_together
 from tillhouse.settings.model import ACTIONS, Rule, Severity, read_contracts, read_rules
@@ -78,8 +78,14 @@ def batch_completeness_check(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(rule_ops.completeness(*feed, rules) for feed in read_feeds(spark, source).items())
 
 
+def contract_violation_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Every violation of the column contracts with its value, also those that only warn and reject no row."""
+    checked = check_feeds(spark, read_feeds(spark, source), read_contracts(spark, source))
+    described_by = ("column_name", "rule_name", "batch_ts", "phase", "severity", "actual_value")
+    return union_all(map(list_violations, checked)).select("entity", "row_id", *described_by)
+
+
 def contract_violation_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each file violate the column contracts, by column, violation and phase."""
-    contracts, feeds = read_contracts(spark, source), read_feeds(spark, source)
-    checked = map_together(spark, lambda entity: apply_contracts(entity, feeds, contracts), feeds)
-    return union_all(map(summarize_violations, checked.values()))
+    checked = check_feeds(spark, read_feeds(spark, source), read_contracts(spark, source))
+    return union_all(map(summarize_violations, checked))

@@ -9,12 +9,15 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 type Location = str | os.PathLike[str]
 
+_scratch: ContextVar[SharedPath | None] = ContextVar("scratch", default=None)
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach."""
@@ -26,8 +29,12 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri}/{name}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path."""
+        path = self._java("org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
@@ -44,15 +51,14 @@ class SharedPath:
         system, path = self._resolve()
         if not system.isDirectory(path):
             return []
-        entries = system.listStatus(path)
-        names = (entries[i].getPath().getName() for i in range(len(entries)))
+        names = (entry.getPath().getName() for entry in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_line(self) -> str:
         """The first line of a text file that is not empty."""
         system, path = self._resolve()
-        io = self.spark._jvm.java.io
-        with closing(io.BufferedReader(io.InputStreamReader(system.open(path), "UTF-8"))) as reader:
+        text = self._java("java.io.InputStreamReader")(system.open(path), "UTF-8")
+        with closing(self._java("java.io.BufferedReader")(text)) as reader:
             return next(filter(None, iter(reader.readLine, None)), "")
 
     def publish_as(self, target: SharedPath) -> None:
@@ -101,9 +107,6 @@ def output_folder(spark: SparkSession, out_dir: Location | None) -> SharedPath:
     return SharedPath(spark, out_dir)
 
 
-_scratch: ContextVar[SharedPath | None] = ContextVar("scratch", default=None)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop, when the block ends, the tables that :func:`materialize` made within it."""

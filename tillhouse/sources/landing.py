@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, ENTITY_BY_NAME, Entity
 from tillhouse.functions.sql import literal, named, one_of
+from tillhouse.functions.times import exact_stamp
 from tillhouse.operators.ordering import PARTITION_ID_STEP
 from tillhouse.session import map_together
 from tillhouse.sources.files import SharedPath, materialize
@@ -32,7 +33,7 @@ CSV_DIALECT = {
 }
 
 # SQL for the stamp in a file name. A fraction of a second is kept, so no two batches share a name.
-FILE_STAMP = "translate(string(batch_ts), ' -:', '_')"
+FILE_STAMP = exact_stamp("batch_ts")
 
 
 @dataclass(frozen=True)
