@@ -41,6 +41,10 @@ def test_deliveries_reach_the_dashboards(command, tmp_path):
     assert cards["load_health"]["status"] == "success"
     assert cards["recent_dq_trends"]["batches_halted"] == 1
 
+    question = "SELECT day_name FROM fact_sales JOIN dim_date USING (date_key) WHERE is_valid_uuid(sale_id)"
+    assert command("sql", root, question, "--save", tmp_path / "days") == 0
+    assert pq.read_table(tmp_path / "days").to_pydict() == {"day_name": ["Sunday", "Sunday"]}
+
 
 def test_reports_run_by_name(command, sample, capsys):
     assert command("names") == 0
@@ -48,5 +52,8 @@ def test_reports_run_by_name(command, sample, capsys):
     assert command("run", "payment_mix", sample, "--payment-methods", "PayPal") == 0
     printed = capsys.readouterr().out
     assert "PayPal" in printed and "Cash" not in printed
+    assert command("run", "monthly_inventory_value", sample, "--set", "first=2025-10-02") == 0
+    printed = capsys.readouterr().out
+    assert "2025-11-01" in printed and "2025-10-01" not in printed
     with pytest.raises(SystemExit, match="takes no filters"):
         command("run", "monthly_trends", sample, "--states", "QA")

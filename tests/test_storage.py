@@ -86,6 +86,16 @@ def test_a_cluster_must_name_a_shared_folder():
         checkpoint_root(cluster)
 
 
+def test_parts_without_an_order_are_refused(place, tmp_path):
+    file = tmp_path / "sales/sales_20251118_060000.csv"
+    file.mkdir(parents=True)
+    for name in ("east.csv", "west.csv"):
+        (file / name).write_text("sale_id\n1\n")
+    landing = LandingZone(place)
+    with pytest.raises(ValueError, match="part-<number>"):
+        landing.extract(landing.arrivals())
+
+
 def test_csv_files_keep_every_text_and_the_order_of_rows(spark, as_if_large, write_tables, place):
     values = made_up.TEXTS + made_up.BLANKS + ["\r", "ends\r", '""', '"a"', "\x00", "a\tb ", "\ufeff"]
     batches = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 250_000)]

@@ -16,7 +16,8 @@ from tillhouse.operators.ordering import top_rows
 
 @dataclass(frozen=True)
 class Card:
-    """
+    """What one card shows.
+
     Attributes:
         model: the analytics model that it reads.
         columns: the model's columns that it shows, separated by spaces; with ``measures``, it groups by them.

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tillhouse.analytics.adhoc import open_for_sql
 from tillhouse.analytics.dashboards import answer_dashboards
 from tillhouse.analytics.filters import NO_FILTERS, Filters
 from tillhouse.analytics.models import analytics_models_publish, published_models
@@ -38,6 +40,8 @@ log = logging.getLogger(__name__)
 
 HALTED = 1
 
+_PARAMETER_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, bool: json.loads, int: int, str: str}
+
 
 def _output(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
@@ -97,6 +101,23 @@ def dashboards(options: argparse.Namespace) -> None:
     _output(answer_dashboards(published_models(build_session(), options.root), _filters(options)), options)
 
 
+def sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables and models of the warehouse under ROOT."""
+    warehouse = Warehouse(build_session(), options.root, options.seed)
+    open_for_sql(warehouse, options.as_of)
+    _output(warehouse.spark.sql(options.query), options)
+
+
+def _parameter(query: Callable, assignment: str) -> tuple[str, object]:
+    """``NAME=VALUE``, with the value read like the default of the query's parameter of that name."""
+    name, _, value = assignment.partition("=")
+    defaults = {parameter.name: parameter.default for parameter in inspect.signature(query).parameters.values()}
+    read = _PARAMETER_READERS.get(type(defaults.get(name)))
+    if read is None:
+        raise SystemExit(f"{query.__name__} has no parameter {name} that --set can give")
+    return name, read(value)
+
+
 def run(options: argparse.Namespace) -> None:
     """Run one report, job or stream on the Parquet tables in SOURCE."""
     query, filters = QUERIES[options.name], _filters(options)
@@ -112,6 +133,7 @@ def run(options: argparse.Namespace) -> None:
             raise SystemExit(f"{options.name} takes no filters")
         offered |= {"filters": filters, "selections": {"chosen": filters}}
     arguments = {name: value for name, value in offered.items() if name in accepted}
+    arguments.update(_parameter(query, assignment) for assignment in options.set)
     _output(query(build_session(), options.source, **arguments), options)
 
 
@@ -158,11 +180,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add(publish, stored, dated, shown)
     add(dashboards, filtered, shown).add_argument("root", metavar="ROOT")
+    add(sql, stored, dated, shown).add_argument("query", metavar="QUERY")
 
     running = add(run, dated, filtered, shown)
     running.add_argument("name", choices=QUERIES, metavar="NAME")
     running.add_argument("source", metavar="SOURCE")
     running.add_argument("--out-dir", metavar="FOLDER", help="where a job or stream keeps what it writes")
+    running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter")
     running.add_argument("--files-per-batch", type=int, metavar="N", help="for streams")
     running.add_argument("--interval", help="keep a stream running, such as '1 minute'")
 

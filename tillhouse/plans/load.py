@@ -23,8 +23,8 @@ from tillhouse.operators.contracts import MAX_REJECTED_PCT
 from tillhouse.plans.audit import check_staging, check_warehouse
 from tillhouse.plans.gate import run_gate
 from tillhouse.plans.journal import FileOutcome, Journal, Run
-from tillhouse.plans.preload import Validation, record_validation, stage, validate_batches
-from tillhouse.plans.steps import load_staged
+from tillhouse.plans.preload import Validation, once_halted, record_validation, stage, validate_batches
+from tillhouse.plans.steps import extend_calendar, load_staged
 from tillhouse.session import map_together, run_together
 from tillhouse.settings.model import Contract, read_contracts, read_rules
 from tillhouse.sources.files import Location, scratch_scope
@@ -81,13 +81,16 @@ class Loader:
         A batch is loaded, halted, blocked (by a halted one) or incomplete. The first two have a row per file,
         the others a single row without entity and counts.
         """
+        if batches_per_pass is not None and batches_per_pass < 1:
+            raise ValueError("a pass takes at least one batch")
         if interrupted := self._journal.unfinished():
             self._load(interrupted.batches, interrupted)
         arrivals = self.deliveries.arrivals()
         complete = complete_batches(arrivals)
         waiting, halted = self._journal.waiting(complete), ()
         while waiting and not halted:
-            chosen = waiting[:batches_per_pass]
+            # A batch that halted before probably will again, so those behind it are not validated along with it.
+            chosen = waiting[: 1 if waiting[0] in once_halted(self.warehouse) else batches_per_pass]
             waiting, halted = waiting[len(chosen) :], self._load(chosen).halted
 
         progress = Progress(self._journal.archived(), halted)
@@ -134,10 +137,11 @@ class Loader:
         warehouse, spark = self.warehouse, self.warehouse.spark
         staged = stage(validation.checked, warehouse, run.label)
         load = {e: partial(load_staged, warehouse, e, staged[e], run.label, files) for e in ENTITIES}
-        customers, products, _ = run_together(
+        customers, products, *_ = run_together(
             spark,
             *(load[entity] for entity in DIMENSIONS),
             partial(check_staging, warehouse, staged, self.contracts, run.batches, run.label),
+            partial(extend_calendar, warehouse),
         )
         sales = load[SALES]()
         run_together(spark, partial(check_warehouse, warehouse, warehouse, now(), run.label), self.after_load)

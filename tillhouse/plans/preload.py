@@ -32,7 +32,7 @@ from tillhouse.session import map_together, run_together
 from tillhouse.settings.model import Contract, for_entity, read_contracts
 from tillhouse.sources import objects
 from tillhouse.sources.files import Location, materialize, scratch_scope
-from tillhouse.sources.landing import FILE_STAMP, Deliveries, FeedTables
+from tillhouse.sources.landing import FILE_STAMP, Deliveries, FeedTables, stamped_time
 from tillhouse.sources.reports import write_reports
 from tillhouse.sources.tables import Feeds, Source, read_feeds, read_table, settled, small_frame, union_all
 from tillhouse.sources.warehouse import Warehouse
@@ -116,6 +116,12 @@ def record_validation(validation: Validation, warehouse: Warehouse) -> None:
     )
 
 
+def once_halted(warehouse: Warehouse) -> set[datetime]:
+    """The batches that have been reported as halted, whether or not they were mended since."""
+    names = (warehouse.root / REPORT_FOLDER).names()
+    return {batch for name in names if (batch := stamped_time(name, "schema_val_", "_halted.json"))}
+
+
 def stage(
     checked: Mapping[Entity, MarkedRows], warehouse: Warehouse, label: str | None = None
 ) -> dict[Entity, DataFrame]:

@@ -60,6 +60,11 @@ def append_facts(warehouse: Warehouse, staged: DataFrame, label: str) -> DataFra
     return facts.part(label)
 
 
+def extend_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date = LAST_DAY) -> None:
+    """Add the days from ``first`` through ``last`` that the stored calendar lacks."""
+    warehouse.calendar().append_new(calendar(warehouse.spark, first, last), ["date_key"], f"{first}_{last}")
+
+
 def load_staged(
     warehouse: Warehouse, entity: Entity, staged: DataFrame, label: str, files: Sequence[FileOutcome]
 ) -> list[FileOutcome]:
@@ -149,8 +154,8 @@ def date_dimension_build(
     first: date = FIRST_DAY,
     last: date = LAST_DAY,
 ) -> DataFrame:
-    """Add the days that the stored calendar lacks, and return it with a mark on the days that have sales."""
-    stored = Warehouse(spark, out_dir).calendar()
-    stored.append_new(calendar(spark, first, last), ["date_key"])
+    """Extend the stored calendar, and return it with a mark on the days that have sales."""
+    warehouse = Warehouse(spark, out_dir)
+    extend_calendar(warehouse, first, last)
     sold = read_table(spark, source, SALES.table).select("date_key", *named(has_sales="true")).distinct()
-    return stored.read().join(sold, "date_key", "left").fillna({"has_sales": False})
+    return warehouse["dim_date"].join(sold, "date_key", "left").fillna({"has_sales": False})

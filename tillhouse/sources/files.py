@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 type Location = str | os.PathLike[str]
@@ -102,9 +105,11 @@ def checkpoint_root(spark: SparkSession) -> SharedPath:
 
 def output_folder(spark: SparkSession, out_dir: Location | None) -> SharedPath:
     """Where a job writes: ``out_dir``, or for a trial run a new folder under the checkpoint folder."""
-    if out_dir is None:
-        return checkpoint_root(spark) / f"tillhouse-run-{uuid4().hex}"
-    return SharedPath(spark, out_dir)
+    if out_dir is not None:
+        return SharedPath(spark, out_dir)
+    folder = checkpoint_root(spark) / f"tillhouse-run-{uuid4().hex}"
+    log.info("no output folder was given; writing to %s", folder.uri)
+    return folder
 
 
 @contextmanager

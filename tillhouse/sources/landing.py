@@ -35,6 +35,8 @@ CSV_DIALECT = {
 # SQL for the stamp in a file name. A fraction of a second is kept, so no two batches share a name.
 FILE_STAMP = exact_stamp("batch_ts")
 
+_PART_NUMBER = "^part-([0-9]{1,9})"
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -125,7 +127,7 @@ class LandingZone:
         cells = {name: f"coalesce(cell_{n}, '')" for n, name in enumerate(header)}
         schema = ", ".join(f"cell_{n} string" for n in range(len(header)))
         stamp = literal(rf"\A.*/{entity.name}_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)([\d.]+)\.csv(?:/[^/]*)?\z")
-        part_no = r"try_cast(regexp_extract(_metadata.file_name, r'^part-(\d+)') AS bigint)"
+        part_no = f"try_cast(regexp_extract(_metadata.file_name, {literal(_PART_NUMBER)}) AS bigint)"
         # Only the order of row ids matters: by part, then by the position within the scanning task.
         position = f"monotonically_increasing_id() % {PARTITION_ID_STEP}"
         return self.spark.read.csv([path.uri for path in paths], schema, **CSV_DIALECT).select(
@@ -149,7 +151,7 @@ class LandingZone:
 def write_csv_files(rows: DataFrame, folder: SharedPath) -> None:
     """Write each row to the CSV file named in its column ``file``, unless that file exists."""
     with folder.draft() as draft:
-        rows.write.partitionBy("file").options(**CSV_DIALECT).csv(draft.uri)
+        rows.write.partitionBy("file").options(**CSV_DIALECT, maxRecordsPerFile=0).csv(draft.uri)
         for name, written in draft.new_partitions(folder):
             written.publish_as(folder / name)
 
@@ -163,7 +165,15 @@ def stamped_time(name: str, prefix: str, suffix: str) -> datetime | None:
         return None
 
 
+def _parts(path: SharedPath) -> list[SharedPath]:
+    """The pieces of a delivered file. Their numbers put its records in order, so no two may share one."""
+    names = path.names()
+    numbers = {int(match[1]) if (match := re.match(_PART_NUMBER, name)) else 0 for name in names}
+    if len(numbers) < len(names):
+        raise ValueError(f"the files in {path.uri} must be named part-<number>, each with a number of its own")
+    return [path / name for name in names] or [path]
+
+
 def _header(path: SharedPath) -> tuple[str, ...]:
-    parts = [path / name for name in path.names()] or [path]
-    line = next(filter(None, (part.first_line() for part in parts)), "")
+    line = next(filter(None, (part.first_line() for part in _parts(path))), "")
     return tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]), ()))

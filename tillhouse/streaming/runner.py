@@ -17,7 +17,8 @@ TABLE_FOLDER = "live"
 
 @dataclass(frozen=True)
 class Pace:
-    """
+    """How a stream takes in its source.
+
     Attributes:
         files_per_batch: the most source files in one micro-batch; by default all that have arrived.
         interval: such as ``"1 minute"`` to keep running; by default the stream stops once it has caught up.
