@@ -14,6 +14,7 @@ from tests.support import made_up
 from tests.support.compare import table
 from tillhouse.operators import joins, ordering
 from tillhouse.session import build_session
+from tillhouse.sources import objects
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +58,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Make small tables take the paths meant for large ones: no broadcast, salted keys, many partitions."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(objects, "LARGE_OBJECT_BYTES", 2000)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

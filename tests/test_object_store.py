@@ -5,14 +5,18 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import by_hand
 from tests.support.compare import assert_records, assert_rows, table
+from tests.support.made_up import csv_text
 from tillhouse.entities import ENTITIES, ENTITY_BY_NAME
 from tillhouse.plans.audit import quality_report_audit_load
 from tillhouse.plans.preload import landed_batch_validation
 from tillhouse.quality import store
-from tillhouse.sources.objects import scan_objects
+from tillhouse.sources.objects import csv_records, scan_objects, with_header
+from tillhouse.sources.tables import small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -48,6 +52,16 @@ def test_records_are_read_by_their_own_header(spark, folder, entity):
     assert_records(store.csv_record_extract(spark, folder, entity), [row for file in files for row in records(file)])
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(*[st.text('a,"\r\n \\\u00e9', max_size=5)] * 3), min_size=40, max_size=60))
+def test_any_cells_survive_being_written_as_csv(spark, rows):
+    written = [dict(zip("xyz", row, strict=True)) for row in rows]
+    texts = [csv_text(written, "xyz"), csv_text(written, "zxy", "\n"), csv_text(written, "xyz").removesuffix("\r\n")]
+    files = with_header(small_frame(spark, enumerate(texts), "file int, content string"))
+    expected = [(file, n, *(cell or None for cell in row)) for file in range(3) for n, row in enumerate(rows, 1)]
+    assert_rows(csv_records(files, "xyz", keep=["file"]), expected)
+
+
 def test_drift_is_reported(spark, folder):
     expected = []
     for file in by_hand.stored_files(folder):

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import made_up
 from tests.support.compare import assert_rows
-from tillhouse.entities import CUSTOMERS
+from tillhouse.entities import CUSTOMERS, SALES
 from tillhouse.session import SPARK_ERRORS, run_together
 from tillhouse.sources.files import SharedPath, checkpoint_root, materialize, scratch_scope
 from tillhouse.sources.landing import LandingZone
@@ -107,6 +107,15 @@ def test_csv_files_keep_every_text_and_the_order_of_rows(spark, as_if_large, wri
     landing.publish(CUSTOMERS, read_table(spark, write_tables(customer_feed=sent[::-1]), "customer_feed"))
 
     assert landing.arrivals() == {batch: {CUSTOMERS} for batch in batches}
-    received = landing.extract(batches).feeds[CUSTOMERS].orderBy("batch_ts", "row_id").drop("row_id")
-    sent.sort(key=lambda row: row["batch_ts"])
-    assert received.collect() == [(row["batch_ts"], *(row[f] or "" for f in CUSTOMERS.fields)) for row in sent]
+    expected = [(row["row_id"] // 2 + 1, row["batch_ts"], *(row[f] or "" for f in CUSTOMERS.fields)) for row in sent]
+    assert_rows(landing.extract(batches).feeds[CUSTOMERS], expected)
+    assert_rows(landing.extract(batches[1:]).feeds[CUSTOMERS], expected[1::2])
+
+
+def test_records_are_numbered_within_their_file_when_a_task_reads_several(place, tmp_path):
+    (tmp_path / "sales").mkdir()
+    for minute in range(40):
+        (tmp_path / f"sales/sales_20251118_06{minute:02d}00.csv").write_text("quantity\n1\n2\n3\n")
+    landing = LandingZone(place)
+    received = landing.extract(landing.arrivals()).feeds[SALES]
+    assert_rows(received.select("row_id", "quantity"), [(1, "1"), (2, "2"), (3, "3")] * 40)

@@ -92,7 +92,7 @@ def apply_contracts(
     # The key tests scan the feed again, so the fields that they do not need are typed after them.
     keyed = {field: c for field, c in declared.items() if c.is_unique or c.ref_entity}
     others = {field: c for field, c in declared.items() if field not in keyed}
-    untyped = share_out(rows, "row_id").selectExpr("*", "0 AS _coercions")
+    untyped = share_out(rows, batch, "row_id").selectExpr("*", "0 AS _coercions")
     typed = _type_fields(keys.add_to(_type_fields(untyped, keyed)), others)
     return MarkedRows.mark(entity, typed, findings, kept)
 

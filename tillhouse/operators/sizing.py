@@ -26,8 +26,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def share_out(rows: DataFrame, unique: str) -> DataFrame:
-    """Deal a small input out by a ``unique`` column if it would leave most cores idle during costly work.
+def share_out(rows: DataFrame, *unique: str) -> DataFrame:
+    """Deal a small input out by ``unique`` columns if it would leave most cores idle during costly work.
 
     A Parquet row group is read by one task, and a small table has only a few. A large one is never shuffled for this.
     """
@@ -36,4 +36,4 @@ def share_out(rows: DataFrame, unique: str) -> DataFrame:
     if tasks < 3 or size > SMALL_INPUT_BYTES:
         return rows
     busy_tasks = len(rows.selectExpr("spark_partition_id()").distinct().collect())
-    return rows.repartition(tasks, unique) if 3 * busy_tasks <= tasks else rows
+    return rows.repartition(tasks, *unique) if 3 * busy_tasks <= tasks else rows

@@ -94,7 +94,7 @@ def rejection_entries(checked: Iterable[MarkedRows], stamp: str = batch_stamp("b
         "*",
         *named(
             report_id=f"'schema_val_' || {stamp}",
-            rejection_id=audit_id("report_id", "entity", "row_id"),
+            rejection_id=audit_id("report_id", "entity", "row_id", "source_data"),
             stage="'pre_load'",
             rejected_at=literal(now()),
             reviewed="false",
@@ -104,7 +104,7 @@ def rejection_entries(checked: Iterable[MarkedRows], stamp: str = batch_stamp("b
 
 def keep_rejections(warehouse: Warehouse, entries: DataFrame) -> None:
     """Append the entries that the audit table does not have yet."""
-    warehouse.audit("rejected_rows").append_new(entries, ["report_id", "entity", "row_id"])
+    warehouse.audit("rejected_rows").append_new(entries, ["report_id", "row_id", "rejection_id"])
 
 
 def record_validation(validation: Validation, warehouse: Warehouse) -> None:
@@ -242,8 +242,7 @@ def landed_batch_validation(spark: SparkSession, source: Source, out_dir: Locati
     def records(entity: Entity) -> DataFrame:
         parsed = objects.csv_records(files.where(f"entity = '{entity.name}'"), entity.fields, ["batch_stamp"])
         timed = parsed.select("*", *named(batch_ts=time_of_stamp("batch_stamp")))
-        # A large object is one cell and so is parsed by one task; its records are validated by many.
-        return materialize(timed.withColumnRenamed("record_no", "row_id").repartition("batch_stamp", "row_id"))
+        return materialize(timed.withColumnRenamed("record_no", "row_id"))
 
     checked = _check_and_store(spark, map_together(spark, records, ENTITIES), contracts, "batch_stamp")
     lacks_required = any_of(

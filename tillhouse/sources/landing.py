@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.entities import ENTITIES, ENTITY_BY_NAME, Entity
 from tillhouse.functions.sql import literal, named, one_of
 from tillhouse.functions.times import exact_stamp
-from tillhouse.operators.ordering import PARTITION_ID_STEP
+from tillhouse.operators.joins import spread_join
 from tillhouse.session import map_together
 from tillhouse.sources.files import SharedPath, materialize
 from tillhouse.sources.tables import SCHEMAS, Feeds, small_frame, union_all
@@ -118,8 +118,7 @@ class LandingZone:
 
         def read(entity: Entity) -> DataFrame:
             scans = [self._scan(entity, header, paths) for header, paths in layouts[entity].items() if header]
-            # Storing the records fixes their row ids, and spares later passes the CSV parsing.
-            return materialize(union_all(scans)) if scans else small_frame(self.spark, [], SCHEMAS[entity.feed])
+            return _numbered(union_all(scans)) if scans else small_frame(self.spark, [], SCHEMAS[entity.feed])
 
         return Extract(map_together(self.spark, read, ENTITIES), headers)
 
@@ -128,11 +127,10 @@ class LandingZone:
         schema = ", ".join(f"cell_{n} string" for n in range(len(header)))
         stamp = literal(rf"\A.*/{entity.name}_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)([\d.]+)\.csv(?:/[^/]*)?\z")
         part_no = f"try_cast(regexp_extract(_metadata.file_name, {literal(_PART_NUMBER)}) AS bigint)"
-        # Only the order of row ids matters: by part, then by the position within the scanning task.
-        position = f"monotonically_increasing_id() % {PARTITION_ID_STEP}"
         return self.spark.read.csv([path.uri for path in paths], schema, **CSV_DIALECT).select(
             *named(
-                row_id=f"coalesce({part_no}, 0) * {PARTITION_ID_STEP} + {position} + 1",
+                _place="monotonically_increasing_id()",
+                _part=f"coalesce({part_no}, 0)",
                 batch_ts=f"to_timestamp_ntz(regexp_replace(_metadata.file_path, {stamp}, '$1-$2-$3 $4:$5:$6'))",
                 **{name: cells.get(name, "string(NULL)") for name in entity.fields},
             )
@@ -148,6 +146,23 @@ class LandingZone:
         write_csv_files(ordered.drop("row_id"), self._folder / entity.name)
 
 
+def _numbered(scanned: DataFrame) -> DataFrame:
+    """Give each record its number in its file as ``row_id``, whichever other files were scanned along with it.
+
+    A part is read in one go, so its records have consecutive places. Storing them fixes those, and spares later
+    passes the parsing.
+    """
+    records, part = materialize(scanned), ["batch_ts", "_part"]
+    last_row_id = "sum(records) OVER (PARTITION BY batch_ts ORDER BY _part)"
+    shifts = materialize(
+        records.groupBy(*part)
+        .agg(*named(records="count(*)", last_place="max(_place)"))
+        .select(*part, *named(_shift=f"{last_row_id} - last_place"))
+    )
+    shifted = spread_join(records, shifts, part, spread_by=["_place"])
+    return shifted.select(*named(row_id="_place + _shift"), *records.drop("_place", "_part").columns)
+
+
 def write_csv_files(rows: DataFrame, folder: SharedPath) -> None:
     """Write each row to the CSV file named in its column ``file``, unless that file exists."""
     with folder.draft() as draft:

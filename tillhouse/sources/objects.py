@@ -23,14 +23,19 @@ DELIVERY_BUCKETS = (WAITING_BUCKET, ARCHIVE_BUCKET)
 # The media types that are told from the end of a name.
 CONTENT_TYPES = {".csv": "text/csv", ".json": "application/json"}
 
+# The task that reads a larger object only splits it into lines; other tasks take those apart.
+LARGE_OBJECT_BYTES = 4 << 20
+
 IS_CSV = r"object_path RLIKE r'(?i)\.csv\z'"
 
 # The object name of a batch file: entity, entity again and batch stamp.
 _BATCH_FILE = rf"\A({'|'.join(ENTITY_BY_NAME)})/\1_([0-9]{{8}}_[0-9]{{6}})\.csv\z"
 
-# A CSV field and a record that is not empty. Possessive loops keep matching linear and off the stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A CSV field, and a record that is not empty. A quote counts only at the start of a field. Possessive loops keep
+# the matching linear and off the stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 
 def scan_objects(spark: SparkSession, root: Location, folders: Iterable[str]) -> DataFrame:
@@ -107,16 +112,15 @@ def csv_records(
     the header lacks its column or if the record is too short.
     """
     columns, keep = list(columns), list(keep)
-    places = (f"int(size(header) - nullif(array_position(reverse(header), {literal(c)}), 0))" for c in columns)
-    records = (
-        with_computed(files, {"_places": array(places)})
-        .selectExpr(
-            *keep,
-            "_places",
-            f"posexplode(regexp_extract_all(content, {literal(_RECORD)}, 0)) AS (record_no, _record)",
-        )
-        .where(f"record_no >= {first_record}")
-    )
+    places = array(f"int(size(header) - nullif(array_position(reverse(header), {literal(c)}), 0))" for c in columns)
+
+    def lines(size_test: str) -> DataFrame:
+        placed = with_computed(files.where(f"octet_length(content) {size_test}"), {"_places": places})
+        split = f"posexplode(regexp_extract_all(content, {literal(_RECORD)}, 0)) AS (record_no, _record)"
+        return placed.selectExpr(*keep, "_places", split).where(f"record_no >= {first_record}")
+
+    dealt_out = lines(f"> {LARGE_OBJECT_BYTES}").repartition(*keep, "record_no")
+    records = lines(f"<= {LARGE_OBJECT_BYTES}").union(dealt_out)
     cells = with_computed(
         with_computed(records, {"_cells": _cells("_record")}),
         {f"_cell_{n}": f"get(_cells, _places[{n}])" for n in range(len(columns))},
