@@ -85,7 +85,7 @@ def apply_contracts(
     keys = KeyTests(batch)
     findings = [
         *(finding for c in declared.values() for finding in _field_findings(c, keys)),
-        *(finding for c in declared.values() for finding in _reference_findings(c, keys, feeds, contracts)),
+        *(finding for c in declared.values() for finding in _foreign_key_findings(c, keys, feeds, contracts)),
         *_cross_findings(declared),
     ]
     kept = [*rows.columns, "_coercions", *(f"_misfit_{field}" for field in declared)]
@@ -157,7 +157,7 @@ def _field_findings(contract: Contract, keys: KeyTests) -> Iterator[Finding]:
         yield constraint("min_length", Severity.MEDIUM, f"length({field}) < {contract.min_length}")
 
 
-def _reference_findings(
+def _foreign_key_findings(
     contract: Contract, keys: KeyTests, feeds: Feeds, contracts: Sequence[Contract]
 ) -> Iterator[Finding]:
     if contract.ref_entity is None:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import array, named, one_of
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import spread_join
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import union_all
 
@@ -39,38 +41,50 @@ class KeyTests:
         """Add the outcome columns.
 
         One aggregation over the key columns finds the offending values of all tests; a hot value collapses
-        before its shuffle. Only those values, normally few, are joined back to the rows.
+        before its shuffle. Few offenders are broadcast to the rows. Many are first matched against the key
+        columns alone, so that the whole rows are shuffled only once, and evenly, by their unique ``row_id``.
         """
         if not self._values:
             return rows
-        values = {f"_value_{test}": value for test, value in enumerate(self._values)}
-        offenders = materialize(self._offenders(rows))
-        sides = [
-            (
-                offenders.where(f"test = {test}").selectExpr(
-                    self._batch, f"value AS {value}", f"{self._outcome(test)} AS _outcome_{test}"
-                ),
-                [self._batch, value],
-            )
-            for test, value in enumerate(values)
-        ]
-        return look_up(rows.select("*", *named(**values)), [self._batch, "row_id"], sides).drop(*values)
-
-    def _outcome(self, test: int) -> str:
-        return "has_parent_file IS NOT NULL" if test in self._parents else "first_row_id"
-
-    def _offenders(self, rows: DataFrame) -> DataFrame:
         uses = rows.selectExpr(self._batch, "row_id", f"posexplode({array(self._values)}) AS (test, value)")
+        offenders = materialize(self._offenders(uses))
+        if fits_broadcast(offenders):
+            return self._join_by_value(rows, offenders)
+        return self._join_by_row(rows, uses, offenders)
+
+    def _offenders(self, uses: DataFrame) -> DataFrame:
         offends = f"if({one_of('test', self._parents)}, NOT has_parent, uses > 1)"
-        # A parent's id takes part as a use without a row.
+        # A parent's id takes part as a use without a row. Null values are dropped only after the aggregation,
+        # because Spark would otherwise compute every id once more for the filter.
         offenders = (
             union_all([uses, *self._parents.values()])
             .groupBy("test", self._batch, "value")
             .agg(*named(uses="count(row_id)", first_row_id="min(row_id)", has_parent="any(row_id IS NULL)"))
             .where(f"if(value IS NULL, NULL, {offends}) IS TRUE")
+            .drop("uses", "has_parent")
         )
         if not self._parents:
             return offenders
         # One row per parent file, which adaptive execution broadcasts once it has measured them.
         files = union_all(self._parents.values()).selectExpr("test", self._batch, "true AS has_parent_file")
         return offenders.join(files.distinct(), ["test", self._batch], "left")
+
+    def _outcome(self, test: int) -> str:
+        return "has_parent_file IS NOT NULL" if test in self._parents else "first_row_id"
+
+    def _join_by_value(self, rows: DataFrame, offenders: DataFrame) -> DataFrame:
+        for test, value in enumerate(self._values):
+            outcome = f"{self._outcome(test)} AS _outcome_{test}"
+            side = offenders.where(f"test = {test}").selectExpr(self._batch, "value AS _value", outcome)
+            keyed = rows.selectExpr("*", f"{value} AS _value")
+            rows = keyed.join(F.broadcast(side), [self._batch, "_value"], "left").drop("_value")
+        return rows
+
+    def _join_by_row(self, rows: DataFrame, uses: DataFrame, offenders: DataFrame) -> DataFrame:
+        offences = spread_join(uses, offenders, ["test", self._batch, "value"], spread_by=["row_id"])
+        outcomes = {
+            f"_outcome_{test}": f"max({self._outcome(test)}) FILTER (WHERE test = {test})"
+            for test in range(len(self._values))
+        }
+        row = [self._batch, "row_id"]
+        return rows.join(offences.groupBy(*row).agg(*named(**outcomes)), row, "left")

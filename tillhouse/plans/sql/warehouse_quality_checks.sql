@@ -8,11 +8,14 @@ counted (table_name, check_type, column_name, offending) AS (
     UNION ALL SELECT 'dim_products', 'null_check', 'product_id', count(*) FROM dim_products WHERE product_id IS NULL
     UNION ALL SELECT 'fact_sales', 'null_check', 'sale_id', count(*) FROM fact_sales WHERE sale_id IS NULL
     UNION ALL SELECT 'dim_customers', 'uuid_format', 'customer_id', count(*) FROM dim_customers
-        WHERE NOT regexp_full_match(replace(regexp_replace(customer_id, '^\{(.*)\}$', '\1'), '-', ''), '[0-9a-fA-F]{32}')
+        WHERE NOT regexp_full_match(
+            replace(regexp_replace(customer_id, '^\{(.*)\}$', '\1'), '-', ''), '[0-9a-fA-F]{32}')
     UNION ALL SELECT 'dim_products', 'uuid_format', 'product_id', count(*) FROM dim_products
-        WHERE NOT regexp_full_match(replace(regexp_replace(product_id, '^\{(.*)\}$', '\1'), '-', ''), '[0-9a-fA-F]{32}')
+        WHERE NOT regexp_full_match(
+            replace(regexp_replace(product_id, '^\{(.*)\}$', '\1'), '-', ''), '[0-9a-fA-F]{32}')
     UNION ALL SELECT 'fact_sales', 'uuid_format', 'sale_id', count(*) FROM fact_sales
-        WHERE NOT regexp_full_match(replace(regexp_replace(sale_id, '^\{(.*)\}$', '\1'), '-', ''), '[0-9a-fA-F]{32}')
+        WHERE NOT regexp_full_match(
+            replace(regexp_replace(sale_id, '^\{(.*)\}$', '\1'), '-', ''), '[0-9a-fA-F]{32}')
     UNION ALL SELECT 'dim_customers', 'uniqueness', 'customer_key', count(*) - count(DISTINCT customer_key)
         FROM dim_customers
     UNION ALL SELECT 'fact_sales', 'uniqueness', 'sale_id', count(*) - count(DISTINCT sale_id)
