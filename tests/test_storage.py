@@ -15,6 +15,7 @@ from tillhouse.sources.files import SharedPath, checkpoint_root, materialize, sc
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from tillhouse.sources.tables import read_table, small_frame
+from tillhouse.sources.warehouse import Warehouse
 
 SCHEMA = "key int, value string"
 
@@ -66,6 +67,15 @@ def test_a_keyed_table_has_one_row_per_key_across_compactions(place, rows):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_a_warehouse_remembers_its_seed(spark, awkward, empty, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse.open(spark, tmp_path, tmp_path / "mistyped")
+    seeded = Warehouse.open(spark, tmp_path, awkward)["fact_sales"].count()
+    assert Warehouse.open(spark, tmp_path)["fact_sales"].count() == seeded > 0
+    with pytest.raises(ValueError, match="did not start from"):
+        Warehouse.open(spark, tmp_path, empty)
+
+
 def test_scratch_lies_in_the_shared_folder(spark, rows):
     [file] = materialize(rows((1, "a"))).inputFiles()
     assert Path(urlparse(file).path).is_relative_to(urlparse(checkpoint_root(spark).uri).path)
@@ -96,6 +106,13 @@ def test_parts_without_an_order_are_refused(place, tmp_path):
         landing.extract(landing.arrivals())
 
 
+def test_a_byte_order_mark_is_not_part_of_the_first_name(place, tmp_path):
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "sales/sales_20251118_060000.csv").write_text("sale_id,quantity\r\na,1\r\n", encoding="utf-8-sig")
+    landing = LandingZone(place)
+    assert_rows(landing.extract(landing.arrivals()).feeds[SALES].select("sale_id", "quantity"), [("a", "1")])
+
+
 def test_csv_files_keep_every_text_and_the_order_of_rows(spark, as_if_large, write_tables, place):
     values = made_up.TEXTS + made_up.BLANKS + ["\r", "ends\r", '""', '"a"', "\x00", "a\tb ", "\ufeff"]
     batches = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 30, 0, 250_000)]

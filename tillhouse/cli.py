@@ -82,7 +82,7 @@ def gate(options: argparse.Namespace) -> int:
 
 def load(options: argparse.Namespace) -> int:
     """Load the complete batches that wait under ROOT into its warehouse, oldest first."""
-    warehouse = Warehouse(build_session(), options.root, options.seed)
+    warehouse = Warehouse.open(build_session(), options.root, options.seed)
     waiting = LandingZone(warehouse.root / WAITING_BUCKET)
     loader = Loader(waiting, load_contracts(options.contracts), warehouse, max_rejected_pct=options.max_rejected_pct)
     files = loader.load_backlog(options.batches_per_pass)
@@ -92,7 +92,7 @@ def load(options: argparse.Namespace) -> int:
 
 def publish(options: argparse.Namespace) -> None:
     """Compute the analytics models from the warehouse under ROOT and store them there."""
-    warehouse = Warehouse(build_session(), options.root, options.seed)
+    warehouse = Warehouse.open(build_session(), options.root, options.seed)
     _output(analytics_models_publish(warehouse.spark, warehouse, options.root, options.as_of), options)
 
 
@@ -103,7 +103,7 @@ def dashboards(options: argparse.Namespace) -> None:
 
 def sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL query on the tables and models of the warehouse under ROOT."""
-    warehouse = Warehouse(build_session(), options.root, options.seed)
+    warehouse = Warehouse.open(build_session(), options.root, options.seed)
     open_for_sql(warehouse, options.as_of)
     _output(warehouse.spark.sql(options.query), options)
 
@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=50, help="otherwise print this many rows")
     dated.add_argument("--as-of", type=date.fromisoformat, default=now().date(), help="default: today")
     stored.add_argument("root", metavar="ROOT")
-    stored.add_argument("--seed", metavar="FOLDER", help="Parquet tables that the warehouse started from")
+    stored.add_argument("--seed", metavar="FOLDER", help="Parquet tables for a new warehouse to start from")
     filtered.add_argument("--date-from", type=date.fromisoformat)
     filtered.add_argument("--date-to", type=date.fromisoformat)
     filtered.add_argument("--grain", choices=GRAINS)

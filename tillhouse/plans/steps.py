@@ -81,7 +81,7 @@ def load_staged(
         by_batch = merge_dimension(warehouse, entity, staged, label).groupBy(*named(batch_ts="effective_date"))
         counts = named(inserted="count_if(NOT is_update)", updated="count_if(is_update)")
     added = {row.batch_ts: row.asDict() for row in by_batch.agg(*counts).collect()}
-    seconds = time.monotonic() - started
+    seconds = round(time.monotonic() - started, 2)
     return [replace(f, **added.get(f.batch_ts, {}), seconds=seconds) for f in files if f.entity == entity.name]
 
 

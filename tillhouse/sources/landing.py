@@ -123,16 +123,19 @@ class LandingZone:
         return Extract(map_together(self.spark, read, ENTITIES), headers)
 
     def _scan(self, entity: Entity, header: Sequence[str], paths: Sequence[SharedPath]) -> DataFrame:
-        cells = {name: f"coalesce(cell_{n}, '')" for n, name in enumerate(header)}
-        schema = ", ".join(f"cell_{n} string" for n in range(len(header)))
+        # Of a repeated name the last counts. Unless columns had to be renamed, Spark checks each part's header.
+        used = {name: n for n, name in enumerate(header) if name in entity.fields}
+        columns = [name if used.get(name) == n else f"ignored_{n}" for n, name in enumerate(header)]
+        schema = ", ".join(f"{column} string" for column in columns)
+        options = {**CSV_DIALECT, "enforceSchema": len(used) < len(header)}
         stamp = literal(rf"\A.*/{entity.name}_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)([\d.]+)\.csv(?:/[^/]*)?\z")
         part_no = f"try_cast(regexp_extract(_metadata.file_name, {literal(_PART_NUMBER)}) AS bigint)"
-        return self.spark.read.csv([path.uri for path in paths], schema, **CSV_DIALECT).select(
+        return self.spark.read.csv([path.uri for path in paths], schema, **options).select(
             *named(
                 _place="monotonically_increasing_id()",
                 _part=f"coalesce({part_no}, 0)",
                 batch_ts=f"to_timestamp_ntz(regexp_replace(_metadata.file_path, {stamp}, '$1-$2-$3 $4:$5:$6'))",
-                **{name: cells.get(name, "string(NULL)") for name in entity.fields},
+                **{name: f"coalesce({name}, '')" if name in used else "string(NULL)" for name in entity.fields},
             )
         )
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, Entity
-from tillhouse.sources.files import Location, output_folder
+from tillhouse.sources.files import Location, SharedPath, output_folder
 from tillhouse.sources.stored import AppendTable, SnapshotTable
-from tillhouse.sources.tables import SCHEMAS, Source, find_table
+from tillhouse.sources.tables import SCHEMAS, Source, find_table, small_frame
 
 _DIMENSION_SCHEMAS = {
     CUSTOMERS: SCHEMAS[CUSTOMERS.table],
@@ -56,6 +56,20 @@ class Warehouse:
         self.root = output_folder(spark, root)
         self._seed = seed
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: Location, seed: Location | None = None) -> Warehouse:
+        """A warehouse that remembers its seed folder, which therefore has to be named only the first time."""
+        note = AppendTable(SharedPath(spark, root) / "seed", "folder string")
+        known = next((row.folder for row in note.read().collect()), None)
+        wanted = known if seed is None else SharedPath(spark, seed).qualified()
+        if wanted != known:
+            if known is not None or cls(spark, root).facts().labels():
+                raise ValueError(f"the warehouse {root} did not start from {seed}")
+            if not SharedPath(spark, seed).exists():
+                raise FileNotFoundError(seed)
+            note.append(small_frame(spark, [(wanted,)], note.schema))
+        return cls(spark, root, wanted)
+
     def _seeded(self, name: str) -> DataFrame | None:
         return None if self._seed is None or name not in SCHEMAS else find_table(self.spark, self._seed, name)
 
