@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.star import SALE_MONTH, dated
 from tillhouse.clock import REPORT_DATE
+from tillhouse.functions.months import ERA_MONTHS, era_of, has_month, month_no, month_span, month_start
 from tillhouse.functions.numbers import money, money_total, total
 from tillhouse.functions.retail import category_or_unknown
 from tillhouse.functions.sql import literal, named
@@ -22,9 +23,6 @@ from tillhouse.operators.sizing import share_out
 from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import Source, read_table
 
-# This many months fit the bits of a long.
-_ERA_MONTHS = 60
-
 
 def customer_as_of_snapshot(
     spark: SparkSession, source: Source, moment: datetime = datetime(2025, 1, 1)
@@ -52,32 +50,22 @@ def _midnights_in_force(versions: DataFrame, first: date, last: date) -> DataFra
     return versions.select("*", *named(starts=starts, ends=ends)).where("starts <= ends")
 
 
-def _month_no(day: str) -> str:
-    return f"(12 * year({day}) + month({day}) - 1)"
-
-
-def _month_start(month_no: str) -> str:
-    return f"make_date({month_no} DIV 12, {month_no} % 12 + 1, 1)"
-
-
 def monthly_inventory_value(
     spark: SparkSession, source: Source, first: date = date(2023, 7, 1), last: date = REPORT_DATE
 ) -> DataFrame:
     """The stock of each category at the start of every month, rebuilt from the product history.
 
-    A version carries the months in which it is in force as bits, five years to an ``era``, and loses those
-    that a later version claims. Only the totals per category and set of months are expanded into rows.
+    A version carries the months in which it is in force as a set, and loses those that a later version claims.
+    Only the totals per category and set of months are expanded into rows.
     """
-    first_month, last_month = f"({_month_no('starts - 1')} + 1)", _month_no("ends")
-    from_bit = f"greatest({first_month} - {_ERA_MONTHS} * era, 0)"
-    to_bit = f"least({last_month} - {_ERA_MONTHS} * era, {_ERA_MONTHS - 1})"
+    first_month, last_month = f"({month_no('starts - 1')} + 1)", month_no("ends")
     version = "struct(effective_date, product_key, category, stock_quantity, cost_price, unit_price)"
     # Of the versions with the same months only the latest can count, which bounds the window.
     claims = (
         _midnights_in_force(read_table(spark, source, "dim_products"), first, last)
         .where(f"{first_month} <= {last_month}")
-        .selectExpr("*", f"explode(sequence({first_month} DIV {_ERA_MONTHS}, {last_month} DIV {_ERA_MONTHS})) AS era")
-        .groupBy("product_id", "era", *named(months=f"shiftleft(2L, int({to_bit})) - shiftleft(1L, int({from_bit}))"))
+        .selectExpr("*", f"explode(sequence({era_of(first_month)}, {era_of(last_month)})) AS era")
+        .groupBy("product_id", "era", *named(months=month_span(first_month, last_month, "era")))
         .agg(*named(version=f"max({version})"))
         .select("product_id", "era", "months", "version.*")
     )
@@ -97,9 +85,9 @@ def monthly_inventory_value(
         )
     )
     return (
-        subtotals.selectExpr("*", f"explode(sequence(0, {_ERA_MONTHS - 1})) AS bit")
-        .where("getbit(held, bit) = 1")
-        .groupBy(*named(snapshot_date=_month_start(f"({_ERA_MONTHS} * era + bit)")), "category")
+        subtotals.selectExpr("*", f"explode(sequence({ERA_MONTHS} * era, {ERA_MONTHS} * (era + 1) - 1)) AS month_no")
+        .where(has_month("held", "month_no"))
+        .groupBy(*named(snapshot_date=month_start("month_no")), "category")
         .agg(
             *named(
                 products="sum(products)",
@@ -114,12 +102,12 @@ def monthly_inventory_value(
 
 def _spans_by_month(products: DataFrame, first: date, last: date) -> DataFrame:
     """Per product and ``period_month``, the ``spans`` of days that its versions cover, each with its latest."""
-    months = f"explode(sequence({_month_no('starts')}, {_month_no('ends')})) AS month_no"
+    months = f"explode(sequence({month_no('starts')}, {month_no('ends')})) AS month_no"
     days = named(from_day="greatest(starts, period_month)", to_day="least(ends, last_day(period_month))")
     return (
         _midnights_in_force(share_out(products, "product_key"), first, last)
         .selectExpr("*", months)
-        .select("*", *named(period_month=_month_start("month_no")))
+        .select("*", *named(period_month=month_start("month_no")))
         .groupBy("product_id", "period_month", *days)
         .agg(*named(version="max(struct(effective_date, product_key, cost_price))"))
         .groupBy("product_id", "period_month")
