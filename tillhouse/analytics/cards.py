@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.filters import NO_FILTERS, Filters
@@ -33,19 +33,33 @@ class Card:
     limit: int | None = None
     filtered: bool = True
 
-    def sort_keys(self) -> list[Column]:
+    def _sort_keys(self) -> list[Column]:
         return [
             F.desc_nulls_first(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
             for name in self.order.split()
         ]
 
-    def answer(self, model: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    def _rows(self, model: DataFrame, filters: Filters) -> DataFrame:
         rows = filters.apply(model) if self.filtered else model
         columns = self.columns.split()
-        rows = rows.groupBy(*columns).agg(*named(**self.measures)) if self.measures else rows.select(*columns)
+        return rows.groupBy(*columns).agg(*named(**self.measures)) if self.measures else rows.select(*columns)
+
+    def answer(self, model: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+        """The card's rows in order."""
+        rows = self._rows(model, filters)
+        if self.limit:
+            return top_rows(rows, self._sort_keys(), self.limit)
+        return rows.orderBy(*self._sort_keys()) if self.order else rows
+
+    def numbered(self, model: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+        """The card's rows, each with its ``position``.
+
+        They are a top list, a single row, or totals per period, category or state, so one task can number them.
+        """
         if self.limit:
-            return top_rows(rows, self.sort_keys(), self.limit)
-        return rows.orderBy(*self.sort_keys()) if self.order else rows
+            return self.answer(model, filters)
+        position = F.row_number().over(Window.orderBy(*self._sort_keys())) if self.order else F.lit(1)
+        return self._rows(model, filters).withColumn("position", position)
 
 
 def _plain_mean(column: str) -> str:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers, operations, products, sales
 from tillhouse.analytics.cards import CARDS, DASHBOARDS, GRAIN_KPIS, Card
@@ -41,19 +40,13 @@ LEADERBOARD_SELECTIONS = {
 
 
 def answer_dashboards(models: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Every card from ready models: a row per ``dashboard``, ``card`` and ``position``, with ``row`` as JSON.
-
-    A card's rows are a top list, or totals per period, category or state, so one task can number them.
-    """
+    """Every card from ready models: a row per ``dashboard``, ``card`` and ``position``, with ``row`` as JSON."""
 
     def rows_of(dashboard: str, name: str, card: Card) -> DataFrame:
-        answer = card.answer(models[card.model], filters).drop("position")
-        position = F.row_number().over(Window.orderBy(*card.sort_keys())) if card.order else F.lit(1)
-        return answer.select(
-            *named(dashboard=literal(dashboard), card=literal(name)),
-            position.alias("position"),
-            *named(row="to_json(struct(*), map('ignoreNullFields', 'false'))"),
-        )
+        answer = card.numbered(models[card.model], filters)
+        shown = ", ".join(column for column in answer.columns if column != "position")
+        row = f"to_json(struct({shown}), map('ignoreNullFields', 'false'))"
+        return answer.select(*named(dashboard=literal(dashboard), card=literal(name), position="position", row=row))
 
     return union_all(
         rows_of(dashboard, name, card) for dashboard, cards in DASHBOARDS.items() for name, card in cards.items()
