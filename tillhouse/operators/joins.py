@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, one_of, quoted
-from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # A key with fewer rows than this is no burden for a single task.
 HOT_KEY_ROWS = 50_000
 
+# Even compressed, a row takes about this much. An input too small to hold a hot key is not searched.
+_LEAST_ROW_BYTES = 8
+
 # Salts are hashed to partitions, so it takes many of them to fill even a few partitions evenly.
 FEWEST_SALTS = 512
 
@@ -23,7 +26,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> str | None:
     Fewer keys than there are shuffle partitions can each exceed a partition's fair share, so that many
     64-bit hashes are all that leaves the cluster. Null is a key like any other.
     """
-    if fits_broadcast(rows):
+    if estimated_bytes(rows) < HOT_KEY_ROWS * _LEAST_ROW_BYTES:
         return None
     key_hash = f"xxhash64({', '.join(map(quoted, key))})"
     frequent = rows.groupBy(*named(key_hash=key_hash)).count().where(f"count >= {HOT_KEY_ROWS}")

@@ -236,13 +236,13 @@ def landed_batch_validation(spark: SparkSession, source: Source, out_dir: Locati
     """
     warehouse, contracts = Warehouse(spark, out_dir), read_contracts(spark, source)
     waiting = objects.batch_files(read_table(spark, source, "store_objects"), [objects.WAITING_BUCKET])
-    complete = waiting.groupBy("batch_stamp").count().where(f"count = {len(ENTITIES)}").select("batch_stamp")
-    files = objects.with_header(waiting.join(materialize(complete), "batch_stamp"))
+    complete = waiting.groupBy("batch_stamp").count().where(f"count = {len(ENTITIES)}")
+    timed = materialize(complete.select("batch_stamp", *named(batch_ts=time_of_stamp("batch_stamp"))))
+    files = objects.with_header(waiting).join(timed, "batch_stamp")
 
     def records(entity: Entity) -> DataFrame:
-        parsed = objects.csv_records(files.where(f"entity = '{entity.name}'"), entity.fields, ["batch_stamp"])
-        timed = parsed.select("*", *named(batch_ts=time_of_stamp("batch_stamp")))
-        return materialize(timed.withColumnRenamed("record_no", "row_id"))
+        parsed = objects.csv_records(files.where(f"entity = '{entity.name}'"), entity.fields, keep=timed.columns)
+        return materialize(parsed.withColumnRenamed("record_no", "row_id"))
 
     checked = _check_and_store(spark, map_together(spark, records, ENTITIES), contracts, "batch_stamp")
     lacks_required = any_of(

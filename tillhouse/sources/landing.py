@@ -35,6 +35,7 @@ CSV_DIALECT = {
 # SQL for the stamp in a file name. A fraction of a second is kept, so no two batches share a name.
 FILE_STAMP = exact_stamp("batch_ts")
 
+_STAMP_IN_PATH = r"\A.*?_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([\d.]+)\.csv(?:/[^/]*)?\z"
 _PART_NUMBER = "^part-([0-9]{1,9})"
 
 
@@ -128,15 +129,9 @@ class LandingZone:
         columns = [name if used.get(name) == n else f"ignored_{n}" for n, name in enumerate(header)]
         schema = ", ".join(f"{column} string" for column in columns)
         options = {**CSV_DIALECT, "enforceSchema": len(used) < len(header)}
-        stamp = literal(rf"\A.*/{entity.name}_(\d{{4}})(\d\d)(\d\d)_(\d\d)(\d\d)([\d.]+)\.csv(?:/[^/]*)?\z")
-        part_no = f"try_cast(regexp_extract(_metadata.file_name, {literal(_PART_NUMBER)}) AS bigint)"
+        texts = {name: f"coalesce({name}, '')" if name in used else "string(NULL)" for name in entity.fields}
         return self.spark.read.csv([path.uri for path in paths], schema, **options).select(
-            *named(
-                _place="monotonically_increasing_id()",
-                _part=f"coalesce({part_no}, 0)",
-                batch_ts=f"to_timestamp_ntz(regexp_replace(_metadata.file_path, {stamp}, '$1-$2-$3 $4:$5:$6'))",
-                **{name: f"coalesce({name}, '')" if name in used else "string(NULL)" for name in entity.fields},
-            )
+            *named(_path="_metadata.file_path", _place="monotonically_increasing_id()", **texts)
         )
 
     def publish(self, entity: Entity, rows: DataFrame) -> None:
@@ -150,20 +145,24 @@ class LandingZone:
 
 
 def _numbered(scanned: DataFrame) -> DataFrame:
-    """Give each record its number in its file as ``row_id``, whichever other files were scanned along with it.
+    """Give each record its ``batch_ts`` and, as ``row_id``, its number in its file.
 
     A part is read in one go, so its records have consecutive places. Storing them fixes those, and spares later
     passes the parsing.
     """
-    records, part = materialize(scanned), ["batch_ts", "_part"]
-    last_row_id = "sum(records) OVER (PARTITION BY batch_ts ORDER BY _part)"
-    shifts = materialize(
-        records.groupBy(*part)
-        .agg(*named(records="count(*)", last_place="max(_place)"))
-        .select(*part, *named(_shift=f"{last_row_id} - last_place"))
+    records = materialize(scanned)
+    parts = records.groupBy("_path").agg(
+        *named(
+            batch_ts=f"to_timestamp_ntz(regexp_replace(_path, {literal(_STAMP_IN_PATH)}, '$1-$2-$3 $4:$5:$6'))",
+            part_no=f"try_cast(regexp_extract(substring_index(_path, '/', -1), {literal(_PART_NUMBER)}) AS int)",
+            records="count(*)",
+            last_place="max(_place)",
+        )
     )
-    shifted = spread_join(records, shifts, part, spread_by=["_place"])
-    return shifted.select(*named(row_id="_place + _shift"), *records.drop("_place", "_part").columns)
+    last_row_id = "sum(records) OVER (PARTITION BY batch_ts ORDER BY part_no)"
+    shifts = materialize(parts.select("_path", "batch_ts", *named(_shift=f"{last_row_id} - last_place")))
+    shifted = spread_join(records, shifts, ["_path"], spread_by=["_place"])
+    return shifted.select(*named(row_id="_place + _shift"), "batch_ts", *records.drop("_path", "_place").columns)
 
 
 def write_csv_files(rows: DataFrame, folder: SharedPath) -> None:
