@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,6 +97,22 @@ def test_rule_monitor_resumes_and_can_be_read_from_outside(spark, awkward, trick
     assert_rows(monitors.RULE_COUNTS.read(spark, tmp_path / "out"), rule_counts(awkward))
 
 
+def test_counts_can_be_read_while_the_stream_keeps_running(spark, awkward, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_rule_monitor, spark, awkward, tmp_path, Pace(interval="1 second"))
+        try:
+            while not spark.streams.active and not running.done():
+                time.sleep(0.1)
+            [stream] = spark.streams.active
+            stream.processAllAvailable()
+            assert_rows(monitors.RULE_COUNTS.read(spark, tmp_path), rule_counts(awkward))
+            assert stream.isActive
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert_rows(running.result(), rule_counts(awkward))
+
+
 @pytest.mark.parametrize(
     ("stream", "name"),
     [
