@@ -64,6 +64,17 @@ class SharedPath:
         with closing(self._java("java.io.BufferedReader")(text)) as reader:
             return next(filter(None, iter(reader.readLine, None)), "")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. An existing one is never replaced."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write(content)
+
+    def remove_at_exit(self) -> None:
+        """Have scratch data that this application wrote dropped when it ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     def publish_as(self, target: SharedPath) -> None:
         """Give finished output its final name in one step. An existing target is never replaced."""
         system, path = self._resolve()
@@ -133,6 +144,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = (scope or checkpoint_root(spark)) / f"tillhouse-scratch-{uuid4().hex}"
     rows.write.parquet(folder.uri)
     if scope is None:
-        system, path = folder._resolve()
-        system.deleteOnExit(path)
+        folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.uri)
