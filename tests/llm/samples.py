@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -43,10 +44,9 @@ def odd_documents() -> list[Document]:
 
 
 def junk(seed: int) -> str:
-    """Deliberately corrupted prose of three kinds."""
-    words = prose(seed, 60).split()
-    kinds = (" | ".join(words), " ".join(f"{word}***" for word in words), " ".join(f"{w.upper()}!!" for w in words))
-    return kinds[seed % 3]
+    """Deliberately corrupted prose of three kinds. Its lines stay, so that only the corruption tells it apart."""
+    corrupt = (lambda word: f"{word[0]} |", lambda word: f"{word[0]}***", lambda word: f"{word[0].upper()}!!")
+    return re.sub(r"\S+", corrupt[seed % 3], prose(seed, 60))
 
 
 def labelled_documents(count: int) -> tuple[list[Document], list[tuple[int, int]]]:
