@@ -6,14 +6,17 @@ See McDonald, Hall and Mann, "Distributed Training Strategies for the Structured
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import Batches, Columns, map_batches
+from tillhouse.llm.tasks import Batches, Columns, gather_by, groups, map_batches
 
-type _Weighted = tuple[int, np.ndarray | float]
+_SLICES = "slice int, seen long, values binary"
+_SLICE_VALUES = 1 << 15
+_TEAM_PARTITIONS = 1024
 
 
 def quality_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
@@ -28,30 +31,29 @@ def quality_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Data
 
 
 def mix_round(examples: DataFrame, state: np.ndarray, learn: Callable[[np.ndarray, Batches], int]) -> np.ndarray:
-    """Let each partition improve its own copy of ``state``, and average the copies in a tree of tasks.
+    """Let each partition improve its own copy of ``state``, and return the average of the copies.
 
     ``learn`` changes its copy in place and returns the number of examples that it saw, which weights the copy.
+    The copies are averaged slice by slice, first within teams of partitions, so only one state leaves the cluster.
     """
+    kind = state.dtype
 
-    def work(batches: Batches) -> Iterator[Columns]:
+    def improve(batches: Batches) -> Iterator[Columns]:
         own = state.copy()
         if seen := learn(own, batches):
-            yield {"seen": [seen], "state": [own.tobytes()]}
-
-    kind = state.dtype
-
-    def weighted(row: Row) -> _Weighted:
-        return row.seen, row.seen * np.frombuffer(row.state, kind)
-
-    copies = map_batches(examples, work, "seen long, state binary").rdd.map(weighted)
-    seen, total = copies.treeAggregate((0, 0.0), _add, _add, depth=_tree_depth(copies.getNumPartitions()))
-    return (total / seen).astype(kind).reshape(state.shape) if seen else state
-
-
-def _add(left: _Weighted, right: _Weighted) -> _Weighted:
-    return left[0] + right[0], left[1] + right[1]
-
-
-def _tree_depth(partitions: int) -> int:
-    """Levels enough that no place adds up more than about sixteen copies."""
-    return max(1, -(-(partitions - 1).bit_length() // 4))
+            slices = np.split(own.ravel(), range(_SLICE_VALUES, own.size, _SLICE_VALUES))
+            yield {"slice": range(len(slices)), "seen": [seen] * len(slices), "values": [s.tobytes() for s in slices]}
+
+    def average(batches: Batches) -> Iterator[Columns]:
+        for group in groups(batches, "key"):
+            seen, total = 0, 0.0
+            for copy in chain.from_iterable(batch.to_pylist() for batch in group):
+                seen += copy["seen"]
+                total += np.float64(copy["seen"]) * np.frombuffer(copy["values"], kind)
+            yield {"slice": [copy["slice"]], "seen": [seen], "values": [(total / seen).astype(kind).tobytes()]}
+
+    copies = map_batches(examples, improve, _SLICES)
+    for key in (f"xxhash64(slice, spark_partition_id() DIV {_TEAM_PARTITIONS})", "slice"):
+        copies = map_batches(gather_by(copies.withColumn("key", F.expr(key)), "key"), average, _SLICES)
+    mixed = b"".join(copies.toArrow().sort_by("slice")["values"].to_pylist())
+    return np.frombuffer(mixed, kind).reshape(state.shape) if mixed else state
