@@ -36,6 +36,34 @@ def test_numbers_are_read_exactly(spark, values):
     assert_typed(spark, numbers.to_decimal("v", 12), {"data_type": "decimal", "max_digits": 12}, values)
 
 
+LONG_NUMBERS = r"[-+]?(0{0,40}|[19]|10{1,12}|9{1,12})\.(0{1,40}|9{1,40})[019]?([eE][-+]?[012]?[0-9])?"
+
+
+@generated
+@given(texts(LONG_NUMBERS), st.sampled_from(["0", "0.01", "-1", "10", "9.99999999999999999999", "1E+12", "-0.99"]))
+def test_long_numbers_are_cut_and_compared_exactly(spark, values, limit):
+    values = [*values, limit, "0." + "0" * 400 + "1", "-0." + "0" * 400 + "1", "0.00" + "9" * 60, "10"]
+    assert_typed(spark, numbers.to_integer("v"), {"data_type": "integer"}, values)
+    below, above = numbers.number_outside("v", Decimal(limit), None), numbers.number_outside("v", None, Decimal(limit))
+    expected = [[Decimal(value) < Decimal(limit), Decimal(value) > Decimal(limit)] for value in values]
+    assert evaluate(spark, f"array({below}, {above})", values) == expected
+
+
+def test_uuids_of_a_chosen_version(spark):
+    first, fourth, neither = (made_up.uuid(1).replace("4ef0-8", marks) for marks in ("1ef0-8", "4ef0-8", "1ef0-c"))
+    accepted = {0: [first, fourth, neither], 1: [first, None, None], 4: [None, fourth, None]}
+    for version, expected in accepted.items():
+        assert evaluate(spark, identifiers.to_uuid("v", version), [first.upper(), fourth, neither]) == expected
+
+
+def test_impossible_stamps_get_times_in_their_order(spark):
+    days, clocks = ("00000101", "20250015", "20250200", "20250228", "20250230", "20251301"), ("000000", "126100", "250000")
+    stamps = sorted([f"{day}_{clock}" for day in days for clock in clocks] + ["20250228_120099", "20250301_000000"])
+    nearest = evaluate(spark, times.nearest_time_of_stamp("v"), stamps)
+    assert nearest == sorted(nearest)
+    assert nearest[stamps.index("20250230_126100")] == datetime(2025, 2, 28, 23, 59, 59)
+
+
 @generated
 @given(texts(r" ?20[0-2][04]-[01][0-3]-[0-3][019]([T ][012][034]:[056][09](:[056]0(\.[0-9]{0,7})?)?Z?)?\n?"))
 def test_only_real_iso_times_are_read(spark, values):

@@ -41,6 +41,15 @@ def to_uuid4(text: str) -> str:
     return f"if({is_canonical_uuid4(text)}, {text}, {repaired})"
 
 
+def to_uuid(text: str, version: int | None) -> str:
+    """The canonical spelling of a UUID of the given version, or null. Without a version, any 32 hex digits do."""
+    if version == 4:
+        return to_uuid4(text)
+    if not version:
+        return f"if({is_canonical_uuid4(text)}, {text}, {normalize_uuid(text)})"
+    return f"get(regexp_extract_all({normalize_uuid(text)}, r'.{{14}}{version:x}.{{4}}[89ab].*', 0), 0)"
+
+
 def fingerprint(columns: Iterable[str]) -> str:
     """The MD5 of the columns' texts joined by ``|``, in the given order and with null as empty text."""
     texts = ", ".join(f"coalesce(string({quoted(column)}), '')" for column in columns)

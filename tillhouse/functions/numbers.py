@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from tillhouse.functions.sql import outside
+from tillhouse.functions.sql import any_of, literal
 from tillhouse.functions.text import trimmed_match
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,2})?"
 
-# A double tells apart any two numbers of up to this many digits.
-DOUBLE_DIGITS = 15
-
 
 def number_text(text: str) -> str:
     """The trimmed text if it is a plain number, else null: ``NaN``, ``$5`` and ``1,299.00`` are not."""
@@ -28,23 +25,36 @@ def to_decimal(text: str, digits: int, scale: int = 2) -> str:
     return number_as_decimal(number_text(text), digits, scale)
 
 
+def _digits(number: str) -> str:
+    """The digits before any exponent."""
+    return f"regexp_replace({number}, '(?s)[eE].*|[^0-9]', '')"
+
+
 def to_integer(text: str) -> str:
-    """The number cut toward zero; null unless it fits 32 bits."""
-    whole = rf"regexp_replace({number_text(text)}, r'\.[0-9]*$', '.0')"
-    return (
-        rf"if({text} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({text} AS int), "
-        f"try_cast({number_as_decimal(whole, 38, 28)} AS int))"
-    )
+    """The number cut toward zero; null unless it fits 32 bits. The cut is made in the text, so nothing is rounded."""
+    sign = f"regexp_extract({text}, '^[^0-9.-]*(-?)')"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)') AS int), 0)"
+    point = f"length(regexp_extract({text}, '^[^0-9.]*([0-9]*)')) + {exponent}"
+    whole = f"if({number_text(text)} IS NULL, NULL, {sign} || '0' || rpad({_digits(text)}, {point}, '0'))"
+    return rf"try_cast(if({text} RLIKE r'\A[0-9]{{1,9}}\z', {text}, {whole}) AS int)"
 
 
 def number_outside(number: str, low: Decimal | None, high: Decimal | None) -> str:
-    """Whether a :func:`number_text` lies beyond inclusive limits.
-
-    Doubles cover every magnitude; a long number that they would round onto a limit is settled as a decimal.
-    """
-    as_double = outside(f"double({number})", low, high)
-    as_decimal = outside(f"try_cast({number} AS decimal(38,28))", low, high)
-    return f"({as_double} OR (length({number}) > {DOUBLE_DIGITS} AND {as_decimal} IS TRUE))"
+    """Whether a :func:`number_text` of any length lies beyond inclusive limits."""
+    limits = (("<", low), (">", high))
+    return any_of(_beyond(number, side, limit) for side, limit in limits if limit is not None)
+
+
+def _beyond(number: str, side: str, limit: Decimal) -> str:
+    """Doubles keep the order of numbers; where they are equal, the significant digits are compared as text."""
+    own, limits = f"btrim({_digits(number)}, '0')", "".join(map(str, limit.as_tuple().digits)).strip("0")
+    if not limits:
+        by_digits = f"{own} != '' AND startswith({number}, '-') = {side == '<'}"
+    else:
+        # Numbers this close differ in their power of ten only if one begins with 9 and the other with 1.
+        wraps = {"1": f"{own} > '9'", "9": f"{own} < '2'"}.get(limits[0], "false")
+        by_digits = f"{own} != '{limits}' AND (({own} > '{limits}') != ({wraps})) = {(side == '>') == (limit > 0)}"
+    return f"if(double({number}) = {literal(limit)}, {by_digits}, double({number}) {side} {literal(limit)})"
 
 
 def money(amount: str) -> str:

@@ -104,6 +104,24 @@ def time_of_stamp(stamp: str) -> str:
     return to_timestamp(f"regexp_replace({stamp}, '^(....)(..)(..)_(..)(..)(..)$', '$1-$2-$3 $4:$5:$6')")
 
 
+def nearest_time_of_stamp(stamp: str) -> str:
+    """A time for any stamp, in the order of the stamps: an impossible part gives the start or end of its period."""
+    times = [time_of_stamp(stamp)]
+    for unit, length in (("MINUTE", 13), ("HOUR", 11), ("DAY", 9), ("MONTH", 6), ("YEAR", 4)):
+        start = time_of_stamp(f"left({stamp}, {length}) || '{'00010101_000000'[length:]}'")
+        is_beyond = f"int(substr({stamp}, {length + 1}, 2) != '00')"
+        times.append(f"timestampadd(SECOND, -{is_beyond}, timestampadd({unit}, {is_beyond}, {start}))")
+    return f"coalesce({', '.join(times)}, TIMESTAMP_NTZ '0001-01-01')"
+
+
+def period_end(grain: str, day: str) -> str:
+    """The last day of the grain's period that holds the day."""
+    if grain in ("day", "week"):
+        return day if grain == "day" else f"date_add(trunc({day}, 'week'), 6)"
+    months = {"month": 1, "quarter": 3, "year": 12}[grain]
+    return f"last_day(add_months(trunc({day}, '{grain}'), {months - 1}))"
+
+
 def periods(day: str) -> str:
     """Generator: one ``(time_grain, period_start)`` row per grain. Weeks start on Monday."""
     starts = {grain: day if grain == "day" else f"trunc({day}, '{grain}')" for grain in GRAINS}
