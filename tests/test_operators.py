@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import look_up, spread_join
+from tillhouse.operators.joins import hot_key_test, look_up, screen, spread_join
 from tillhouse.operators.ordering import number_rows, with_previous
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.sources.tables import small_frame
@@ -35,6 +35,16 @@ def test_spread_join_equals_a_join_and_is_balanced(spark, as_if_large, skewed, h
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_a_key_is_hot_only_from_a_partition_s_fair_share_on(spark, as_if_large, skewed):
+    assert_rows(skewed.where(hot_key_test(skewed, ["key"])).select("key").distinct(), [(0,), (None,)])
+    assert hot_key_test(skewed, ["rank"]) is None
+
+
+def test_screening_keeps_all_wanted_rows_and_few_others(spark, as_if_large):
+    passed = {row.id for row in screen(spark.range(200_000), spark.range(0, 200_000, 10), "id").collect()}
+    assert passed >= set(range(0, 200_000, 10)) and len(passed) < 20_100
+
+
 def test_look_up_equals_left_joins(spark, as_if_large, skewed):
     by_key = spark.range(500).selectExpr("id AS key", "-id AS a")
     by_rank = spark.range(20).selectExpr("int(id) AS rank", "string(id) AS b")

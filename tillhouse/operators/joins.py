@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import named, one_of, quoted
+from tillhouse.functions.sql import first_label, named, one_of, quoted
 from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 # A key with fewer rows than this is no burden for a single task.
@@ -17,21 +18,37 @@ HOT_KEY_ROWS = 50_000
 _LEAST_ROW_BYTES = 8
 
 # Salts are hashed to partitions, so it takes many of them to fill even a few partitions evenly.
-FEWEST_SALTS = 512
+SALTS_PER_SHARE = 32
 
+# A filter of this many 64-bit words screens well for some tens of millions of keys, and may always be broadcast.
+SCREEN_WORDS = 1 << 22
+
+
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, key))})"
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> str | None:
-    """A condition that holds for every key too frequent for one task, or None if there is no such key.
 
-    Fewer keys than there are shuffle partitions can each exceed a partition's fair share, so that many
-    64-bit hashes are all that leaves the cluster. Null is a key like any other.
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that is too frequent for one task, and how many partitions' fair shares it holds.
+
+    No more keys than there are shuffle partitions can each reach a fair share, so that many 64-bit hashes are all
+    that leaves the cluster. Null is a key like any other.
     """
     if estimated_bytes(rows) < HOT_KEY_ROWS * _LEAST_ROW_BYTES:
-        return None
-    key_hash = f"xxhash64({', '.join(map(quoted, key))})"
-    frequent = rows.groupBy(*named(key_hash=key_hash)).count().where(f"count >= {HOT_KEY_ROWS}")
-    hottest = frequent.orderBy(F.desc("count")).limit(shuffle_partitions(rows)).collect()
-    return one_of(key_hash, [row.key_hash for row in hottest]) if hottest else None
+        return {}
+    partitions = shuffle_partitions(rows)
+    counts = rows.groupBy(*named(key_hash=_key_hash(key))).count()
+    # Every count also goes to a null hash, whose row therefore is the total and comes first.
+    entries = counts.selectExpr("count", f"explode(if(count >= {HOT_KEY_ROWS}, array(NULL, key_hash), array(NULL))) AS k")
+    ranked = entries.groupBy("k").agg(*named(rows="sum(count)")).orderBy(F.desc("rows"), "k").take(partitions + 1)
+    shares = {key_hash: count * partitions // ranked[0].rows for key_hash, count in ranked[1:]}
+    return {key_hash: share for key_hash, share in shares.items() if share}
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """A condition that holds for every key too frequent for one task, or None if there is no such key."""
+    hot = _hot_keys(rows, key)
+    return one_of(_key_hash(key), hot) if hot else None
 
 
 def spread_join(
@@ -45,22 +62,36 @@ def spread_join(
 ) -> DataFrame:
     """Join ``side``, which has few rows per key, to ``rows``, in which any key may be hot.
 
-    A side of checked size is broadcast. Otherwise the rows of hot keys are dealt over all partitions by
-    ``spread_by`` and only the side's rows for those keys are copied. ``how`` is an inner or a left join.
+    A side of checked size is broadcast. Otherwise the rows of hot keys are dealt out by ``spread_by``, the more
+    widely the hotter the key, and only the side's rows for those keys are copied. ``how`` is an inner or a left join.
     A stream cannot be counted, so its hot keys are taken from ``typical_rows``.
     """
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
-    is_hot = hot_key_test(rows if typical_rows is None else typical_rows, on)
-    if is_hot is None:
+    hot = _hot_keys(rows if typical_rows is None else typical_rows, on)
+    if not hot:
         return rows.join(side, list(on), how)
-    salts = max(FEWEST_SALTS, shuffle_partitions(rows))
-    salt = f"if({is_hot}, pmod(hash({', '.join(map(quoted, spread_by))}), {salts}), 0)"
-    copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"
+    tiers = groupby(hot, lambda key_hash: SALTS_PER_SHARE << hot[key_hash].bit_length())
+    salts = first_label([(one_of(_key_hash(on), hashes), count) for count, hashes in tiers], 1)
+    salt = f"pmod(hash({', '.join(map(quoted, spread_by))}), {salts})"
+    copies = f"explode(sequence(0, {salts} - 1))"
     salted, copied = rows.select("*", *named(_salt=salt)), side.select("*", *named(_salt=copies))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the ``wanted`` ones, and perhaps a few more, found without shuffling ``rows``.
+
+    Keys that are too many to broadcast are condensed into a blocked Bloom filter, one row per word.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({_key_hash([key])}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    place = named(_word=f"pmod({_key_hash([key])}, {SCREEN_WORDS})", _bits=bits)
+    words = wanted.select(*place).groupBy("_word").agg(*named(_set="bit_or(_bits)"))
+    return rows.select("*", *place).join(F.broadcast(words), "_word").where("_bits & _set = _bits").select(rows.columns)
+
+
 def look_up(
     rows: DataFrame, row_key: Sequence[str], sides: Sequence[tuple[DataFrame, Sequence[str]]]
 ) -> DataFrame:

@@ -65,9 +65,8 @@ class KeyTests:
         )
         if not self._parents:
             return offenders
-        # One row per parent file, which adaptive execution broadcasts once it has measured them.
         files = union_all(self._parents.values()).selectExpr("test", self._batch, "true AS has_parent_file")
-        return offenders.join(files.distinct(), ["test", self._batch], "left")
+        return spread_join(offenders, materialize(files.distinct()), ["test", self._batch], "left", spread_by=["value"])
 
     def _outcome(self, test: int) -> str:
         return "has_parent_file IS NOT NULL" if test in self._parents else "first_row_id"

@@ -19,6 +19,7 @@ from tillhouse.operators.ordering import with_previous
 from tillhouse.operators.profile import column_profile, sketched_profile
 from tillhouse.session import map_together
 from tillhouse.settings.model import for_entity, read_contracts
+from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import Source, read_feeds, read_table, union_all
 
 # The fields that should identify a record within its file.
@@ -103,7 +104,7 @@ def orphan_sale_references(spark: SparkSession, source: Source) -> DataFrame:
         typed_id = {"missing_id": identifiers.to_uuid4(parent.own_id)}
         mentions = union_all(
             with_computed(feeds[entity], typed_id).select(
-                "batch_ts", "missing_id", *named(in_sale=literal(entity is SALES))
+                "batch_ts", "missing_id", *named(in_sale=literal(entity == SALES))
             )
             for entity in (SALES, parent)
         )
@@ -111,22 +112,22 @@ def orphan_sale_references(spark: SparkSession, source: Source) -> DataFrame:
         current = read_table(spark, source, parent.table).where("is_current")
         known = current.select(*named(missing_id=parent.own_id, known="true")).distinct()
         # After the aggregation an id has one row per batch, which bounds the window.
-        return (
+        missing = (
             mentions.where("missing_id IS NOT NULL")
             .groupBy("missing_id", "batch_ts")
             .agg(*named(sale_rows="count_if(in_sale)", delivered="any(NOT in_sale)"))
             .select("*", *named(next_batch_ts=f"min(if(delivered, batch_ts, NULL)) OVER ({latest_first})"))
             .where("NOT delivered")
             .join(known, "missing_id", "left")
-            .join(feeds[parent].select("batch_ts").distinct(), "batch_ts")
-            .select(
-                "batch_ts",
-                *named(ref_entity=literal(parent.name)),
-                "missing_id",
-                "sale_rows",
-                *named(in_warehouse="known IS NOT NULL"),
-                "next_batch_ts",
-            )
+        )
+        parent_files = materialize(feeds[parent].select("batch_ts").distinct())
+        return spread_join(missing, parent_files, ["batch_ts"], spread_by=["missing_id"]).select(
+            "batch_ts",
+            *named(ref_entity=literal(parent.name)),
+            "missing_id",
+            "sale_rows",
+            *named(in_warehouse="known IS NOT NULL"),
+            "next_batch_ts",
         )
 
     return union_all(map(orphans, DIMENSIONS))
