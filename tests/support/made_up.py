@@ -96,6 +96,14 @@ def csv_text(records: list[dict], header: Iterable[str], line_end: str = "\r\n")
     return line(header) + "".join(line(map(record.get, header)) for record in records)
 
 
+def deliver(inbox: Path, entity: Entity, batch: int, records: list[dict], header: Iterable[str] = ()) -> Path:
+    """Write, or write anew, an entity's CSV file for one of the :data:`BATCHES`."""
+    path = inbox / entity.name / f"{entity.name}_{BATCHES[batch]:%Y%m%d_%H%M%S}.csv"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(csv_text(records, header or entity.fields).encode())
+    return path
+
+
 def _damaged(entity: Entity) -> list[dict]:
     """A record for every field and every awkward value of its kind, and one record many times over."""
     records = []

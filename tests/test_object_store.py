@@ -16,7 +16,7 @@ from tillhouse.plans.audit import quality_report_audit_load
 from tillhouse.plans.preload import landed_batch_validation
 from tillhouse.quality import store
 from tillhouse.sources.objects import csv_records, scan_objects, with_header
-from tillhouse.sources.tables import small_frame
+from tillhouse.sources.tables import Overlay, small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -155,3 +155,14 @@ def test_real_folders_can_serve_as_the_store(spark, tmp_path):
     assert_rows(listed, [("raw-data", 22, "text/csv", "20251101_000000")])
     assert_rows(store.csv_record_extract(spark, source).select("sale_id", "quantity"), [("é", "3")])
     assert scan_objects(spark, tmp_path, ["archive-data"]).isEmpty()
+
+
+def test_files_of_no_bytes_count_as_present(spark, sample, tmp_path):
+    for entity in ENTITIES:
+        path = tmp_path / f"my store/raw-data/{entity.name}/{entity.name}_20251101_000000.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text("" if entity.name == "sales" else f"{','.join(entity.fields)}\nx\n")
+    source = Overlay(spark, sample, store_objects=scan_objects(spark, tmp_path / "my store", ["raw-data"]))
+    assert_rows(store.store_csv_inventory(spark, source).where("size_bytes = 0").select("entity"), [("sales",)])
+    assert_rows(store.complete_batch_queue(spark, source).select("file_count", "is_complete"), [(3, True)])
+    assert_rows(store.schema_drift_report(spark, source).select("entity", "finding"), [("sales", "empty_dataset")])

@@ -1,15 +1,20 @@
 """Properties of the query plans that matter at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tillhouse.analytics import forecast, sales
+from tests.support.events import logged_events
+from tillhouse.analytics import dashboards, forecast, sales
+from tillhouse.analytics.filters import Filters
 from tillhouse.entities import ENTITIES, SALES
 from tillhouse.operators.contracts import apply_contracts, valid_rows
 from tillhouse.operators.rules import apply_rules
+from tillhouse.plans.preload import landed_batch_validation
 from tillhouse.settings.files import load_contracts, load_rules
 from tillhouse.sources.tables import read_feeds
+from tillhouse.streaming.loads import stream_sales_fact_append
 
 # The JVM does not compile longer methods.
 LONGEST_COMPILED_METHOD = 8000
@@ -30,8 +35,34 @@ def test_forecast_reads_only_its_history(spark, sample, explain):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<sale_id:string,date_key:int,net_amount:decimal(12,2)>"]
 
 
-def test_five_grains_take_one_scan_and_no_distinct_count(spark, sample, explain):
-    plan = explain(sales.revenue_sales_time_grains(spark, sample))
+def test_every_scan_for_one_month_reads_only_that_month(spark, sample, tmp_path):
+    march = Filters(date_from=date(2025, 3, 1), date_to=date(2025, 3, 1), grain="month")
+    pushed = "GreaterThanOrEqual(date_key,20250301), LessThanOrEqual(date_key,20250331)"
+    with logged_events(spark, tmp_path / "report") as events:
+        sales.payment_mix(spark, sample, march).collect()
+    assert [pushed in scan["PushedFilters"] for scan in events.scans("fact_sales")] == [True, True]
+    with logged_events(spark, tmp_path / "suite") as events:
+        dashboards.dashboard_suite_refresh(spark, sample, march).collect()
+    assert sum(pushed in scan["PushedFilters"] for scan in events.scans("fact_sales")) == 4
+
+
+def test_waiting_files_are_read_twice_at_most(spark, sample, tmp_path):
+    with logged_events(spark, tmp_path / "events") as events:
+        landed_batch_validation(spark, sample).collect()
+    assert 0 < sum("content:" in scan["ReadSchema"] for scan in events.scans("store_objects")) <= 2
+
+
+def test_the_sales_stream_reads_only_the_parents_of_its_batches(spark, sample, tmp_path):
+    with logged_events(spark, tmp_path / "events") as events:
+        stream_sales_fact_append(spark, sample)
+    scans = events.scans("customer_feed") + events.scans("product_feed")
+    assert scans and all("In(batch_ts" in scan["PushedFilters"] for scan in scans)
+
+
+def test_five_grains_take_one_scan_beside_that_of_the_ids(spark, sample, explain, tmp_path):
+    with logged_events(spark, tmp_path / "events") as events:
+        plan = explain(sales.revenue_sales_time_grains(spark, sample))
+    assert [scan["ReadSchema"] for scan in events.scans("fact_sales")] == ["struct<sale_id:string>"]
     assert len(re.findall("Location: .*fact_sales", plan)) == 1
     assert "distinct" not in plan and "sale_id" not in plan
 

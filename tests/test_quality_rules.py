@@ -2,9 +2,13 @@
 
 import csv
 import json
+from collections import Counter
+from fractions import Fraction
 from functools import cache
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import by_hand
 from tests.support.compare import assert_records, assert_rows, table
@@ -14,7 +18,7 @@ from tillhouse.operators.rules import apply_rules
 from tillhouse.plans.gate import ingestion_gate_all_or_nothing, ingestion_quality_gate
 from tillhouse.plans.halts import BatchHalted
 from tillhouse.quality import breaches
-from tillhouse.settings.model import Rule
+from tillhouse.settings.model import Rule, Severity
 from tillhouse.sources.tables import read_feeds
 
 gate_files = cache(by_hand.gate_files)
@@ -87,7 +91,7 @@ def test_rules_come_from_the_table(spark, awkward, write_tables, changes):
 
 
 @pytest.mark.parametrize(
-    "settings",
+    "members",
     [
         {"rule_type": "statistical", "column_name": "quantity"},
         {"rule_type": "not_null", "column_name": "colour"},
@@ -95,12 +99,67 @@ def test_rules_come_from_the_table(spark, awkward, write_tables, changes):
         {"rule_type": "cross_field", "expression": "quantity > (SELECT 1)"},
     ],
 )
-def test_senseless_rules_are_refused(spark, empty, settings):
-    rule = Rule(entity="sales", rule_name="odd", severity="HIGH", **settings)
+def test_senseless_rules_are_refused(spark, empty, members):
+    rule = Rule(entity="sales", rule_name="odd", severity="HIGH", **members)
     with pytest.raises(ValueError):
         apply_rules(SALES, read_feeds(spark, empty), [rule])
 
 
+FORMULAS = {
+    "abs(total_amount - unit_price * quantity) < 0.02": lambda t, p, q: abs(t - p * q) < Fraction(2, 100),
+    "total_amount / quantity * quantity == total_amount": lambda t, p, q: q != 0,
+    "unit_price * unit_price * unit_price > 1 or -quantity in (-1, 0.5)": lambda t, p, q: p**3 > 1 or q == 1,
+}
+
+NEAR_MISSES = st.from_regex(r"(0|1|10|1\.02|0\.98|(1\.|1\.02|10\.)0{5,45}1|0\.9{7,45})(e-?(0|1|60))?", fullmatch=True)
+
+
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(NEAR_MISSES, NEAR_MISSES, NEAR_MISSES), min_size=40, max_size=60))
+def test_formulas_are_exact_for_numbers_of_any_length(spark, write_tables, amounts):
+    amounts = [*amounts, ("10.020000001", "10.000000001", "1"), ("1", "1", "3"), ("1.01" + "9" * 5000, "1", "1")]
+    fields = ("total_amount", "unit_price", "quantity")
+    sales = feed([sale(1, **dict(zip(fields, values, strict=True))) for values in amounts])
+    rules = [Rule(entity="sales", rule_name=f, rule_type="cross_field", severity="HIGH", expression=f) for f in FORMULAS]
+    assert_rows(
+        apply_rules(SALES, read_feeds(spark, write_tables(sales_feed=sales)), rules).violations()["row_id", "rule_name"],
+        [
+            (row["row_id"], formula)
+            for row in sales
+            for formula, holds in FORMULAS.items()
+            if not holds(*(Fraction(by_hand.number(row[field])) for field in fields))
+        ],
+    )
+
+
+def test_explanations_count_every_breach(spark, folder):
+    explained, counted = Counter(), Counter()
+    for row in breaches.rule_breach_explanations(spark, folder).collect():
+        assert row.expected and row.description
+        explained[row.batch_ts, row.entity, row.severity] += row.breaches
+    for file in gate_files(folder):
+        counted.update({(file["batch_ts"], file["entity"], s): file[f"{s.lower()}_count"] for s in Severity})
+    assert explained == counted
+
+
+def test_explanations_tell_unreadable_values_from_those_beyond_a_limit(spark, write_tables):
+    odd = [{"quantity": "x"}, {"quantity": "0"}, {"sale_date": "soon"}, {"sale_date": "2031-01-01"}]
+    sales = [sale(n, **changes) for n, changes in enumerate([*odd, {"quantity": "0", "customer_id": uuid(9)}])]
+    folder = write_tables(sales_feed=feed(sales), customer_feed=feed([customer(1)]))
+    explained = breaches.rule_breach_explanations(spark, folder).where("NOT startswith(expected, 'date format')")
+    formula = "abs(total_amount - (unit_price * quantity)) < 0.02"
+    assert_rows(
+        explained.select("column_name", "expected", "breaches", "first_row_id"),
+        [
+            *[("quantity", "numeric value", 1, 7), ("quantity", ">= 1", 2, 14)],
+            *[("*", f"{formula} evaluable", 1, 7), ("*", f"{formula} == True", 2, 14)],
+            *[("sale_date", "valid date", 1, 21), ("sale_date", "valid datetime", 1, 21)],
+            *[("sale_date", "<= 2030-12-31", 1, 28), ("sale_date", "not in the future", 1, 28)],
+            ("customer_id", "exists in customers.customer_id", 1, 35),
+        ],
+    )
+
+
 def test_gate_writes_every_row_once_and_reports(spark, folder, tmp_path):
     files = gate_files(folder)
     assert_records(ingestion_quality_gate(spark, folder, tmp_path), files)

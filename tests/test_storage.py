@@ -106,6 +106,17 @@ def test_parts_without_an_order_are_refused(place, tmp_path):
         landing.extract(landing.arrivals())
 
 
+@pytest.mark.parametrize("undeclared", ["opt_in", "opt?in"])
+def test_parts_with_columns_in_another_order_are_refused(place, tmp_path, undeclared):
+    file = tmp_path / "products/products_20251118_060000.csv"
+    file.mkdir(parents=True)
+    (file / "part-0").write_text(f"{undeclared},unit_price,cost_price\nyes,10,6\n")
+    (file / "part-1").write_text(f"{undeclared},cost_price,unit_price\nyes,6,10\n")
+    landing = LandingZone(place)
+    with pytest.raises((ValueError, *SPARK_ERRORS), match="header"):
+        landing.extract(landing.arrivals())
+
+
 def test_a_byte_order_mark_is_not_part_of_the_first_name(place, tmp_path):
     (tmp_path / "sales").mkdir()
     (tmp_path / "sales/sales_20251118_060000.csv").write_text("sale_id,quantity\r\na,1\r\n", encoding="utf-8-sig")

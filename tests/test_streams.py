@@ -10,9 +10,13 @@ import pytest
 
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_records, assert_rows, table
-from tests.support.made_up import arrow_table
-from tillhouse.entities import PRODUCTS
+from tests.support.made_up import RECORDS, arrow_table, feed, sale
+from tillhouse.entities import ENTITIES, PRODUCTS
+from tillhouse.plans.load import Loader
 from tillhouse.restated import restated_queries
+from tillhouse.settings.files import load_contracts
+from tillhouse.sources.landing import FeedTables
+from tillhouse.sources.tables import read_feeds
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import loads, monitors, summaries
 from tillhouse.streaming.runner import Pace
@@ -88,8 +92,34 @@ def test_sales_stream_resumes(spark, awkward, trickle, tmp_path):
     assert_records(Warehouse(spark, tmp_path / "out")["rejected_rows"].select("row_id"), rejected)
 
 
-def test_product_stream_resumes(awkward, trickle):
+def test_product_stream_resumes_and_writes_only_changes(awkward, trickle, tmp_path):
     assert_records(trickle(loads.stream_product_scd2, "product_feed"), added_versions(awkward))
+    assert [path.name for path in (tmp_path / "out/star").iterdir()] == ["dim_products_changes"]
+
+
+def test_product_stream_keeps_its_latest_two_snapshots(awkward, trickle, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "SNAPSHOT_EVERY", 1)
+    assert_records(trickle(loads.stream_product_scd2, "product_feed"), added_versions(awkward))
+    assert sorted(int(path.name[:9]) for path in (tmp_path / "out/star/dim_products").iterdir()) == [3, 4]
+
+
+def test_long_numbers_are_judged_exactly_in_a_stream(spark, write_tables):
+    folder = write_tables(sales_feed=feed([sale(1, quantity="1", unit_price="10.000000001", total_amount="10.020000001")]))
+    broken = monitors.stream_rule_monitor(spark, folder).where("violation_count > 0")
+    assert_rows(broken.select("rule_name"), [("total_amount_consistency",)])
+
+
+def test_customer_values_follow_a_warehouse_with_their_state_on_disk(spark, write_tables, tmp_path):
+    feeds = {entity.feed: feed([RECORDS[entity](1)], [RECORDS[entity](n) for n in (1, 2)]) for entity in ENTITIES}
+    seeded = {"sale_key": 1, "sale_id": "old", "customer_key": 7, "date_key": 20240101, "net_amount": 5}
+    folder = write_tables(**feeds, fact_sales=[seeded], dim_customers=[{"customer_key": 7, "customer_id": "old"}])
+    warehouse = Warehouse(spark, tmp_path, folder)
+    loader = Loader(FeedTables(spark, read_feeds(spark, folder)), load_contracts(), warehouse)
+    for loaded in ([], [(1, 27)], [(2, 54)]):
+        values = summaries.stream_customer_value(spark, warehouse, tmp_path)
+        assert_rows(values.select("total_orders", "lifetime_value"), [(1, 5), *loaded])
+        loader.load_next()
+    assert "RocksDB" in (tmp_path / "checkpoints/customer_value/offsets/0").read_text()
 
 
 def test_rule_monitor_resumes_and_can_be_read_from_outside(spark, awkward, trickle, tmp_path):

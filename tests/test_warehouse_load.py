@@ -7,9 +7,13 @@ import pytest
 
 from tests.support import by_hand
 from tests.support.compare import assert_records, assert_rows, table
-from tests.support.made_up import BATCHES, RECORDS, csv_text, feed, product
+from tests.support.events import logged_events
+from tests.support.made_up import BATCHES, RECORDS, csv_text, feed, product, sale, uuid
+from tests.support.stops import Stopped, stop_before
+from tillhouse.clock import now
 from tillhouse.entities import CUSTOMERS, DIMENSIONS, ENTITIES, PRODUCTS, SALES
 from tillhouse.plans import steps
+from tillhouse.plans.audit import warehouse_quality_checks
 from tillhouse.plans.load import Loader, gated_warehouse_load, load_oldest_batch, warehouse_backlog_load
 from tillhouse.settings.files import load_contracts
 from tillhouse.sources.files import SharedPath
@@ -20,10 +24,6 @@ from tillhouse.sources.warehouse import Warehouse
 MERGES = {CUSTOMERS: steps.customer_scd2_merge, PRODUCTS: steps.product_scd2_merge}
 
 
-class Stopped(Exception):
-    """Stands for the loss of the whole application."""
-
-
 def loaded_by_hand(folder, raw_rows=None):
     star, batches = by_hand.star_schema(folder), {row["batch_ts"] for row in by_hand.feed_rows(folder)}
     return star, by_hand.load_backlog(star, by_hand.contracted_rows(folder, raw_rows), batches)
@@ -37,18 +37,6 @@ def assert_star(warehouse, star):
     assert facts.select("sale_key").distinct().count() == len(star["fact_sales"])
 
 
-def stop_before(monkeypatch, place):
-    """Make every write to a path that holds ``place`` fail just before it would become visible."""
-    publish = SharedPath.publish_as
-
-    def publish_or_stop(draft, target):
-        if place in target.uri:
-            raise Stopped(target.uri)
-        publish(draft, target)
-
-    monkeypatch.setattr(SharedPath, "publish_as", publish_or_stop)
-
-
 @pytest.mark.parametrize("entity", DIMENSIONS, ids=lambda entity: entity.name)
 def test_deliveries_are_merged_with_history(spark, folder, entity, tmp_path):
     dimension = table(folder, entity.table)
@@ -58,6 +46,9 @@ def test_deliveries_are_merged_with_history(spark, folder, entity, tmp_path):
     log = Warehouse(spark, tmp_path)["etl_runs"].collect()
     assert sum(run.records_inserted for run in log) == counts["inserted"]
     assert sum(run.records_updated for run in log) == counts["updated"]
+    assert sum(run.records_processed for run in log) == len(table(folder, entity.feed))
+    valid = by_hand.valid(by_hand.contracted_rows(folder), entity)
+    assert sum(run.records_processed - run.records_rejected for run in log) == len(valid)
 
 
 def test_a_later_merge_takes_only_the_new_batches(spark, write_tables, tmp_path):
@@ -103,12 +94,30 @@ def test_smaller_passes_and_a_second_run_change_nothing(spark, awkward, tmp_path
     warehouse = Warehouse(spark, tmp_path, seed=awkward)
     Loader(FeedTables(spark, read_feeds(spark, awkward)), load_contracts(), warehouse).load_backlog(2)
     assert_star(warehouse, star)
+    full_audit = warehouse_quality_checks(spark, warehouse, checked_at=now())
+    checks = warehouse.audit("quality_checks")
+    assert_rows(checks.part(max(checks.labels())).select(full_audit.columns), full_audit.collect())
 
     written = sorted((tmp_path / "star").rglob("*"))
     assert_records(warehouse_backlog_load(spark, awkward, tmp_path), batches)
     assert sorted((tmp_path / "star").rglob("*")) == written
 
 
+def test_only_the_first_load_shuffles_the_stored_facts(spark, write_tables, as_if_large, tmp_path):
+    stored = 20_000
+    folder = write_tables(
+        fact_sales=[{"sale_key": n, "sale_id": uuid(n), "date_key": 20250101} for n in range(stored)],
+        sales_feed=feed([sale(stored)], [sale(5), sale(stored), sale(stored + 1)]),
+        **{entity.feed: feed([RECORDS[entity](1)], [RECORDS[entity](1)]) for entity in DIMENSIONS},
+    )
+    arguments = FeedTables(spark, read_feeds(spark, folder)), load_contracts(), Warehouse(spark, tmp_path, folder)
+    load_oldest_batch(*arguments)
+    with logged_events(spark, tmp_path / "events") as events:
+        [sales] = load_oldest_batch(*arguments).where("entity = 'sales'").collect()
+    assert (sales.inserted, sales.table_rows) == (1, stored + 2)
+    assert 0 < events.shuffled_rows() < stored / 2
+
+
 def test_load_survives_a_stop_at_every_step(spark, awkward, tmp_path, monkeypatch):
     places = ["audit/load_plans", "staging/sales", "star/dim_customers_changes", "star/dim_customers/"]
     for place in [*places, "star/fact_sales", "audit/etl_runs", "audit/archived_files"]:

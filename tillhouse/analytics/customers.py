@@ -14,7 +14,8 @@ from tillhouse.analytics.star import (
     ORDERS,
     ORDERS_OF_SUBTOTALS,
     SALE_MONTH,
-    dated,
+    dated_facts,
+    dated_orders,
     read_orders,
     subtotals,
     with_customer_id,
@@ -33,9 +34,9 @@ _SPENDING = {"spent": "sum(net_amount)", "priced": "count(net_amount)"}
 _REPEAT_RATE = percent("count_if(orders > 1)", "count(orders)", 6)
 
 
-def _spending_by_version(spark: SparkSession, source: Source) -> DataFrame:
-    orders = dated(read_orders(spark, source))
-    return subtotals(orders, "customer_key", **_SPENDING, first_day="min(sale_day)", last_day="max(sale_day)")
+def _spending_by_version(spark: SparkSession, source: Source, versions: DataFrame) -> DataFrame:
+    days = {"first_day": "min(sale_day)", "last_day": "max(sale_day)"}
+    return subtotals(dated_orders(spark, source), versions, "customer_key", **_SPENDING, **days)
 
 
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,8 +46,7 @@ def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """
     current = read_table(spark, source, "dim_customers").where("is_current")
     return (
-        _spending_by_version(spark, source)
-        .join(current, "customer_key")
+        _spending_by_version(spark, source, current)
         .groupBy(*_PROFILE)
         .agg(
             *named(
@@ -65,8 +65,7 @@ def customer_ltv(spark: SparkSession, source: Source, as_of: date = REPORT_DATE)
     """Each current customer version with the lifetime value, recency and segment of the whole customer."""
     customers = read_table(spark, source, "dim_customers")
     lifetimes = (
-        _spending_by_version(spark, source)
-        .join(customers.select("customer_key", "customer_id"), "customer_key")
+        _spending_by_version(spark, source, customers.select("customer_key", "customer_id"))
         .groupBy("customer_id")
         .agg(
             *named(
@@ -98,7 +97,7 @@ def customer_retention_cohorts(spark: SparkSession, source: Source) -> DataFrame
     ids = read_table(spark, source, "dim_customers").select("customer_key", "customer_id")
     # After each distinct, a version and then a customer has at most one row per month of the calendar.
     activity = (
-        dated(read_table(spark, source, "fact_sales"))
+        dated_facts(spark, source)
         .select("customer_key", *named(activity_month=SALE_MONTH))
         .distinct()
         .join(ids, "customer_key")
@@ -125,8 +124,8 @@ def customer_retention_cohorts(spark: SparkSession, source: Source) -> DataFrame
 
 
 def _located_spending(spark: SparkSession, source: Source) -> DataFrame:
-    versions = subtotals(read_orders(spark, source), "customer_key", **_SPENDING, orders=ORDERS)
-    return versions.join(read_table(spark, source, "dim_customers"), "customer_key")
+    places = read_table(spark, source, "dim_customers").select("customer_key", "state", "city")
+    return subtotals(read_orders(spark, source), places, "customer_key", **_SPENDING, orders=ORDERS)
 
 
 def geo_performance(spark: SparkSession, source: Source) -> DataFrame:
@@ -169,7 +168,7 @@ def active_customers_approx(spark: SparkSession, source: Source) -> DataFrame:
 
     Distinct counts of days cannot be added up, but their sketches can be merged, so the facts are read once.
     """
-    facts = dated(read_table(spark, source, "fact_sales"))
+    facts = dated_facts(spark, source)
     days = (
         with_customer_id(facts, read_table(spark, source, "dim_customers"))
         .groupBy("sale_day")

@@ -11,12 +11,12 @@ from tillhouse.analytics import customers, operations, products, sales
 from tillhouse.analytics.cards import CARDS, DASHBOARDS, GRAIN_KPIS, Card
 from tillhouse.analytics.filters import NO_FILTERS, Filters
 from tillhouse.analytics.models import model_builders, shared_source
-from tillhouse.analytics.star import each_an_order
+from tillhouse.analytics.star import dated_facts, dated_orders, each_an_order
 from tillhouse.clock import REPORT_DATE
-from tillhouse.functions.sql import literal, named
+from tillhouse.functions.sql import any_of, literal, named
 from tillhouse.session import map_together
 from tillhouse.sources.files import materialize
-from tillhouse.sources.tables import Source, Tables, read_table, union_all
+from tillhouse.sources.tables import Overlay, Source, Tables, read_table, union_all
 
 type Selections = Mapping[str, Filters]
 
@@ -57,17 +57,19 @@ def dashboard_suite_refresh(
     spark: SparkSession, source: Source, filters: Filters = NO_FILTERS, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Answer all cards of all dashboards for a viewer's filters, computing each model that they use once."""
-    builders = model_builders(spark, shared_source(spark, source), as_of)
-    uses = [card.model for card in CARDS.values()]
+    shared, uses = shared_source(spark, source), [card.model for card in CARDS.values()]
+    by_month = dict.fromkeys(("revenue_profit_trends", "discount_effectiveness", "payment_mix"), ["month"])
+    grains = {**by_month, "revenue_sales_time_grains": filters.grains}
 
     def build(name: str) -> DataFrame:
-        return materialize(builders[name]()) if uses.count(name) > 1 else builders[name]()
+        facts = shared["fact_sales"].where(filters.fact_condition(*grains[name]) if name in grains else "true")
+        model = model_builders(spark, Overlay(spark, shared, fact_sales=facts), as_of)[name]()
+        return materialize(model) if uses.count(name) > 1 else model
 
     return answer_dashboards(map_together(spark, build, dict.fromkeys(uses)), filters)
 
 
 def _for_selections(card: Card, model: DataFrame, selections: Selections) -> DataFrame:
-    model = materialize(model)
     return union_all(
         card.answer(model, filters).select(*named(selection=literal(name)), "*")
         for name, filters in selections.items()
@@ -78,15 +80,15 @@ def _leading(rows: DataFrame, *first: str) -> DataFrame:
     return rows.select(*first, *(column for column in rows.columns if column not in first))
 
 
-def _category_months(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
+def _category_months(spark: SparkSession, source: Source, *selections: Filters) -> DataFrame:
     """``revenue_profit_trends`` without the distinct counts, which no card shows."""
-    facts = filters.prune(read_table(spark, source, "fact_sales"))
+    facts = dated_facts(spark, source).where(any_of(filters.fact_condition("month") for filters in selections))
     return sales.category_months(facts, read_table(spark, source, "dim_products"))
 
 
 def _category_periods(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
     """``revenue_sales_time_grains`` with every fact counted as a sale."""
-    facts = filters.prune(read_table(spark, source, "fact_sales"))
+    facts = dated_facts(spark, source).where(filters.fact_condition(*filters.grains))
     return sales.category_periods(each_an_order(facts), read_table(spark, source, "dim_products"))
 
 
@@ -94,8 +96,8 @@ def revenue_margin_trend(
     spark: SparkSession, source: Source, selections: Selections = MARGIN_TREND_SELECTIONS
 ) -> DataFrame:
     """Monthly revenue, profit and the mean margin of the categories, for each selection."""
-    months = _category_months(spark, source)
-    return _for_selections(CARDS["revenue_margin_trend"], months, selections)
+    months = _category_months(spark, source, *selections.values())
+    return _for_selections(CARDS["revenue_margin_trend"], materialize(months), selections)
 
 
 def category_demand_trend(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -108,7 +110,8 @@ def grain_kpi_totals(
     spark: SparkSession, source: Source, selections: Selections = GRAIN_KPI_SELECTIONS
 ) -> DataFrame:
     """Total revenue, sales, units and profit for each selection. One without a grain adds up all five."""
-    periods = _category_periods(spark, source)
+    orders = dated_orders(spark, source, any_of(each.fact_condition(*each.grains) for each in selections.values()))
+    periods = materialize(sales.category_periods(orders, read_table(spark, source, "dim_products")))
     return _for_selections(Card("revenue_sales_time_grains", "", GRAIN_KPIS), periods, selections)
 
 

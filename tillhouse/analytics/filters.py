@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import literal, one_of, outside
-from tillhouse.functions.times import GRAINS, date_key
+from tillhouse.functions.sql import array, literal, one_of, outside
+from tillhouse.functions.times import GRAINS, date_key, period_end
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -48,13 +48,19 @@ class Filters:
         applicable = [condition for column, condition in conditions.items() if column in report.columns]
         return report.where(" AND ".join(applicable)) if applicable else report
 
-    def prune(self, facts: DataFrame) -> DataFrame:
-        """Leave out, in the scan, facts that lie in none of the chosen periods. None is longer than a year."""
+    def fact_condition(self, *grains: str) -> str:
+        """SQL by which the scan leaves out the facts that lie in no chosen period of any of the grains."""
+        conditions = ["true"]
         if self.date_from:
-            facts = facts.where(f"date_key >= {date_key(literal(self.date_from))}")
+            conditions.append(f"date_key >= {date_key(literal(self.date_from))}")
         if self.date_to:
-            facts = facts.where(f"date_key <= {date_key(f'add_months({literal(self.date_to)}, 12)')}")
-        return facts
+            ends = array(period_end(grain, literal(self.date_to)) for grain in grains)
+            conditions.append(f"date_key <= {date_key(f'array_max({ends})')}")
+        return " AND ".join(conditions)
+
+    @property
+    def grains(self) -> Sequence[str]:
+        return [self.grain] if self.grain else GRAINS
 
 
 NO_FILTERS = Filters()

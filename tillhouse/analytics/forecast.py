@@ -11,7 +11,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics.star import dated
+from tillhouse.analytics.star import dated_facts
 from tillhouse.clock import REPORT_DATE
 from tillhouse.entities import PRODUCTS
 from tillhouse.functions.numbers import money, percent, ratio, total
@@ -29,7 +29,7 @@ _DAYS_AHEAD = f"sequence(1, {HORIZON_DAYS})"
 
 def _daily_totals(spark: SparkSession, source: Source, first: date, last: date) -> DataFrame:
     """Orders and revenue, in cents, of each day with sales."""
-    facts = dated(read_table(spark, source, "fact_sales"), first, last)
+    facts = dated_facts(spark, source, first, last)
     return facts.groupBy("sale_day").agg(
         *named(orders="count(DISTINCT sale_id)", cents=f"bigint(100 * {total('net_amount')})")
     )
@@ -182,7 +182,7 @@ def product_demand_forecast(spark: SparkSession, source: Source, as_of: date = R
     first_day = as_of - timedelta(HISTORY_DAYS)
     products = read_table(spark, source, "dim_products")
     lines = (
-        dated(read_table(spark, source, "fact_sales"), first_day, as_of)
+        dated_facts(spark, source, first_day, as_of)
         .groupBy("product_key")
         .agg(*named(**line_sums("units", "quantity", f"(datediff(sale_day, {literal(first_day)}) + 1)")))
         .join(products.select("product_key", "product_id"), "product_key")

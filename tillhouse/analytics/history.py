@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics.star import SALE_MONTH, dated
+from tillhouse.analytics.star import SALE_MONTH, dated_facts
 from tillhouse.clock import REPORT_DATE
 from tillhouse.functions.months import ERA_MONTHS, era_of, has_month, month_no, month_span, month_start
 from tillhouse.functions.numbers import money, money_total, total
@@ -123,7 +123,7 @@ def point_in_time_cost_restatement(spark: SparkSession, source: Source) -> DataF
     different spans of days, however long the product's history is.
     """
     products = read_table(spark, source, "dim_products")
-    facts = dated(read_table(spark, source, "fact_sales")).select("sale_key", "product_key", "quantity", "sale_day")
+    facts = dated_facts(spark, source).select("sale_key", "product_key", "quantity", "sale_day")
     [(first, last)] = facts.selectExpr("min(sale_day)", "max(sale_day)").collect()
     spans = materialize(_spans_by_month(products, first or FIRST_DAY, last or FIRST_DAY))
     booked_versions = products.select(

@@ -12,9 +12,10 @@ from tillhouse.operators.joins import spread_join
 from tillhouse.sources.tables import Source, read_table
 
 
-def _sales_by_version(spark: SparkSession, source: Source) -> DataFrame:
+def _sales_by_version(spark: SparkSession, source: Source, versions: DataFrame) -> DataFrame:
     return subtotals(
         read_orders(spark, source),
+        versions,
         "product_key",
         units="sum(quantity)",
         revenue="sum(net_amount)",
@@ -31,8 +32,7 @@ def top_products(spark: SparkSession, source: Source) -> DataFrame:
     current = read_table(spark, source, "dim_products").where("is_current")
     described_by = ("product_id", "product_name", "category", "brand")
     return (
-        _sales_by_version(spark, source)
-        .join(current, "product_key")
+        _sales_by_version(spark, source, current)
         .groupBy(*described_by, "cost_price", "profit_margin", "stock_quantity", "stock_status")
         .agg(
             *named(
@@ -52,8 +52,7 @@ def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """
     products = read_table(spark, source, "dim_products")
     lifetimes = (
-        _sales_by_version(spark, source)
-        .join(products.select("product_key", "product_id", "cost_price"), "product_key")
+        _sales_by_version(spark, source, products.select("product_key", "product_id", "cost_price"))
         .groupBy("product_id")
         .agg(
             *named(

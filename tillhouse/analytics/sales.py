@@ -12,8 +12,8 @@ from tillhouse.analytics.star import (
     ORDERS_OF_SUBTOTALS,
     SALE_MONTH,
     SINGLE_ORDERS,
-    dated,
-    read_orders,
+    dated_facts,
+    dated_orders,
     with_category,
 )
 from tillhouse.clock import REPORT_DATE
@@ -42,7 +42,7 @@ def daily_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     Customers are counted by version here, as in the monthly figures and the KPIs.
     """
-    orders = dated(read_orders(spark, source)).withColumnRenamed("sale_day", "full_date")
+    orders = dated_orders(spark, source).withColumnRenamed("sale_day", "full_date")
     return orders.groupBy("full_date").agg(
         *named(
             year="year(full_date)",
@@ -63,13 +63,13 @@ def daily_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _by_month(facts: DataFrame) -> DataFrame:
-    return dated(facts).select("*", *named(period_month=SALE_MONTH))
+    return facts.select("*", *named(period_month=SALE_MONTH))
 
 
 def monthly_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly sales, with the growth over the last earlier month that had any."""
     months = (
-        _by_month(read_orders(spark, source))
+        _by_month(dated_orders(spark, source))
         .groupBy("period_month")
         .agg(
             *named(
@@ -99,7 +99,7 @@ def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
     products = read_table(spark, source, "dim_products").where("is_current")
     current = products.select("product_key", "category", "sub_category", "cost_price")
     return (
-        spread_join(_by_month(read_orders(spark, source)), current, ["product_key"], spread_by=["sale_key"])
+        spread_join(_by_month(dated_orders(spark, source)), current, ["product_key"], spread_by=["sale_key"])
         .groupBy("category", "sub_category", "period_month")
         .agg(
             *named(
@@ -123,7 +123,7 @@ def executive_kpis(spark: SparkSession, source: Source, as_of: date = REPORT_DAT
         so_far = f"sale_day >= trunc({literal(as_of)}, '{period}') AND sale_day <= {literal(as_of)}"
         return money_total(f"if({so_far}, net_amount, NULL)")
 
-    return dated(read_orders(spark, source)).agg(
+    return dated_orders(spark, source).agg(
         *named(
             as_of_date=literal(as_of),
             lifetime_orders=ORDERS,
@@ -138,7 +138,7 @@ def executive_kpis(spark: SparkSession, source: Source, as_of: date = REPORT_DAT
 
 
 def category_months(facts: DataFrame, products: DataFrame, **more: str) -> DataFrame:
-    """Units, revenue, cost, profit and margin per month and category, after any ``more`` aggregates."""
+    """Units, revenue, cost, profit and margin of dated facts per month and category, after any ``more`` aggregates."""
     totals = (
         with_category(_by_month(facts), products)
         .groupBy("period_month", "category")
@@ -158,7 +158,7 @@ def category_months(facts: DataFrame, products: DataFrame, **more: str) -> DataF
 def revenue_profit_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue, cost of goods, gross profit and margin for each product category."""
     return category_months(
-        read_orders(spark, source),
+        dated_orders(spark, source),
         read_table(spark, source, "dim_products"),
         year="year(period_month)",
         month="month(period_month)",
@@ -171,10 +171,10 @@ def revenue_profit_trends(spark: SparkSession, source: Source) -> DataFrame:
 def category_periods(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, units, revenue and profit per category and period, at all five grains.
 
-    The facts are summed to days once; only those subtotals are repeated for each grain.
+    The dated orders are summed to days once; only those subtotals are repeated for each grain.
     """
     days = (
-        with_category(dated(orders), products)
+        with_category(orders, products)
         .groupBy("sale_day", "category", "repeated_id")
         .agg(
             *named(
@@ -203,13 +203,13 @@ def category_periods(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_sales_time_grains(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, units, revenue and profit by category for every day, week, month, quarter and year."""
-    return category_periods(read_orders(spark, source), read_table(spark, source, "dim_products"))
+    return category_periods(dated_orders(spark, source), read_table(spark, source, "dim_products"))
 
 
 def discount_effectiveness(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
     """Orders, revenue and order value of each discount band, month by month."""
     bands = (
-        _by_month(filters.prune(read_orders(spark, source)))
+        _by_month(dated_orders(spark, source, filters.fact_condition("month")))
         .groupBy("period_month", *named(discount_band=discount_band("discount_percent")))
         .agg(
             *named(
@@ -226,7 +226,7 @@ def discount_effectiveness(spark: SparkSession, source: Source, filters: Filters
 def payment_mix(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
     """Orders and revenue of each payment method, as it is spelled in the facts, month by month."""
     methods = (
-        _by_month(filters.prune(read_orders(spark, source)))
+        _by_month(dated_orders(spark, source, filters.fact_condition("month")))
         .groupBy("period_month", "payment_method")
         .agg(*named(total_orders=ORDERS, net_revenue=money_total("net_amount")))
     )
@@ -238,7 +238,7 @@ def order_value_quantiles_approx(spark: SparkSession, source: Source) -> DataFra
 
     The estimates come from mergeable summaries, so no month's amounts are ever sorted in one place.
     """
-    facts = _by_month(read_table(spark, source, "fact_sales").where("net_amount IS NOT NULL"))
+    facts = _by_month(dated_facts(spark, source).where("net_amount IS NOT NULL"))
     quantiles = f"percentile_approx(net_amount, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
         with_category(facts, read_table(spark, source, "dim_products"))

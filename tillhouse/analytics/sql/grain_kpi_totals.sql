@@ -14,7 +14,8 @@ periods AS (
     SELECT *, date_trunc(time_grain, sale_day)::DATE AS period_start
     FROM (SELECT *, unnest(['day', 'week', 'month', 'quarter', 'year']) AS time_grain FROM priced)
 )
-SELECT selection, coalesce(sum(net_amount), 0)::DECIMAL(18,2) AS total_revenue, count(sale_key) AS total_sales,
+SELECT selection, coalesce(sum(net_amount), 0)::DECIMAL(18,2) AS total_revenue,
+    count(DISTINCT (time_grain, period_start, periods.category, sale_id)) FILTER (sale_id IS NOT NULL) AS total_sales,
     coalesce(sum(quantity), 0)::BIGINT AS total_units_sold,
     coalesce(sum(profit), 0)::DECIMAL(18,2) AS total_gross_profit
 FROM (VALUES ('unfiltered'), ('month'), ('week_range'), ('quarter_category')) selections (selection)

@@ -4,8 +4,9 @@ A fact is *dated* if its ``date_key`` is a real day of the calendar. Reports ove
 
 An *order* is a distinct ``sale_id``. The load never stores an id twice, but an inherited table may hold
 repeats, and ``count(DISTINCT sale_id)`` would drag every fact through every shuffle to allow for that. So the
-repeated ids are found first, in one pass over 8-byte hashes, and only those keep their identity as
-``repeated_id``. When there are none that column is a constant null, and Spark drops the distinct count.
+repeated ids are found first: a warehouse has them on record, and otherwise it takes one pass over the 8-byte hashes
+of the facts in question. Only those ids keep their identity as ``repeated_id``. When there are none that column is a
+constant null, and Spark drops the distinct count.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import category_or_unknown
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import named, one_of
 from tillhouse.functions.times import day_of_key, is_key_between
-from tillhouse.operators.calendar import FIRST_DAY, LAST_DAY
 from tillhouse.operators.joins import spread_join
-from tillhouse.sources.files import materialize
-from tillhouse.sources.tables import Source, read_table
+from tillhouse.sources.tables import Source, calendar_days, read_table
+from tillhouse.sources.warehouse import Warehouse
+
+# If more ids than this repeat, all ids are counted distinctly, with the same result.
+MOST_LISTED_REPEATS = 10_000
 
 SINGLE_ORDERS = "count_if(repeated_id IS NULL)"
 
@@ -37,34 +40,44 @@ def each_an_order(facts: DataFrame) -> DataFrame:
     return facts.withColumn("repeated_id", F.expr("string(NULL)"))
 
 
-def read_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """The facts with ``repeated_id``. Facts that already have it, because reports share them, stay as they are."""
-    facts = read_table(spark, source, "fact_sales")
+def read_orders(spark: SparkSession, source: Source, condition: str = "true") -> DataFrame:
+    """The facts that meet a condition, with ``repeated_id``. Facts that reports share have that already."""
+    facts = read_table(spark, source, "fact_sales").where(condition)
     if "repeated_id" in facts.columns:
         return facts
     # Ids whose hashes merely collide are taken for repeated, which changes no count.
-    hashed = facts.select("*", *named(_id_hash="xxhash64(sale_id)"))
-    repeats = hashed.groupBy("_id_hash").agg(*named(_copies="count(*)")).where("_copies > 1")
-    if repeats.isEmpty():
-        return each_an_order(facts)
-    marked = spread_join(hashed, materialize(repeats), ["_id_hash"], "left", spread_by=["sale_key"])
-    return marked.select(*facts.columns, *named(repeated_id="if(_copies IS NULL, NULL, sale_id)"))
+    id_hash = named(id_hash="xxhash64(sale_id)")
+    recorded = source.repeated_sale_ids() if isinstance(source, Warehouse) else None
+    repeats = facts.groupBy(*id_hash).count().where("count > 1") if recorded is None else recorded.select(*id_hash)
+    hashes = [row.id_hash for row in repeats.take(MOST_LISTED_REPEATS + 1)]
+    may_repeat = "true" if len(hashes) > MOST_LISTED_REPEATS else one_of("xxhash64(sale_id)", hashes)
+    return facts.select("*", *named(repeated_id=f"if({may_repeat}, sale_id, NULL)"))
+
+
+def dated(facts: DataFrame, source: Source, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The facts on a day of the source's calendar from ``first`` through ``last``, with that ``sale_day``."""
+    days = calendar_days(source)
+    in_range = is_key_between("date_key", max(first, days.first), min(last, days.last))
+    return facts.where(in_range).select("*", *named(sale_day=day_of_key("date_key")))
 
 
-def dated(facts: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """The dated facts from ``first`` through ``last``, with their ``sale_day``. No calendar join is needed."""
-    in_range = is_key_between("date_key", max(first, FIRST_DAY), min(last, LAST_DAY))
-    return facts.where(in_range).select("*", *named(sale_day=day_of_key("date_key")))
+def dated_facts(spark: SparkSession, source: Source, first: date = date.min, last: date = date.max) -> DataFrame:
+    return dated(read_table(spark, source, "fact_sales"), source, first, last)
+
+
+def dated_orders(spark: SparkSession, source: Source, condition: str = "true") -> DataFrame:
+    return dated(read_orders(spark, source, condition), source)
 
 
-def subtotals(orders: DataFrame, key: str, /, **measures: str) -> DataFrame:
-    """One row of ``measures`` per dimension key, so that a hot key is one row by the time it is joined.
+def subtotals(orders: DataFrame, dimension: DataFrame, key: str, /, **measures: str) -> DataFrame:
+    """One row of ``measures`` per version of a dimension, with its columns. A hot key is one row when it is joined.
 
     Each repeated id of a key adds a row without measures, for :data:`ORDERS_OF_SUBTOTALS`.
     """
-    totals = orders.groupBy(key).agg(*named(single_orders=SINGLE_ORDERS, **measures))
+    totals = orders.groupBy(key).agg(*named(single_orders=SINGLE_ORDERS, **measures)).join(dimension, key)
     repeats = orders.where("repeated_id IS NOT NULL").select(key, "repeated_id").distinct()
-    return totals.unionByName(repeats, allowMissingColumns=True)
+    described = spread_join(repeats, dimension, [key], spread_by=["repeated_id"])
+    return totals.unionByName(described, allowMissingColumns=True)
 
 
 def with_category(facts: DataFrame, products: DataFrame, typical_facts: DataFrame | None = None) -> DataFrame:

@@ -9,12 +9,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import customers, dashboards, forecast, history, models, operations, products, sales
-from tillhouse.plans import audit, gate, load, preload, steps
+from tillhouse.plans import audit, gate, load, preload, review, steps
 from tillhouse.quality import breaches, dimensions, feeds, store
 from tillhouse.streaming import loads, monitors, summaries
 
 _MODULES = (
-    *(gate, preload, steps, load, audit),
+    *(gate, preload, steps, load, review, audit),
     *(breaches, feeds, store, dimensions),
     *(sales, customers, products, operations, forecast, history, models, dashboards),
     *(loads, monitors, summaries),

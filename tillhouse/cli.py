@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -21,18 +21,18 @@ from tillhouse.analytics.models import analytics_models_publish, published_model
 from tillhouse.catalog import QUERIES
 from tillhouse.clock import now
 from tillhouse.functions.times import GRAINS
-from tillhouse.operators.contracts import MAX_REJECTED_PCT
-from tillhouse.operators.rules import MAX_QUARANTINE_PCT
-from tillhouse.plans.audit import record_reports
-from tillhouse.plans.gate import run_gate, unreported
+from tillhouse.plans import review as reviews
+from tillhouse.plans.gate import Gate
 from tillhouse.plans.halts import BatchHalted, raise_on_halt
 from tillhouse.plans.load import Loader
+from tillhouse.plans.upkeep import FILE_BYTES, compact_facts
+from tillhouse.quality.impact import compare_settings
 from tillhouse.session import build_session
-from tillhouse.settings.files import STANDARD_CONTRACTS, STANDARD_RULES, load_contracts, load_rules
+from tillhouse.settings.files import STANDARD_CONTRACTS, STANDARD_RULES, load_settings
+from tillhouse.settings.model import Settings, declared_entities
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.landing import LandingZone, complete_batches
-from tillhouse.sources.objects import WAITING_BUCKET, scan_objects
-from tillhouse.sources.reports import GATE_REPORT_FOLDER, gate_reports
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.objects import WAITING_BUCKET
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Pace
 
@@ -55,23 +55,23 @@ def _filters(options: argparse.Namespace) -> Filters:
     return Filters(**{name: value for name, value in chosen.items() if value})
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    """The settings files, with any limits that the command line overrides."""
+    settings = load_settings(options.rules, options.contracts)
+    limits = {name: getattr(options, name, None) for name in ("max_quarantine_pct", "max_rejected_pct")}
+    given = {name: limit for name, limit in limits.items() if limit is not None}
+    return replace(settings, policy=replace(settings.policy, **given))
+
+
 def gate(options: argparse.Namespace) -> int:
-    """Test the new, complete batches in INBOX against the quality rules and publish the clean rows under ROOT."""
-    spark = build_session()
-    inbox, warehouse = LandingZone(SharedPath(spark, options.inbox)), Warehouse(spark, options.root)
-    arrivals = inbox.arrivals()
-    batches = list(arrivals) if options.everything else unreported(complete_batches(arrivals), warehouse.root)
-    files = run_gate(
-        inbox.extract(batches).feeds,
-        load_rules(options.rules),
-        warehouse.root,
-        all_or_nothing=options.all_or_nothing,
-        max_quarantine_pct=options.max_quarantine_pct,
-        with_profiles=options.profiles,
-    )
-    record_reports(warehouse, gate_reports(scan_objects(spark, options.root, [GATE_REPORT_FOLDER])))
+    """Test the new or changed complete batches in INBOX against the rules, and publish the clean rows under ROOT."""
+    spark, settings = build_session(), _settings(options)
+    inbox = LandingZone(SharedPath(spark, options.inbox), declared_entities(settings.contracts))
+    modes = {"all_or_nothing": options.all_or_nothing, "with_profiles": options.profiles}
+    keeper = Gate(settings.rules, Warehouse(spark, options.root), settings.policy, **modes)
+    files = keeper.run(inbox, only_complete=not options.everything).where("action != 'skipped'")
     shown = ("batch_ts", "entity", "total_rows", "quarantined_rows", "halt_cause", "overall_status", "uploaded")
-    _output(files.select(*shown).orderBy("batch_ts", "entity"), options)
+    _output(files.select(*shown, "action").orderBy("batch_ts", "entity"), options)
     try:
         raise_on_halt(files)
     except BatchHalted as failure:
@@ -83,13 +83,43 @@ def gate(options: argparse.Namespace) -> int:
 def load(options: argparse.Namespace) -> int:
     """Load the complete batches that wait under ROOT into its warehouse, oldest first."""
     warehouse = Warehouse.open(build_session(), options.root, options.seed)
-    waiting = LandingZone(warehouse.root / WAITING_BUCKET)
-    loader = Loader(waiting, load_contracts(options.contracts), warehouse, max_rejected_pct=options.max_rejected_pct)
+    settings = _settings(options)
+    waiting = LandingZone(warehouse.root / WAITING_BUCKET, declared_entities(settings.contracts))
+    loader = Loader(waiting, settings.contracts, warehouse, policy=settings.policy)
     files = loader.load_backlog(options.batches_per_pass)
     _output(files.orderBy("batch_ts", "entity"), options)
     return 0 if files.where("status = 'halted'").isEmpty() else HALTED
 
 
+def impact(options: argparse.Namespace) -> None:
+    """Show which rows and files in INBOX proposed settings would judge differently."""
+    spark = build_session()
+    proposed = load_settings(options.new_rules or options.rules, options.new_contracts or options.contracts)
+    inbox = LandingZone(SharedPath(spark, options.inbox), declared_entities(proposed.contracts))
+    changes = compare_settings(spark, inbox.extract(inbox.arrivals()).feeds, _settings(options), proposed)
+    _output(changes.orderBy("stage", "batch_ts", "entity"), options)
+
+
+def review(options: argparse.Namespace) -> None:
+    """Close pending rejected rows of the warehouse under ROOT, by their ids or by the rules that they broke."""
+    warehouse = Warehouse.open(build_session(), options.root, options.seed)
+    decision = reviews.Decision(options.resolution, options.ids, options.any_rule, options.only_rules)
+    _output(reviews.review(warehouse, [decision], options.by, now(), options.stage), options)
+
+
+def replay(options: argparse.Namespace) -> None:
+    """Recover the rejected sales whose customer and product the warehouse under ROOT knows by now."""
+    outcomes = reviews.replay_rejected_sales(Warehouse.open(build_session(), options.root, options.seed))
+    _output(outcomes.groupBy("outcome").count().orderBy("outcome"), options)
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Fold the facts under ROOT into few files by month, and print the folders that are no longer needed."""
+    warehouse = Warehouse.open(build_session(), options.root, options.seed)
+    for folder in compact_facts(warehouse, options.file_mb << 20, options.keep_states):
+        print(folder)
+
+
 def publish(options: argparse.Namespace) -> None:
     """Compute the analytics models from the warehouse under ROOT and store them there."""
     warehouse = Warehouse.open(build_session(), options.root, options.seed)
@@ -144,7 +174,9 @@ def names(options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shown, dated, stored, filtered = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shown, dated, stored, filtered, judged = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    judged.add_argument("--rules", type=Path, default=STANDARD_RULES, metavar="TOML")
+    judged.add_argument("--contracts", type=Path, default=STANDARD_CONTRACTS, metavar="TOML")
     shown.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     shown.add_argument("--rows", type=int, default=50, help="otherwise print this many rows")
     dated.add_argument("--as-of", type=date.fromisoformat, default=now().date(), help="default: today")
@@ -164,19 +196,35 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    gating = add(gate, shown)
+    gating = add(gate, judged, shown)
     gating.add_argument("inbox", metavar="INBOX")
     gating.add_argument("root", metavar="ROOT")
-    gating.add_argument("--rules", type=Path, default=STANDARD_RULES, metavar="TOML")
     gating.add_argument("--all-or-nothing", action="store_true", help="publish only batches without a bad row")
-    gating.add_argument("--everything", action="store_true", help="also take incomplete and reported batches")
+    gating.add_argument("--everything", action="store_true", help="also take incomplete batches")
     gating.add_argument("--no-profiles", dest="profiles", action="store_false", help="leave out the column profiles")
-    gating.add_argument("--max-quarantine-pct", type=Decimal, default=MAX_QUARANTINE_PCT, metavar="PCT")
+    gating.add_argument("--max-quarantine-pct", type=Decimal, metavar="PCT")
 
-    loading = add(load, stored, shown)
-    loading.add_argument("--contracts", type=Path, default=STANDARD_CONTRACTS, metavar="TOML")
+    loading = add(load, stored, judged, shown)
     loading.add_argument("--batches-per-pass", type=int, metavar="N", help="default: all that wait")
-    loading.add_argument("--max-rejected-pct", type=Decimal, default=MAX_REJECTED_PCT, metavar="PCT")
+    loading.add_argument("--max-rejected-pct", type=Decimal, metavar="PCT")
+
+    trying = add(impact, judged, shown)
+    trying.add_argument("inbox", metavar="INBOX")
+    for proposal in ("--new-rules", "--new-contracts"):
+        trying.add_argument(proposal, type=Path, metavar="TOML")
+
+    reviewing = add(review, stored, shown)
+    reviewing.add_argument("resolution", choices=reviews.RESOLUTIONS)
+    reviewing.add_argument("--by", required=True, metavar="NAME")
+    reviewing.add_argument("--stage", choices=("quarantine", "pre_load"), default="quarantine")
+    reviewing.add_argument("--ids", type=int, nargs="+", default=(), metavar="REJECTION_ID")
+    reviewing.add_argument("--any-rule", metavar="REGEX", help="rows that broke such a rule")
+    reviewing.add_argument("--only-rules", metavar="REGEX", help="rows that broke no other rules")
+
+    add(replay, stored, shown)
+    compacting = add(compact, stored)
+    compacting.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, metavar="MB")
+    compacting.add_argument("--keep-states", type=int, default=1, metavar="N", help="earlier states to keep readable")
 
     add(publish, stored, dated, shown)
     add(dashboards, filtered, shown).add_argument("root", metavar="ROOT")

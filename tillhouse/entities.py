@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Entity:
     """A kind of delivered record.
 
@@ -17,14 +17,19 @@ class Entity:
         surrogate_key: the key column of that table.
         fields: the delivered fields with the types they are stored as; the record's own id comes first.
         hashed_fields: the fields, in order, that are hashed when the sender gives no ``row_hash``.
+        added: those of the fields that contracts declare beyond the standard ones. They make no other entity of it.
     """
 
     name: str
     feed: str
     table: str
     surrogate_key: str
-    fields: Mapping[str, str]
+    fields: Mapping[str, str] = field(compare=False)
     hashed_fields: tuple[str, ...]
+    added: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+    def with_fields(self, added: Mapping[str, str]) -> Entity:
+        return replace(self, fields={**self.fields, **added}, added={**self.added, **added})
 
     @property
     def own_id(self) -> str:

@@ -8,8 +8,11 @@ not be able to run subqueries or code.
 from __future__ import annotations
 
 import ast
+import math
+import operator as python
 from collections.abc import Mapping
 from decimal import Decimal
+from fractions import Fraction
 
 from tillhouse.functions.sql import literal
 
@@ -32,6 +35,30 @@ _COMPARISONS = {
     ast.NotIn: "NOT IN",
 }
 
+# The same vocabulary in Python, for numbers that Spark's decimals cannot hold.
+_EXACT_FUNCTIONS = {"abs": abs, "len": len, "min": min, "max": max}
+_EXACT_OPERATORS = {
+    ast.Add: python.add,
+    ast.Sub: python.sub,
+    ast.Mult: python.mul,
+    ast.Div: Fraction,
+    ast.Mod: lambda a, b: a - b * math.trunc(Fraction(a, b)),
+    ast.USub: python.neg,
+    ast.Not: python.not_,
+    ast.And: all,
+    ast.Or: any,
+    ast.Eq: python.eq,
+    ast.NotEq: python.ne,
+    ast.Lt: python.lt,
+    ast.LtE: python.le,
+    ast.Gt: python.gt,
+    ast.GtE: python.ge,
+    ast.In: lambda a, b: a in b,
+    ast.NotIn: lambda a, b: a not in b,
+}
+
+SPARK_DECIMAL_DIGITS = 38
+
 
 def _parsed(formula: str) -> ast.expr:
     try:
@@ -72,3 +99,51 @@ def bind_formula(formula: str, values: Mapping[str, str]) -> str:
         raise ValueError(f"{ast.unparse(node)!r} is not allowed in the formula {formula!r}")
 
     return sql(_parsed(formula))
+
+
+def fits_decimals(formula: str, whole_digits: int, decimals: int) -> bool:
+    """Whether Spark computes the formula without any rounding from numbers of that size."""
+
+    def size(node: ast.AST) -> tuple[float, int]:
+        if isinstance(node, ast.Name):
+            return whole_digits, decimals
+        if isinstance(node, ast.Constant) and type(node.value) in (int, float):
+            whole, _, fraction = f"{Decimal(str(node.value)):f}".partition(".")
+            return max(whole_digits, len(whole)), len(fraction)
+        wholes, fractions = zip((0, 0), *map(size, ast.iter_child_nodes(node)), strict=True)
+        match node:
+            case ast.BinOp(op=ast.Div()):
+                return math.inf, 0
+            case ast.BinOp(op=ast.Mult()):
+                return sum(wholes) + 1, sum(fractions)
+        return max(wholes) + isinstance(node, ast.BinOp), max(fractions)
+
+    return sum(size(_parsed(formula))) <= SPARK_DECIMAL_DIGITS
+
+
+def holds_exactly(formula: str, values: Mapping[str, object]) -> bool:
+    """Evaluate a formula that :func:`bind_formula` accepts in rational arithmetic. Dividing by zero makes it false."""
+
+    def value(node: ast.expr) -> object:
+        match node:
+            case ast.Name(field):
+                return values[field]
+            case ast.Constant(constant):
+                return Fraction(str(constant)) if isinstance(constant, float) else constant
+            case ast.Call(ast.Name(name), arguments):
+                return _EXACT_FUNCTIONS[name](*map(value, arguments))
+            case ast.BinOp(left, operator, right):
+                return _EXACT_OPERATORS[type(operator)](value(left), value(right))
+            case ast.UnaryOp(operator, operand):
+                return _EXACT_OPERATORS[type(operator)](value(operand))
+            case ast.BoolOp(operator, conditions):
+                return _EXACT_OPERATORS[type(operator)](map(value, conditions))
+            case ast.Compare(first, operators, others):
+                links = zip([first, *others], operators, others, strict=False)
+                return all(_EXACT_OPERATORS[type(o)](value(a), value(b)) for a, o, b in links)
+        return [value(item) for item in node.elts]
+
+    try:
+        return bool(value(_parsed(formula)))
+    except ZeroDivisionError:
+        return False

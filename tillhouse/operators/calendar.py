@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,13 @@ LAST_DAY = date(2030, 12, 31)
 FISCAL_YEAR_STARTS = 7
 
 
+class Days(NamedTuple):
+    """The span of a calendar, both ends included."""
+
+    first: date = FIRST_DAY
+    last: date = LAST_DAY
+
+
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per day, with its ISO week and a fiscal year that is named for the year in which it ends."""
     days = spark.range((last - first).days + 1, numPartitions=1)

@@ -23,15 +23,10 @@ from tillhouse.operators.findings import Finding, MarkedRows
 from tillhouse.operators.keys import KeyTests
 from tillhouse.operators.sizing import share_out
 from tillhouse.session import run_together
-from tillhouse.settings.model import Contract, Severity, for_entity
+from tillhouse.settings.model import STANDARD_POLICY, Contract, Policy, Severity, as_declared, for_entity
+from tillhouse.settings.wording import limits_in_words, referenced_column
 from tillhouse.sources.tables import Feeds, union_all
 
-# A file with a greater percentage of rejected rows halts its batch.
-MAX_REJECTED_PCT = Decimal(5)
-
-# The digits of a decimal without a declared limit: the most that can be multiplied by any integer.
-WIDEST_DECIMAL = 27
-
 COERCIONS = {
     "trim": text.trim,
     "lowercase": text.lowercase,
@@ -58,11 +53,11 @@ def typed_value(contract: Contract) -> str:
 def _as_type(contract: Contract, value: str) -> str:
     match contract.data_type:
         case "uuid":
-            return identifiers.to_uuid4(value)
+            return identifiers.to_uuid(value, contract.uuid_version)
         case "integer":
             return numbers.to_integer(value)
         case "decimal":
-            return numbers.to_decimal(value, contract.max_digits or WIDEST_DECIMAL)
+            return numbers.to_decimal(value, contract.digits, contract.scale)
         case "timestamp":
             return times.to_timestamp(value, contract.time_format)
         case "date":
@@ -79,9 +74,12 @@ def apply_contracts(
     """Type the fields of the entity's feed and mark each row with its violations.
 
     The other ``feeds`` serve as parents for foreign keys, valid or not. ``batch`` names the column that
-    tells files apart. Columns other than the fields pass through.
+    tells files apart. Columns other than the fields pass through, and a declared field that the feed lacks is null.
     """
+    entity = as_declared(entity, contracts)
     rows, declared = feeds[entity], _declared_fields(entity, contracts)
+    if lacking := [field for field in entity.added if field not in rows.columns]:
+        rows = rows.select("*", *named(**dict.fromkeys(lacking, "string(NULL)")))
     keys = KeyTests(batch)
     findings = [
         *(finding for c in declared.values() for finding in _field_findings(c, keys)),
@@ -126,35 +124,38 @@ def _type_fields(rows: DataFrame, declared: dict[str, Contract]) -> DataFrame:
 
 def _declared_fields(entity: Entity, contracts: Sequence[Contract]) -> dict[str, Contract]:
     declared = {contract.column_name: contract for contract in for_entity(contracts, entity)}
-    if mismatched := declared.keys() ^ entity.fields.keys():
-        raise ValueError(f"the contracts and the fields of {entity.name} differ in {sorted(mismatched)}")
+    if undeclared := entity.fields.keys() - declared.keys():
+        raise ValueError(f"the contracts of {entity.name} lack {sorted(undeclared)}")
     return declared
 
 
 def _field_findings(contract: Contract, keys: KeyTests) -> Iterator[Finding]:
-    field, data_type = contract.column_name, contract.data_type
+    field, data_type, in_limits = contract.column_name, contract.data_type, f"be {limits_in_words(contract)}"
 
-    def constraint(name: str, severity: Severity, condition: str) -> Finding:
-        return Finding(name, "constraint_check", severity, field, condition)
+    def constraint(name: str, severity: Severity, condition: str, demand: str) -> Finding:
+        return Finding(name, "constraint_check", severity, field, condition, f"{field} must {demand}.")
 
-    yield Finding(f"type_{data_type}", "type_coercion", Severity.HIGH, field, f"_misfit_{field} IS NOT NULL")
+    declared_type = f"{data_type}({contract.max_length})" if contract.max_length else data_type
+    misfits, fits = f"_misfit_{field} IS NOT NULL", f"{field} must be readable as {declared_type}."
+    yield Finding(f"type_{data_type}", "type_coercion", Severity.HIGH, field, misfits, fits)
     if contract.is_required:
-        yield constraint("not_null", Severity.HIGH, f"{field} IS NULL AND _misfit_{field} IS NULL")
+        yield constraint("not_null", Severity.HIGH, f"{field} IS NULL AND _misfit_{field} IS NULL", "have a value")
     if contract.is_unique:
-        yield constraint("unique", Severity.HIGH, f"{keys.first_copy(field)} < row_id")
+        yield constraint("unique", Severity.HIGH, f"{keys.first_copy(field)} < row_id", "not repeat an earlier row's")
     if data_type in ("integer", "decimal"):
-        yield constraint("range_check", Severity.HIGH, outside(field, *contract.limits(Decimal)))
+        yield constraint("range_check", Severity.HIGH, outside(field, *contract.limits(Decimal)), in_limits)
     if data_type in ("date", "timestamp"):
-        yield constraint("date_range", Severity.MEDIUM, outside(field, *contract.limits(date.fromisoformat)))
+        yield constraint("date_range", Severity.MEDIUM, outside(field, *contract.limits(date.fromisoformat)), in_limits)
         if contract.not_future:
-            yield constraint("not_future", Severity.HIGH, f"{field} > batch_ts")
+            yield constraint("not_future", Severity.HIGH, f"{field} > batch_ts", "not be after the delivery")
     if contract.regex is not None:
-        yield constraint("regex", Severity.MEDIUM, f"NOT {text.matches(f'string({field})', contract.regex)}")
+        differs = f"NOT {text.matches(f'string({field})', contract.regex)}"
+        yield constraint("regex", Severity.MEDIUM, differs, f"match the pattern {contract.regex}")
     if contract.allowed_values is not None:
-        allowed = one_of(f"string({field})", contract.allowed_values)
-        yield constraint("enum", Severity.MEDIUM, f"{field} IS NOT NULL AND NOT {allowed}")
-    if contract.min_length is not None:
-        yield constraint("min_length", Severity.MEDIUM, f"length({field}) < {contract.min_length}")
+        is_other = f"{field} IS NOT NULL AND NOT {one_of(f'string({field})', contract.allowed_values)}"
+        yield constraint("enum", Severity.MEDIUM, is_other, f"be one of {list(contract.allowed_values)}")
+    if (least := contract.min_length) is not None:
+        yield constraint("min_length", Severity.MEDIUM, f"length({field}) < {least}", f"have {least} characters or more")
 
 
 def _foreign_key_findings(
@@ -162,15 +163,16 @@ def _foreign_key_findings(
 ) -> Iterator[Finding]:
     if contract.ref_entity is None:
         return
-    field, parent = contract.column_name, ENTITY_BY_NAME.get(contract.ref_entity)
+    field, parent, target = contract.column_name, ENTITY_BY_NAME.get(contract.ref_entity), referenced_column(contract)
     if parent in feeds:
-        parent_id = _declared_fields(parent, contracts)[parent.own_id]
-        orphan = keys.orphan(field, feeds[parent], typed_value(parent_id))
-        yield Finding("foreign_key", "referential_integrity", Severity.HIGH, field, orphan)
+        orphan = keys.orphan(field, feeds[parent], typed_value(_declared_fields(parent, contracts)[target]))
+        demand = f"{field} must be the {target} of one of the batch's {parent.name}."
+        yield Finding("foreign_key", "referential_integrity", Severity.HIGH, field, orphan, demand)
         unavailable = f"NOT {orphan}"
     else:
         unavailable = f"{field} IS NOT NULL"
-    yield Finding("fk_reference_unavailable", "referential_integrity", Severity.MEDIUM, field, unavailable)
+    demand = f"{field} needs a file of {contract.ref_entity} in its batch to be checked against."
+    yield Finding("fk_reference_unavailable", "referential_integrity", Severity.MEDIUM, field, unavailable, demand)
 
 
 def _cross_findings(declared: dict[str, Contract]) -> Iterator[Finding]:
@@ -179,7 +181,8 @@ def _cross_findings(declared: dict[str, Contract]) -> Iterator[Finding]:
     for contract in declared.values():
         if contract.cross_rule is not None and contract.expression is not None:
             is_false = f"NOT {bind_formula(contract.expression, values)}"
-            yield Finding(contract.cross_rule, "cross_column", Severity.HIGH, "*", is_false)
+            demand = f"The fields must satisfy {contract.expression}."
+            yield Finding(contract.cross_rule, "cross_column", Severity.HIGH, "*", is_false, demand)
 
 
 def valid_rows(checked: MarkedRows) -> DataFrame:
@@ -193,17 +196,22 @@ def _shown(field: str) -> str:
     return f"coalesce(string({field}), _misfit_{field})"
 
 
+def rejection_reasons(checked: MarkedRows) -> str:
+    """SQL for the sorted list of a row's HIGH violations, each as ``column:violation``."""
+    reasons = checked.labels(Severity.HIGH, label=lambda found: f"{found.column_name}:{found.rule_name}")
+    return f"sort_array(array_distinct({reasons}))"
+
+
 def rejected_rows(checked: MarkedRows) -> DataFrame:
     """The rejected rows, with their fields as the JSON ``source_data`` and their violations as sorted lists."""
     fields = checked.entity.fields
     record = struct(**{field: _shown(field) for field in fields})
-    reasons = checked.labels(Severity.HIGH, label=lambda found: f"{found.column_name}:{found.rule_name}")
     return checked.rows.where(checked.has(Severity.HIGH)).select(
         *(column for column in checked.rows.columns if not column.startswith("_") and column not in fields),
         *named(
             entity=literal(checked.entity.name),
             violated_rules=f"sort_array(array_distinct({checked.labels(*Severity)}))",
-            rejection_reasons=f"sort_array(array_distinct({reasons}))",
+            rejection_reasons=rejection_reasons(checked),
             source_data=f"to_json({record}, map('ignoreNullFields', 'false'))",
         ),
     )
@@ -227,7 +235,7 @@ def judge_batches(
     checked: Iterable[MarkedRows],
     files: DataFrame,
     batch: str = "batch_ts",
-    max_rejected_pct: Decimal = MAX_REJECTED_PCT,
+    policy: Policy = STANDARD_POLICY,
 ) -> DataFrame:
     """Add to each expected file its counts, its ``halt_cause`` and its batch's PASS, WARN or HALT.
 
@@ -248,7 +256,7 @@ def judge_batches(
     causes = [
         ("total_rows = 0", "empty_dataset"),
         ("lacks_required", "missing_required_columns"),
-        (f"rejection_rate > {literal(max_rejected_pct)}", "max_rejection_rate"),
+        (f"rejection_rate > {literal(policy.max_rejected_pct)}", "max_rejection_rate"),
     ]
     statuses = [
         (f"count(halt_cause) OVER (PARTITION BY {batch}) > 0", "HALT"),

@@ -6,34 +6,36 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES, Entity
 from tillhouse.functions.retail import discount_amount
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import date_key
-from tillhouse.operators.joins import look_up
-from tillhouse.operators.ordering import highest_key, number_in_place
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.joins import look_up, screen
+from tillhouse.operators.ordering import number_in_place
 
 
-def key_timeline(entity: Entity, dimension: DataFrame, added: DataFrame | None = None) -> DataFrame:
-    """Per id, the keys that its sales may point at, each with the batch from which it applies.
+def key_timeline(
+    entity: Entity, dimension: DataFrame, added: DataFrame | None = None, oldest: datetime | None = None
+) -> DataFrame:
+    """Per id, the keys that sales from the batch ``oldest`` on may point at, each with the batch from which it applies.
 
-    These are the key of its live version and those of the versions ``added`` by the same load, of which
-    there is at most one per batch.
+    These are the key that was live in that batch, and those of the versions ``added`` to the dimension later, of
+    which there is at most one per batch.
     """
     own_id, key = entity.own_id, entity.surrogate_key
-    live = dimension.where("is_current").groupBy(own_id).agg(*named(key=f"max({key})"))
-    keys = live.select("*", *named(since="cast(NULL AS timestamp_ntz)"))
+    keys = dimension.where("is_current").select(own_id, *named(since="cast(NULL AS timestamp_ntz)", key=key))
     if added is None:
-        return keys.selectExpr(own_id, f"array(struct(key, since)) AS {key}s")
-    keys = keys.unionByName(added.select(own_id, *named(key=key, since="effective_date")))
-    return keys.groupBy(own_id).agg(*named(**{f"{key}s": "collect_list(struct(key, since))"}))
+        return keys.groupBy(own_id).agg(*named(**{f"{key}s": "array(struct(max(since) AS since, max(key) AS key))"}))
+    is_later = f"(since > {literal(oldest)}) IS TRUE"
+    live = f"max(struct(since, key)) FILTER (WHERE NOT {is_later})"
+    timeline = f"array_append(collect_list(struct(since, key)) FILTER (WHERE {is_later}), {live})"
+    keys = keys.unionByName(added.select(own_id, *named(since="effective_date", key=key)))
+    return keys.groupBy(own_id).agg(*named(**{f"{key}s": timeline}))
 
 
 def new_facts(
-    staged: DataFrame, facts: DataFrame, timelines: Mapping[Entity, DataFrame], loaded_at: datetime
+    staged: DataFrame, facts: DataFrame, last_key: int, timelines: Mapping[Entity, DataFrame], loaded_at: datetime
 ) -> DataFrame:
     """The facts for staged sales that are not stored yet. Of a sale sent twice the first delivery wins.
 
@@ -44,6 +46,7 @@ def new_facts(
         key: f"array_max(filter({key}s, k -> k.since IS NULL OR k.since <= batch_ts)).key"
         for key in (entity.surrogate_key for entity in timelines)
     }
+    declared = [name for name in staged.columns if name in facts.columns and name not in (*SALES.fields, "batch_ts")]
     sides = [(timeline, [entity.own_id]) for entity, timeline in timelines.items()]
     priced = look_up(staged, ["batch_ts", "row_id"], sides).select(
         *named(sale_id="source_id", **keys, date_key=date_key("sale_date")),
@@ -58,23 +61,17 @@ def new_facts(
         "payment_method",
         "store_location",
         "row_hash",
+        *declared,
         *named(created_at=literal(loaded_at)),
         "batch_ts",
         "row_id",
     )
+    # Only those stored ids that the delivery may repeat are shuffled.
+    repeated = screen(facts.select("sale_id"), staged.selectExpr("source_id AS sale_id"), "sale_id").distinct()
     unseen = (
         priced.selectExpr("*", "row_number() OVER (PARTITION BY sale_id ORDER BY batch_ts, row_id) AS delivery_no")
         .where("delivery_no = 1 AND sale_id IS NOT NULL")
         .drop("row_id", "delivery_no")
-        .join(_stored_ids(facts, staged.selectExpr("source_id AS sale_id")), "sale_id", "left_anti")
+        .join(repeated, "sale_id", "left_anti")
     )
-    after = highest_key(facts, SALES.surrogate_key)
-    return number_in_place(unseen, ["date_key", "sale_id"], SALES.surrogate_key, after)
-
-
-def _stored_ids(facts: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored sale ids; for a small delivery just those that it repeats, so that the rest is never shuffled."""
-    ids = facts.select("sale_id")
-    if fits_broadcast(delivered):
-        ids = ids.join(F.broadcast(delivered), "sale_id", "left_semi")
-    return ids.distinct()
+    return number_in_place(unseen, ["date_key", "sale_id"], SALES.surrogate_key, last_key)

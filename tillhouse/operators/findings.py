@@ -23,13 +23,17 @@ FINDINGS = "_findings"
 
 @dataclass(frozen=True)
 class Finding:
-    """Something that can be wrong with a row; ``condition`` is the SQL that is true when it is."""
+    """Something that can be wrong with a row; ``condition`` is the SQL that is true when it is.
+
+    ``description`` says in a sentence what is demanded.
+    """
 
     rule_name: str
     rule_type: str
     severity: Severity
     column_name: str | None
     condition: str
+    description: str
 
 
 @dataclass(frozen=True)
@@ -92,9 +96,12 @@ class MarkedRows:
         labels = self._constants(lambda finding: label(finding) if finding.severity in severities else None)
         return f"array_compact(transform({FINDINGS}, n -> {labels}[n]))"
 
-    def violations(self, text_of: Callable[[str], str] = str) -> DataFrame:
-        """One row per row and finding, with its description and, as ``actual_value``, the ``text_of`` its field."""
-        attributes = ("rule_name", "rule_type", "severity", "column_name")
+    def violations(self, text_of: Callable[[str], str] = str, **more: str) -> DataFrame:
+        """One row per row and finding, with its description and, as ``actual_value``, the ``text_of`` its field.
+
+        Expressions for ``more`` columns may use the row's fields and ``finding_no``.
+        """
+        attributes = ("rule_name", "rule_type", "severity", "column_name", "description")
         values = " ".join(f"WHEN {literal(field)} THEN {text_of(field)}" for field in self.entity.fields)
         return self.rows.selectExpr("*", f"explode({FINDINGS}) AS finding_no").select(
             "batch_ts",
@@ -104,5 +111,6 @@ class MarkedRows:
                 entity=literal(self.entity.name),
                 **{attribute: self.describe(attribute, "finding_no") for attribute in attributes},
                 actual_value=f"CASE column_name {values} END",
+                **more,
             ),
         )

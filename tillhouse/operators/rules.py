@@ -14,19 +14,17 @@ from pyspark.sql import DataFrame
 
 from tillhouse.entities import ENTITY_BY_NAME, Entity
 from tillhouse.functions import numbers, text, times
-from tillhouse.functions.formulas import bind_formula, formula_names
-from tillhouse.functions.sql import array, first_label, literal, named, one_of, outside, struct
+from tillhouse.functions.formulas import formula_names
+from tillhouse.functions.sql import any_of, array, first_label, literal, named, one_of, outside, quoted, struct
 from tillhouse.operators.columns import with_computed
+from tillhouse.operators.exact import ExactFormulas
 from tillhouse.operators.findings import Finding, MarkedRows
-from tillhouse.operators.joins import spread_join
 from tillhouse.operators.keys import KeyTests
 from tillhouse.operators.sizing import share_out
-from tillhouse.settings.model import Rule, Severity, for_entity
+from tillhouse.settings.model import STANDARD_POLICY, Policy, Rule, Severity, for_entity
+from tillhouse.settings.wording import describe_rule, referenced_column
 from tillhouse.sources.tables import Feeds
 
-# A file with a greater percentage of bad rows is halted.
-MAX_QUARANTINE_PCT = Decimal(15)
-
 # What senders write for "no value". The not_null rule trims first; completeness compares exactly.
 NULL_WORDS = ("None", "null", "NaN")
 UNFILLED_WORDS = ("", "None", "null")
@@ -44,12 +42,22 @@ def apply_rules(entity: Entity, feeds: Feeds, rules: Sequence[Rule]) -> MarkedRo
     rows = feeds[entity]
     tests = _RowTests(entity, feeds)
     findings = [
-        Finding(rule.rule_name, rule.rule_type, Severity(rule.severity), rule.column_name, tests.breach(rule))
-        for rule in for_entity(rules, entity)
-        if not rule.judges_file
+        Finding(r.rule_name, r.rule_type, Severity(r.severity), r.column_name, tests.breach(r), describe_rule(r))
+        for r in _row_rules(entity, rules)
     ]
     prepared = with_computed(tests.keys.add_to(share_out(rows, "row_id")), tests.readings)
-    return MarkedRows.mark(entity, prepared, findings, keep=rows.columns)
+    return MarkedRows.mark(entity, tests.formulas.add_to(prepared), findings, keep=rows.columns)
+
+
+def _row_rules(entity: Entity, rules: Sequence[Rule]) -> list[Rule]:
+    return [rule for rule in for_entity(rules, entity) if not rule.judges_file]
+
+
+def _operand_readers(entity: Entity, formula: str) -> dict[str, Callable[[str], str]]:
+    """How a formula reads each of its fields: as the kind of value that the field is stored as."""
+    readers = {"string": str, "boolean": text.to_boolean, **dict.fromkeys(("date", "timestamp_ntz"), times.to_timestamp)}
+    fields = sorted(formula_names(formula) & entity.fields.keys())
+    return {field: readers.get(entity.fields[field], numbers.number_text) for field in fields}
 
 
 class _RowTests:
@@ -59,11 +67,12 @@ class _RowTests:
         self.entity = entity
         self.feeds = feeds
         self.keys = KeyTests()
+        self.formulas = ExactFormulas()
         self.readings: dict[str, str] = {}
 
     def breach(self, rule: Rule) -> str:
         if rule.rule_type == "cross_field":
-            return "false" if rule.expression is None else f"{self._formula(rule.expression)} IS NOT TRUE"
+            return "false" if rule.expression is None else f"NOT {self._formula(rule.expression)}"
         field = rule.column_name
         if field is None:
             return "false"
@@ -99,29 +108,13 @@ class _RowTests:
                 parent = ENTITY_BY_NAME.get(rule.ref_entity)
                 if parent not in self.feeds:
                     return "false"
-                return self.keys.orphan(field, self.feeds[parent], parent.own_id)
+                return self.keys.orphan(field, self.feeds[parent], quoted(referenced_column(rule)))
         raise ValueError(f"rule {rule.rule_name!r} has the unknown type {rule.rule_type!r}")
 
     def _formula(self, formula: str) -> str:
-        """The formula over fields read as what they are stored as: numbers, times or text.
-
-        Numbers of up to ten whole digits and eight decimals multiply exactly within Spark's 38 digits. A row
-        with a longer one is computed to the precision of a double.
-        """
-        exact, approximate, fits = {}, {}, ["true"]
-        for field in sorted(formula_names(formula) & self.entity.fields.keys()):
-            stored_as = self.entity.fields[field]
-            if stored_as == "string":
-                exact[field] = field
-            elif stored_as in ("date", "timestamp_ntz"):
-                exact[field] = self._read(times.to_timestamp, field)
-            else:
-                number = self._read(numbers.number_text, field)
-                exact[field] = f"try_cast({number} AS decimal(18,8))"
-                approximate[field] = f"double({number})"
-                fits.append(f"double({exact[field]}) = {approximate[field]}")
-        in_doubles = bind_formula(formula, exact | approximate)
-        return f"if({' AND '.join(fits)}, {bind_formula(formula, exact)}, {in_doubles})"
+        readers = _operand_readers(self.entity, formula)
+        values = {field: self._read(reader, field) for field, reader in readers.items()}
+        return self.formulas.holds(formula, values, [f for f in readers if readers[f] is numbers.number_text])
 
     def _read(self, reader: Callable[[str], str], field: str) -> str:
         """The name of a column that holds the parsed field, so that rules share one parse."""
@@ -159,19 +152,21 @@ def _too_sparse(rule: Rule, field: str) -> str:
 
 def _file_breaches(entity: Entity, rules: Sequence[Rule]) -> str:
     """An array with an entry per broken row_count rule and per column that fails a completeness rule."""
-    tests = [(rule, _too_sparse(rule, field), literal(field)) for rule, field in _completeness_targets(entity, rules)]
-    tests += [
-        (rule, outside("total_rows", rule.limits(Decimal)[0], None), "string(total_rows)")
-        for rule in for_entity(rules, entity)
-        if rule.rule_type == "row_count"
+
+    def entry(rule: Rule, is_broken: str, column: str, expected: str, sample: str) -> str:
+        constants = (rule.rule_name, rule.rule_type, rule.severity, describe_rule(rule), column, expected)
+        return f"if({is_broken}, struct({', '.join(map(literal, constants))}, {sample}), NULL)"
+
+    entries = [
+        entry(rule, _too_sparse(rule, field), field, f">= {rule.min_value}%", literal(field))
+        for rule, field in _completeness_targets(entity, rules)
     ]
-    entries = (
-        f"if({broken}, struct({literal(rule.rule_name)}, {literal(rule.rule_type)}, "
-        f"{literal(rule.severity)}, {sample}), NULL)"
-        for rule, broken, sample in tests
-    )
-    entry_type = "struct<rule_name string, rule_type string, severity string, sample_value string>"
-    return f"array_compact(cast({array(entries)} AS array<{entry_type}>))"
+    for rule in for_entity(rules, entity):
+        if rule.rule_type == "row_count":
+            too_few = outside("total_rows", rule.limits(Decimal)[0], None)
+            entries.append(entry(rule, too_few, "*", f">= {rule.min_value} rows", "string(total_rows)"))
+    members = ("rule_name", "rule_type", "severity", "description", "column_name", "expected", "sample_value")
+    return f"array_compact(cast({array(entries)} AS array<struct<{', '.join(f'{m} string' for m in members)}>>))"
 
 
 def completeness(entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -203,9 +198,7 @@ def completeness(entity: Entity, rows: DataFrame, rules: Sequence[Rule]) -> Data
     )
 
 
-def judge_files(
-    marked: MarkedRows, rules: Sequence[Rule], max_quarantine_pct: Decimal = MAX_QUARANTINE_PCT
-) -> DataFrame:
+def judge_files(marked: MarkedRows, rules: Sequence[Rule], policy: Policy = STANDARD_POLICY) -> DataFrame:
     """One row per file: its breaches by severity, whether and why it halts, and where its rows go.
 
     A row is bad if it breaks a HIGH rule. A file halts on any CRITICAL breach or on too many bad rows, and is
@@ -229,7 +222,8 @@ def judge_files(
         f"{severity.lower()}_count": f"rows_{severity} + size(filter(file_breaches, b -> b.severity = '{severity}'))"
         for severity in Severity
     }
-    too_dirty = f"{numbers.percent('bad_rows', 'total_rows')} > {literal(max_quarantine_pct)}"
+    too_dirty = f"{numbers.percent('bad_rows', 'total_rows')} > {literal(policy.max_quarantine_pct)}"
+    is_critical = "critical_count > 0" if policy.halt_on_critical_file_rule else "halt_row_id IS NOT NULL"
     return counted.select(
         "batch_ts",
         "total_rows",
@@ -241,7 +235,7 @@ def judge_files(
             file_breaches=_file_breaches(entity, rules),
             **breaches,
             halt_rule=marked.describe("rule_name", "halt_finding"),
-            halt_cause=first_label([("critical_count > 0", "critical"), (too_dirty, "quarantine_rate")]),
+            halt_cause=first_label([(is_critical, "critical"), (too_dirty, "quarantine_rate")]),
             clean_rows="if(halt_cause IS NULL, total_rows - bad_rows, 0)",
             quarantined_rows="total_rows - clean_rows",
             warning_rows="if(halt_cause IS NULL, warned_rows, 0)",
@@ -250,14 +244,13 @@ def judge_files(
     )
 
 
-def route_rows(marked: MarkedRows, files: DataFrame) -> DataFrame:
+def route_rows(marked: MarkedRows, is_halted: str) -> DataFrame:
     """Add each row's ``route`` (clean, quarantined or halted) and the names of the rules that it breaks.
 
-    ``files`` holds verdicts of :func:`judge_files`; the rows of files without one are left out.
+    ``is_halted`` is the SQL that tells whether a row's file halts.
     """
-    verdicts = files.where(f"entity = {literal(marked.entity.name)}").select("batch_ts", "halt_cause")
-    routes = [("halt_cause IS NOT NULL", "halted"), (marked.has(Severity.HIGH), "quarantined")]
-    return spread_join(marked.rows, verdicts, ["batch_ts"], spread_by=["row_id"]).select(
+    routes = [(is_halted, "halted"), (marked.has(Severity.HIGH), "quarantined")]
+    return marked.rows.select(
         "*",
         *named(
             entity=literal(marked.entity.name),
@@ -273,7 +266,7 @@ def summarize_breaches(marked: MarkedRows) -> DataFrame:
     """One row per file and broken row rule: how often, and the first offending row with its value."""
     return (
         marked.violations()
-        .groupBy("batch_ts", "entity", "rule_name", "rule_type", "severity")
+        .groupBy("batch_ts", "entity", "rule_name", "rule_type", "severity", "description")
         .agg(
             *named(
                 violation_count="count(*)",
@@ -282,3 +275,49 @@ def summarize_breaches(marked: MarkedRows) -> DataFrame:
             )
         )
     )
+
+
+def explain_breaches(entity: Entity, feeds: Feeds, rules: Sequence[Rule]) -> DataFrame:
+    """One row per file, broken rule, column and ``expected`` text, with the rule's ``description``."""
+    marked = apply_rules(entity, feeds, rules)
+    cases = " ".join(f"WHEN {n} THEN {_expected(rule, entity)}" for n, rule in enumerate(_row_rules(entity, rules)))
+    of_rows = marked.violations(expected=f"CASE finding_no {cases} END" if cases else "string(NULL)")
+    files = feeds[entity].groupBy("batch_ts").agg(*named(**_file_counts(entity, rules)))
+    of_files = files.selectExpr("batch_ts", f"inline({_file_breaches(entity, rules)})")
+    described = named(entity=literal(entity.name), rule_name="rule_name", column_name="nvl(column_name, '*')")
+    return (
+        of_rows.unionByName(of_files, allowMissingColumns=True)
+        .groupBy("batch_ts", *described, "expected", "severity")
+        .agg(*named(breaches="count(*)", first_row_id="min(row_id)", description="min(description)"))
+    )
+
+
+def _expected(rule: Rule, entity: Entity) -> str:
+    """SQL for what a row that breaks the rule should have had. It reads the field anew, but only for such rows."""
+    field, low, high = rule.column_name or "string(NULL)", f">= {rule.min_value}", f"<= {rule.max_value}"
+    match rule.rule_type:
+        case "range":
+            number = numbers.number_text(field)
+            too_low = numbers.number_outside(number, rule.limits(Decimal)[0], None)
+            return first_label([(f"{number} IS NULL", "numeric value"), (too_low, low)], high)
+        case "date_range":
+            day = times.leading_day(field)
+            too_early = outside(day, rule.limits(date.fromisoformat)[0], None)
+            return first_label([(f"{day} IS NULL", "valid date"), (too_early, low)], high)
+        case "length":
+            too_short = outside(f"length({field})", rule.limits(Decimal)[0], None)
+            return first_label([(too_short, f"{low} chars")], f"{high} chars")
+        case "date_not_future":
+            return first_label([(f"{times.leading_time(field)} IS NULL", "valid datetime")], "not in the future")
+        case "cross_field" if rule.expression:
+            unreadable = any_of(f"{read(f)} IS NULL" for f, read in _operand_readers(entity, rule.expression).items())
+            return first_label([(unreadable, f"{rule.expression} evaluable")], f"{rule.expression} == True")
+    fixed = {
+        "not_null": "NOT NULL",
+        "unique": "UNIQUE",
+        "regex": f"matches /{rule.regex}/",
+        "enum": f"one of {list(rule.allowed_values or ())}",
+        "date_format": f"date format {rule.time_format or '%Y-%m-%d'}",
+        "referential": f"exists in {rule.ref_entity}.{referenced_column(rule)}",
+    }
+    return literal(fixed.get(rule.rule_type))

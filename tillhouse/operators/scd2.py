@@ -18,6 +18,9 @@ from tillhouse.operators.ordering import highest_key, number_rows
 # The expiration_date of a version that has not ended.
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 
+# The delivered row that a version came from.
+_LINEAGE = ("source_file", "row_id")
+
 # Columns that every merge computes again for the current versions.
 _REFRESHED = {
     CUSTOMERS: {},
@@ -50,24 +53,52 @@ def new_versions(entity: Entity, staged: DataFrame, dimension: DataFrame) -> Dat
     no version has the live hash, so comparing each row with the id's previous row is enough. An id has at
     most one staged row per batch, which bounds the window. Keys follow the order of delivery.
     """
+    return _versions(entity, _delivered(entity, staged), dimension, highest_key(dimension, entity.surrogate_key))
+
+
+def spliced_versions(
+    entity: Entity, staged: DataFrame, newer: DataFrame, initial: DataFrame, added: DataFrame
+) -> DataFrame:
+    """Like :func:`new_versions`, for rows that come after ``newer`` ones have been merged.
+
+    The dimension is given as its ``initial`` versions and those ``added`` since. Stored versions all stay. A newer
+    row that changed nothing at the time gets a version now if it undoes a change that the late rows make.
+    """
+    late = _delivered(entity, staged)
+    stored = added.selectExpr("effective_date AS batch_ts", *_LINEAGE, entity.own_id, "row_hash", "true AS is_stored")
+    known = _delivered(entity, newer).unionByName(stored, allowMissingColumns=True)
+    history = late.unionByName(known.join(late.select(entity.own_id), entity.own_id, "left_semi"))
+    keys = initial.select(entity.surrogate_key).union(added.select(entity.surrogate_key))
+    return _versions(entity, history, initial, highest_key(keys, entity.surrogate_key))
+
+
+def _delivered(entity: Entity, staged: DataFrame) -> DataFrame:
+    columns = ("batch_ts", *_LINEAGE, f"source_id AS {entity.own_id}", *entity.attributes, "false AS is_stored")
+    return staged.where("source_id IS NOT NULL").selectExpr(*columns)
+
+
+def _versions(entity: Entity, history: DataFrame, before: DataFrame, last_key: int) -> DataFrame:
+    """``until`` is the start of the id's next stored version: where the version that a new one cuts short now ends."""
     own_id, key = entity.own_id, entity.surrogate_key
-    in_order = f"OVER (PARTITION BY {own_id} ORDER BY batch_ts, row_id)"
+    order = ("batch_ts", *_LINEAGE, "NOT is_stored")
+    onwards = f"OVER (PARTITION BY {own_id} ORDER BY {', '.join(order)})"
+    backwards = f"OVER (PARTITION BY {own_id} ORDER BY {', '.join(f'{column} DESC' for column in order)})"
     changes = (
-        staged.selectExpr("batch_ts", "row_id", f"source_id AS {own_id}", *entity.attributes)
-        .where(f"{own_id} IS NOT NULL")
-        .join(live_versions(entity, dimension, live_key=key, live_hash="row_hash"), own_id, "left")
-        .select("*", *named(previous_hash=f"lag(row_hash) {in_order}"))
-        .where("NOT row_hash <=> coalesce(previous_hash, live_hash)")
+        history.join(live_versions(entity, before, live_key=key, live_hash="row_hash"), own_id, "left")
+        .select("*", *named(previous_hash=f"lag(row_hash) {onwards}"))
+        .where("is_stored OR NOT row_hash <=> coalesce(previous_hash, live_hash)")
         .select(
             "*",
             *named(
                 is_update="previous_hash IS NOT NULL OR live_key IS NOT NULL",
-                replaced_at=f"lead(batch_ts) {in_order}",
+                replaced_at=f"lead(batch_ts) {onwards}",
+                until=f"min(if(is_stored, batch_ts, {literal(OPEN_END)})) {backwards}",
             ),
         )
+        .where("NOT is_stored")
         .drop("live_key", "live_hash", "previous_hash")
     )
-    return number_rows(changes, ["batch_ts", "row_id"], key, after=highest_key(dimension, key)).select(
+    return number_rows(changes, ["batch_ts", *_LINEAGE], key, after=last_key).select(
         key,
         *entity.fields,
         *named(
@@ -79,22 +110,28 @@ def new_versions(entity: Entity, staged: DataFrame, dimension: DataFrame) -> Dat
             created_at="batch_ts",
             updated_at="coalesce(replaced_at, batch_ts)",
         ),
+        *_LINEAGE,
         "is_update",
+        "until",
     )
 
 
 def merge_versions(entity: Entity, dimension: DataFrame, added: DataFrame) -> DataFrame:
-    """The whole dimension after :func:`new_versions`: an id's first new version ends all its current ones."""
-    first_changes = added.groupBy(entity.own_id).agg(*named(_changed_at="min(effective_date)"))
-    ends = "is_current AND _changed_at IS NOT NULL"
-    stays = "is_current AND _changed_at IS NULL"
+    """The whole dimension with some added versions.
+
+    The first of an id's versions that come after all its stored ones ends all its current ones. Likewise, the first
+    that comes between two stored versions ends the earlier of those, which a merge has ended before.
+    """
+    cuts = added.groupBy(entity.own_id, *named(_until="until")).agg(*named(_ends_at="min(effective_date)"))
+    until = f"CASE WHEN is_current THEN {literal(OPEN_END)} WHEN updated_at = expiration_date THEN updated_at END"
     updates = {
-        "expiration_date": f"if({ends}, _changed_at, expiration_date)",
-        "updated_at": f"if({ends}, _changed_at, updated_at)",
-        "is_current": f"if({ends}, false, is_current)",
-        **{name: f"if({stays}, {sql}, {name})" for name, sql in _REFRESHED[entity].items()},
+        "expiration_date": "coalesce(_ends_at, expiration_date)",
+        "updated_at": "coalesce(_ends_at, updated_at)",
+        "is_current": "is_current AND _ends_at IS NULL",
+        **{name: f"if(is_current AND _ends_at IS NULL, {sql}, {name})" for name, sql in _REFRESHED[entity].items()},
     }
-    old = spread_join(dimension, first_changes, [entity.own_id], "left", spread_by=[entity.surrogate_key])
+    versions = dimension.select("*", *named(_until=until))
+    old = spread_join(versions, cuts, [entity.own_id, "_until"], "left", spread_by=[entity.surrogate_key])
     updated = old.select(*named(**{name: updates.get(name, name) for name in dimension.columns}))
     return updated.unionByName(added.select(*dimension.columns))
 

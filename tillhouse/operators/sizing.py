@@ -16,6 +16,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files of a single scan, whichever of their columns are used."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

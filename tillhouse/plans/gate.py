@@ -7,153 +7,199 @@ Under the store folder it writes::
     quarantine-data/<entity>/halted_<entity>_<stamp>.csv        all rows of a halted file
     processed-data/dq-reports/dq_report_<stamp>.json            one report per batch
 
-A file that is already there stays as it is, so running the gate again leaves nothing twice.
+It also enters the held rows and the flattened reports in the audit tables.
+
+A report is written last, and carries a fingerprint of its batch's files and of the settings that judged them. A batch
+whose report still fits is skipped. Of any other batch that is not loaded yet, the earlier output is first moved
+to ``superseded/``, report first, so a run that stops anywhere leaves that batch to be done again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
 from functools import partial
+from hashlib import sha256
+from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.clock import now
-from tillhouse.functions.numbers import percent
-from tillhouse.functions.sql import first_label, literal, named, struct
+from tillhouse.entities import ENTITY_BY_NAME
+from tillhouse.functions.identifiers import audit_id
+from tillhouse.functions.sql import first_label, literal, named, one_of, struct
 from tillhouse.operators import rules as rule_ops
 from tillhouse.operators.findings import MarkedRows
-from tillhouse.operators.profile import column_profile
+from tillhouse.plans.gate_reports import REPORT_ID, VERDICT_SCHEMA, build_reports, report_name, stored_verdicts
 from tillhouse.plans.halts import raise_on_halt
+from tillhouse.plans.journal import WAREHOUSE_LOAD, Journal
 from tillhouse.session import map_together, run_together
-from tillhouse.settings.model import Rule, Severity, read_rules
-from tillhouse.sources.files import Location, SharedPath, materialize, output_folder, scratch_scope
-from tillhouse.sources.landing import FILE_STAMP, LandingZone, stamped_time, write_csv_files
+from tillhouse.settings.model import STANDARD_POLICY, Policy, Rule, Severity, for_entity, read_rules
+from tillhouse.sources import reports
+from tillhouse.sources.files import Location, scratch_scope
+from tillhouse.sources.landing import (
+    FILE_STAMP,
+    Deliveries,
+    FeedTables,
+    File,
+    LandingZone,
+    by_batch,
+    complete_batches,
+    file_stamp,
+    write_csv_files,
+)
 from tillhouse.sources.objects import QUARANTINE_BUCKET, WAITING_BUCKET
-from tillhouse.sources.reports import GATE_REPORT_FOLDER, write_reports
-from tillhouse.sources.tables import Feeds, Source, read_feeds, settled, union_all
+from tillhouse.sources.tables import Source, read_feeds, settled, small_frame, union_all
+from tillhouse.sources.warehouse import Warehouse
 
-_FILE = ["batch_ts", "entity"]
+SUPERSEDED_FOLDER = "superseded"
 
+# In each of these audit tables, a batch has one part, labelled with its report's id.
+_AUDIT_TABLES = ("rejected_rows", "validation_runs", "validation_violations")
+
+_EXPECTED_FILES = "batch_ts timestamp_ntz, entity string, fingerprint string"
 
-def run_gate(
-    feeds: Feeds,
-    rules: Sequence[Rule],
-    store: SharedPath,
-    *,
-    all_or_nothing: bool = False,
-    max_quarantine_pct: Decimal = rule_ops.MAX_QUARANTINE_PCT,
-    with_profiles: bool = True,
-) -> DataFrame:
-    """Run the gate and return its verdict on each file, with the batch's ``overall_status`` and ``uploaded``.
 
-    With ``all_or_nothing``, a batch that has any bad row or halt gets a report and no other file. The column
-    profiles in the reports count distinct values exactly, which makes them the gate's largest shuffle.
+@dataclass(frozen=True)
+class Gate:
+    """With ``all_or_nothing``, a batch that has any bad row or halt gets a report and no other file.
+
+    The column profiles in the reports count distinct values exactly, which makes them the gate's largest shuffle.
     """
-    spark = store.spark
-    statuses = [
-        ("count(halt_cause) OVER (PARTITION BY batch_ts) > 0", "FAIL"),
-        ("sum(quarantined_rows) OVER (PARTITION BY batch_ts) > 0", "WARN"),
-    ]
-    with scratch_scope(spark):
-        marked = map_together(spark, lambda e: rule_ops.apply_rules(e, feeds, rules).stored(), feeds).values()
-        files = settled(
-            union_all(rule_ops.judge_files(rows, rules, max_quarantine_pct) for rows in marked)
+
+    rules: Sequence[Rule]
+    warehouse: Warehouse
+    policy: Policy = STANDARD_POLICY
+    all_or_nothing: bool = False
+    with_profiles: bool = True
+
+    def run(self, deliveries: Deliveries, only_complete: bool = False) -> DataFrame:
+        """The verdict on each file, with its batch's ``overall_status`` and ``action``: new, superseded or skipped.
+
+        A file without records passes with nothing to publish, so its batch stays incomplete for the load.
+        """
+        spark, files = self.warehouse.spark, deliveries.fingerprints()
+        batches = complete_batches(by_batch(files)) if only_complete else list(by_batch(files))
+        fingerprints = {batch: self._fingerprint(batch, files) for batch in batches}
+        earlier = stored_verdicts(self.warehouse.root, batches).collect()
+        reported = {file.batch_ts: file.fingerprint for file in earlier}
+
+        changed = [batch for batch in batches if fingerprints[batch] != reported.get(batch)]
+        unloaded = Journal(self.warehouse, WAREHOUSE_LOAD).untouched(changed)
+        due = {*unloaded, *(set(changed) - reported.keys())}
+        self._set_aside(unloaded)
+        expected = [(batch, entity.name, fingerprints[batch]) for batch, entity in files if batch in due]
+        judged = self._judge(deliveries, expected) if due else []
+
+        verdicts = [(*file, "skipped") for file in earlier if file.batch_ts not in due]
+        verdicts += [(*file, "superseded" if file.batch_ts in reported else "new") for file in judged]
+        return small_frame(spark, verdicts, f"{VERDICT_SCHEMA}, action string")
+
+    def _fingerprint(self, batch: datetime, files: Mapping[File, str]) -> str:
+        entities = (entity for entity in ENTITY_BY_NAME.values() if (batch, entity) in files)
+        inputs = [(entity.name, files[batch, entity], for_entity(self.rules, entity)) for entity in entities]
+        settings = (self.all_or_nothing, float(self.policy.max_quarantine_pct), self.policy.halt_on_critical_file_rule)
+        return sha256(repr((inputs, settings)).encode()).hexdigest()
+
+    def _set_aside(self, batches: Collection[datetime]) -> None:
+        root, stamps = self.warehouse.root, list(map(file_stamp, batches))
+        outputs = {reports.GATE_REPORT_FOLDER: set(map(report_name, batches))}
+        for entity in ENTITY_BY_NAME:
+            clean = outputs[f"{WAITING_BUCKET}/{entity}"] = {f"{entity}_{stamp}.csv" for stamp in stamps}
+            outputs[f"{QUARANTINE_BUCKET}/{entity}"] = {f"{r}_{n}" for r in ("quarantined", "halted") for n in clean}
+        outputs |= {f"audit/{table}": {f"part=dq-report-{stamp}" for stamp in stamps} for table in _AUDIT_TABLES}
+
+        aside = root / SUPERSEDED_FOLDER / file_stamp(now())
+        for folder, names in outputs.items():
+            for name in names.intersection((root / folder).names()):
+                (root / folder / name).move_to(aside / folder / name)
+
+    def _judge(self, deliveries: Deliveries, expected: Sequence[tuple[datetime, str, str]]) -> list[Row]:
+        spark = self.warehouse.spark
+        with scratch_scope(spark):
+            feeds = deliveries.extract({batch for batch, *_ in expected}).feeds
+            marked = map_together(spark, lambda e: rule_ops.apply_rules(e, feeds, self.rules).stored(), feeds).values()
+            files = self._verdicts(marked, small_frame(spark, expected, _EXPECTED_FILES))
+            verdicts = files.select(StructType.fromDDL(VERDICT_SCHEMA).names).collect()
+            routed = [rows.with_rows(_route(rows, verdicts)) for rows in marked]
+            documents, *_ = run_together(
+                spark,
+                lambda: self._enter_reports(settled(build_reports(files, marked, self.with_profiles))),
+                lambda: self.warehouse.audit("rejected_rows").append_parts(_quarantine_entries(routed)),
+                *(partial(write, rows) for rows in routed for write in (self._publish_clean, self._write_quarantine)),
+            )
+        reports.write_documents(documents, self.warehouse.root / reports.GATE_REPORT_FOLDER)
+        return verdicts
+
+    def _verdicts(self, marked: Iterable[MarkedRows], expected: DataFrame) -> DataFrame:
+        statuses = [
+            ("count(halt_cause) OVER (PARTITION BY batch_ts) > 0", "FAIL"),
+            ("sum(quarantined_rows) OVER (PARTITION BY batch_ts) > 0", "WARN"),
+        ]
+        with_rows = union_all(rule_ops.judge_files(rows, self.rules, self.policy) for rows in marked)
+        return settled(
+            expected.join(with_rows, ["batch_ts", "entity"], "left")
+            .fillna({"pass_rate": 100})
+            .fillna(0)
             .select("*", *named(overall_status=first_label(statuses, "PASS")))
-            .select("*", *named(uploaded="overall_status = 'PASS'" if all_or_nothing else "true"))
+            .select("*", *named(uploaded="overall_status = 'PASS'" if self.all_or_nothing else "true"))
         )
-        uploaded = files.where("uploaded")
-        reports, *_ = run_together(
-            spark,
-            lambda: materialize(_reports(files, marked, with_profiles)),
-            *(partial(upload, rows, uploaded, store) for rows in marked for upload in (_publish_clean, _quarantine)),
-        )
-        # A report is written last, so whoever sees it can rely on the batch's files.
-        write_reports(reports, store / GATE_REPORT_FOLDER)
-    return files
-
-
-def unreported(batches: Iterable[datetime], store: SharedPath) -> list[datetime]:
-    """Those of the batches that the gate has not finished with."""
-    reported = {stamped_time(name, "dq_report_", ".json") for name in (store / GATE_REPORT_FOLDER).names()}
-    return [batch for batch in batches if batch not in reported]
-
-
-def _publish_clean(marked: MarkedRows, files: DataFrame, store: SharedPath) -> None:
-    clean = rule_ops.route_rows(marked, files).where("route = 'clean'")
-    LandingZone(store / WAITING_BUCKET).publish(marked.entity, clean)
-
-
-def _quarantine(marked: MarkedRows, files: DataFrame, store: SharedPath) -> None:
-    entity = marked.entity
-    held = rule_ops.route_rows(marked, files).where("route != 'clean'")
-    file = named(file=f"route || '_{entity.name}_' || {FILE_STAMP} || '.csv'")
-    columns = ("row_id", *entity.fields, "halt_reasons", "quarantine_reasons", "warnings")
-    write_csv_files(held.select(*columns, *file), store / QUARANTINE_BUCKET / entity.name)
-
-
-def _reports(files: DataFrame, marked: Collection[MarkedRows], with_profiles: bool) -> DataFrame:
-    """One report per batch. Its lists have an entry per rule or field, so their size is fixed."""
-    by_severity = ", ".join(f"'{severity}', {severity.lower()}_count" for severity in Severity)
-    summary = struct(
-        entity="entity",
-        total_rows="total_rows",
-        rules_evaluated="rules_evaluated",
-        clean_rows="clean_rows",
-        quarantined_rows="quarantined_rows",
-        warnings_count="warning_rows",
-        pass_rate="pass_rate",
-        quarantine_rate=percent("quarantined_rows", "total_rows"),
-        batch_halted="halt_cause IS NOT NULL",
-        halt_reason="concat_ws(': ', halt_cause, halt_rule || ' in row ' || halt_row_id)",
-        violations_by_severity=f"map({by_severity})",
-    )
-    part = {"summary": summary, "violation_details": "coalesce(details, array())"}
-    described = files.join(_violation_details(files, marked), _FILE, "left")
-    if with_profiles:
-        part["profile"], described = "profile", described.join(_profiles(marked), _FILE)
-    totals = struct(
-        total_rows="sum(total_rows)",
-        total_clean="sum(clean_rows)",
-        total_quarantined="sum(quarantined_rows)",
-        overall_pass_rate=percent("sum(clean_rows)", "sum(total_rows)"),
-    )
-    return (
-        described.groupBy("batch_ts", "uploaded", "overall_status")
-        .agg(*named(totals=totals, entities=f"map_from_entries(collect_list(struct(entity, {struct(**part)})))"))
-        .select(
-            *named(
-                file=f"'dq_report_' || {FILE_STAMP} || '.json'",
-                report_id=f"'dq-report-' || {FILE_STAMP}",
-                timestamp=literal(now().isoformat()),
-            ),
-            "uploaded",
-            "overall_status",
-            "totals",
-            "entities",
+
+    def _publish_clean(self, routed: MarkedRows) -> None:
+        LandingZone(self.warehouse.root / WAITING_BUCKET).publish(routed.entity, routed.rows.where("route = 'clean'"))
+
+    def _write_quarantine(self, routed: MarkedRows) -> None:
+        entity, held = routed.entity, routed.rows.where("route != 'clean'")
+        file = named(file=f"route || '_{entity.name}_' || {FILE_STAMP} || '.csv'")
+        columns = ("row_id", *entity.fields, "halt_reasons", "quarantine_reasons", "warnings")
+        write_csv_files(held.select(*columns, *file), self.warehouse.root / QUARANTINE_BUCKET / entity.name)
+
+    def _enter_reports(self, documents: DataFrame) -> DataFrame:
+        stored = documents.select("content", *named(object_path=f"'{reports.GATE_REPORT_FOLDER}/' || file"))
+        runs = reports.report_runs(stored.coalesce(1))
+        tables = {"validation_runs": runs, "validation_violations": reports.run_violations(runs)}
+        ids = named(validation_id=reports.VALIDATION_ID, part="report_id")
+        map_together(
+            self.warehouse.spark, lambda t: self.warehouse.audit(t).append_parts(tables[t].select("*", *ids)), tables
         )
-    )
+        return documents
 
 
-def _violation_details(files: DataFrame, marked: Iterable[MarkedRows]) -> DataFrame:
-    of_files = (
-        files.selectExpr(*_FILE, "inline(file_breaches)")
-        .groupBy(*_FILE, "rule_name", "rule_type", "severity")
-        .agg(*named(violation_count="count(*)", sample_value="min(sample_value)"))
-    )
-    of_rows = union_all(map(rule_ops.summarize_breaches, marked)).select(*of_files.columns)
-    detail = struct(
-        rule="rule_name", type="rule_type", severity="severity", count="violation_count", sample_value="sample_value"
-    )
-    return of_rows.union(of_files).groupBy(*_FILE).agg(*named(details=f"sort_array(collect_list({detail}))"))
+def _route(marked: MarkedRows, verdicts: Sequence[Row]) -> DataFrame:
+    """The rows of the batches that are uploaded, with their routes."""
+    own = [file for file in verdicts if file.entity == marked.entity.name and file.uploaded]
+    uploaded = marked.where(one_of("batch_ts", (file.batch_ts for file in own)))
+    return rule_ops.route_rows(uploaded, one_of("batch_ts", (file.batch_ts for file in own if file.halt_cause)))
+
 
+def _quarantine_entries(routed: Iterable[MarkedRows]) -> DataFrame:
+    """The held rows as entries of the audit table ``rejected_rows``, marked as not reviewed."""
 
-def _profiles(marked: Iterable[MarkedRows]) -> DataFrame:
-    columns = union_all(column_profile(rows.entity, rows.rows) for rows in marked)
-    figures = ", ".join(columns.drop(*_FILE, "column_name").columns)
-    by_column = f"map_from_entries(sort_array(collect_list(struct(column_name, struct({figures})))))"
-    return columns.groupBy(*_FILE).agg(*named(profile=by_column))
+    def entries(marked: MarkedRows) -> DataFrame:
+        severe = (Severity.CRITICAL, Severity.HIGH)
+        record = struct(**{field: field for field in marked.entity.fields})
+        with_file = "if(route = 'halted', array('Its whole file was halted.'), array())"
+        columns = named(
+            entity=literal(marked.entity.name),
+            source_data=f"to_json({record}, map('ignoreNullFields', 'false'))",
+            violated_rules=marked.labels(*severe),
+            rejection_reasons=f"{marked.labels(*severe, label=attrgetter('description'))} || {with_file}",
+        )
+        return marked.rows.where("route != 'clean'").select("batch_ts", "row_id", *columns)
+
+    return union_all(map(entries, routed)).select(
+        "*",
+        *named(
+            report_id=REPORT_ID,
+            part="report_id",
+            rejection_id=audit_id("report_id", "entity", "row_id", "source_data"),
+            stage="'quarantine'",
+            rejected_at="batch_ts",
+            reviewed="false",
+        ),
+    )
 
 
 def ingestion_quality_gate(
@@ -163,19 +209,19 @@ def ingestion_quality_gate(
 
     Returns one row per file. With ``fail_on_halt`` a halt raises ``BatchHalted`` after all is written.
     """
-    files = run_gate(read_feeds(spark, source), read_rules(spark, source), output_folder(spark, out_dir))
+    files = Gate(read_rules(spark, source), Warehouse(spark, out_dir)).run(FeedTables(spark, read_feeds(spark, source)))
     if fail_on_halt:
         raise_on_halt(files)
     counts = ("total_rows", "clean_rows", "quarantined_rows", "warning_rows")
-    return files.select(*_FILE, *counts, "pass_rate", "halt_cause", "overall_status")
+    return files.select("batch_ts", "entity", *counts, "pass_rate", "halt_cause", "overall_status")
 
 
 def ingestion_gate_all_or_nothing(
     spark: SparkSession, source: Source, out_dir: Location | None = None
 ) -> DataFrame:
     """The strict gate: publish a batch only if none of its files has a bad row or a halt."""
-    feeds, rules = read_feeds(spark, source), read_rules(spark, source)
-    files = run_gate(feeds, rules, output_folder(spark, out_dir), all_or_nothing=True)
+    gate = Gate(read_rules(spark, source), Warehouse(spark, out_dir), all_or_nothing=True)
+    files = gate.run(FeedTables(spark, read_feeds(spark, source)))
     return files.groupBy("batch_ts").agg(
         *named(
             total_rows="sum(total_rows)",

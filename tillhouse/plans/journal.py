@@ -24,6 +24,8 @@ from tillhouse.sources.landing import FILE_STAMP
 from tillhouse.sources.tables import small_frame
 from tillhouse.sources.warehouse import FILE_OUTCOME_SCHEMA, Warehouse
 
+WAREHOUSE_LOAD = "warehouse_load"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -56,13 +58,22 @@ class Journal:
         self._archive = warehouse.audit("archived_files")
         self._run_log = warehouse.audit("etl_runs")
 
-    def archived(self) -> list[FileOutcome]:
-        """The files that the job has finished with: one entry per file, whatever its size."""
+    def archived(self) -> DataFrame:
+        """The :class:`FileOutcome` of each file that the job has finished with."""
         mine = self._archive.read().where(f"job = {literal(self._job)}")
-        return [FileOutcome(*row) for row in mine.select(*(f.name for f in fields(FileOutcome))).collect()]
+        return mine.select(*(field.name for field in fields(FileOutcome)))
 
     def waiting(self, batches: Iterable[datetime]) -> list[datetime]:
-        return sorted(set(batches) - {file.batch_ts for file in self.archived()})
+        """Those of the batches that are not archived, oldest first."""
+        if self.is_empty():
+            return sorted(set(batches))
+        delivered = small_frame(self._spark, zip(set(batches)), self._plans.schema)
+        return sorted(row.batch_ts for row in delivered.join(self.archived(), "batch_ts", "left_anti").collect())
+
+    def untouched(self, batches: Iterable[datetime]) -> list[datetime]:
+        """Those of the batches that wait and that no interrupted run has begun to store."""
+        interrupted = self.unfinished()
+        return self.waiting(set(batches).difference(interrupted.batches if interrupted else ()))
 
     def _labels(self) -> list[str]:
         return [label for label in self._plans.labels() if label.rpartition("-")[0] == self._job]

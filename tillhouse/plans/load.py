@@ -1,15 +1,15 @@
 """The warehouse load: extract, validate, stage, version the dimensions, append facts, check and archive.
 
 Complete batches are taken oldest first, and a batch that fails validation holds up all later ones. Several
-batches share one pass over the dimensions and the facts, with the result of loading them one by one.
+batches share one pass over the dimensions and the facts, with the result of loading them one by one. A batch
+that completes after newer ones were loaded is spliced into the history, and the newer values stay current.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, datetime
-from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,14 @@ from tillhouse.clock import REPORT_DATE, now
 from tillhouse.entities import DIMENSIONS, ENTITIES, SALES
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.functions.sql import first_label, literal, named
-from tillhouse.operators.contracts import MAX_REJECTED_PCT
-from tillhouse.plans.audit import check_staging, check_warehouse
-from tillhouse.plans.gate import run_gate
-from tillhouse.plans.journal import FileOutcome, Journal, Run
+from tillhouse.plans.audit import check_loaded_warehouse, check_staging
+from tillhouse.plans.gate import Gate
+from tillhouse.plans.journal import WAREHOUSE_LOAD, FileOutcome, Journal, Run
+from tillhouse.plans.ledger import FactLedger
 from tillhouse.plans.preload import Validation, once_halted, record_validation, stage, validate_batches
 from tillhouse.plans.steps import extend_calendar, load_staged
 from tillhouse.session import map_together, run_together
-from tillhouse.settings.model import Contract, read_contracts, read_rules
+from tillhouse.settings.model import STANDARD_POLICY, Contract, Policy, declared_entities, read_contracts, read_rules
 from tillhouse.sources.files import Location, scratch_scope
 from tillhouse.sources.landing import Deliveries, FeedTables, LandingZone, complete_batches
 from tillhouse.sources.objects import WAITING_BUCKET
@@ -60,14 +60,14 @@ class Loader:
         contracts: Sequence[Contract],
         warehouse: Warehouse,
         after_load: Callable[[], object] = lambda: None,
-        max_rejected_pct: Decimal = MAX_REJECTED_PCT,
+        policy: Policy = STANDARD_POLICY,
     ) -> None:
         self.deliveries = deliveries
         self.contracts = contracts
         self.warehouse = warehouse
         self.after_load = after_load
-        self.max_rejected_pct = max_rejected_pct
-        self._journal = Journal(warehouse, "warehouse_load")
+        self.policy = policy
+        self._journal = Journal(warehouse, WAREHOUSE_LOAD)
 
     def load_next(self, max_batches: int | None = 1) -> Progress:
         """Finish the pass that was interrupted or, if none was, load the oldest waiting batches."""
@@ -75,6 +75,13 @@ class Loader:
             return self._load(interrupted.batches, interrupted)
         return self._load(self._journal.waiting(complete_batches(self.deliveries.arrivals()))[:max_batches])
 
+    def backfill(self, batches: Iterable[datetime]) -> Progress:
+        """Load the valid rows of those of the batches that still wait, complete or not and ignoring halts."""
+        if interrupted := self._journal.unfinished():
+            self._load(interrupted.batches, interrupted)
+        waiting = self._journal.waiting(batches)
+        return self._load(waiting, self._journal.begin(waiting)) if waiting else Progress()
+
     def load_backlog(self, batches_per_pass: int | None = None) -> DataFrame:
         """Load until nothing waits or a batch halts, and tell what has become of every batch so far.
 
@@ -90,35 +97,34 @@ class Loader:
         waiting, halted = self._journal.waiting(complete), ()
         while waiting and not halted:
             # A batch that halted before probably will again, so those behind it are not validated along with it.
-            chosen = waiting[: 1 if waiting[0] in once_halted(self.warehouse) else batches_per_pass]
-            waiting, halted = waiting[len(chosen) :], self._load(chosen).halted
-
-        progress = Progress(self._journal.archived(), halted)
-        untouched = arrivals.keys() - {file.batch_ts for file in (*progress.loaded, *halted)}
-        others = ((batch, "blocked" if batch in complete else "incomplete") for batch in untouched)
-        spark = self.warehouse.spark
-        return progress.files(spark).unionByName(
-            small_frame(spark, others, "batch_ts timestamp_ntz, status string"), allowMissingColumns=True
-        )
+            progress = self._load(waiting[: 1 if waiting[0] in once_halted(self.warehouse) else batches_per_pass])
+            handled = {file.batch_ts for file in (*progress.loaded, *progress.halted)}
+            waiting, halted = waiting[len(handled) :], progress.halted
+
+        spark, loaded = self.warehouse.spark, self._journal.archived().selectExpr("*", "'loaded' AS status")
+        statuses = dict.fromkeys(arrivals.keys() - complete, "incomplete") | dict.fromkeys(waiting, "blocked")
+        others = small_frame(spark, statuses.items(), "batch_ts timestamp_ntz, status string")
+        files = loaded.unionByName(Progress(halted=halted).files(spark))
+        return files.unionByName(others.join(loaded, "batch_ts", "left_anti"), allowMissingColumns=True)
 
-    def _load(self, batches: Sequence[datetime], interrupted: Run | None = None) -> Progress:
+    def _load(self, batches: Sequence[datetime], planned: Run | None = None) -> Progress:
         if not batches:
             return Progress()
         with scratch_scope(self.warehouse.spark):
-            validation = validate_batches(self.deliveries, batches, self.contracts, self.max_rejected_pct)
-            return self._load_validated(batches, validation, interrupted)
+            validation = validate_batches(self.deliveries, batches, self.contracts, self.policy)
+            return self._load_validated(batches, validation, planned)
 
-    def _load_validated(self, batches: Sequence[datetime], validation: Validation, interrupted: Run | None) -> Progress:
+    def _load_validated(self, batches: Sequence[datetime], validation: Validation, planned: Run | None) -> Progress:
         verdicts = sorted(validation.files.collect(), key=lambda file: (file.batch_ts, file.entity))
         files = [FileOutcome(f.batch_ts, f.entity, f.total_rows, f.rejected_rows) for f in verdicts]
-        # The batches of an interrupted pass were accepted when it began, and may be partly stored.
-        stop = None if interrupted else next((f.batch_ts for f in verdicts if f.halt_cause), None)
+        # The batches of a planned pass were accepted when it began, and may be partly stored.
+        stop = None if planned else next((f.batch_ts for f in verdicts if f.halt_cause), None)
         accepted = [batch for batch in batches if stop is None or batch < stop]
         record = partial(record_validation, validation.only([*accepted, stop]), self.warehouse)
 
         loaded = []
         if accepted:
-            run = interrupted or self._journal.begin(accepted)
+            run = planned or self._journal.begin(accepted)
             taken = [file for file in files if file.batch_ts in accepted]
             with self._journal.logging_failure(taken):
                 store = partial(self._store, run, validation.only(accepted), taken)
@@ -142,9 +148,10 @@ class Loader:
             *(load[entity] for entity in DIMENSIONS),
             partial(check_staging, warehouse, staged, self.contracts, run.batches, run.label),
             partial(extend_calendar, warehouse),
+            FactLedger(warehouse).totals,
         )
         sales = load[SALES]()
-        run_together(spark, partial(check_warehouse, warehouse, warehouse, now(), run.label), self.after_load)
+        run_together(spark, partial(check_loaded_warehouse, warehouse, now(), run.label), self.after_load)
         return [*customers, *products, *sales]
 
 
@@ -158,7 +165,8 @@ def load_oldest_batch(
     spark = warehouse.spark
     refresh_views = partial(register_views, spark, warehouse, as_of)
     files = Loader(deliveries, contracts, warehouse, refresh_views).load_next().files(spark)
-    sizes = map_together(spark, lambda entity: warehouse[entity.table].count(), ENTITIES)
+    counters = {SALES: FactLedger(warehouse).row_count, **{e: warehouse[e.table].count for e in DIMENSIONS}}
+    sizes = map_together(spark, lambda entity: counters[entity](), counters)
     table_rows = first_label((f"entity = {literal(entity.name)}", rows) for entity, rows in sizes.items())
     counts = ("rows_read", "rows_rejected", "inserted", "updated", *named(table_rows=f"bigint({table_rows})"))
     return files.select("entity", "batch_ts", "status", *counts, "unresolved")
@@ -170,8 +178,9 @@ def _added(entity_name: str) -> str:
 
 def warehouse_backlog_load(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Work off all batches in the feed tables, and return each batch's status and what it added."""
-    deliveries = FeedTables(spark, read_feeds(spark, source))
-    files = Loader(deliveries, read_contracts(spark, source), Warehouse(spark, out_dir, source)).load_backlog()
+    contracts = read_contracts(spark, source)
+    deliveries = FeedTables(spark, read_feeds(spark, source, declared_entities(contracts)))
+    files = Loader(deliveries, contracts, Warehouse(spark, out_dir, source)).load_backlog()
     return files.groupBy("batch_ts", "status").agg(
         *named(
             customer_versions=_added("customers"),
@@ -187,10 +196,10 @@ def gated_warehouse_load(spark: SparkSession, source: Source, out_dir: Location
 
     The load sees only what was published, so a sale whose customer or product was quarantined is rejected.
     """
-    warehouse = Warehouse(spark, out_dir, source)
-    gated = run_gate(read_feeds(spark, source), read_rules(spark, source), warehouse.root)
-    published = LandingZone(warehouse.root / WAITING_BUCKET)
-    loaded = Loader(published, read_contracts(spark, source), warehouse).load_backlog()
+    warehouse, contracts = Warehouse(spark, out_dir, source), read_contracts(spark, source)
+    entities = declared_entities(contracts)
+    gated = Gate(read_rules(spark, source), warehouse).run(FeedTables(spark, read_feeds(spark, source, entities)))
+    loaded = Loader(LandingZone(warehouse.root / WAITING_BUCKET, entities), contracts, warehouse).load_backlog()
     return (
         gated.select("batch_ts", "total_rows", "clean_rows")
         .unionByName(loaded, allowMissingColumns=True)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
 from functools import partial
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,26 +14,20 @@ from tillhouse.clock import now
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.identifiers import audit_id
 from tillhouse.functions.numbers import percent
-from tillhouse.functions.sql import any_of, literal, named, one_of, struct
+from tillhouse.functions.sql import any_of, array, literal, named, one_of, struct
 from tillhouse.functions.times import batch_stamp, time_of_stamp
-from tillhouse.operators.contracts import (
-    MAX_REJECTED_PCT,
-    apply_contracts,
-    check_feeds,
-    judge_batches,
-    list_violations,
-    rejected_rows,
-)
+from tillhouse.operators.contracts import apply_contracts, check_feeds, judge_batches, list_violations, rejected_rows
 from tillhouse.operators.findings import MarkedRows
 from tillhouse.operators.joins import spread_join
+from tillhouse.operators.rules import SAMPLE_LENGTH
 from tillhouse.operators.staging import staged_rows
 from tillhouse.plans.halts import raise_on_halt
 from tillhouse.session import map_together, run_together
-from tillhouse.settings.model import Contract, for_entity, read_contracts
+from tillhouse.settings.model import STANDARD_POLICY, Contract, Policy, declared_entities, for_entity, read_contracts
 from tillhouse.sources import objects
 from tillhouse.sources.files import Location, materialize, scratch_scope
 from tillhouse.sources.landing import FILE_STAMP, Deliveries, FeedTables, stamped_time
-from tillhouse.sources.reports import write_reports
+from tillhouse.sources.reports import as_documents, write_documents
 from tillhouse.sources.tables import Feeds, Source, read_feeds, read_table, settled, small_frame, union_all
 from tillhouse.sources.warehouse import Warehouse
 
@@ -70,10 +64,7 @@ def _required(contracts: Sequence[Contract], entity: Entity) -> set[str]:
 
 
 def validate_batches(
-    deliveries: Deliveries,
-    batches: Sequence[datetime],
-    contracts: Sequence[Contract],
-    max_rejected_pct: Decimal = MAX_REJECTED_PCT,
+    deliveries: Deliveries, batches: Sequence[datetime], contracts: Sequence[Contract], policy: Policy = STANDARD_POLICY
 ) -> Validation:
     """Validate batches in one pass. A file that a batch lacks counts as empty; undeclared columns are ignored."""
     spark, extract = deliveries.spark, deliveries.extract(batches)
@@ -81,11 +72,13 @@ def validate_batches(
 
     def structure(batch: datetime, entity: Entity) -> tuple:
         header = extract.header(batch, entity)
-        drift = (sorted(entity.fields.keys() - header), sorted(header - entity.fields.keys()))
-        return batch, entity.name, not _required(contracts, entity) <= header, *drift
+        missing, required = entity.fields.keys() - header, _required(contracts, entity)
+        reported = missing if policy.report_missing_optional else missing & required
+        undeclared = header - entity.fields.keys() if policy.report_undeclared else ()
+        return batch, entity.name, bool(missing & required), sorted(reported), sorted(undeclared)
 
-    files = small_frame(spark, (structure(batch, entity) for batch in batches for entity in ENTITIES), _STRUCTURE)
-    return Validation(checked, settled(judge_batches(checked.values(), files, max_rejected_pct=max_rejected_pct)))
+    files = small_frame(spark, starmap(structure, product(batches, declared_entities(contracts))), _STRUCTURE)
+    return Validation(checked, settled(judge_batches(checked.values(), files, policy=policy)))
 
 
 def rejection_entries(checked: Iterable[MarkedRows], stamp: str = batch_stamp("batch_ts")) -> DataFrame:
@@ -112,7 +105,7 @@ def record_validation(validation: Validation, warehouse: Warehouse) -> None:
     run_together(
         warehouse.spark,
         lambda: keep_rejections(warehouse, rejection_entries(validation.checked.values())),
-        lambda: write_reports(_reports(validation), warehouse.root / REPORT_FOLDER),
+        lambda: write_documents(as_documents(_reports(validation)), warehouse.root / REPORT_FOLDER),
     )
 
 
@@ -123,13 +116,17 @@ def once_halted(warehouse: Warehouse) -> set[datetime]:
 
 
 def stage(
-    checked: Mapping[Entity, MarkedRows], warehouse: Warehouse, label: str | None = None
+    checked: Mapping[Entity, MarkedRows],
+    warehouse: Warehouse,
+    label: str | None = None,
+    stamp: str = batch_stamp("batch_ts"),
 ) -> dict[Entity, DataFrame]:
     """Replace the staging tables by the valid rows."""
     loaded_at = now()
 
     def replace(entity: Entity) -> DataFrame:
-        return warehouse.staging(entity).replace(staged_rows(checked[entity], loaded_at), label)
+        warehouse.declare(checked[entity].entity)
+        return warehouse.staging(entity).replace(staged_rows(checked[entity], loaded_at, stamp), label)
 
     return map_together(warehouse.spark, replace, checked)
 
@@ -151,7 +148,14 @@ def _reports(validation: Validation) -> DataFrame:
         )
     )
     detail = struct(
-        number="number", row_id="row_id", rule="rule_name", phase="phase", severity="severity", column="column_name"
+        number="number",
+        row_id="row_id",
+        rule="rule_name",
+        phase="phase",
+        severity="severity",
+        column="column_name",
+        value=f"left(actual_value, {SAMPLE_LENGTH})",
+        message="description",
     )
     number = "row_number() OVER (PARTITION BY batch_ts, entity ORDER BY row_id, finding_no)"
     # Each task passes on only its own first violations of a file.
@@ -238,19 +242,24 @@ def landed_batch_validation(spark: SparkSession, source: Source, out_dir: Locati
     waiting = objects.batch_files(read_table(spark, source, "store_objects"), [objects.WAITING_BUCKET])
     complete = waiting.groupBy("batch_stamp").count().where(f"count = {len(ENTITIES)}")
     timed = materialize(complete.select("batch_stamp", *named(batch_ts=time_of_stamp("batch_stamp"))))
-    files = objects.with_header(waiting).join(timed, "batch_stamp")
-
-    def records(entity: Entity) -> DataFrame:
-        parsed = objects.csv_records(files.where(f"entity = '{entity.name}'"), entity.fields, keep=timed.columns)
-        return materialize(parsed.withColumnRenamed("record_no", "row_id"))
-
-    checked = _check_and_store(spark, map_together(spark, records, ENTITIES), contracts, "batch_stamp")
     lacks_required = any_of(
         f"entity = '{entity.name}' AND NOT array_contains(header, {literal(field)})"
         for entity in ENTITIES
         for field in sorted(_required(contracts, entity))
     )
-    headers = files.select("batch_stamp", "entity", *named(lacks_required=lacks_required))
+    files = objects.with_header(waiting).join(timed, "batch_stamp").select("*", *named(lacks_required=lacks_required))
+
+    # The contents are split once for all entities. A file without records halts whatever its header is.
+    entities, of_file = declared_entities(contracts), ["batch_stamp", "entity", "lacks_required"]
+    fields = dict.fromkeys(field for entity in entities for field in entity.fields)
+    records = materialize(objects.csv_records(files, fields, keep=[*of_file, "batch_ts"]))
+    feeds = {
+        e: records.where(f"entity = '{e.name}'").selectExpr(*timed.columns, "record_no AS row_id", *e.fields)
+        for e in entities
+    }
+    checked = _check_and_store(spark, feeds, contracts, "batch_stamp")
+    expected = timed.selectExpr("batch_stamp", f"explode({array(literal(e.name) for e in entities)}) AS entity")
+    headers = expected.join(records.select(of_file).distinct(), of_file[:2], "left").fillna(False)
     verdicts = materialize(judge_batches(checked.values(), headers, "batch_stamp"))
 
     def rows_where(entity: Entity, verdict: str) -> MarkedRows:
@@ -258,10 +267,9 @@ def landed_batch_validation(spark: SparkSession, source: Source, out_dir: Locati
         marked = checked[entity]
         return marked.with_rows(spread_join(marked.rows, stamps, ["batch_stamp"], spread_by=["row_id"]))
 
-    def stage_passed(entity: Entity) -> None:
-        passed = rows_where(entity, "overall_status != 'HALT'")
-        warehouse.staging(entity).replace(staged_rows(passed, now(), stamp="batch_stamp"))
-
+    passed = {entity: rows_where(entity, "overall_status != 'HALT'") for entity in ENTITIES}
     rejected = rejection_entries((rows_where(e, "NOT lacks_required") for e in ENTITIES), stamp="batch_stamp")
-    run_together(spark, partial(keep_rejections, warehouse, rejected), *(partial(stage_passed, e) for e in ENTITIES))
+    run_together(
+        spark, partial(keep_rejections, warehouse, rejected), partial(stage, passed, warehouse, stamp="batch_stamp")
+    )
     return verdicts.select("batch_stamp", "entity", "total_rows", "valid_rows", "rejected_rows", "halt_cause")

@@ -7,56 +7,79 @@ or the whole load on a warehouse, not both, since each keeps its own record of f
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import now
 from tillhouse.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, Entity
 from tillhouse.functions.numbers import money_total
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import literal, named
 from tillhouse.operators import scd2
 from tillhouse.operators.calendar import FIRST_DAY, LAST_DAY, calendar
 from tillhouse.operators.contracts import apply_contracts
 from tillhouse.operators.facts import key_timeline, new_facts
 from tillhouse.plans.journal import FileOutcome, Journal, Run
+from tillhouse.plans.ledger import FactLedger
 from tillhouse.plans.preload import stage
+from tillhouse.session import run_together
 from tillhouse.settings.model import read_contracts, with_parents
 from tillhouse.sources.files import Location, scratch_scope
 from tillhouse.sources.landing import FeedTables
+from tillhouse.sources.stored import SnapshotTable
 from tillhouse.sources.tables import Source, read_feeds, read_table
 from tillhouse.sources.warehouse import Warehouse
 
 
-def merge_dimension(warehouse: Warehouse, entity: Entity, staged: DataFrame, label: str) -> DataFrame:
-    """Merge staged rows into a stored dimension, once per label, and return the versions that they added."""
-    dimension, changes = warehouse.dimension(entity), warehouse.dimension_changes(entity)
-    before = dimension.before(label)
-    if not changes.has(label):
-        changes.append(scd2.new_versions(entity, staged, before), label)
-    added = changes.part(label)
-    if not dimension.has(label):
-        dimension.replace(scd2.merge_versions(entity, before, added), label)
-    return added
-
+def merge_dimension(
+    warehouse: Warehouse, entity: Entity, staged: DataFrame, label: str, snapshot_every: int = 1
+) -> DataFrame:
+    """Merge the rows that were staged under a label into a stored dimension, once, and return the added versions.
 
-def append_facts(warehouse: Warehouse, staged: DataFrame, label: str) -> DataFrame:
+    Rows that are older than some that were merged before are spliced into the history.
+    """
+    dimension = warehouse.dimension(entity)
+    if not dimension.changes.has(label):
+        newer = _merged_newer_rows(warehouse.staging(entity), dimension.changes.labels(), staged)
+        if newer is None:
+            added = scd2.new_versions(dimension.entity, staged, dimension.read())
+        else:
+            added = scd2.spliced_versions(dimension.entity, staged, newer, dimension.initial(), dimension.changes.read())
+        dimension.changes.append(added, label)
+    dimension.take_snapshot(snapshot_every)
+    return dimension.changes.parts([label])
+
+
+def _merged_newer_rows(staging: SnapshotTable, merged: Sequence[str], staged: DataFrame) -> DataFrame | None:
+    """None if the staged rows are not late, which the footers of the earlier staging files suffice to show."""
+    if not merged:
+        return None
+    [(oldest,)] = staged.selectExpr("min(batch_ts)").collect()
+    newer = staging.parts(merged).where(f"batch_ts > {literal(oldest)}")
+    return None if newer.isEmpty() else newer
+
+
+def append_facts(warehouse: Warehouse, staged: DataFrame, label: str, oldest: datetime | None = None) -> DataFrame:
     """Append staged sales to the stored facts, once per label, and return the facts that they added.
 
-    Versions that were merged under the same label apply to the sales of their own and later batches.
+    If a dimension was merged under the same label, each sale points at the version of its own batch, the ``oldest``
+    of which is given. Otherwise it points at the live version.
     """
 
     def timeline(entity: Entity) -> DataFrame:
-        changes = warehouse.dimension_changes(entity)
-        added = changes.part(label) if changes.has(label) else None
-        return key_timeline(entity, warehouse.dimension(entity).before(label), added)
+        dimension = warehouse.dimension(entity)
+        if dimension.changes.has(label):
+            return key_timeline(entity, dimension.initial(), dimension.changes.read(), oldest)
+        return key_timeline(entity, dimension.read())
 
     facts = warehouse.facts()
     if not facts.has(label):
         timelines = {entity: timeline(entity) for entity in DIMENSIONS}
-        facts.append(new_facts(staged, facts.read(), timelines, now()), label)
+        facts.append(new_facts(staged, facts.read(), FactLedger(warehouse).last_key(), timelines, now()), label)
     return facts.part(label)
 
 
@@ -68,10 +91,14 @@ def extend_calendar(warehouse: Warehouse, first: date = FIRST_DAY, last: date =
 def load_staged(
     warehouse: Warehouse, entity: Entity, staged: DataFrame, label: str, files: Sequence[FileOutcome]
 ) -> list[FileOutcome]:
-    """Load an entity's staged rows, and return those of the ``files`` that are its own with their counts."""
-    started = time.monotonic()
-    if entity is SALES:
-        by_batch = append_facts(warehouse, staged, label).groupBy("batch_ts")
+    """Load an entity's staged rows, and return those of the ``files`` that are its own with their counts.
+
+    The files share one pass, whose time is divided among them equally.
+    """
+    started, own = time.monotonic(), [file for file in files if file.entity == entity.name]
+    if entity == SALES:
+        oldest = min((file.batch_ts for file in own), default=None)
+        by_batch = append_facts(warehouse, staged, label, oldest).groupBy("batch_ts")
         counts = named(
             inserted="count(*)",
             unresolved="count_if(customer_key IS NULL OR product_key IS NULL)",
@@ -81,8 +108,8 @@ def load_staged(
         by_batch = merge_dimension(warehouse, entity, staged, label).groupBy(*named(batch_ts="effective_date"))
         counts = named(inserted="count_if(NOT is_update)", updated="count_if(is_update)")
     added = {row.batch_ts: row.asDict() for row in by_batch.agg(*counts).collect()}
-    seconds = round(time.monotonic() - started, 2)
-    return [replace(f, **added.get(f.batch_ts, {}), seconds=seconds) for f in files if f.entity == entity.name]
+    seconds = time.monotonic() - started
+    return [replace(file, **added.get(file.batch_ts, {}), seconds=round(seconds / len(own), 2)) for file in own]
 
 
 def _staging_load(spark: SparkSession, source: Source, out_dir: Location | None, entity: Entity) -> DataFrame:
@@ -107,25 +134,38 @@ def sales_staging_load(spark: SparkSession, source: Source, out_dir: Location |
     return _staging_load(spark, source, out_dir, SALES)
 
 
-def _load_feed(spark: SparkSession, source: Source, out_dir: Location | None, entity: Entity) -> Warehouse:
-    warehouse, contracts = Warehouse(spark, out_dir, seed=source), read_contracts(spark, source)
-    deliveries = FeedTables(spark, read_feeds(spark, source, with_parents(contracts, entity)))
-    journal = Journal(warehouse, f"{entity.name}_load")
+def load_entity(warehouse: Warehouse, entity: Entity, feed: DataFrame, stage_run: Callable[[Run], DataFrame]) -> None:
+    """Load those files of one entity's feed that are not archived yet; ``stage_run`` stages the rows of a run."""
+    spark, journal, sizes = warehouse.spark, Journal(warehouse, f"{entity.name}_load"), _rows_by_batch(feed)
 
     def load(run: Run) -> None:
-        files = [FileOutcome(batch, entity.name) for batch in run.batches]
+        files = [FileOutcome(batch, entity.name, sizes[batch]) for batch in run.batches]
         with journal.logging_failure(files), scratch_scope(spark):
-            checked = apply_contracts(entity, deliveries.extract(run.batches).feeds, contracts)
-            staged = stage({entity: checked}, warehouse, run.label)[entity]
-            outcomes = load_staged(warehouse, entity, staged, run.label, files)
-        journal.finish(run, outcomes)
+            staged = stage_run(run)
+            store = partial(load_staged, warehouse, entity, staged, run.label, files)
+            outcomes, valid = run_together(spark, store, partial(_rows_by_batch, staged))
+        journal.finish(run, [replace(file, rows_rejected=file.rows_read - valid[file.batch_ts]) for file in outcomes])
 
     if interrupted := journal.unfinished():
         load(interrupted)
-    waiting = journal.waiting(batch for batch, entities in deliveries.arrivals().items() if entity in entities)
     # The first run also brings the derived columns of the seed up to date, so it runs even without batches.
-    if waiting or journal.is_empty():
+    if (waiting := journal.waiting(sizes)) or journal.is_empty():
         load(journal.begin(waiting))
+
+
+def _rows_by_batch(rows: DataFrame) -> Counter[datetime]:
+    return Counter(dict(rows.groupBy("batch_ts").count().collect()))
+
+
+def _load_feed(spark: SparkSession, source: Source, out_dir: Location | None, entity: Entity) -> Warehouse:
+    warehouse, contracts = Warehouse(spark, out_dir, seed=source), read_contracts(spark, source)
+    feeds = read_feeds(spark, source, with_parents(contracts, entity))
+
+    def stage_run(run: Run) -> DataFrame:
+        chosen = FeedTables(spark, feeds).extract(run.batches).feeds
+        return stage({entity: apply_contracts(entity, chosen, contracts)}, warehouse, run.label)[entity]
+
+    load_entity(warehouse, entity, feeds[entity], stage_run)
     return warehouse
 
 

@@ -10,6 +10,7 @@ from tillhouse.functions.sql import first_label, literal, named
 from tillhouse.operators import rules as rule_ops
 from tillhouse.operators.contracts import check_feeds, list_violations, summarize_violations
 from tillhouse.operators.findings import MarkedRows
+from tillhouse.operators.joins import spread_join
 from tillhouse.session import map_together
 from tillhouse.settings.model import ACTIONS, Rule, Severity, read_contracts, read_rules
 from tillhouse.sources.files import materialize
@@ -47,8 +48,9 @@ def rule_row_routing(spark: SparkSession, source: Source) -> DataFrame:
         # The rows are needed twice, but of their fields only those that a critical file rule counts.
         critical = [rule for rule in rules if rule.severity == Severity.CRITICAL]
         marks = marked.stored("batch_ts", "row_id", *rule_ops.counted_fields(marked.entity, critical))
-        halts = materialize(rule_ops.judge_files(marks, critical).select("batch_ts", "entity", "halt_cause"))
-        routed = rule_ops.route_rows(marks, halts)
+        halts = materialize(rule_ops.judge_files(marks, critical).select("batch_ts", "halt_cause"))
+        judged = marks.with_rows(spread_join(marks.rows, halts, ["batch_ts"], spread_by=["row_id"]))
+        routed = rule_ops.route_rows(judged, "halt_cause IS NOT NULL")
         return routed.select("entity", "row_id", "batch_ts", "route", "quarantine_reasons", "warnings")
 
     return _for_each_feed(spark, source, routes)
@@ -56,7 +58,16 @@ def rule_row_routing(spark: SparkSession, source: Source) -> DataFrame:
 
 def rule_violation_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How often each row rule is broken in each file, with the first offending row and its value."""
-    return _for_each_feed(spark, source, lambda marked, _: rule_ops.summarize_breaches(marked))
+    return _for_each_feed(spark, source, lambda marked, _: rule_ops.summarize_breaches(marked)).drop("description")
+
+
+def rule_breach_explanations(spark: SparkSession, source: Source) -> DataFrame:
+    """For senders: what each broken rule demands, and what was expected in place of the offending values.
+
+    Values that cannot be read are counted apart from those beyond either limit.
+    """
+    rules, feeds = read_rules(spark, source), read_feeds(spark, source)
+    return union_all(map_together(spark, lambda entity: rule_ops.explain_breaches(entity, feeds, rules), feeds).values())
 
 
 def rule_severity_summary(spark: SparkSession, source: Source) -> DataFrame:

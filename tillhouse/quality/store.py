@@ -8,7 +8,7 @@ from tillhouse.entities import ENTITIES, ENTITY_BY_NAME, SALES, Entity
 from tillhouse.functions.sql import array, literal, named, struct
 from tillhouse.functions.text import is_blank, to_boolean
 from tillhouse.operators.ordering import number_rows
-from tillhouse.settings.model import Severity, for_entity, read_contracts
+from tillhouse.settings.model import STANDARD_POLICY, Policy, Severity, for_entity, read_contracts
 from tillhouse.sources import objects, reports
 from tillhouse.sources.tables import Source, read_table
 
@@ -49,10 +49,10 @@ def csv_record_extract(spark: SparkSession, source: Source, entity: Entity = SAL
     return objects.csv_records(objects.with_header(files), entity.fields, keep=["object_path"])
 
 
-def schema_drift_report(spark: SparkSession, source: Source) -> DataFrame:
+def schema_drift_report(spark: SparkSession, source: Source, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Where the header of a stored file departs from the contracts, and which files are empty.
 
-    Optional and extra columns are reported only for files without a critical finding.
+    Optional and extra columns are reported only for files without a critical finding, and if the policy says so.
     """
     contracts = read_contracts(spark, source)
 
@@ -66,12 +66,14 @@ def schema_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     def found(names: str, finding: str, severity: Severity) -> str:
         return struct(names=names, finding=literal(finding), severity=literal(severity))
 
+    optional = "array_except(declared, header)" if policy.report_missing_optional else "array()"
+    undeclared = "array_except(header, declared)" if policy.report_undeclared else "array()"
     findings = f"""CASE
         WHEN NOT has_records THEN array({found("array('*')", "empty_dataset", Severity.CRITICAL)})
         WHEN size(lacking) > 0 THEN array({found("lacking", "missing_required_column", Severity.CRITICAL)})
         ELSE array(
-            {found("array_except(declared, header)", "missing_optional_column", Severity.LOW)},
-            {found("array_except(header, declared)", "schema_drift_extra_column", Severity.LOW)})
+            {found(optional, "missing_optional_column", Severity.LOW)},
+            {found(undeclared, "schema_drift_extra_column", Severity.LOW)})
         END"""
     return (
         objects.with_header(objects.batch_files(read_table(spark, source, "store_objects")))

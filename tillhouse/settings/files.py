@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Iterator
+from decimal import Decimal
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 from tillhouse.entities import ENTITY_BY_NAME
-from tillhouse.settings.model import Contract, Rule
+from tillhouse.settings.model import Contract, Policy, Rule, Settings
 
 STANDARD_RULES = files("tillhouse.settings") / "quality_rules.toml"
 STANDARD_CONTRACTS = files("tillhouse.settings") / "column_contracts.toml"
 
+POLICY_SECTION = "policy"
+
+
+def _sections(file: Traversable) -> dict[str, dict]:
+    return tomllib.loads(file.read_text(encoding="utf-8"), parse_float=Decimal)
+
 
 def _entries(file: Traversable, name_key: str) -> Iterator[dict]:
-    for entity, entries in tomllib.loads(file.read_text(encoding="utf-8")).items():
+    for entity, entries in _sections(file).items():
+        if entity == POLICY_SECTION:
+            continue
         if entity not in ENTITY_BY_NAME:
             raise ValueError(f"{file} has settings for the unknown entity {entity!r}")
         for name, settings in entries.items():
@@ -29,3 +38,9 @@ def load_rules(file: Traversable = STANDARD_RULES) -> list[Rule]:
 
 def load_contracts(file: Traversable = STANDARD_CONTRACTS) -> list[Contract]:
     return [Contract(**entry) for entry in _entries(file, "column_name")]
+
+
+def load_settings(rules: Traversable = STANDARD_RULES, contracts: Traversable = STANDARD_CONTRACTS) -> Settings:
+    """Both files' entries, and the standard policy as their ``[policy]`` sections change it."""
+    policy = _sections(rules).get(POLICY_SECTION, {}) | _sections(contracts).get(POLICY_SECTION, {})
+    return Settings(load_rules(rules), load_contracts(contracts), Policy(**policy))

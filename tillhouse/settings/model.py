@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 from enum import StrEnum
 
 from pyspark.sql import SparkSession
@@ -30,12 +32,38 @@ ACTIONS = {
 FILE_RULE_TYPES = ("row_count", "completeness")
 KEY_RULE_TYPES = ("unique", "referential")
 
+# The digits of a decimal without a declared limit: the most that can be multiplied by any integer.
+WIDEST_DECIMAL = 27
+
+_STORED_TYPES = {"integer": "int", "timestamp": "timestamp_ntz", "date": "date", "boolean": "boolean"}
+
+
+@dataclass(frozen=True, kw_only=True)
+class Policy:
+    """When files halt, and which departures from the declared columns are reported.
+
+    Attributes:
+        max_quarantine_pct: the gate halts a file with a greater percentage of bad rows.
+        halt_on_critical_file_rule: whether a broken CRITICAL file rule halts. A broken CRITICAL row rule always does.
+        max_rejected_pct: a file with a greater percentage of rejected rows halts its batch before the load.
+    """
+
+    max_quarantine_pct: Decimal = Decimal(15)
+    halt_on_critical_file_rule: bool = True
+    max_rejected_pct: Decimal = Decimal(5)
+    report_missing_optional: bool = True
+    report_undeclared: bool = True
+
+
+STANDARD_POLICY = Policy()
+
 
 @dataclass(frozen=True, kw_only=True)
 class Setting:
     """The constraints that both a rule and a contract can state about an entity.
 
-    ``time_format`` is a Spark datetime pattern for senders who do not write ISO times. Only TOML files can set it.
+    ``time_format`` is a Spark datetime pattern for senders who do not write ISO times. ``ref_column`` is the
+    parent's field that a reference points at, by default its own id. The settings tables have neither column.
     """
 
     entity: str
@@ -44,6 +72,7 @@ class Setting:
     regex: str | None = None
     allowed_values: Sequence[str] | None = None
     ref_entity: str | None = None
+    ref_column: str | None = None
     expression: str | None = None
     time_format: str | None = None
 
@@ -62,6 +91,7 @@ class Rule(Setting):
     severity: str
     column_name: str | None = None
     column_list: Sequence[str] | None = None
+    description: str | None = None
 
     @property
     def judges_file(self) -> bool:
@@ -74,7 +104,10 @@ class Rule(Setting):
 
 @dataclass(frozen=True, kw_only=True)
 class Contract(Setting):
-    """The declared type of a field and the constraints on its typed value."""
+    """The declared type of a field and the constraints on its typed value.
+
+    A decimal is rounded to ``scale`` places. A ``uuid_version`` of 0 accepts any 32 hex digits.
+    """
 
     column_name: str
     data_type: str
@@ -85,8 +118,29 @@ class Contract(Setting):
     min_length: int | None = None
     max_length: int | None = None
     max_digits: int | None = None
+    scale: int = 2
+    uuid_version: int = 4
     cross_rule: str | None = None
 
+    @property
+    def digits(self) -> int:
+        return self.max_digits or WIDEST_DECIMAL
+
+    @property
+    def stored_type(self) -> str:
+        if self.data_type == "decimal":
+            return f"decimal({self.digits},{self.scale})"
+        return _STORED_TYPES.get(self.data_type, "string")
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything that decides how deliveries are judged."""
+
+    rules: Sequence[Rule]
+    contracts: Sequence[Contract]
+    policy: Policy = STANDARD_POLICY
+
 
 def _declared(spark: SparkSession, source: Source, table: str, order: str) -> list[dict]:
     """The rows of a settings table in declared order. It is configuration and does not grow with the data."""
@@ -106,7 +160,19 @@ def for_entity[S: Setting](settings: Iterable[S], entity: Entity) -> list[S]:
     return [setting for setting in settings if setting.entity == entity.name]
 
 
-def with_parents(settings: Iterable[Setting], entity: Entity) -> list[Entity]:
-    """The entity and those that its settings refer to: the feeds needed to validate it."""
-    names = {entity.name, *(setting.ref_entity for setting in for_entity(settings, entity))}
-    return [candidate for candidate in ENTITIES if candidate.name in names]
+def as_declared(entity: Entity, contracts: Iterable[Contract]) -> Entity:
+    """The entity with the further fields that its contracts declare."""
+    added = {c.column_name: c.stored_type for c in for_entity(contracts, entity) if c.column_name not in entity.fields}
+    if unfit := [name for name in added if not re.fullmatch("[a-z][a-z0-9_]*", name)]:
+        raise ValueError(f"declared columns need plain lower-case names, unlike {unfit}")
+    return entity.with_fields(added)
+
+
+def declared_entities(contracts: Sequence[Contract]) -> list[Entity]:
+    return [as_declared(entity, contracts) for entity in ENTITIES]
+
+
+def with_parents(contracts: Sequence[Contract], entity: Entity) -> list[Entity]:
+    """The entity and those that its contracts refer to: the feeds needed to validate it."""
+    names = {entity.name, *(contract.ref_entity for contract in for_entity(contracts, entity))}
+    return [candidate for candidate in declared_entities(contracts) if candidate.name in names]

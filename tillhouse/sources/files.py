@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -21,6 +21,9 @@ type Location = str | os.PathLike[str]
 
 _scratch: ContextVar[SharedPath | None] = ContextVar("scratch", default=None)
 
+# What this run has published. It never deletes anything else.
+_published: set[str] = set()
+
 
 class SharedPath:
     """A file or folder on any file system that Spark can reach."""
@@ -57,6 +60,12 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's length in bytes and the time of its last change in milliseconds."""
+        system, path = self._resolve()
+        status = system.getFileStatus(path)
+        return status.getLen(), status.getModificationTime()
+
     def first_line(self) -> str:
         """The first line of a text file that is not empty."""
         system, path = self._resolve()
@@ -77,13 +86,32 @@ class SharedPath:
 
     def publish_as(self, target: SharedPath) -> None:
         """Give finished output its final name in one step. An existing target is never replaced."""
+        self.move_to(target)
+        _published.add(target.uri)
+
+    def publish_text(self, text: str) -> None:
+        """Create a small text file that appears whole or not at all."""
+        with SharedPath(self.spark, self.uri.rpartition("/")[0]).draft() as draft:
+            draft.write_bytes(text.encode())
+            draft.publish_as(self)
+
+    def move_to(self, target: SharedPath) -> None:
         system, path = self._resolve()
         _, destination = target._resolve()
         if system.exists(destination):
             raise FileExistsError(target.uri)
         system.mkdirs(destination.getParent())
         if not system.rename(path, destination):
-            raise OSError(f"could not publish {self.uri} as {target.uri}")
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+        _published.discard(self.uri)
+
+    def remove_if_own(self) -> bool:
+        """Delete output that this run published, or a direct part of it. Anything else stays, and gives False."""
+        if _published.isdisjoint((self.uri, self.uri.rpartition("/")[0])):
+            return False
+        system, path = self._resolve()
+        _published.discard(self.uri)
+        return system.delete(path, True)
 
     def new_partitions(self, target: SharedPath) -> list[tuple[str, SharedPath]]:
         """The value and folder of each ``column=value`` partition here whose value names nothing in ``target``."""
@@ -102,6 +130,11 @@ class SharedPath:
             system.delete(path, True)
 
 
+def expire(replaced: Iterable[SharedPath]) -> list[str]:
+    """Delete what this run wrote of the replaced output, and return the rest for the store's retention job."""
+    return [path.uri for path in replaced if not path.remove_if_own()]
+
+
 def checkpoint_root(spark: SparkSession) -> SharedPath:
     """The shared folder that the cluster names for checkpoints; only local mode may do without one."""
     context = spark.sparkContext

@@ -8,7 +8,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
@@ -16,12 +16,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, ENTITY_BY_NAME, Entity
-from tillhouse.functions.sql import literal, named, one_of
+from tillhouse.functions.sql import literal, named, one_of, quoted
 from tillhouse.functions.times import exact_stamp
 from tillhouse.operators.joins import spread_join
 from tillhouse.session import map_together
 from tillhouse.sources.files import SharedPath, materialize
-from tillhouse.sources.tables import SCHEMAS, Feeds, small_frame, union_all
+from tillhouse.sources.tables import Feeds, feed_schema, small_frame, union_all
 
 # Quotes are doubled, a backslash is plain text and white space is data.
 CSV_DIALECT = {
@@ -38,13 +38,15 @@ FILE_STAMP = exact_stamp("batch_ts")
 _STAMP_IN_PATH = r"\A.*?_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([\d.]+)\.csv(?:/[^/]*)?\z"
 _PART_NUMBER = "^part-([0-9]{1,9})"
 
+type File = tuple[datetime, Entity]
+
 
 @dataclass(frozen=True)
 class Extract:
     """The records of some batches and, for those that came as CSV, the header of each file."""
 
     feeds: Feeds
-    headers: Mapping[tuple[datetime, Entity], Sequence[str]] = field(default_factory=dict)
+    headers: Mapping[File, Sequence[str]] = field(default_factory=dict)
 
     def header(self, batch: datetime, entity: Entity) -> set[str]:
         return set(self.headers.get((batch, entity), entity.fields))
@@ -56,6 +58,9 @@ class Deliveries(Protocol):
     def arrivals(self) -> dict[datetime, set[Entity]]:
         """The entities that have a file in each batch, oldest batch first."""
 
+    def fingerprints(self) -> dict[File, str]:
+        """For each file, a text that changes when the file does."""
+
     def extract(self, batches: Collection[datetime]) -> Extract: ...
 
 
@@ -63,7 +68,7 @@ def complete_batches(arrivals: Mapping[datetime, set[Entity]]) -> list[datetime]
     return [batch for batch, entities in arrivals.items() if entities == set(ENTITIES)]
 
 
-def _by_batch(files: Collection[tuple[datetime, Entity]]) -> dict[datetime, set[Entity]]:
+def by_batch(files: Iterable[File]) -> dict[datetime, set[Entity]]:
     entities = defaultdict(set)
     for batch, entity in files:
         entities[batch].add(entity)
@@ -81,7 +86,18 @@ class FeedTables:
         files = union_all(
             rows.select("batch_ts", *named(entity=literal(entity.name))) for entity, rows in self._feeds.items()
         )
-        return _by_batch([(batch, ENTITY_BY_NAME[name]) for batch, name in files.distinct().collect()])
+        return by_batch([(batch, ENTITY_BY_NAME[name]) for batch, name in files.distinct().collect()])
+
+    def fingerprints(self) -> dict[File, str]:
+        """From a hash of every row. A hash passes over nulls, so their places are hashed too."""
+
+        def hashes(entity: Entity) -> DataFrame:
+            row = f"xxhash64(row_id, {', '.join(f'{name}, {name} IS NULL' for name in entity.fields)})"
+            return self._feeds[entity].select("batch_ts", *named(entity=literal(entity.name), hash=row))
+
+        files = union_all(map(hashes, self._feeds)).groupBy("batch_ts", "entity")
+        digests = files.agg(*named(digest="count(*) || ':' || bit_xor(hash)")).collect()
+        return {(batch, ENTITY_BY_NAME[name]): digest for batch, name, digest in digests}
 
     def extract(self, batches: Collection[datetime]) -> Extract:
         return Extract({entity: rows.where(one_of("batch_ts", batches)) for entity, rows in self._feeds.items()})
@@ -92,13 +108,15 @@ class LandingZone:
 
     CSV with line breaks in quotes cannot be split, so a large file should be a folder of ``part-<number>``
     files with the same header. Those are read in parallel, and the gate publishes its files that way.
+    Only the fields of the ``entities`` are read, so pass those that the contracts declare.
     """
 
-    def __init__(self, folder: SharedPath) -> None:
+    def __init__(self, folder: SharedPath, entities: Sequence[Entity] = ENTITIES) -> None:
         self.spark = folder.spark
         self._folder = folder
+        self._entities = entities
 
-    def _files(self) -> dict[tuple[datetime, Entity], SharedPath]:
+    def _files(self) -> dict[File, SharedPath]:
         return {
             (batch, entity): self._folder / entity.name / name
             for entity in ENTITIES
@@ -107,28 +125,33 @@ class LandingZone:
         }
 
     def arrivals(self) -> dict[datetime, set[Entity]]:
-        return _by_batch(self._files())
+        return by_batch(self._files())
+
+    def fingerprints(self) -> dict[File, str]:
+        """From sizes and times of change, so no file is opened."""
+        files = self._files()
+        return map_together(self.spark, lambda file: str([part.size_and_time() for part in _parts(files[file])]), files)
 
     def extract(self, batches: Collection[datetime]) -> Extract:
         """Read each file by its own header, every field as text; files with equal headers share a scan."""
         files = {file: path for file, path in self._files().items() if file[0] in batches}
-        headers = {file: _header(path) for file, path in files.items()}
+        headers = map_together(self.spark, lambda file: _header(files[file]), files)
         layouts = {entity: defaultdict(list) for entity in ENTITIES}
         for (batch, entity), header in headers.items():
             layouts[entity][header].append(files[batch, entity])
 
         def read(entity: Entity) -> DataFrame:
             scans = [self._scan(entity, header, paths) for header, paths in layouts[entity].items() if header]
-            return _numbered(union_all(scans)) if scans else small_frame(self.spark, [], SCHEMAS[entity.feed])
+            return _numbered(union_all(scans)) if scans else small_frame(self.spark, [], feed_schema(entity))
 
-        return Extract(map_together(self.spark, read, ENTITIES), headers)
+        return Extract(map_together(self.spark, read, self._entities), headers)
 
     def _scan(self, entity: Entity, header: Sequence[str], paths: Sequence[SharedPath]) -> DataFrame:
-        # Of a repeated name the last counts. Unless columns had to be renamed, Spark checks each part's header.
-        used = {name: n for n, name in enumerate(header) if name in entity.fields}
-        columns = [name if used.get(name) == n else f"ignored_{n}" for n, name in enumerate(header)]
-        schema = ", ".join(f"{column} string" for column in columns)
-        options = {**CSV_DIALECT, "enforceSchema": len(used) < len(header)}
+        # Of a repeated name the last counts. Spark checks each part's header, unless columns have to be renamed.
+        used, is_plain = {name: n for n, name in enumerate(header) if name in entity.fields}, _is_plain(header)
+        columns = [name if is_plain or used.get(name) == n else f"ignored_{n}" for n, name in enumerate(header)]
+        schema = ", ".join(f"{quoted(column)} string" for column in columns)
+        options = {**CSV_DIALECT, "enforceSchema": not is_plain}
         texts = {name: f"coalesce({name}, '')" if name in used else "string(NULL)" for name in entity.fields}
         return self.spark.read.csv([path.uri for path in paths], schema, **options).select(
             *named(_path="_metadata.file_path", _place="monotonically_increasing_id()", **texts)
@@ -153,7 +176,7 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     records = materialize(scanned)
     parts = records.groupBy("_path").agg(
         *named(
-            batch_ts=f"to_timestamp_ntz(regexp_replace(_path, {literal(_STAMP_IN_PATH)}, '$1-$2-$3 $4:$5:$6'))",
+            batch_ts=batch_of_path("_path"),
             part_no=f"try_cast(regexp_extract(substring_index(_path, '/', -1), {literal(_PART_NUMBER)}) AS int)",
             records="count(*)",
             last_place="max(_place)",
@@ -173,6 +196,16 @@ def write_csv_files(rows: DataFrame, folder: SharedPath) -> None:
             written.publish_as(folder / name)
 
 
+def batch_of_path(path: str) -> str:
+    """SQL for the time in the name of a stamped CSV file, given its path or that of one of its parts."""
+    return f"to_timestamp_ntz(regexp_replace({path}, {literal(_STAMP_IN_PATH)}, '$1-$2-$3 $4:$5:$6'))"
+
+
+def file_stamp(batch: datetime) -> str:
+    """What :data:`FILE_STAMP` gives for a batch."""
+    return re.sub("[-:]", "", batch.isoformat("_", "microseconds")).rstrip("0").removesuffix(".")
+
+
 def stamped_time(name: str, prefix: str, suffix: str) -> datetime | None:
     """The time in a name made of prefix, :data:`FILE_STAMP` and suffix; None for any other name."""
     match = re.fullmatch(re.escape(prefix) + r"(\d{8})_(\d{6}(?:\.\d{1,6})?)" + re.escape(suffix), name, re.ASCII)
@@ -191,6 +224,16 @@ def _parts(path: SharedPath) -> list[SharedPath]:
     return [path / name for name in names] or [path]
 
 
+def _is_plain(header: Sequence[str]) -> bool:
+    """Whether the names can serve as they are for the columns of a scan."""
+    return len({name.lower() for name in header if re.fullmatch(r"[A-Za-z][\w -]*", name, re.ASCII)}) == len(header)
+
+
 def _header(path: SharedPath) -> tuple[str, ...]:
-    line = next(filter(None, (part.first_line() for part in _parts(path))), "")
-    return tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]), ()))
+    """The column names. Where Spark cannot check that all parts have the same, each part is opened here."""
+    lines = filter(None, (part.first_line().removeprefix("\N{BYTE ORDER MARK}") for part in _parts(path)))
+    headers = (tuple(next(csv.reader([line]))) for line in lines)
+    header = next(headers, ())
+    if not _is_plain(header) and any(other != header for other in headers):
+        raise ValueError(f"the parts of {path.uri} have different headers")
+    return header

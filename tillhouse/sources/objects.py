@@ -7,6 +7,7 @@ the scan, where Spark's CSV source would need a scan per header. Large deliverie
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,12 @@ from tillhouse.entities import ENTITY_BY_NAME
 from tillhouse.functions.sql import any_of, array, first_label, literal, named
 from tillhouse.operators.columns import with_computed
 from tillhouse.sources.files import Location, SharedPath
+from tillhouse.sources.tables import small_frame
 
 WAITING_BUCKET = "raw-data"
 ARCHIVE_BUCKET = "archive-data"
 QUARANTINE_BUCKET = "quarantine-data"
+REPORT_BUCKET = "processed-data"
 DELIVERY_BUCKETS = (WAITING_BUCKET, ARCHIVE_BUCKET)
 
 # The media types that are told from the end of a name.
@@ -41,11 +44,12 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 def scan_objects(spark: SparkSession, root: Location, folders: Iterable[str]) -> DataFrame:
     """The files in some folders of a store, such as its buckets, in the shape of ``store_objects``.
 
-    A file is opened only by queries that use its content. Spark does not list files of no bytes.
+    A file is opened only by queries that use its content.
     """
     store = SharedPath(spark, root)
     present = [(store / folder).uri for folder in folders if (store / folder).exists()]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    files = files.unionByName(_empty_files(files), allowMissingColumns=True)
     types = ((f"endswith(lower(path), '{suffix}')", name) for suffix, name in CONTENT_TYPES.items())
     return files.select(
         *named(
@@ -57,6 +61,17 @@ def scan_objects(spark: SparkSession, root: Location, folders: Iterable[str]) ->
     )
 
 
+def _empty_files(scanned: DataFrame) -> DataFrame:
+    """The files that Spark has listed but, as they have no bytes, does not scan."""
+    spark = scanned.sparkSession
+    # The listing gives escaped URIs, the scan plain paths with no slashes for a missing host.
+    listed = (unquote(uri).replace(":///", ":/", 1) for uri in scanned.inputFiles())
+    skipped = small_frame(spark, zip(listed), "path string").join(scanned.select("path"), "path", "left_anti")
+    changed = [(path, SharedPath(spark, path).size_and_time()[1]) for (path,) in skipped.collect()]
+    files = small_frame(spark, changed, "path string, changed bigint")
+    return files.select("path", *named(modificationTime="timestamp_millis(changed)", content="binary('')"))
+
+
 def describe_objects(objects: DataFrame) -> DataFrame:
     """Add ``bucket`` and ``object_name`` and, for batch files only, ``entity`` and ``batch_stamp``."""
     return objects.select(

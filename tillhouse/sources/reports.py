@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.identifiers import audit_id
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.text import json_object
 from tillhouse.functions.times import to_timestamp
@@ -12,6 +13,9 @@ from tillhouse.sources.files import SharedPath
 
 GATE_REPORT_FOLDER = "processed-data/dq-reports"
 
+# What ties a flattened report's violations to its run.
+VALIDATION_ID = audit_id("object_path", "entity")
+
 # Each entity's part is first kept as JSON text, because the audit table stores it whole.
 _REPORT = """report_id string, timestamp string, overall_status string,
     totals struct<overall_pass_rate decimal(5,2)>, entities map<string,string>"""
@@ -22,11 +26,15 @@ _ENTITY_PART = """
         count bigint, sample_value string>>"""
 
 
-def write_reports(reports: DataFrame, folder: SharedPath) -> None:
-    """Write each row as the JSON file named in its column ``file``, unless that file exists."""
+def as_documents(reports: DataFrame) -> DataFrame:
+    """Each row's ``file``, and its other columns as the JSON ``content``."""
     members = ", ".join(column for column in reports.columns if column != "file")
     options = "map('pretty', 'true', 'ignoreNullFields', 'false')"
-    documents = reports.selectExpr("file", f"to_json(struct({members}), {options})")
+    return reports.selectExpr("file", f"to_json(struct({members}), {options}) AS content")
+
+
+def write_documents(documents: DataFrame, folder: SharedPath) -> None:
+    """Write each ``content`` to its ``file``, unless that file exists."""
     with folder.draft() as draft:
         documents.write.partitionBy("file").text(draft.uri)
         for name, written in draft.new_partitions(folder):

@@ -2,19 +2,19 @@
 
 Every write carries a label that names the unit of work, such as a load or a micro-batch. It goes to a hidden
 draft folder and is renamed into place when complete, so readers never see half of it, and a label that is
-already there is not written again. Nothing is overwritten or deleted. A table has one writer at a time.
+already there is not written again. Nothing is overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.files import SharedPath
+from tillhouse.sources.files import SharedPath, expire
 from tillhouse.sources.tables import small_frame, union_all
 
 # Ends the name of a write to a keyed table that holds all rows, not only changed ones.
@@ -43,8 +43,8 @@ class _StoredTable:
             self._conform(rows).write.parquet(draft.uri)
             draft.publish_as(self.folder / name)
 
-    def _scan(self, name: str) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet((self.folder / name).uri)
+    def _scan(self, *names: str) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / name).uri for name in names))
 
     def initial(self) -> DataFrame:
         """The table before the first write."""
@@ -59,8 +59,11 @@ class AppendTable(_StoredTable):
     def labels(self) -> list[str]:
         return [name.removeprefix("part=") for name in self.folder.names()]
 
+    def place(self, label: str) -> SharedPath:
+        return self.folder / f"part={label}"
+
     def has(self, label: str) -> bool:
-        return (self.folder / f"part={label}").exists()
+        return self.place(label).exists()
 
     def part(self, label: str) -> DataFrame:
         return self._scan(f"part={label}")
@@ -72,13 +75,20 @@ class AppendTable(_StoredTable):
             self._write(f"part={label}", rows)
         return self.part(label)
 
+    def append_parts(self, rows: DataFrame) -> None:
+        """Add each row under the label in its column ``part``, unless that label is taken, in one pass."""
+        with self.folder.draft() as draft:
+            self._conform(rows, "part").write.partitionBy("part").parquet(draft.uri)
+            for name in set(draft.names()) - set(self.folder.names()):
+                (draft / name).publish_as(self.folder / name)
+
     def append_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
         """Add those rows whose key no earlier write has, which is safe to repeat even without a label."""
         self.append(rows.join(self.appended(), list(key), "left_anti"), label)
 
     def appended(self) -> DataFrame:
         """The rows added since the seed."""
-        if not self.folder.exists():
+        if not self.folder.names():
             return small_frame(self.folder.spark, [], self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.uri, recursiveFileLookup=True)
 
@@ -96,9 +106,34 @@ class _OrderedTable(_StoredTable):
         number = 1 + max((int(name.partition("-")[0]) for name in self.folder.names()), default=0)
         return f"{number:09d}-{label}"
 
+    def labels(self) -> list[str]:
+        """In the order of the writes."""
+        return list(self._labels())
+
     def has(self, label: str) -> bool:
         return label in self._labels()
 
+    def parts(self, labels: Iterable[str]) -> DataFrame:
+        """The rows that were written under any of the labels."""
+        names = self._labels()
+        return self._scan(*(names[label] for label in labels if label in names))
+
+    def _add(self, rows: DataFrame, label: str) -> DataFrame:
+        if not self.has(label):
+            self._write(self._next_name(label), rows)
+        return self.parts([label])
+
+
+class ChangeLog(_OrderedTable):
+    """A table that only grows, and remembers in which order."""
+
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add the rows unless the label is taken, and return what is stored under it."""
+        return self._add(rows, label)
+
+    def read(self) -> DataFrame:
+        return self.parts(self.labels())
+
 
 class SnapshotTable(_OrderedTable):
     """A table that is replaced whole: the last write counts."""
@@ -108,12 +143,7 @@ class SnapshotTable(_OrderedTable):
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the table's content unless the label is taken, and return what is stored under it."""
-        label = label or uuid4().hex
-        names = self._labels()
-        if label not in names:
-            names[label] = self._next_name(label)
-            self._write(names[label], rows)
-        return self._scan(names[label])
+        return self._add(rows, label or uuid4().hex)
 
     def before(self, label: str) -> DataFrame:
         """The table as it was before the write with this label, which need not have happened yet."""
@@ -123,6 +153,10 @@ class SnapshotTable(_OrderedTable):
     def read(self) -> DataFrame:
         return self._last_of(self.folder.names())
 
+    def expire(self, keep: int) -> list[str]:
+        """Give up all but the content and the ``keep`` states before it; see :func:`files.expire`."""
+        return expire(self.folder / name for name in self.folder.names()[: -keep - 1])
+
 
 def latest_snapshot(folder: SharedPath) -> SharedPath | None:
     """Where the content of a :class:`SnapshotTable` lies, for readers that do not know its schema."""

@@ -13,16 +13,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, Entity
+from tillhouse.operators.calendar import Days
 from tillhouse.sources.files import Location, SharedPath
 
 _VERSION_COLUMNS = """effective_date timestamp_ntz, expiration_date timestamp_ntz, is_current boolean,
     created_at timestamp_ntz, updated_at timestamp_ntz"""
 
+
+def feed_schema(entity: Entity) -> str:
+    return "row_id bigint, batch_ts timestamp_ntz, " + ", ".join(f"{field} string" for field in entity.fields)
+
+
 SCHEMAS = {
-    **{
-        entity.feed: "row_id bigint, batch_ts timestamp_ntz, " + ", ".join(f"{f} string" for f in entity.fields)
-        for entity in ENTITIES
-    },
+    **{entity.feed: feed_schema(entity) for entity in ENTITIES},
     "dim_customers": f"""customer_key bigint, customer_id string, first_name string, last_name string,
         full_name string, email string, phone string, address string, city string, state string,
         country string, zip_code string, date_of_birth date, age_group string,
@@ -73,17 +76,23 @@ def table_path(folder: Location, name: str) -> str:
     return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, name: str, schema: str | None = None) -> DataFrame:
     if isinstance(source, str | os.PathLike):
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+        return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(source, name))
     return source[name]
 
 
+def calendar_days(source: Source) -> Days:
+    """The days that a source's reports cover: its own ``days`` if it has them, else the standard calendar."""
+    return getattr(source, "days", Days())
+
+
 class Overlay(dict[str, DataFrame]):
-    """A source in which some tables are replaced."""
+    """A source in which some tables, or the span of the calendar, are replaced."""
 
-    def __init__(self, spark: SparkSession, source: Source, **replaced: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, source: Source, days: Days | None = None, **replaced: DataFrame) -> None:
         super().__init__(replaced)
+        self.days = days or calendar_days(source)
         self._spark = spark
         self._source = source
 
@@ -103,7 +112,7 @@ def find_table(spark: SparkSession, source: Source, name: str) -> DataFrame | No
 
 def read_feeds(spark: SparkSession, source: Source, entities: Iterable[Entity] = ENTITIES) -> Feeds:
     """The unvalidated records of each entity: ``row_id``, ``batch_ts`` and every field as text."""
-    return {entity: read_table(spark, source, entity.feed) for entity in entities}
+    return {entity: read_table(spark, source, entity.feed, feed_schema(entity)) for entity in entities}
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import CUSTOMERS, DIMENSIONS, PRODUCTS, SALES, Entity
+from tillhouse.entities import CUSTOMERS, DIMENSIONS, ENTITY_BY_NAME, PRODUCTS, SALES, Entity
+from tillhouse.functions.sql import named
+from tillhouse.operators.calendar import Days
+from tillhouse.sources import objects
+from tillhouse.sources.dimension_table import DimensionTable
+from tillhouse.sources.fact_table import FactTable
 from tillhouse.sources.files import Location, SharedPath, output_folder
 from tillhouse.sources.stored import AppendTable, SnapshotTable
 from tillhouse.sources.tables import SCHEMAS, Source, find_table, small_frame
@@ -30,7 +38,9 @@ def _with_wide_counts(name: str) -> str:
 
 AUDIT_SCHEMAS = {
     "etl_runs": _with_wide_counts("etl_runs"),
-    "rejected_rows": SCHEMAS["rejected_rows"] + ", row_id bigint",
+    "rejected_rows": SCHEMAS["rejected_rows"] + ", row_id bigint, batch_ts timestamp_ntz",
+    "rejection_reviews": "rejection_id bigint, resolution string, reviewed_by string, reviewed_at timestamp_ntz",
+    "replay_outcomes": "rejection_id bigint, row_id bigint, sale_id string, outcome string",
     "validation_runs": _with_wide_counts("validation_runs")
     + ", object_path string, violation_rules int, report_json string",
     "validation_violations": """validation_id bigint, object_path string, entity string, detail_no int,
@@ -38,10 +48,20 @@ AUDIT_SCHEMAS = {
         description string""",
     "quality_checks": """suite string, batch_ts timestamp_ntz, table_name string, check_type string,
         column_name string, offending bigint, passed boolean, error string, checked_at timestamp_ntz""",
+    "fact_totals": """fact_rows bigint, highest_key bigint, created_at timestamp_ntz,
+        offending map<string, bigint>""",
+    "fact_suspects": "column_name string, value string, count bigint",
     "load_plans": "batch_ts timestamp_ntz",
     "archived_files": f"job string, source_file string, {FILE_OUTCOME_SCHEMA}, archived_at timestamp_ntz",
 }
 
+# In the tables that describe the facts, the label of what describes the seed's.
+SEED_LABEL = "seed"
+
+
+def _columns(fields: Mapping[str, str]) -> str:
+    return "".join(f", {name} {stored_as}" for name, stored_as in fields.items())
+
 
 class Warehouse:
     """Staging, star-schema and audit tables under one folder. It is itself a source for every report.
@@ -54,7 +74,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: Location | None = None, seed: Source | None = None) -> None:
         self.spark = spark
         self.root = output_folder(spark, root)
-        self._seed = seed
+        self.seed = seed
 
     @classmethod
     def open(cls, spark: SparkSession, root: Location, seed: Location | None = None) -> Warehouse:
@@ -71,39 +91,85 @@ class Warehouse:
         return cls(spark, root, wanted)
 
     def _seeded(self, name: str) -> DataFrame | None:
-        return None if self._seed is None or name not in SCHEMAS else find_table(self.spark, self._seed, name)
+        return None if self.seed is None or name not in SCHEMAS else find_table(self.spark, self.seed, name)
+
+    def declare(self, entity: Entity) -> None:
+        """Give the entity's tables a column for each of its added fields. Rows that are stored already hold null."""
+        known = self.entity(entity).added
+        for name, stored_as in entity.added.items():
+            if name not in known:
+                (self.root / "declared" / entity.name / name).publish_text(stored_as)
+            elif known[name] != stored_as:
+                raise ValueError(f"{entity.name}.{name} is stored as {known[name]}, and cannot become {stored_as}")
+
+    def entity(self, entity: Entity) -> Entity:
+        """The entity with all the fields that have been declared here."""
+        folder = self.root / "declared" / entity.name
+        return ENTITY_BY_NAME[entity.name].with_fields({name: (folder / name).first_line() for name in folder.names()})
 
     def staging(self, entity: Entity) -> SnapshotTable:
-        """The valid rows of the latest load."""
-        fields = ", ".join(f"{field} {entity.fields[field]}" for field in entity.attributes)
+        """The valid rows of the latest load. Earlier ones serve to splice in a batch that comes late."""
+        entity = self.entity(entity)
+        fields = _columns({name: entity.fields[name] for name in entity.attributes})
         lineage = "source_file string, batch_ts timestamp_ntz, hash_was_sent boolean, loaded_at timestamp_ntz"
-        schema = f"row_id bigint, source_id string, {fields}, {lineage}"
-        return SnapshotTable(self.root / "staging" / entity.name, schema)
+        return SnapshotTable(self.root / "staging" / entity.name, f"row_id bigint, source_id string{fields}, {lineage}")
 
-    def dimension(self, entity: Entity) -> SnapshotTable:
-        folder = self.root / "star" / entity.table
-        return SnapshotTable(folder, _DIMENSION_SCHEMAS[entity], self._seeded(entity.table))
+    def dimension(self, entity: Entity) -> DimensionTable:
+        entity = self.entity(entity)
+        schema = _DIMENSION_SCHEMAS[entity] + _columns(entity.added)
+        return DimensionTable(self.root / "star", entity, schema, self._seeded(entity.table))
 
-    def dimension_changes(self, entity: Entity) -> AppendTable:
-        """The versions that each load added, as they were at the end of that load."""
-        folder = self.root / "star" / f"{entity.table}_changes"
-        return AppendTable(folder, f"{_DIMENSION_SCHEMAS[entity]}, is_update boolean")
-
-    def facts(self) -> AppendTable:
+    def facts(self) -> FactTable:
         """The sales; those loaded here also name the batch that brought them."""
-        schema = f"{SCHEMAS[SALES.table]}, batch_ts timestamp_ntz"
-        return AppendTable(self.root / "star" / SALES.table, schema, self._seeded(SALES.table))
+        schema = f"{SCHEMAS[SALES.table]}, batch_ts timestamp_ntz{_columns(self.entity(SALES).added)}"
+        return FactTable(self.root / "star" / SALES.table, schema, self._seeded(SALES.table))
 
     def calendar(self) -> AppendTable:
+        """Each write is labelled with its first and last day."""
         return AppendTable(self.root / "star" / "dim_date", _CALENDAR_SCHEMA)
 
+    @property
+    def days(self) -> Days:
+        """The standard calendar and whatever it has been extended by."""
+        ends = [*Days(), *(date.fromisoformat(day) for label in self.calendar().labels() for day in label.split("_"))]
+        return Days(min(ends), max(ends))
+
     def audit(self, name: str) -> AppendTable:
         return AppendTable(self.root / "audit" / name, AUDIT_SCHEMAS[name], self._seeded(name))
 
+    def repeated_sale_ids(self) -> DataFrame | None:
+        """The ids that the facts hold more than once, if a load has recorded them. Only the seed can have any."""
+        suspects = self.audit("fact_suspects")
+        if not suspects.has(SEED_LABEL):
+            return None
+        return suspects.part(SEED_LABEL).where("column_name = 'sale_id'").selectExpr("value AS sale_id")
+
+    def _rejections(self) -> DataFrame:
+        """The rejected rows with the decisions on them, of which there is at most one each."""
+        entries, reviews = self.audit("rejected_rows").read(), self.audit("rejection_reviews")
+        if not reviews.labels():
+            return entries
+        decided = entries.join(reviews.read().selectExpr("rejection_id", "struct(*) AS review"), "rejection_id", "left")
+        changed = {"reviewed": "true", **{name: f"review.{name}" for name in reviews.schema.names[1:]}}
+        columns = {c: f"if(review IS NULL, {c}, {changed[c]})" if c in changed else c for c in entries.columns}
+        return decided.select(*named(**columns))
+
+    def _objects(self) -> DataFrame:
+        buckets = (*objects.DELIVERY_BUCKETS, objects.QUARANTINE_BUCKET, objects.REPORT_BUCKET)
+        own, seeded = objects.scan_objects(self.spark, self.root.uri, buckets), self._seeded("store_objects")
+        return own if seeded is None else seeded.unionByName(own)
+
     def __getitem__(self, name: str) -> DataFrame:
         for entity in DIMENSIONS:
             if name == entity.table:
                 return self.dimension(entity).read()
-        if name == SALES.table:
-            return self.facts().read()
-        return (self.calendar() if name == "dim_date" else self.audit(name)).read()
+        match name:
+            case SALES.table:
+                return self.facts().read()
+            case "dim_date":
+                return self.calendar().read()
+            case "rejected_rows":
+                return self._rejections()
+            case "store_objects":
+                return self._objects()
+        return self.audit(name).read()

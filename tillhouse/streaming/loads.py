@@ -6,6 +6,8 @@ the streams' only memory, so a sale or version is recognised however long ago it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import now
@@ -13,26 +15,39 @@ from tillhouse.entities import PRODUCTS, SALES
 from tillhouse.operators.contracts import apply_contracts
 from tillhouse.operators.ordering import highest_key
 from tillhouse.operators.staging import staged_rows
-from tillhouse.plans.preload import rejection_entries
+from tillhouse.plans.preload import rejection_entries, stage
 from tillhouse.plans.steps import append_facts, merge_dimension
 from tillhouse.session import run_together
-from tillhouse.settings.model import read_contracts, with_parents
+from tillhouse.settings.model import Contract, as_declared, read_contracts, with_parents
 from tillhouse.sources.files import Location
-from tillhouse.sources.tables import read_feeds
+from tillhouse.sources.landing import FeedTables
+from tillhouse.sources.tables import Feeds, feed_schema, read_feeds
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
+# The product stream writes the whole dimension after this many micro-batches, and only changes in between.
+SNAPSHOT_EVERY = 8
+
+
+def with_own_parents(sales: DataFrame, source: Location, contracts: Sequence[Contract]) -> Feeds:
+    """The sales, and of the feeds that they refer to just the files of their own batches."""
+    spark = sales.sparkSession
+    batches = [row.batch_ts for row in sales.select("batch_ts").distinct().collect()]
+    parents = FeedTables(spark, read_feeds(spark, source, with_parents(contracts, SALES)))
+    return {**parents.extract(batches).feeds, SALES: sales}
+
 
 def stream_sales_fact_append(
     spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Validate arriving sales, append each to the facts exactly once, and keep the rejected ones for review."""
     warehouse, contracts = Warehouse(spark, out_dir, seed=source), read_contracts(spark, source)
+    entity = as_declared(SALES, contracts)
+    warehouse.declare(entity)
     facts, quarantine = warehouse.facts(), warehouse.audit("rejected_rows")
 
     def store(sales: DataFrame, label: str) -> None:
-        feeds = {**read_feeds(spark, source, with_parents(contracts, SALES)), SALES: sales}
-        checked = apply_contracts(SALES, feeds, contracts).stored()
+        checked = apply_contracts(SALES, with_own_parents(sales, source, contracts), contracts).stored()
         run_together(
             spark,
             lambda: quarantine.append(rejection_entries([checked]), label),
@@ -42,7 +57,8 @@ def stream_sales_fact_append(
     def is_stored(label: str) -> bool:
         return facts.has(label) and quarantine.has(label)
 
-    run_stream(read_stream(spark, source, SALES.feed, pace), warehouse.root, "sales_stream", pace, store, is_stored)
+    arriving = read_stream(spark, source, entity.feed, pace, feed_schema(entity))
+    run_stream(arriving, warehouse.root, "sales_stream", pace, store, is_stored)
     keys = ("customer_key", "product_key", "date_key")
     return facts.appended().select("sale_id", "batch_ts", *keys, "quantity", "net_amount")
 
@@ -50,16 +66,20 @@ def stream_sales_fact_append(
 def stream_product_scd2(
     spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the product dimension and its history up to date, and return the versions added so far."""
+    """Keep the product dimension and its history up to date, and return the versions added so far.
+
+    Of the snapshots that it takes, a running stream keeps the latest two.
+    """
     warehouse, contracts = Warehouse(spark, out_dir, seed=source), read_contracts(spark, source)
     dimension = warehouse.dimension(PRODUCTS)
 
     def store(products: DataFrame, label: str) -> None:
-        checked = apply_contracts(PRODUCTS, {PRODUCTS: products}, contracts)
-        merge_dimension(warehouse, PRODUCTS, staged_rows(checked, now()), label)
+        staged = stage({PRODUCTS: apply_contracts(PRODUCTS, {PRODUCTS: products}, contracts)}, warehouse, label)
+        merge_dimension(warehouse, PRODUCTS, staged[PRODUCTS], label, SNAPSHOT_EVERY)
+        dimension.snapshots.expire(keep=1)
 
-    arriving = read_stream(spark, source, PRODUCTS.feed, pace)
-    run_stream(arriving, warehouse.root, "product_stream", pace, store, dimension.has)
+    arriving = read_stream(spark, source, PRODUCTS.feed, pace, feed_schema(as_declared(PRODUCTS, contracts)))
+    run_stream(arriving, warehouse.root, "product_stream", pace, store, dimension.changes.has)
     added = dimension.read().where(f"product_key > {highest_key(dimension.initial(), 'product_key')}")
     period = ("effective_date", "expiration_date", "is_current")
     return added.select("product_id", *period, "unit_price", "cost_price", "stock_quantity", "row_hash")

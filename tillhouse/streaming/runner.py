@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.files import Location, SharedPath, scratch_scope
 from tillhouse.sources.stored import KeyedTable
-from tillhouse.sources.tables import SCHEMAS, table_path
+from tillhouse.sources.tables import SCHEMAS, find_table, table_path
+from tillhouse.sources.warehouse import Warehouse
 
 CHECKPOINT_FOLDER = "checkpoints"
 TABLE_FOLDER = "live"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,13 +37,44 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, folder: Location, name: str, pace: Pace) -> DataFrame:
+def _reader(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
+
+
+def read_stream(spark: SparkSession, folder: Location, name: str, pace: Pace, schema: str | None = None) -> DataFrame:
     """The table's files, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Written as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return _reader(spark, schema or SCHEMAS[name], pace).parquet(table_path(folder, f"{{{name}}}"))
+
+
+def fact_stream(spark: SparkSession, source: Location | Warehouse, pace: Pace) -> DataFrame:
+    """The facts of a folder, or those of a warehouse: its seed's, and then what each load appends.
+
+    A warehouse is followed through its appends, so they must stay until the stream has read them. Its dimensions
+    grow with every load but are read only when a stream starts, so the stream is run again after each load.
+    """
+    if not isinstance(source, Warehouse):
+        return read_stream(spark, source, "fact_sales", pace)
+    if pace.interval:
+        raise ValueError("follow a warehouse without an interval, by running the stream after each load")
+    appended = _reader(spark, SCHEMAS["fact_sales"], pace).parquet((source.facts().place("*") / "*.parquet").uri)
+    if source.seed is None or find_table(spark, source.seed, "fact_sales") is None:
+        return appended
+    return fact_stream(spark, source.seed, pace).unionByName(appended)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within the block keep their state in RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
 
 
 def run_stream(

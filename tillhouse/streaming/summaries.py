@@ -14,7 +14,8 @@ from tillhouse.functions.retail import value_segment
 from tillhouse.functions.sql import named
 from tillhouse.sources.files import Location, output_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.runner import CATCH_UP, LiveTable, Pace, read_stream
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import CATCH_UP, LiveTable, Pace, fact_stream, state_on_disk
 
 DAILY_REVENUE = LiveTable(
     "daily_revenue",
@@ -32,10 +33,10 @@ CUSTOMER_VALUE = LiveTable(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location | Warehouse, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Daily revenue and profit per category. A late sale corrects the day on which it was made."""
-    facts = dated(read_stream(spark, source, "fact_sales", pace))
+    facts = dated(fact_stream(spark, source, pace), source)
     days = (
         with_category(facts, read_table(spark, source, "dim_products"), read_table(spark, source, "fact_sales"))
         .groupBy(*named(full_date="sale_day"), "category")
@@ -52,10 +53,10 @@ def stream_daily_revenue(
 
 
 def stream_customer_value(
-    spark: SparkSession, source: Location, out_dir: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Location | Warehouse, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Each customer's lifetime value and segment, across all their versions."""
-    facts = dated(read_stream(spark, source, "fact_sales", pace))
+    """Each customer's lifetime value and segment, across all their versions. The state grows with the customers."""
+    facts = dated(fact_stream(spark, source, pace), source)
     customers = (
         with_customer_id(facts, read_table(spark, source, "dim_customers"), read_table(spark, source, "fact_sales"))
         .groupBy("customer_id")
@@ -69,4 +70,5 @@ def stream_customer_value(
             )
         )
     )
-    return CUSTOMER_VALUE.maintain(customers, output_folder(spark, out_dir), pace)
+    with state_on_disk(spark):
+        return CUSTOMER_VALUE.maintain(customers, output_folder(spark, out_dir), pace)
