@@ -64,7 +64,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings. ``shards`` tasks learn side by side, and are averaged after each of the ``epochs``."""
+    """The learner's settings. Up to ``shards`` tasks learn side by side, and are averaged after each epoch."""
 
     hash_bits: int = 18
     learning_rate: float = 0.5
@@ -77,7 +77,7 @@ class Ftrl:
     def fit(self, examples: DataFrame, featurise: Callable[[Texts], SparseRows], classifiers: int) -> np.ndarray:
         """Weights by feature and classifier, from rows of ``doc_id``, ``text`` and ``targets`` (one 0 or 1 each).
 
-        Examples are visited in the order of a hash, so the weights do not depend on how the input is partitioned.
+        The examples are shuffled once, so that each shard sees a fair mix, and visited in a new order in each epoch.
         """
 
         def vectors(texts: Texts) -> Columns:
@@ -88,10 +88,10 @@ class Ftrl:
         carried = ["targets", F.xxhash64("doc_id", "text", "targets").alias("turn")]
         schema = "features array<int>, values array<float>"
         with scratch_scope(examples.sparkSession):
-            stored = materialize(map_texts(examples, vectors, schema, carried=carried, block_bytes=FEATURE_BLOCK_BYTES))
+            featurised = map_texts(examples, vectors, schema, carried=carried, block_bytes=FEATURE_BLOCK_BYTES)
+            shards = materialize(featurised.repartition("turn")).coalesce(self.shards)
             for epoch in range(self.epochs):
-                turn = F.xxhash64("turn", F.lit(epoch))
-                state = mix_round(stored.repartition(self.shards, turn).sortWithinPartitions(turn), state, self._learn)
+                state = mix_round(shards.sortWithinPartitions(F.xxhash64("turn", F.lit(epoch))), state, self._learn)
         return self.weights(state)
 
     def weights(self, state: np.ndarray) -> np.ndarray:
