@@ -26,6 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tillhouse.functions.sql import named
 from tillhouse.llm.arrays import (
@@ -47,17 +48,19 @@ from tillhouse.llm.tasks import (
     WHOLE_TEXT,
     Batches,
     Columns,
+    columns_of,
     gather_by,
     groups,
     map_batches,
     numbers_of,
     parcels,
+    store_step,
     text_blocks,
     text_rows,
     unpack,
 )
 from tillhouse.llm.texts import Texts
-from tillhouse.sources.files import checkpoint_root, materialize
+from tillhouse.sources.files import checkpoint_root
 
 _BLOCK_BYTES = 4 << 20
 
@@ -87,7 +90,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, sizes: Sizes = Sizes()) ->
     [(size,)] = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").collect()
     census = _Census(window, sizes, _share_count(docs, size / sizes.text_per_bucket))
     asked = map_batches(text_rows(known, "doc_id"), census.ask, _Census.QUESTIONS)
-    answers = materialize(map_batches(gather_by(asked, "bucket"), census.answer, _Census.ANSWERS))
+    answers = store_step(map_batches(gather_by(asked, "bucket"), census.answer, _Census.ANSWERS))
 
     [(shared,)] = answers.selectExpr("coalesce(sum(size(key)), 0)").collect()
     crowded = answers.where("crowd > 0").orderBy(F.desc("crowd")).limit(sizes.most_crowded).selectExpr("key[0]")
@@ -100,7 +103,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, sizes: Sizes = Sizes()) ->
     )
     keys = answers.where("crowd = 0").groupBy("doc_id").agg(*named(keys="flatten(collect_list(key))"))
     dealt = map_batches(known.join(keys, "doc_id"), sorter.deal, _Sorter.FRAGMENTS)
-    spans = materialize(map_batches(gather_by(dealt, "bucket"), sorter.mark, _Sorter.SPANS))
+    spans = store_step(map_batches(gather_by(dealt, "bucket"), sorter.mark, _Sorter.SPANS))
     in_one = named(starts="flatten(collect_list(start))", ends="flatten(collect_list(end))")
     return spans.groupBy("doc_id", "tag").agg(*in_one)
 
@@ -232,7 +235,7 @@ class _Sorter:
     """
 
     FRAGMENTS = """bucket int, doc_id array<long>, tag array<long>, start array<int>, length array<short>,
-        content array<binary>"""
+        has_content array<boolean>, contents binary"""
     SPANS = "doc_id long, tag long, start array<int>, end array<int>"
 
     window: int
@@ -261,13 +264,18 @@ class _Sorter:
         return _records(records, owners, records["start"].to_numpy()[owners] + steps, windows)
 
     def _address(self, records: pa.RecordBatch, hashes: np.ndarray) -> Columns:
+        """Parcels whose contents are compressed together, since fragments overlap and are most of the shuffle."""
         routes = np.where(_has_content(records), hashes.view(np.uint64), scramble(records["doc_id"].to_numpy()))
-        return parcels(records.append_column("bucket", pa.array(_bucket_of(routes, self.buckets))), "bucket")
+        more = {"bucket": _bucket_of(routes, self.buckets), "has_content": _has_content(records)}
+        packed = parcels(pa.record_batch(columns_of(records) | more), "bucket")
+        contents = Texts.of(packed["content"].values)
+        by_parcel = Texts(contents.data, contents.offsets[packed["content"].offsets.to_numpy()])
+        return {**packed, "contents": list(map(ZstdCompressor(level=1).compress, by_parcel.to_list()))}
 
     def mark(self, batches: Batches) -> Iterator[Columns]:
         for bucket in groups(batches, "bucket"):
             held, limit = [], 2 * self.sizes.fragments_per_collection
-            for records in map(unpack, bucket):
+            for records in map(_decompressed, bucket):
                 if len(records) + sum(map(len, held)) > limit:
                     held, records = [], _strip_later_copies(pa.concat_batches([*held, records]))
                     limit = max(limit, 2 * _has_content(records).sum())
@@ -301,6 +309,13 @@ class _Sorter:
         return _span_parcels(spanned, places[runs[:-1]], places[runs[1:] - 1] + self.window)
 
 
+def _decompressed(packed: pa.RecordBatch) -> pa.RecordBatch:
+    records, data = unpack(packed), b"".join(map(ZstdDecompressor().decompress, packed["contents"].to_pylist()))
+    lengths, has_content = numbers_of(records, "length", "has_content")
+    contents = Texts(np.frombuffer(data, np.uint8), offsets_of(lengths * has_content))
+    return records.drop_columns("has_content").append_column("content", contents.to_arrow())
+
+
 def _is_among(keys: np.ndarray, chosen: np.ndarray | pa.Array) -> np.ndarray:
     return pc.is_in(keys, pa.array(chosen, pa.int32())).to_numpy(zero_copy_only=False)
 

@@ -18,6 +18,7 @@ from tillhouse.llm.arrays import list_array, run_offsets
 from tillhouse.llm.texts import Texts
 from tillhouse.operators.sizing import share_out
 from tillhouse.shipping import ship_library
+from tillhouse.sources.files import materialize
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -29,6 +30,8 @@ BLOCK_BYTES = 1 << 20
 # What a row counts for beside its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 128
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 WHOLE_TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 
 # Tells apart rows that share a doc_id but not their text.
@@ -97,6 +100,17 @@ def filter_texts(docs: DataFrame, keeps: Callable[[Texts], np.ndarray], block_by
     return judged.where("kept").select("row.*")
 
 
+def store_step(rows: DataFrame) -> DataFrame:
+    """:func:`materialize`, and have Spark drop the shuffle files at once: the stored table makes them needless."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def gather_by(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     """Shuffle so that the rows of each key are consecutive in one partition, as :func:`groups` needs them."""
     return rows.repartition(key).sortWithinPartitions(key, *order)
