@@ -10,6 +10,7 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -17,6 +18,10 @@ MAX_CONCURRENT_ACTIONS = 8
 # What a query raises when it cannot be planned or one of its tasks fails.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# PySpark creates its error loggers on first use, in a way that breaks them for good if two threads fail at once.
+for _name in ("SQLQueryContextLogger", "DataFrameQueryContextLogger"):
+    PySparkLogger.getLogger(_name)
+
 # Results do not depend on any of these settings; the jobs also run on a session made elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
