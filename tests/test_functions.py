@@ -57,7 +57,8 @@ def test_uuids_of_a_chosen_version(spark):
 
 
 def test_impossible_stamps_get_times_in_their_order(spark):
-    days, clocks = ("00000101", "20250015", "20250200", "20250228", "20250230", "20251301"), ("000000", "126100", "250000")
+    days = ("00000101", "20250015", "20250200", "20250228", "20250230", "20251301")
+    clocks = ("000000", "126100", "250000")
     stamps = sorted([f"{day}_{clock}" for day in days for clock in clocks] + ["20250228_120099", "20250301_000000"])
     nearest = evaluate(spark, times.nearest_time_of_stamp("v"), stamps)
     assert nearest == sorted(nearest)

@@ -120,9 +120,10 @@ def test_formulas_are_exact_for_numbers_of_any_length(spark, write_tables, amoun
     amounts = [*amounts, ("10.020000001", "10.000000001", "1"), ("1", "1", "3"), ("1.01" + "9" * 5000, "1", "1")]
     fields = ("total_amount", "unit_price", "quantity")
     sales = feed([sale(1, **dict(zip(fields, values, strict=True))) for values in amounts])
-    rules = [Rule(entity="sales", rule_name=f, rule_type="cross_field", severity="HIGH", expression=f) for f in FORMULAS]
+    rules = [Rule(entity="sales", rule_name=f, rule_type="cross_field", severity="LOW", expression=f) for f in FORMULAS]
+    marked = apply_rules(SALES, read_feeds(spark, write_tables(sales_feed=sales)), rules)
     assert_rows(
-        apply_rules(SALES, read_feeds(spark, write_tables(sales_feed=sales)), rules).violations()["row_id", "rule_name"],
+        marked.violations().select("row_id", "rule_name"),
         [
             (row["row_id"], formula)
             for row in sales
@@ -132,6 +133,13 @@ def test_formulas_are_exact_for_numbers_of_any_length(spark, write_tables, amoun
     )
 
 
+def test_a_cost_just_above_the_price_is_flagged(spark, write_tables):
+    costs = ("10.00000000000000000001", "10.00000000000000000000")
+    folder = write_tables(product_feed=feed([product(n, cost_price=cost) for n, cost in enumerate(costs)]))
+    broken = breaches.rule_violation_records(spark, folder)
+    assert_rows(broken.select("row_id", "rule_name"), [(7, "cost_less_than_price")])
+
+
 def test_explanations_count_every_breach(spark, folder):
     explained, counted = Counter(), Counter()
     for row in breaches.rule_breach_explanations(spark, folder).collect():

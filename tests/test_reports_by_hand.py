@@ -20,8 +20,18 @@ REPLACED = {"effective_date": datetime(2023, 1, 1), "expiration_date": datetime(
 CURRENT = {"effective_date": datetime(2024, 2, 1), "expiration_date": OPEN_END, "is_current": True}
 
 # Ann moved from Ash to Elm, and the lamp's cost rose from 4 to 6.
-CUSTOMERS = [(1, "ann", "Ash", REPLACED), (2, "ann", "Elm", CURRENT), (3, "bo", "Elm", CURRENT), (4, "cy", "Elm", CURRENT)]
-PRODUCTS = [(1, "lamp", 4, REPLACED), (2, "lamp", 6, CURRENT), (3, "rug", 10, CURRENT), (4, "mat", 1, CURRENT)]
+CUSTOMERS = [
+    {"customer_key": 1, "customer_id": "ann", "state": "QA", "city": "Ash", **REPLACED},
+    {"customer_key": 2, "customer_id": "ann", "state": "QA", "city": "Elm", **CURRENT},
+    {"customer_key": 3, "customer_id": "bo", "state": "QA", "city": "Elm", **CURRENT},
+    {"customer_key": 4, "customer_id": "cy", "state": "QA", "city": "Elm", **CURRENT},
+]
+PRODUCTS = [
+    {"product_key": 1, "product_id": "lamp", "cost_price": 4, **REPLACED},
+    {"product_key": 2, "product_id": "lamp", "cost_price": 6, **CURRENT},
+    {"product_key": 3, "product_id": "rug", "cost_price": 10, **CURRENT},
+    {"product_key": 4, "product_id": "mat", "cost_price": 1, **CURRENT},
+]
 
 # Sale id, customer key, product key, day, quantity and net amount. Sale c is stored twice; e is beyond the calendar.
 FACTS = [
@@ -37,11 +47,8 @@ FACTS = [
 @pytest.fixture(scope="module")
 def shop(write_tables):
     columns = ("sale_key", "sale_id", "customer_key", "product_key", "date_key", "quantity", "net_amount")
-    return write_tables(
-        dim_customers=[{"customer_key": k, "customer_id": i, "state": "QA", "city": c, **v} for k, i, c, v in CUSTOMERS],
-        dim_products=[{"product_key": k, "product_id": i, "category": i, "cost_price": c, **v} for k, i, c, v in PRODUCTS],
-        fact_sales=[dict(zip(columns, (key, *fact), strict=True)) for key, fact in enumerate(FACTS)],
-    )
+    facts = [dict(zip(columns, (key, *fact), strict=True)) for key, fact in enumerate(FACTS)]
+    return write_tables(dim_customers=CUSTOMERS, dim_products=PRODUCTS, fact_sales=facts)
 
 
 @pytest.mark.parametrize("most_listed", [star.MOST_LISTED_REPEATS, 0])
@@ -52,7 +59,8 @@ def test_lifetime_value_spans_versions_and_counts_a_repeated_sale_once(spark, sh
         values.select("customer_key", "total_orders", "lifetime_value", "recency_days", "value_segment"),
         [(2, 2, 500, 5, "Regular"), (3, 2, 500, 29, "Regular"), (4, 0, 0, None, "New")],
     )
-    assert_rows(customers.customer_segments(spark, shop).select("customer_id", "total_spent"), [("ann", 200), ("bo", 500)])
+    of_current_versions = customers.customer_segments(spark, shop)
+    assert_rows(of_current_versions.select("customer_id", "total_spent"), [("ann", 200), ("bo", 500)])
 
 
 def test_cohorts_follow_a_customer_across_versions(spark, shop):

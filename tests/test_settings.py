@@ -34,7 +34,7 @@ def test_a_declared_column_reaches_the_warehouse(spark, tmp_path, monkeypatch):
         assert cli.main(["load", f"{tmp_path}/root", *settings]) == 0
 
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    declared = STANDARD_CONTRACTS.read_text().replace("\nrow_hash =", '\nopt_in = { data_type = "boolean" }\nrow_hash =')
+    declared = STANDARD_CONTRACTS.read_text().replace("row_hash =", 'opt_in = { data_type = "boolean" }\nrow_hash =')
     (tmp_path / "contracts.toml").write_text(declared.replace("max_rejected_pct = 5", "max_rejected_pct = 25.0"))
     gate_and_load(0, ["yes"])
     gate_and_load(1, ["yes", " Y", "0", "maybe"], "--contracts", f"{tmp_path}/contracts.toml")
@@ -46,7 +46,8 @@ def test_a_declared_column_reaches_the_warehouse(spark, tmp_path, monkeypatch):
     rejected = warehouse["rejected_rows"].collect()
     reasons = [(*entry.rejection_reasons, json.loads(entry.source_data)["opt_in"]) for entry in rejected]
     assert reasons == [("opt_in:type_boolean", "maybe")] * 3
-    [detail] = json.loads(max(tmp_path.rglob("schema_val_*.json")).read_text())["entities"]["sales"]["violation_details"]
+    report = json.loads(max(tmp_path.rglob("schema_val_*.json")).read_text())
+    [detail] = report["entities"]["sales"]["violation_details"]
     assert (detail["value"], detail["message"]) == ("maybe", "opt_in must be readable as boolean.")
     with pytest.raises(ValueError, match="cannot become"):
         warehouse.declare(SALES.with_fields({"opt_in": "int"}))

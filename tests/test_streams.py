@@ -13,6 +13,7 @@ from tests.support.compare import assert_matches_sql, assert_records, assert_row
 from tests.support.made_up import RECORDS, arrow_table, feed, sale
 from tillhouse.entities import ENTITIES, PRODUCTS
 from tillhouse.plans.load import Loader
+from tillhouse.plans.upkeep import compact_facts
 from tillhouse.restated import restated_queries
 from tillhouse.settings.files import load_contracts
 from tillhouse.sources.landing import FeedTables
@@ -104,7 +105,8 @@ def test_product_stream_keeps_its_latest_two_snapshots(awkward, trickle, tmp_pat
 
 
 def test_long_numbers_are_judged_exactly_in_a_stream(spark, write_tables):
-    folder = write_tables(sales_feed=feed([sale(1, quantity="1", unit_price="10.000000001", total_amount="10.020000001")]))
+    two_cents_off = sale(1, quantity="1", unit_price="10.000000001", total_amount="10.020000001")
+    folder = write_tables(sales_feed=feed([two_cents_off]))
     broken = monitors.stream_rule_monitor(spark, folder).where("violation_count > 0")
     assert_rows(broken.select("rule_name"), [("total_amount_consistency",)])
 
@@ -121,6 +123,11 @@ def test_customer_values_follow_a_warehouse_with_their_state_on_disk(spark, writ
         loader.load_next()
     assert "RocksDB" in (tmp_path / "checkpoints/customer_value/offsets/0").read_text()
 
+    compact_facts(warehouse, keep_states=0)
+    assert_rows(summaries.stream_customer_value(spark, warehouse, tmp_path), values.collect())
+    with pytest.raises(ValueError, match="expired"):
+        summaries.stream_daily_revenue(spark, warehouse, tmp_path)
+
 
 def test_rule_monitor_resumes_and_can_be_read_from_outside(spark, awkward, trickle, tmp_path):
     trickle(monitors.stream_rule_monitor, "sales_feed")

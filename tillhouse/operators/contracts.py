@@ -155,7 +155,7 @@ def _field_findings(contract: Contract, keys: KeyTests) -> Iterator[Finding]:
         is_other = f"{field} IS NOT NULL AND NOT {one_of(f'string({field})', contract.allowed_values)}"
         yield constraint("enum", Severity.MEDIUM, is_other, f"be one of {list(contract.allowed_values)}")
     if (least := contract.min_length) is not None:
-        yield constraint("min_length", Severity.MEDIUM, f"length({field}) < {least}", f"have {least} characters or more")
+        yield constraint("min_length", Severity.MEDIUM, f"length({field}) < {least}", f"be at least {least} long")
 
 
 def _foreign_key_findings(

@@ -39,7 +39,8 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     partitions = shuffle_partitions(rows)
     counts = rows.groupBy(*named(key_hash=_key_hash(key))).count()
     # Every count also goes to a null hash, whose row therefore is the total and comes first.
-    entries = counts.selectExpr("count", f"explode(if(count >= {HOT_KEY_ROWS}, array(NULL, key_hash), array(NULL))) AS k")
+    hashes = f"if(count >= {HOT_KEY_ROWS}, array(NULL, key_hash), array(NULL))"
+    entries = counts.selectExpr("count", f"explode({hashes}) AS k")
     ranked = entries.groupBy("k").agg(*named(rows="sum(count)")).orderBy(F.desc("rows"), "k").take(partitions + 1)
     shares = {key_hash: count * partitions // ranked[0].rows for key_hash, count in ranked[1:]}
     return {key_hash: share for key_hash, share in shares.items() if share}

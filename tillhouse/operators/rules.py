@@ -32,6 +32,9 @@ UNFILLED_WORDS = ("", "None", "null")
 # A report shows this many characters of an offending value.
 SAMPLE_LENGTH = 200
 
+# How formulas read the fields that are not stored as numbers.
+_READERS = {"string": str, "boolean": text.to_boolean, "date": times.to_timestamp, "timestamp_ntz": times.to_timestamp}
+
 
 def apply_rules(entity: Entity, feeds: Feeds, rules: Sequence[Rule]) -> MarkedRows:
     """Mark each row of the entity's feed with the row rules that it breaks.
@@ -55,9 +58,8 @@ def _row_rules(entity: Entity, rules: Sequence[Rule]) -> list[Rule]:
 
 def _operand_readers(entity: Entity, formula: str) -> dict[str, Callable[[str], str]]:
     """How a formula reads each of its fields: as the kind of value that the field is stored as."""
-    readers = {"string": str, "boolean": text.to_boolean, **dict.fromkeys(("date", "timestamp_ntz"), times.to_timestamp)}
     fields = sorted(formula_names(formula) & entity.fields.keys())
-    return {field: readers.get(entity.fields[field], numbers.number_text) for field in fields}
+    return {field: _READERS.get(entity.fields[field], numbers.number_text) for field in fields}
 
 
 class _RowTests:

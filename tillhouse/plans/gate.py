@@ -89,9 +89,8 @@ class Gate:
         changed = [batch for batch in batches if fingerprints[batch] != reported.get(batch)]
         unloaded = Journal(self.warehouse, WAREHOUSE_LOAD).untouched(changed)
         due = {*unloaded, *(set(changed) - reported.keys())}
-        self._set_aside(unloaded)
         expected = [(batch, entity.name, fingerprints[batch]) for batch, entity in files if batch in due]
-        judged = self._judge(deliveries, expected) if due else []
+        judged = self._judge(deliveries, expected, unloaded) if due else []
 
         verdicts = [(*file, "skipped") for file in earlier if file.batch_ts not in due]
         verdicts += [(*file, "superseded" if file.batch_ts in reported else "new") for file in judged]
@@ -116,13 +115,16 @@ class Gate:
             for name in names.intersection((root / folder).names()):
                 (root / folder / name).move_to(aside / folder / name)
 
-    def _judge(self, deliveries: Deliveries, expected: Sequence[tuple[datetime, str, str]]) -> list[Row]:
+    def _judge(
+        self, deliveries: Deliveries, expected: Sequence[tuple[datetime, str, str]], replaced: Collection[datetime]
+    ) -> list[Row]:
         spark = self.warehouse.spark
         with scratch_scope(spark):
             feeds = deliveries.extract({batch for batch, *_ in expected}).feeds
             marked = map_together(spark, lambda e: rule_ops.apply_rules(e, feeds, self.rules).stored(), feeds).values()
             files = self._verdicts(marked, small_frame(spark, expected, _EXPECTED_FILES))
             verdicts = files.select(StructType.fromDDL(VERDICT_SCHEMA).names).collect()
+            self._set_aside(replaced)
             routed = [rows.with_rows(_route(rows, verdicts)) for rows in marked]
             documents, *_ = run_together(
                 spark,

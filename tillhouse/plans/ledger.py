@@ -31,8 +31,8 @@ class FactLedger:
     def totals(self) -> DataFrame:
         """One row per portion."""
         offending = f"map({', '.join(f'{_name(check)}, {check.offending}' for check in FACT_ROW_CHECKS)})"
-        sums = named(fact_rows="count(*)", highest_key="max(sale_key)", created_at="max(created_at)", offending=offending)
-        return self._measured("fact_totals", lambda portion, _: portion.agg(*sums))
+        figures = named(fact_rows="count(*)", highest_key="max(sale_key)", created_at="max(created_at)")
+        return self._measured("fact_totals", lambda portion, _: portion.agg(*figures, *named(offending=offending)))
 
     def last_key(self) -> int:
         return highest_key(self.totals(), "highest_key")

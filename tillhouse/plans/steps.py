@@ -48,7 +48,8 @@ def merge_dimension(
         if newer is None:
             added = scd2.new_versions(dimension.entity, staged, dimension.read())
         else:
-            added = scd2.spliced_versions(dimension.entity, staged, newer, dimension.initial(), dimension.changes.read())
+            history = dimension.initial(), dimension.changes.read()
+            added = scd2.spliced_versions(dimension.entity, staged, newer, *history)
         dimension.changes.append(added, label)
     dimension.take_snapshot(snapshot_every)
     return dimension.changes.parts([label])

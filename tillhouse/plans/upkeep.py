@@ -29,10 +29,11 @@ def compact_facts(warehouse: Warehouse, file_bytes: int = FILE_BYTES, keep_state
 
 def fact_months(warehouse: Warehouse) -> DataFrame:
     """For each month of sale, or null for undated facts: the appended facts, and the appends and files behind them."""
-    by_file = warehouse.facts().with_origin().groupBy(*named(sale_month=sale_month(warehouse.days)), "part", "data_file")
+    facts = warehouse.facts().with_origin()
     figures = named(facts="count(*)", first_key="min(sale_key)", last_key="max(sale_key)", revenue="sum(net_amount)")
     return (
-        by_file.agg(*figures)
+        facts.groupBy(*named(sale_month=sale_month(warehouse.days)), "part", "data_file")
+        .agg(*figures)
         .groupBy("sale_month")
         .agg(
             *named(

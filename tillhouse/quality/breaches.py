@@ -67,7 +67,8 @@ def rule_breach_explanations(spark: SparkSession, source: Source) -> DataFrame:
     Values that cannot be read are counted apart from those beyond either limit.
     """
     rules, feeds = read_rules(spark, source), read_feeds(spark, source)
-    return union_all(map_together(spark, lambda entity: rule_ops.explain_breaches(entity, feeds, rules), feeds).values())
+    parts = map_together(spark, lambda entity: rule_ops.explain_breaches(entity, feeds, rules), feeds)
+    return union_all(parts.values())
 
 
 def rule_severity_summary(spark: SparkSession, source: Source) -> DataFrame:

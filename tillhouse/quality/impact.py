@@ -22,7 +22,7 @@ _ROW = ["batch_ts", "row_id"]
 
 @dataclass(frozen=True)
 class _Judgement:
-    """``rows`` tell whether each one ``fails``, beside the ``compared`` values; ``files`` whether each one ``halts``."""
+    """``rows`` tell whether each one ``fails``, beside any compared values, and ``files`` whether each ``halts``."""
 
     rows: DataFrame
     files: DataFrame
@@ -36,7 +36,8 @@ def compare_settings(spark: SparkSession, feeds: Feeds, before: Settings, after:
 
     def compare(stage: str, judge: Callable[[Settings], _Judgement], entity: Entity, fields: list[str]) -> DataFrame:
         old, new = run_together(spark, partial(judge, before), partial(judge, after))
-        pairs = old.rows.selectExpr(*_ROW, "struct(*) AS old").join(new.rows.selectExpr(*_ROW, "struct(*) AS new"), _ROW)
+        old_rows = old.rows.selectExpr(*_ROW, "struct(*) AS old")
+        pairs = old_rows.join(new.rows.selectExpr(*_ROW, "struct(*) AS new"), _ROW)
         counts = named(
             total_rows="count(*)",
             failed_before="count_if(old.fails)",

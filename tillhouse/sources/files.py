@@ -167,13 +167,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, into a Parquet table under the checkpoint folder, and read them from there.
 
     Unlike a cache, the result outlives lost executors, has no lineage, and tells the planner its true size.
-    It lasts until the enclosing :func:`scratch_scope` ends or, outside of one, until the application does.
+    It goes with the enclosing :func:`scratch_scope` or, if ``lasting`` or outside of one, with the application.
     """
-    spark, scope = rows.sparkSession, _scratch.get()
+    spark, scope = rows.sparkSession, None if lasting else _scratch.get()
     folder = (scope or checkpoint_root(spark)) / f"tillhouse-scratch-{uuid4().hex}"
     rows.write.parquet(folder.uri)
     if scope is None:

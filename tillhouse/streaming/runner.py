@@ -48,7 +48,7 @@ def read_stream(spark: SparkSession, folder: Location, name: str, pace: Pace, sc
     return _reader(spark, schema or SCHEMAS[name], pace).parquet(table_path(folder, f"{{{name}}}"))
 
 
-def fact_stream(spark: SparkSession, source: Location | Warehouse, pace: Pace) -> DataFrame:
+def fact_stream(spark: SparkSession, source: Location | Warehouse, pace: Pace, resumes: bool) -> DataFrame:
     """The facts of a folder, or those of a warehouse: its seed's, and then what each load appends.
 
     A warehouse is followed through its appends, so they must stay until the stream has read them. Its dimensions
@@ -58,10 +58,13 @@ def fact_stream(spark: SparkSession, source: Location | Warehouse, pace: Pace) -
         return read_stream(spark, source, "fact_sales", pace)
     if pace.interval:
         raise ValueError("follow a warehouse without an interval, by running the stream after each load")
-    appended = _reader(spark, SCHEMAS["fact_sales"], pace).parquet((source.facts().place("*") / "*.parquet").uri)
+    facts = source.facts()
+    if not resumes and not all(facts.place(label).exists() for label in facts.labels()):
+        raise ValueError("a new stream cannot follow a warehouse whose earlier appends have been expired")
+    appended = _reader(spark, SCHEMAS["fact_sales"], pace).parquet((facts.place("*") / "*.parquet").uri)
     if source.seed is None or find_table(spark, source.seed, "fact_sales") is None:
         return appended
-    return fact_stream(spark, source.seed, pace).unionByName(appended)
+    return fact_stream(spark, source.seed, pace, resumes).unionByName(appended)
 
 
 @contextmanager
@@ -120,6 +123,9 @@ class LiveTable:
     def _stored(self, root: SharedPath) -> KeyedTable:
         return KeyedTable(root / TABLE_FOLDER / self.name, self.schema, self.key)
 
+    def has_run(self, root: SharedPath) -> bool:
+        return (root / CHECKPOINT_FOLDER / self.name).exists()
+
     def read(self, spark: SparkSession, out_dir: Location) -> DataFrame:
         """The table as of the last finished micro-batch; any session may read it while the stream runs."""
         return self._stored(SharedPath(spark, out_dir)).read()

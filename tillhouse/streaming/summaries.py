@@ -36,7 +36,8 @@ def stream_daily_revenue(
     spark: SparkSession, source: Location | Warehouse, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Daily revenue and profit per category. A late sale corrects the day on which it was made."""
-    facts = dated(fact_stream(spark, source, pace), source)
+    root = output_folder(spark, out_dir)
+    facts = dated(fact_stream(spark, source, pace, DAILY_REVENUE.has_run(root)), source)
     days = (
         with_category(facts, read_table(spark, source, "dim_products"), read_table(spark, source, "fact_sales"))
         .groupBy(*named(full_date="sale_day"), "category")
@@ -49,14 +50,15 @@ def stream_daily_revenue(
             )
         )
     )
-    return DAILY_REVENUE.maintain(days, output_folder(spark, out_dir), pace)
+    return DAILY_REVENUE.maintain(days, root, pace)
 
 
 def stream_customer_value(
     spark: SparkSession, source: Location | Warehouse, out_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each customer's lifetime value and segment, across all their versions. The state grows with the customers."""
-    facts = dated(fact_stream(spark, source, pace), source)
+    root = output_folder(spark, out_dir)
+    facts = dated(fact_stream(spark, source, pace, CUSTOMER_VALUE.has_run(root)), source)
     customers = (
         with_customer_id(facts, read_table(spark, source, "dim_customers"), read_table(spark, source, "fact_sales"))
         .groupBy("customer_id")
@@ -71,4 +73,4 @@ def stream_customer_value(
         )
     )
     with state_on_disk(spark):
-        return CUSTOMER_VALUE.maintain(customers, output_folder(spark, out_dir), pace)
+        return CUSTOMER_VALUE.maintain(customers, root, pace)
