@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ QUESTION = " ".join(f"q{n}" for n in range(25))
 
 BENCHMARK = [
     *[(2, QUESTION), (10, QUESTION), (10, QUESTION), (3, "Short, ÉTÉ!"), (4, "la " * 40)],
-    *[(5, ""), (6, None), (7, "?!"), (None, "nameless item")],
+    *[(5, ""), (6, None), (7, "?!"), (None, "nameless item"), (8, prose(1, 5000))],
 ]
 
 DOCUMENTS = [
@@ -64,6 +65,18 @@ def test_suffixes_are_sorted(symbols):
     assert SuffixArray(np.array(symbols)).order.tolist() == sorted(range(len(symbols)), key=lambda n: symbols[n:])
 
 
+@given(st.lists(st.integers(0, 1), max_size=30), st.lists(st.integers(-1, 1), max_size=15), st.integers(1, 3))
+def test_search_reports_all_short_matches_and_all_maximal_ones(symbols, patterns, all_up_to):
+    symbols, patterns = [*symbols, 2], [*patterns, -1]
+    suffixes, found = SuffixArray(np.array(symbols)), set()
+    for length, *ranges in suffixes.search(np.array(patterns), all_up_to):
+        for start, low, high in zip(*ranges, strict=True):
+            found |= {(start, place, length) for place in suffixes.order[low:high]}
+    every = product(range(len(patterns)), range(len(symbols)), range(1, len(patterns)))
+    matches = {(a, b, length) for a, b, length in every if patterns[a : a + length] == symbols[b : b + length]}
+    assert matches >= found >= {(a, b, n) for a, b, n in matches if n <= all_up_to or (a - 1, b - 1, 1) not in matches}
+
+
 @pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
 def test_every_hit_is_found(spark, corpus, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
@@ -76,7 +89,7 @@ def test_every_hit_is_found(spark, corpus, monkeypatch, broadcast_bytes):
 def test_affected_documents_are_removed(spark, corpus):
     docs = corpus(DOCUMENTS[:6] + odd_documents())
     kept = drop_contaminated(docs, small_frame(spark, BENCHMARK, ITEMS))
-    assert bag(kept) == bag(row for row in docs.collect() if row.doc_id not in (1, 2, 5, 6))
+    assert bag(kept) == bag(row for row in docs.collect() if row.doc_id not in (1, 2, 5, 6, 9006))
 
 
 def test_longest_matches_across_shards(spark, corpus):
@@ -92,5 +105,6 @@ def test_empty_tables(spark, corpus):
 def test_sample_tables(spark, smallest, sample_documents):
     expected = by_hand(sample_documents, corpus_table(spark, smallest, "benchmark").collect())
     digests = [(n, words, hit, sha256(items.encode()).hexdigest(), hit > 0) for n, words, hit, items in expected]
-    found = benchmark_contamination(spark, smallest).select("doc_id", "n_words", "n_hit", "items_sha256", "contaminated")
-    assert bag(found) == bag(digests) and any(digest[-1] for digest in digests)
+    found = benchmark_contamination(spark, smallest)
+    assert bag(found.select("doc_id", "n_words", "n_hit", "items_sha256", "contaminated")) == bag(digests)
+    assert any(contaminated for *_, contaminated in digests)

@@ -71,9 +71,9 @@ class _Shard(_Sequence):
         super().__init__(texts)
         self.suffixes = SuffixArray(self.spell(self.words.ids, len(self.words.vocabulary) + np.arange(len(texts))))
 
-    def search(self, items: _Sequence) -> Iterator[Matches]:
+    def search(self, items: _Sequence, all_up_to: int = 1) -> Iterator[Matches]:
         known = pc.index_in(items.words.vocabulary.to_arrow(), self.words.vocabulary.to_arrow()).fill_null(-1)
-        return self.suffixes.search(items.spell(known.to_numpy()[items.words.ids], -1))
+        return self.suffixes.search(items.spell(known.to_numpy()[items.words.ids], -1), all_up_to)
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,7 @@ class _Detector:
     def _mark(self, shard: _Shard, items: _Sequence, matched: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Raise ``matched`` to the longest match, of a window or more, from each place; yield who quotes which item."""
         windows = np.minimum(items.words.counts, self.window)[items.owners]
-        for length, starts, low, high in shard.search(items):
+        for length, starts, low, high in shard.search(items, self.window):
             counts = length >= windows[starts]
             firsts, distinct = np.unique(low[counts], return_index=True)
             places = shard.suffixes.order[ranges(firsts, high[counts][distinct] - firsts)]

@@ -40,21 +40,24 @@ class SuffixArray:
                 return
             keys = ranks[suffixes] << 32 | ranks[suffixes + (1 << doubling)]
 
-    def search(self, patterns: np.ndarray) -> Iterator[Matches]:
+    def search(self, patterns: np.ndarray, all_up_to: int) -> Iterator[Matches]:
         """Look up every suffix of ``patterns``, yielding for each length from 1 those that still match.
 
-        A negative symbol matches nothing, and ``patterns`` must end with one.
+        Beyond the length ``all_up_to``, a suffix is given up once all its matches merely continue those of the suffix
+        before it. A negative symbol matches nothing, and ``patterns`` must end with one.
         """
         starts = np.arange(len(patterns))
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
         for depth in count():
-            wanted = patterns[starts + depth]
+            wanted, matches_before = patterns[starts + depth], high - low
             low = self._first_at_least(wanted, depth, low, high)
             high = self._first_at_least(wanted + 1, depth, low, high)
-            found = low < high
-            if not found.any():
+            goes_on = low < high
+            if depth >= all_up_to:
+                goes_on[1:] &= (np.diff(starts) > 1) | (matches_before[1:] > (high - low)[:-1])
+            if not goes_on.any():
                 return
-            starts, low, high = starts[found], low[found], high[found]
+            starts, low, high = starts[goes_on], low[goes_on], high[goes_on]
             yield Matches(depth + 1, starts, low, high)
 
     def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
