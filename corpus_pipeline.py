@@ -8,17 +8,21 @@ and packed, but not deduplicated. An empty corpus gives no pieces.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard_join import drop_near_duplicates
-from tillhouse.llm.packing import cut_pieces, pack_pieces
+from tillhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tillhouse.llm.quality_rules import QualityRules, drop_low_quality, fit_quality_trees
 from tillhouse.llm.queries import PACKING_VOCABULARY, SEQUENCE_TOKENS, corpus_table
 from tillhouse.llm.substring_dedup import drop_repeated_passages
 from tillhouse.llm.token_ids import vocabulary_file
-from tillhouse.sources.files import Location, materialize
+from tillhouse.session import build_session
+from tillhouse.sources.files import Location, materialize, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
@@ -62,5 +66,18 @@ def run(spark: SparkSession, sf_dir: Location) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read back."""
     docs = corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder of corpus tables into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
