@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.samples import labelled_documents, odd_documents, prose
-from tillhouse.llm.queries import PACKING_VOCABULARY, corpus_table
+from tillhouse.llm.queries import PACKING_VOCABULARY, SEQUENCE_TOKENS, corpus_table
 from tillhouse.llm.token_ids import vocabulary_file
 from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import small_frame
@@ -63,3 +63,10 @@ def test_each_stage_takes_effect(spark, write_corpus):
 
 def test_empty_tables(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], [], [])).count() == 0
+
+
+def test_the_command_writes_full_sequences(spark, smallest, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([str(smallest), f"{tmp_path}/sequences"])
+    lengths = spark.read.parquet(f"{tmp_path}/sequences").selectExpr("max(size(ids))", "avg(size(ids))").first()
+    assert SEQUENCE_TOKENS == lengths[0] and lengths[1] > 0.98 * SEQUENCE_TOKENS

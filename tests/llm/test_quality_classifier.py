@@ -61,5 +61,6 @@ def test_nothing_to_learn_from(spark, corpus):
 
 def test_held_out_accuracy(spark, sample):
     held_out = quality_scores(spark, sample).where("held_out").join(corpus_table(spark, sample, "labels"), "doc_id")
-    right = dict(held_out.selectExpr("quality", "int(predicted = quality) AS hit").groupBy("quality").avg("hit").collect())
+    hits = held_out.selectExpr("quality", "int(predicted = quality) AS hit")
+    right = dict(hits.groupBy("quality").avg("hit").collect())
     assert right[0] >= 0.8 and right[1] >= 0.97

@@ -17,6 +17,8 @@ COUNTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 LABELS = "doc_id long, quality int"
 
+REPETITIVE_TEXTS = st.lists(st.sampled_from(["a ", "é ", "#\n", "\n", " ", "a\r\n"]), max_size=30).map("".join)
+
 
 def by_hand(text: str | None) -> tuple:
     word = re.compile(r"[^\x20\x09-\x0D]+")
@@ -29,7 +31,7 @@ def by_hand(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-@given(st.lists(st.lists(st.sampled_from(["a ", "é ", "#\n", "\n", " ", "a\r\n"]), max_size=30).map("".join), min_size=1))
+@given(st.lists(REPETITIVE_TEXTS, min_size=1))
 def test_statistics_of_repetitive_texts(texts):
     judged = QualityRules(Boosting().fit(np.zeros((0, 1)), np.zeros(0), [0])).judge(as_texts(texts))
     assert list(zip(*(judged[name] for name in COUNTED), strict=True)) == list(map(by_hand, texts))

@@ -101,7 +101,8 @@ def test_remaining_rows_keep_their_columns_and_whole_characters(corpus):
     texts = dict(remaining.select("doc_id", "text").collect())
     assert remaining.columns == docs.columns
     assert set(bag(remaining.drop("doc_id", "text"))) == set(bag(docs.drop("doc_id", "text")))
-    assert [texts.get(n, "gone") for n in (1, 3, 4, 7, 12, 9001, 9002)] == [LETTERS, "<>", "gone", "gone", "az", None, ""]
+    assert [texts[n] for n in (1, 3, 12, 9001, 9002)] == [LETTERS, "<>", "az", None, ""]
+    assert texts.keys().isdisjoint([4, 7])
 
 
 def test_an_empty_corpus(corpus):

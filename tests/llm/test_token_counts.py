@@ -55,7 +55,8 @@ def test_odd_rows(corpus):
     vocabulary = UnigramVocabulary({b" ka": -1.0, b"xx": -1.0})
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in odd_documents()]
     expected = [(n, len(text), len(re.findall(rb"(?s) ka|xx|.", text and b" " + text))) for n, text in encoded]
-    assert bag(count_tokens(corpus(odd_documents()), vocabulary).select("doc_id", "n_bytes", "n_tokens")) == bag(expected)
+    counts = count_tokens(corpus(odd_documents()), vocabulary)
+    assert bag(counts.select("doc_id", "n_bytes", "n_tokens")) == bag(expected)
     assert count_tokens(corpus([]), vocabulary).count() == 0
 
 
