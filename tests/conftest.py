@@ -30,6 +30,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
