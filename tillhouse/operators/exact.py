@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,7 +31,7 @@ class ExactFormulas:
     """
 
     def __init__(self) -> None:
-        self._answers: dict[str, Column] = {}
+        self._answers: dict[str, Callable[[], Column]] = {}
 
     def holds(self, formula: str, values: Mapping[str, str], numbers: Collection[str]) -> str:
         """SQL that is true if no value is null and the formula holds. The values of ``numbers`` are number texts."""
@@ -42,15 +43,16 @@ class ExactFormulas:
             is_hard = has_long if fits_decimals(formula, WHOLE_DIGITS, DECIMALS) else "true"
             answer = f"_exact_{len(self._answers)}"
             operands = F.expr(f"if(NOT {has_null} AND {is_hard}, {struct(**values)}, NULL)")
-            self._answers[answer] = _in_fractions(formula, operands, tuple(numbers))
+            self._answers[answer] = partial(_in_fractions, formula, operands, tuple(numbers))
             outcome = f"coalesce({answer}, {outcome})"
         return f"(NOT {has_null} AND {outcome} IS TRUE)"
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         if not self._answers:
             return rows
+        # A UDF takes along only the files that were shipped before it was made.
         ship_library(rows.sparkSession)
-        return rows.withColumns(self._answers)
+        return rows.withColumns({name: make() for name, make in self._answers.items()})
 
 
 def _in_fractions(formula: str, operands: Column, numbers: Collection[str]) -> Column:
