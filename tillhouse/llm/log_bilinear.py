@@ -15,8 +15,9 @@ import numpy as np
 from tillhouse.llm.arrays import ranges
 from tillhouse.llm.ftrl import sigmoid
 
-# Contexts that are normalised at once: their logits should stay in the processor's cache.
-_CONTEXTS_PER_PRODUCT = 96
+# What is scored at once should stay in the processor's cache.
+_CONTEXTS_PER_PRODUCT = 24
+_PLACES_AT_ONCE = 4096
 
 # AdaGrad's sums start here, which keeps the first steps of rarely seen parameters short.
 _FIRST_SQUARES = 1.0
@@ -123,11 +124,15 @@ class LogBilinear:
         predicted = np.pad(predicted, ((0, 0), (0, 1)), constant_values=1)
         outputs = np.column_stack([model.outputs, model.biases])
 
-        log_totals, by_column = np.empty(len(distinct)), np.ascontiguousarray(outputs.T)
-        for start in range(0, len(distinct), _CONTEXTS_PER_PRODUCT):
-            part = slice(start, start + _CONTEXTS_PER_PRODUCT)
-            logits = predicted[part] @ by_column
-            highest = logits.max(axis=1)
-            logits -= highest[:, None]
-            log_totals[part] = highest + np.log(np.exp(logits, out=logits).sum(axis=1))
-        return np.vecdot(predicted.take(which, axis=0), outputs.take(targets, axis=0)) - log_totals[which]
+        # Contrastive training keeps each total near 1, so the logits need no shift before they are exponentiated.
+        by_column, ones = np.ascontiguousarray(outputs.T), np.ones(self.symbols, outputs.dtype)
+        totals = [np.exp(rows @ by_column) @ ones for rows in _pieces(predicted, _CONTEXTS_PER_PRODUCT)]
+        logits = [
+            np.vecdot(predicted.take(rows, axis=0), outputs.take(symbols, axis=0))
+            for rows, symbols in zip(_pieces(which, _PLACES_AT_ONCE), _pieces(targets, _PLACES_AT_ONCE), strict=True)
+        ]
+        return np.concatenate(logits) - np.log(np.concatenate(totals), dtype=np.float64)[which]
+
+
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
