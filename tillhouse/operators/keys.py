@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import array, named, one_of
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.session import run_together
 from tillhouse.sources.files import materialize
 from tillhouse.sources.tables import union_all
 
@@ -47,26 +50,29 @@ class KeyTests:
         if not self._values:
             return rows
         uses = rows.selectExpr(self._batch, "row_id", f"posexplode({array(self._values)}) AS (test, value)")
-        offenders = materialize(self._offenders(uses))
-        if fits_broadcast(offenders):
-            return self._join_by_value(rows, offenders)
-        return self._join_by_row(rows, uses, offenders)
+        offenders, files = run_together(rows.sparkSession, partial(self._offenders, uses), self._parent_files)
+        are_few = fits_broadcast(offenders)
+        if files is not None:
+            offenders = spread_join(offenders, files, ["test", self._batch], "left", spread_by=["value"])
+        return self._join_by_value(rows, offenders) if are_few else self._join_by_row(rows, uses, offenders)
 
     def _offenders(self, uses: DataFrame) -> DataFrame:
         offends = f"if({one_of('test', self._parents)}, NOT has_parent, uses > 1)"
         # A parent's id takes part as a use without a row. Null values are dropped only after the aggregation,
         # because Spark would otherwise compute every id once more for the filter.
-        offenders = (
+        return materialize(
             union_all([uses, *self._parents.values()])
             .groupBy("test", self._batch, "value")
             .agg(*named(uses="count(row_id)", first_row_id="min(row_id)", has_parent="any(row_id IS NULL)"))
             .where(f"if(value IS NULL, NULL, {offends}) IS TRUE")
             .drop("uses", "has_parent")
         )
+
+    def _parent_files(self) -> DataFrame | None:
         if not self._parents:
-            return offenders
+            return None
         files = union_all(self._parents.values()).selectExpr("test", self._batch, "true AS has_parent_file")
-        return spread_join(offenders, materialize(files.distinct()), ["test", self._batch], "left", spread_by=["value"])
+        return materialize(files.distinct())
 
     def _outcome(self, test: int) -> str:
         return "has_parent_file IS NOT NULL" if test in self._parents else "first_row_id"

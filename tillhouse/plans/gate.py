@@ -21,18 +21,27 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
-from operator import attrgetter
+from itertools import groupby
+from operator import attrgetter, itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.clock import now
-from tillhouse.entities import ENTITY_BY_NAME
+from tillhouse.entities import ENTITY_BY_NAME, Entity
 from tillhouse.functions.identifiers import audit_id
 from tillhouse.functions.sql import first_label, literal, named, one_of, struct
 from tillhouse.operators import rules as rule_ops
 from tillhouse.operators.findings import MarkedRows
-from tillhouse.plans.gate_reports import REPORT_ID, VERDICT_SCHEMA, build_reports, report_name, stored_verdicts
+from tillhouse.plans.gate_reports import (
+    REPORT_ID,
+    VERDICT_SCHEMA,
+    build_report,
+    measure_columns,
+    report_name,
+    row_rule_details,
+    stored_verdicts,
+)
 from tillhouse.plans.halts import raise_on_halt
 from tillhouse.plans.journal import WAREHOUSE_LOAD, Journal
 from tillhouse.session import map_together, run_together
@@ -51,7 +60,7 @@ from tillhouse.sources.landing import (
     write_csv_files,
 )
 from tillhouse.sources.objects import QUARANTINE_BUCKET, WAITING_BUCKET
-from tillhouse.sources.tables import Source, read_feeds, settled, small_frame, union_all
+from tillhouse.sources.tables import Feeds, Source, read_feeds, small_frame, union_all
 from tillhouse.sources.warehouse import Warehouse
 
 SUPERSEDED_FOLDER = "superseded"
@@ -59,8 +68,6 @@ SUPERSEDED_FOLDER = "superseded"
 # In each of these audit tables, a batch has one part, labelled with its report's id.
 _AUDIT_TABLES = ("rejected_rows", "validation_runs", "validation_violations")
 
-_EXPECTED_FILES = "batch_ts timestamp_ntz, entity string, fingerprint string"
-
 
 @dataclass(frozen=True)
 class Gate:
@@ -92,8 +99,9 @@ class Gate:
         expected = [(batch, entity.name, fingerprints[batch]) for batch, entity in files if batch in due]
         judged = self._judge(deliveries, expected, unloaded) if due else []
 
-        verdicts = [(*file, "skipped") for file in earlier if file.batch_ts not in due]
-        verdicts += [(*file, "superseded" if file.batch_ts in reported else "new") for file in judged]
+        shown = itemgetter(*StructType.fromDDL(VERDICT_SCHEMA).names)
+        verdicts = [(*shown(file), "skipped") for file in earlier if file.batch_ts not in due]
+        verdicts += [(*shown(file), "superseded" if file.batch_ts in reported else "new") for file in judged]
         return small_frame(spark, verdicts, f"{VERDICT_SCHEMA}, action string")
 
     def _fingerprint(self, batch: datetime, files: Mapping[File, str]) -> str:
@@ -121,33 +129,58 @@ class Gate:
         spark = self.warehouse.spark
         with scratch_scope(spark):
             feeds = deliveries.extract({batch for batch, *_ in expected}).feeds
-            marked = map_together(spark, lambda e: rule_ops.apply_rules(e, feeds, self.rules).stored(), feeds).values()
-            files = self._verdicts(marked, small_frame(spark, expected, _EXPECTED_FILES))
-            verdicts = files.select(StructType.fromDDL(VERDICT_SCHEMA).names).collect()
-            self._set_aside(replaced)
-            routed = [rows.with_rows(_route(rows, verdicts)) for rows in marked]
-            documents, *_ = run_together(
+            profiles, *marked = run_together(
                 spark,
-                lambda: self._enter_reports(settled(build_reports(files, marked, self.with_profiles))),
-                lambda: self.warehouse.audit("rejected_rows").append_parts(_quarantine_entries(routed)),
-                *(partial(write, rows) for rows in routed for write in (self._publish_clean, self._write_quarantine)),
+                lambda: measure_columns(feeds) if self.with_profiles else None,
+                *(partial(self._mark, entity, feeds) for entity in feeds),
+            )
+            files, details = run_together(
+                spark, partial(self._verdicts, marked, expected), partial(row_rule_details, marked)
             )
-        reports.write_documents(documents, self.warehouse.root / reports.GATE_REPORT_FOLDER)
-        return verdicts
+            documents = {
+                f"{reports.GATE_REPORT_FOLDER}/{report_name(batch)}": build_report(list(own), details, profiles)
+                for batch, own in groupby(files, attrgetter("batch_ts"))
+            }
+            self._set_aside(replaced)
+            self._store([rows.with_rows(_route(rows, files)) for rows in marked], documents)
+        return files
+
+    def _mark(self, entity: Entity, feeds: Feeds) -> MarkedRows:
+        return rule_ops.apply_rules(entity, feeds, self.rules).stored()
 
-    def _verdicts(self, marked: Iterable[MarkedRows], expected: DataFrame) -> DataFrame:
+    def _verdicts(self, marked: Iterable[MarkedRows], expected: Sequence[tuple[datetime, str, str]]) -> list[Row]:
         statuses = [
             ("count(halt_cause) OVER (PARTITION BY batch_ts) > 0", "FAIL"),
             ("sum(quarantined_rows) OVER (PARTITION BY batch_ts) > 0", "WARN"),
         ]
         with_rows = union_all(rule_ops.judge_files(rows, self.rules, self.policy) for rows in marked)
-        return settled(
-            expected.join(with_rows, ["batch_ts", "entity"], "left")
+        files = (
+            small_frame(self.warehouse.spark, expected, "batch_ts timestamp_ntz, entity string, fingerprint string")
+            .join(with_rows, ["batch_ts", "entity"], "left")
             .fillna({"pass_rate": 100})
             .fillna(0)
             .select("*", *named(overall_status=first_label(statuses, "PASS")))
             .select("*", *named(uploaded="overall_status = 'PASS'" if self.all_or_nothing else "true"))
         )
+        return sorted(files.collect(), key=attrgetter("batch_ts", "entity"))
+
+    def _store(self, routed: Sequence[MarkedRows], documents: Mapping[str, str]) -> None:
+        spark = self.warehouse.spark
+        runs = reports.report_runs(small_frame(spark, documents.items(), "object_path string, content string"))
+        ids = named(validation_id=reports.VALIDATION_ID, part="report_id")
+        run_together(
+            spark,
+            *(partial(self._publish_clean, rows) for rows in routed),
+            lambda: self.warehouse.audit("rejected_rows").append_parts(_quarantine_entries(routed)),
+            lambda: self.warehouse.audit("validation_runs").append_parts(runs.select("*", *ids)),
+            lambda: self.warehouse.audit("validation_violations").append_parts(
+                reports.run_violations(runs).select("*", *ids)
+            ),
+            *(partial(self._write_quarantine, rows) for rows in routed),
+        )
+        for path, document in documents.items():
+            if not (self.warehouse.root / path).exists():
+                (self.warehouse.root / path).publish_text(document)
 
     def _publish_clean(self, routed: MarkedRows) -> None:
         LandingZone(self.warehouse.root / WAITING_BUCKET).publish(routed.entity, routed.rows.where("route = 'clean'"))
@@ -158,16 +191,6 @@ class Gate:
         columns = ("row_id", *entity.fields, "halt_reasons", "quarantine_reasons", "warnings")
         write_csv_files(held.select(*columns, *file), self.warehouse.root / QUARANTINE_BUCKET / entity.name)
 
-    def _enter_reports(self, documents: DataFrame) -> DataFrame:
-        stored = documents.select("content", *named(object_path=f"'{reports.GATE_REPORT_FOLDER}/' || file"))
-        runs = reports.report_runs(stored.coalesce(1))
-        tables = {"validation_runs": runs, "validation_violations": reports.run_violations(runs)}
-        ids = named(validation_id=reports.VALIDATION_ID, part="report_id")
-        map_together(
-            self.warehouse.spark, lambda t: self.warehouse.audit(t).append_parts(tables[t].select("*", *ids)), tables
-        )
-        return documents
-
 
 def _route(marked: MarkedRows, verdicts: Sequence[Row]) -> DataFrame:
     """The rows of the batches that are uploaded, with their routes."""

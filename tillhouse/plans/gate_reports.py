@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 from functools import partial, reduce
+from itertools import groupby, starmap
+from operator import attrgetter, itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillhouse.clock import now
-from tillhouse.functions.numbers import percent, total
-from tillhouse.functions.sql import literal, named, struct
+from tillhouse.functions.numbers import total
+from tillhouse.functions.sql import named
 from tillhouse.operators.findings import MarkedRows
 from tillhouse.operators.profile import column_profile
 from tillhouse.operators.rules import summarize_breaches
@@ -18,8 +23,8 @@ from tillhouse.settings.model import Severity
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.landing import CSV_DIALECT, FILE_STAMP, batch_of_path, file_stamp, stamped_time
 from tillhouse.sources.objects import QUARANTINE_BUCKET, WAITING_BUCKET
-from tillhouse.sources.reports import GATE_REPORT_FOLDER, as_documents
-from tillhouse.sources.tables import union_all
+from tillhouse.sources.reports import GATE_REPORT_FOLDER
+from tillhouse.sources.tables import Feeds, union_all
 
 REPORT_ID = f"'dq-report-' || {FILE_STAMP}"
 
@@ -31,7 +36,7 @@ _STORED_VERDICTS = """batch_ts string, overall_status string, uploaded boolean,
     entities map<string, struct<summary struct<total_rows bigint, clean_rows bigint, quarantined_rows bigint,
         warnings_count bigint, failing_rows bigint, pass_rate decimal(5,2), halt_cause string>>>"""
 
-_FILE = ["batch_ts", "entity"]
+type FileName = tuple[datetime, str]
 
 
 def report_name(batch: datetime) -> str:
@@ -42,7 +47,7 @@ def stored_verdicts(store: SharedPath, batches: Iterable[datetime]) -> DataFrame
     """The verdict on each file, as :data:`VERDICT_SCHEMA`, for those of the batches that have a report."""
     folder = store / GATE_REPORT_FOLDER
     paths = [(folder / name).uri for name in set(folder.names()).intersection(map(report_name, batches))]
-    reports = store.spark.read.json(paths, _STORED_VERDICTS, multiLine=True)
+    reports = store.spark.read.json(paths, _STORED_VERDICTS, multiLine=True).where("fingerprint IS NOT NULL")
     return (
         reports.selectExpr("*", "explode(entities) AS (entity, part)")
         .selectExpr("to_timestamp_ntz(batch_ts) AS batch_ts", "entity", "part.summary.*", *reports.columns[1:4])
@@ -71,62 +76,72 @@ def stored_output(store: SharedPath) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("batch_ts").agg(*figures)
 
 
-def build_reports(files: DataFrame, marked: Collection[MarkedRows], with_profiles: bool) -> DataFrame:
-    """The ``file`` and ``content`` of one report per batch. Its lists have an entry per rule or field."""
-    by_severity = ", ".join(f"'{severity}', {severity.lower()}_count" for severity in Severity)
-    as_they_are = ("entity", "total_rows", "rules_evaluated", "clean_rows", "quarantined_rows", "failing_rows")
-    summary = struct(
-        **{name: name for name in as_they_are},
-        warnings_count="warning_rows",
-        pass_rate="pass_rate",
-        quarantine_rate=f"coalesce({percent('quarantined_rows', 'total_rows')}, 0.00)",
-        batch_halted="halt_cause IS NOT NULL",
-        halt_cause="halt_cause",
-        halt_reason="concat_ws(': ', halt_cause, halt_rule || ' in row ' || halt_row_id)",
-        violations_by_severity=f"map({by_severity})",
-    )
-    part = {"summary": summary, "violation_details": "coalesce(details, array())"}
-    described = files.join(_violation_details(files, marked), _FILE, "left")
-    if with_profiles:
-        part["profile"], described = "coalesce(profile, map())", described.join(_profiles(marked), _FILE, "left")
-    totals = struct(
-        total_rows="sum(total_rows)",
-        total_clean="sum(clean_rows)",
-        total_quarantined="sum(quarantined_rows)",
-        overall_pass_rate=f"coalesce({percent('sum(clean_rows)', 'sum(total_rows)')}, 100.00)",
-    )
-    of_batch = ("batch_ts", "fingerprint", "uploaded", "overall_status")
-    entities = f"map_from_entries(collect_list(struct(entity, {struct(**part)})))"
-    heading = named(
-        file=f"'dq_report_' || {FILE_STAMP} || '.json'",
-        report_id=REPORT_ID,
-        timestamp=literal(now().isoformat()),
-        batch_ts="string(batch_ts)",
-    )
-    reports = described.groupBy(*of_batch).agg(*named(totals=totals, entities=entities))
-    return as_documents(reports.select(*heading, *of_batch[1:], "totals", "entities"))
-
-
-def _violation_details(files: DataFrame, marked: Iterable[MarkedRows]) -> DataFrame:
-    of_files = (
-        files.selectExpr(*_FILE, "inline(file_breaches)")
-        .groupBy(*_FILE, "rule_name", "rule_type", "severity", "description")
-        .agg(*named(violation_count="count(*)", sample_value="min(sample_value)"))
-    )
-    of_rows = union_all(map(summarize_breaches, marked)).select(*of_files.columns)
-    detail = struct(
-        rule="rule_name",
-        type="rule_type",
-        severity="severity",
-        description="description",
-        count="violation_count",
-        sample_value="sample_value",
-    )
-    return of_rows.union(of_files).groupBy(*_FILE).agg(*named(details=f"sort_array(collect_list({detail}))"))
-
-
-def _profiles(marked: Iterable[MarkedRows]) -> DataFrame:
-    columns = union_all(column_profile(rows.entity, rows.rows) for rows in marked)
-    figures = ", ".join(columns.drop(*_FILE, "column_name").columns)
-    by_column = f"map_from_entries(sort_array(collect_list(struct(column_name, struct({figures})))))"
-    return columns.groupBy(*_FILE).agg(*named(profile=by_column))
+def measure_columns(feeds: Feeds) -> dict[FileName, dict[str, dict]]:
+    """The profile of each field of each file."""
+    columns = union_all(starmap(column_profile, feeds.items()))
+    figures = ", ".join(columns.drop("batch_ts", "entity", "column_name").columns)
+    as_json = f"to_json(struct({figures}), map('ignoreNullFields', 'false'))"
+    measured = columns.selectExpr("batch_ts", "entity", "column_name", as_json).collect()
+    profiles = defaultdict(dict)
+    for batch, entity, field, text in sorted(measured):
+        profiles[batch, entity][field] = json.loads(text)
+    return profiles
+
+
+def row_rule_details(marked: Iterable[MarkedRows]) -> dict[FileName, list[dict]]:
+    """For each file, an entry per row rule that it breaks."""
+    details = defaultdict(list)
+    for breach in union_all(map(summarize_breaches, marked)).collect():
+        details[breach.batch_ts, breach.entity].append(_detail(breach, breach.violation_count))
+    return details
+
+
+def _detail(breach: Row, count: int) -> dict:
+    rule = {"rule": breach.rule_name, "type": breach.rule_type, "severity": breach.severity}
+    return {**rule, "description": breach.description, "count": count, "sample_value": breach.sample_value}
+
+
+def build_report(
+    files: Sequence[Row], details: Mapping[FileName, list[dict]], profiles: Mapping[FileName, dict] | None
+) -> str:
+    """The report on a batch, from the verdicts on its files. Its lists have an entry per rule or field."""
+
+    def part(file: Row) -> dict:
+        name = file.batch_ts, file.entity
+        by_rule = (list(found) for _, found in groupby(sorted(file.file_breaches or ()), attrgetter("rule_name")))
+        broken = [*details.get(name, ()), *(_detail(found[0], len(found)) for found in by_rule)]
+        profile = {} if profiles is None else {"profile": profiles.get(name, {})}
+        return {"summary": _summary(file), "violation_details": sorted(broken, key=itemgetter("rule")), **profile}
+
+    batch, rows, clean = files[0], sum(file.total_rows for file in files), sum(file.clean_rows for file in files)
+    report = {
+        "report_id": f"dq-report-{file_stamp(batch.batch_ts)}",
+        "timestamp": now().isoformat(),
+        "batch_ts": batch.batch_ts.isoformat(),
+        **{name: batch[name] for name in ("fingerprint", "uploaded", "overall_status")},
+        "totals": {
+            "total_rows": rows,
+            "total_clean": clean,
+            "total_quarantined": rows - clean,
+            "overall_pass_rate": _percent(clean, rows) if rows else 100,
+        },
+        "entities": {file.entity: part(file) for file in files},
+    }
+    return json.dumps(report, indent=2, default=float)
+
+
+def _summary(file: Row) -> dict:
+    counts = ("total_rows", "rules_evaluated", "clean_rows", "quarantined_rows", "failing_rows")
+    place = file.halt_rule and f"{file.halt_rule} in row {file.halt_row_id}"
+    return {
+        **{name: file[name] for name in ("entity", *counts, "pass_rate", "halt_cause")},
+        "warnings_count": file.warning_rows,
+        "quarantine_rate": _percent(file.quarantined_rows, file.total_rows or 1),
+        "batch_halted": file.halt_cause is not None,
+        "halt_reason": ": ".join(filter(None, (file.halt_cause, place))),
+        "violations_by_severity": {severity: file[f"{severity.lower()}_count"] for severity in Severity},
+    }
+
+
+def _percent(part: int, whole: int) -> Decimal:
+    return (Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)
