@@ -75,8 +75,8 @@ class Sizes:
     An anchor is crowded from ``crowded_documents`` on, if it is among the ``most_crowded``, which are broadcast.
     """
 
-    text_per_bucket: int = 24 << 20
-    fragments_per_collection: int = 150_000
+    text_per_bucket: int = 8 << 20
+    fragments_per_collection: int = 60_000
     crowded_documents: int = 5000
     most_crowded: int = 1 << 20
 
@@ -89,23 +89,40 @@ def repeated_spans(docs: DataFrame, window: int = 50, sizes: Sizes = Sizes()) ->
     known = docs.where("doc_id IS NOT NULL").select(*named(**_DOCUMENT))
     [(size,)] = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").collect()
     census = _Census(window, sizes, _share_count(docs, size / sizes.text_per_bucket))
-    asked = map_batches(text_rows(known, "doc_id"), census.ask, _Census.QUESTIONS)
-    answers = store_step(map_batches(gather_by(asked, "bucket"), census.answer, _Census.ANSWERS))
+    asked = map_batches(_in_order(text_rows(known, "doc_id", "tag")), census.ask, _Census.QUESTIONS)
+    answered = map_batches(gather_by(asked, "bucket"), census.answer, _Census.ANSWERS)
+    answers = _by_document(answered, "doc_id long, key array<int>, crowd array<long>")
 
     [(shared,)] = answers.selectExpr("coalesce(sum(size(key)), 0)").collect()
-    crowded = answers.where("crowd > 0").orderBy(F.desc("crowd")).limit(sizes.most_crowded).selectExpr("key[0]")
+    crowds = answers.where("array_max(crowd) > 0").selectExpr("inline(arrays_zip(key, crowd))").where("crowd > 0")
     sorter = _Sorter(
         window,
         sizes,
         _share_count(docs, shared / sizes.fragments_per_collection),
-        crowded.toArrow()[0].to_numpy(),
+        census.buckets,
+        crowds.orderBy(F.desc("crowd")).limit(sizes.most_crowded).toArrow()["key"].to_numpy(),
         checkpoint_root(spark).qualified(),
     )
-    keys = answers.where("crowd = 0").groupBy("doc_id").agg(*named(keys="flatten(collect_list(key))"))
-    dealt = map_batches(known.join(keys, "doc_id"), sorter.deal, _Sorter.FRAGMENTS)
-    spans = store_step(map_batches(gather_by(dealt, "bucket"), sorter.mark, _Sorter.SPANS))
-    in_one = named(starts="flatten(collect_list(start))", ends="flatten(collect_list(end))")
-    return spans.groupBy("doc_id", "tag").agg(*in_one)
+    sharing = known.join(answers.selectExpr("doc_id", "key AS keys"), "doc_id")
+    dealt = map_batches(_in_order(sharing), sorter.deal, _Sorter.FRAGMENTS)
+    marked = map_batches(gather_by(dealt, "bucket"), sorter.mark, _Sorter.SPANS)
+    return _by_document(marked, "doc_id long, tag long, starts array<int>, ends array<int>")
+
+
+def _in_order(docs: DataFrame) -> DataFrame:
+    """What a block sends depends on which documents it holds, so a task that is run again must form the same blocks."""
+    return docs.sortWithinPartitions("doc_id", "tag")
+
+
+def _by_document(returned: DataFrame, schema: str) -> DataFrame:
+    """Store parcels that are addressed to buckets of documents as one row per document."""
+    document = [name for name in ("doc_id", "tag") if name in returned.columns]
+
+    def regroup(batches: Batches) -> Iterator[Columns]:
+        for bucket in groups(batches, "bucket"):
+            yield parcels(pa.concat_batches([unpack(batch) for batch in bucket]), *document)
+
+    return store_step(map_batches(gather_by(returned, "bucket"), regroup, schema))
 
 
 def cut_repeats(docs: DataFrame, window: int = 50, sizes: Sizes = Sizes()) -> DataFrame:
@@ -192,7 +209,7 @@ class _Census:
     """
 
     QUESTIONS = "bucket int, key array<int>, doc_id array<long>, holders array<int>"
-    ANSWERS = "doc_id long, key array<int>, crowd long"
+    ANSWERS = "bucket int, doc_id array<long>, key array<int>, crowd array<long>"
 
     window: int
     sizes: Sizes
@@ -214,16 +231,15 @@ class _Census:
             yield parcels(pa.record_batch(questions), "bucket")
 
     def answer(self, batches: Batches) -> Iterator[Columns]:
-        """Rows of a document and some of its shared keys, with ``crowd`` 0; and a row for each crowded key."""
+        """Each document's shared keys. One of the answers about a crowded key also tells the size of its ``crowd``."""
         for bucket in groups(batches, "bucket"):
             questions = pa.concat_batches([unpack(batch) for batch in bucket])
             keys, holders = numbers_of(questions, "key", "holders")
-            distinct, which = np.unique(keys, return_inverse=True)
-            totals = np.bincount(which, holders).astype(np.int64)
-            shared = parcels(questions.select(["doc_id", "key"]).filter((totals[which] > 1) | (holders == 0)), "doc_id")
-            yield {**shared, "crowd": np.zeros(len(shared["key"]), np.int64)}
-            crowded = np.flatnonzero(totals >= self.sizes.crowded_documents)
-            yield {"doc_id": pa.nulls(len(crowded)), "key": distinct[crowded, None].tolist(), "crowd": totals[crowded]}
+            _, firsts, which = np.unique(keys, return_index=True, return_inverse=True)
+            totals, crowds = np.bincount(which, holders), np.zeros(len(keys), np.int64)
+            crowds[firsts] = totals * (totals >= self.sizes.crowded_documents)
+            answers = questions.select(["doc_id", "key"]).append_column("crowd", pa.array(crowds))
+            yield _to_documents(answers.filter((totals[which] > 1) | (holders == 0)), self.buckets)
 
 
 @dataclass(frozen=True)
@@ -236,11 +252,12 @@ class _Sorter:
 
     FRAGMENTS = """bucket int, doc_id array<long>, tag array<long>, start array<int>, length array<short>,
         has_content array<boolean>, contents binary"""
-    SPANS = "doc_id long, tag long, start array<int>, end array<int>"
+    SPANS = "bucket int, doc_id array<long>, tag array<long>, starts array<int>, ends array<int>"
 
     window: int
     sizes: Sizes
     buckets: int
+    document_buckets: int
     crowded: np.ndarray
     scratch_uri: str
 
@@ -281,7 +298,7 @@ class _Sorter:
                     limit = max(limit, 2 * _has_content(records).sum())
                 settled = records.filter(~_has_content(records))
                 starts, lengths = numbers_of(settled, "start", "length")
-                yield _span_parcels(settled, starts, starts + lengths)
+                yield self._spans(settled, starts, starts + lengths)
                 held.append(records.filter(_has_content(records)))
             if len(collection := pa.concat_batches(held)):
                 with work_folder(self.scratch_uri) as folder:
@@ -306,7 +323,11 @@ class _Sorter:
         rows, places = np.repeat(np.arange(len(counts)), counts)[repeated], ranges(starts, counts)[repeated]
         runs = run_offsets(rows, repeated - np.arange(len(repeated)))
         spanned = collection.select(["doc_id", "tag"]).take(rows[runs[:-1]])
-        return _span_parcels(spanned, places[runs[:-1]], places[runs[1:] - 1] + self.window)
+        return self._spans(spanned, places[runs[:-1]], places[runs[1:] - 1] + self.window)
+
+    def _spans(self, documents: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> Columns:
+        spans = {"doc_id": documents["doc_id"], "tag": documents["tag"], "starts": starts, "ends": ends}
+        return _to_documents(pa.record_batch(spans), self.document_buckets)
 
 
 def _decompressed(packed: pa.RecordBatch) -> pa.RecordBatch:
@@ -347,6 +368,6 @@ def _strip_later_copies(records: pa.RecordBatch) -> pa.RecordBatch:
     return records.drop_columns("content").append_column("content", contents)
 
 
-def _span_parcels(documents: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> Columns:
-    spans = {"doc_id": documents["doc_id"], "tag": documents["tag"], "start": starts, "end": ends}
-    return parcels(pa.record_batch(spans), "doc_id", "tag")
+def _to_documents(records: pa.RecordBatch, buckets: int) -> Columns:
+    bucket = _bucket_of(scramble(records["doc_id"].to_numpy()), buckets)
+    return parcels(records.append_column("bucket", pa.array(bucket)), "bucket")
