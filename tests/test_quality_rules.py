@@ -3,6 +3,8 @@
 import csv
 import json
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 
@@ -140,9 +142,43 @@ def test_a_cost_just_above_the_price_is_flagged(spark, write_tables):
     assert_rows(broken.select("row_id", "rule_name"), [(7, "cost_less_than_price")])
 
 
-def test_explanations_count_every_breach(spark, folder):
+def expected_text(found):
+    """What a breach should have been, given the rule's settings and the row's fields in one dict."""
+    text, formula, parent = found["actual_value"], found["expression"], ENTITY_BY_NAME.get(found["ref_entity"])
+
+    def limit(value, read):
+        too_low = found["min_value"] is not None and value < read(found["min_value"])
+        return f">= {found['min_value']}" if too_low else f"<= {found['max_value']}"
+
+    match found["rule_type"]:
+        case "range":
+            return "numeric value" if by_hand.number(text) is None else limit(by_hand.number(text), Decimal)
+        case "date_range":
+            return limit(day, date.fromisoformat) if (day := by_hand.leading_day(text)[0]) else "valid date"
+        case "length":
+            return f"{limit(len(text), int)} chars"
+        case "date_not_future":
+            return "not in the future" if by_hand.leading_time(text) else "valid datetime"
+        case "cross_field":
+            fields, _ = by_hand.FORMULAS[formula]
+            values = [(by_hand.iso_time if "date" in field else by_hand.number)(found[field]) for field in fields]
+            return f"{formula} evaluable" if None in values else f"{formula} == True"
+        case "referential":
+            return f"exists in {parent.name}.{parent.own_id}"
+    fixed = {"not_null": "NOT NULL", "unique": "UNIQUE", "date_format": "date format %Y-%m-%d"}
+    quoted = {"regex": f"matches /{found['regex']}/", "enum": f"one of {found['allowed_values']}"}
+    return (fixed | quoted)[found["rule_type"]]
+
+
+def test_every_breach_is_explained(spark, folder):
+    rows = breaches.rule_breach_explanations(spark, folder).collect()
+    worded = [v | {"column_name": v["column_name"] or "*", "expected": expected_text(v)} for v in violations(folder)]
+    alike = by_hand.grouped(worded, "batch_ts", "entity", "rule_name", "column_name", "expected", "severity")
+    of_rows = (row[:-1] for row in rows if row.first_row_id is not None)
+    assert_rows(of_rows, [(*key, len(found), found[0]["row_id"]) for key, found in alike.items()])
+
     explained, counted = Counter(), Counter()
-    for row in breaches.rule_breach_explanations(spark, folder).collect():
+    for row in rows:
         assert row.expected and row.description
         explained[row.batch_ts, row.entity, row.severity] += row.breaches
     for file in gate_files(folder):

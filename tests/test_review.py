@@ -4,9 +4,11 @@ from datetime import datetime
 
 import pytest
 
+from tests.support import by_hand
 from tests.support.compare import assert_rows
 from tests.support.made_up import customer, feed, product, sale, uuid
 from tests.support.stops import Stopped, stop_before
+from tillhouse.entities import DIMENSIONS
 from tillhouse.plans.review import Decision, rejected_sales_replay, replay_rejected_sales, review
 from tillhouse.sources.warehouse import Warehouse
 
@@ -37,6 +39,25 @@ def test_the_first_decision_that_applies_closes_a_pending_entry_for_good(spark,
         Decision("forgotten")
 
 
+def test_rejected_sales_are_replayed_in_feed_order(spark, folder):
+    star, rows, expected = by_hand.star_schema(folder), by_hand.contracted_rows(folder), []
+    for entity in DIMENSIONS:
+        by_hand.merge(entity, star[entity.table], rows)
+    by_hand.append_sales(star, rows)
+    for row in (row for row in rows if row["entity"] == "sales" and not row["valid"]):
+        fact = {}
+        if any(severity == "HIGH" and name != "foreign_key" for _, name, severity in row["violations"]):
+            outcome = "invalid"
+        elif any(row[e.own_id] not in by_hand.live_versions(e, star[e.table]) for e in DIMENSIONS):
+            outcome = "waiting"
+        else:
+            [fact] = by_hand.append_sales(star, [row | {"valid": True}]) or [{}]
+            outcome = "reprocessed" if fact else "discarded"
+        of_fact = map(fact.get, ("customer_key", "product_key", "date_key", "net_amount"))
+        expected.append((row["row_id"], row["sale_id"], outcome, *of_fact))
+    assert_rows(rejected_sales_replay(spark, folder), expected)
+
+
 def test_sales_are_recovered_once_their_parents_are_known(spark, write_tables, tmp_path, monkeypatch):
     def of_second_customer(n, **changes):
         return sale(n, customer_id=uuid(2).upper(), **changes)

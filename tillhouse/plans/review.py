@@ -107,7 +107,9 @@ def _pending_sales(warehouse: Warehouse) -> DataFrame:
     entity = warehouse.entity(SALES)
     is_pending = "stage = 'pre_load' AND entity = 'sales' AND NOT reviewed AND row_id IS NOT NULL"
     record = f"from_json(source_data, '{', '.join(f'{field} string' for field in entity.fields)}')"
-    typed = {field: f"try_cast(record.{field} AS {stored_as})" for field, stored_as in entity.fields.items()}
+    # A field that did not fit its type was kept as text, but has no value.
+    misfits = "exists(rejection_reasons, reason -> startswith(reason, '{}:type_'))"
+    typed = {f: f"try_cast(if({misfits.format(f)}, NULL, record.{f}) AS {kind})" for f, kind in entity.fields.items()}
     lacks_only_parents = "forall(rejection_reasons, reason -> endswith(reason, ':foreign_key'))"
     return (
         warehouse["rejected_rows"]
