@@ -35,6 +35,13 @@ def test_spread_join_equals_a_join_and_is_balanced(spark, as_if_large, skewed, h
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_hot_keys_can_be_taken_from_ready_counts(spark, as_if_large, skewed):
+    counts = skewed.groupBy("key").count()
+    joined = spread_join(skewed, counts, ["key"], spread_by=["id"], typical_rows=counts, weight="count")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_a_key_is_hot_only_from_a_partition_s_fair_share_on(spark, as_if_large, skewed):
     assert_rows(skewed.where(hot_key_test(skewed, ["key"])).select("key").distinct(), [(0,), (None,)])
     assert hot_key_test(skewed, ["rank"]) is None

@@ -28,16 +28,16 @@ def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, key))})"
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> dict[int, int]:
     """The hash of each key that is too frequent for one task, and how many partitions' fair shares it holds.
 
     No more keys than there are shuffle partitions can each reach a fair share, so that many 64-bit hashes are all
     that leaves the cluster. Null is a key like any other.
     """
-    if estimated_bytes(rows) < HOT_KEY_ROWS * _LEAST_ROW_BYTES:
+    if weight is None and estimated_bytes(rows) < HOT_KEY_ROWS * _LEAST_ROW_BYTES:
         return {}
     partitions = shuffle_partitions(rows)
-    counts = rows.groupBy(*named(key_hash=_key_hash(key))).count()
+    counts = rows.groupBy(*named(key_hash=_key_hash(key))).agg(*named(count=f"sum({weight or 1})"))
     # Every count also goes to a null hash, whose row therefore is the total and comes first.
     hashes = f"if(count >= {HOT_KEY_ROWS}, array(NULL, key_hash), array(NULL))"
     entries = counts.selectExpr("count", f"explode({hashes}) AS k")
@@ -60,16 +60,18 @@ def spread_join(
     *,
     spread_by: Sequence[str],
     typical_rows: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join ``side``, which has few rows per key, to ``rows``, in which any key may be hot.
 
     A side of checked size is broadcast. Otherwise the rows of hot keys are dealt out by ``spread_by``, the more
     widely the hotter the key, and only the side's rows for those keys are copied. ``how`` is an inner or a left join.
-    A stream cannot be counted, so its hot keys are taken from ``typical_rows``.
+    For a stream, or for rows that are counted already, the hot keys are taken from ``typical_rows``, each of which
+    may stand for ``weight`` rows.
     """
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), list(on), how)
-    hot = _hot_keys(rows if typical_rows is None else typical_rows, on)
+    hot = _hot_keys(rows if typical_rows is None else typical_rows, on, weight)
     if not hot:
         return rows.join(side, list(on), how)
     tiers = groupby(hot, lambda key_hash: SALTS_PER_SHARE << hot[key_hash].bit_length())
