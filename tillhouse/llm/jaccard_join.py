@@ -113,7 +113,7 @@ def _leaves(sets: DataFrame, forest: Forest) -> DataFrame:
     entries = entries.select("set_no", "size", "tree", *named(subtree=f"xxhash64(tree, {prefix})"))
     blocks = f"least(count(*), ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES})))"
     shared = materialize(entries.groupBy("subtree").agg(*named(sets="count(*)", blocks=blocks)).where("sets > 1"))
-    placed = entries.join(shared, "subtree").select(
+    placed = spread_join(entries, shared, ["subtree"], spread_by=["set_no"], typical_rows=shared, weight="sets").select(
         "*", *named(block="pmod(xxhash64(set_no), blocks)", other="explode(sequence(0, blocks - 1))")
     )
     in_tile = named(
