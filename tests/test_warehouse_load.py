@@ -103,7 +103,7 @@ def test_smaller_passes_and_a_second_run_change_nothing(spark, awkward, tmp_path
     assert sorted((tmp_path / "star").rglob("*")) == written
 
 
-def test_only_the_first_load_shuffles_the_stored_facts(spark, write_tables, as_if_large, tmp_path):
+def test_later_loads_only_scan_the_stored_ids(spark, write_tables, as_if_large, tmp_path):
     stored = 20_000
     folder = write_tables(
         fact_sales=[{"sale_key": n, "sale_id": uuid(n), "date_key": 20250101} for n in range(stored)],
@@ -116,6 +116,7 @@ def test_only_the_first_load_shuffles_the_stored_facts(spark, write_tables, as_i
         [sales] = load_oldest_batch(*arguments).where("entity = 'sales'").collect()
     assert (sales.inserted, sales.table_rows) == (1, stored + 2)
     assert 0 < events.shuffled_rows() < stored / 2
+    assert [scan["ReadSchema"] for scan in events.scans("fact_sales")] == ["struct<sale_id:string>"]
 
 
 def test_load_survives_a_stop_at_every_step(spark, awkward, tmp_path, monkeypatch):

@@ -16,7 +16,7 @@ from tillhouse.clock import REPORT_DATE
 from tillhouse.functions.sql import any_of, literal, named
 from tillhouse.session import map_together
 from tillhouse.sources.files import materialize
-from tillhouse.sources.tables import Overlay, Source, Tables, read_table, union_all
+from tillhouse.sources.tables import Overlay, Source, Tables, union_all
 
 type Selections = Mapping[str, Filters]
 
@@ -83,13 +83,13 @@ def _leading(rows: DataFrame, *first: str) -> DataFrame:
 def _category_months(spark: SparkSession, source: Source, *selections: Filters) -> DataFrame:
     """``revenue_profit_trends`` without the distinct counts, which no card shows."""
     facts = dated_facts(spark, source).where(any_of(filters.fact_condition("month") for filters in selections))
-    return sales.category_months(facts, read_table(spark, source, "dim_products"))
+    return sales.category_months(facts, source)
 
 
 def _category_periods(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
     """``revenue_sales_time_grains`` with every fact counted as a sale."""
     facts = dated_facts(spark, source).where(filters.fact_condition(*filters.grains))
-    return sales.category_periods(each_an_order(facts), read_table(spark, source, "dim_products"))
+    return sales.category_periods(each_an_order(facts), source)
 
 
 def revenue_margin_trend(
@@ -111,7 +111,7 @@ def grain_kpi_totals(
 ) -> DataFrame:
     """Total revenue, sales, units and profit for each selection. One without a grain adds up all five."""
     orders = dated_orders(spark, source, any_of(each.fact_condition(*each.grains) for each in selections.values()))
-    periods = materialize(sales.category_periods(orders, read_table(spark, source, "dim_products")))
+    periods = materialize(sales.category_periods(orders, source))
     return _for_selections(Card("revenue_sales_time_grains", "", GRAIN_KPIS), periods, selections)
 
 

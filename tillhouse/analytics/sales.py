@@ -14,6 +14,7 @@ from tillhouse.analytics.star import (
     SINGLE_ORDERS,
     dated_facts,
     dated_orders,
+    join_products,
     with_category,
 )
 from tillhouse.clock import REPORT_DATE
@@ -21,7 +22,6 @@ from tillhouse.functions import times
 from tillhouse.functions.numbers import mean, money, money_total, percent, ratio, total
 from tillhouse.functions.retail import discount_band, gross_margin
 from tillhouse.functions.sql import literal, named
-from tillhouse.operators.joins import spread_join
 from tillhouse.sources.tables import Source, read_table
 
 # percentile_approx misses the wanted rank by at most one part in this many.
@@ -99,7 +99,7 @@ def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
     products = read_table(spark, source, "dim_products").where("is_current")
     current = products.select("product_key", "category", "sub_category", "cost_price")
     return (
-        spread_join(_by_month(dated_orders(spark, source)), current, ["product_key"], spread_by=["sale_key"])
+        join_products(_by_month(dated_orders(spark, source)), source, current, "inner")
         .groupBy("category", "sub_category", "period_month")
         .agg(
             *named(
@@ -137,10 +137,10 @@ def executive_kpis(spark: SparkSession, source: Source, as_of: date = REPORT_DAT
     )
 
 
-def category_months(facts: DataFrame, products: DataFrame, **more: str) -> DataFrame:
+def category_months(facts: DataFrame, source: Source, **more: str) -> DataFrame:
     """Units, revenue, cost, profit and margin of dated facts per month and category, after any ``more`` aggregates."""
     totals = (
-        with_category(_by_month(facts), products)
+        with_category(_by_month(facts), source)
         .groupBy("period_month", "category")
         .agg(
             *named(
@@ -159,7 +159,7 @@ def revenue_profit_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue, cost of goods, gross profit and margin for each product category."""
     return category_months(
         dated_orders(spark, source),
-        read_table(spark, source, "dim_products"),
+        source,
         year="year(period_month)",
         month="month(period_month)",
         month_short="date_format(period_month, 'MMM')",
@@ -168,13 +168,13 @@ def revenue_profit_trends(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def category_periods(orders: DataFrame, products: DataFrame) -> DataFrame:
+def category_periods(orders: DataFrame, source: Source) -> DataFrame:
     """Sales, units, revenue and profit per category and period, at all five grains.
 
     The dated orders are summed to days once; only those subtotals are repeated for each grain.
     """
     days = (
-        with_category(orders, products)
+        with_category(orders, source)
         .groupBy("sale_day", "category", "repeated_id")
         .agg(
             *named(
@@ -203,7 +203,7 @@ def category_periods(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_sales_time_grains(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, units, revenue and profit by category for every day, week, month, quarter and year."""
-    return category_periods(dated_orders(spark, source), read_table(spark, source, "dim_products"))
+    return category_periods(dated_orders(spark, source), source)
 
 
 def discount_effectiveness(spark: SparkSession, source: Source, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -241,7 +241,7 @@ def order_value_quantiles_approx(spark: SparkSession, source: Source) -> DataFra
     facts = _by_month(dated_facts(spark, source).where("net_amount IS NOT NULL"))
     quantiles = f"percentile_approx(net_amount, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
-        with_category(facts, read_table(spark, source, "dim_products"))
+        with_category(facts, source)
         .groupBy("period_month", "category")
         .agg(*named(total_orders="count(*)", quantiles=quantiles))
         .select("*", *named(p50="quantiles[0]", p90="quantiles[1]", p99="quantiles[2]"))

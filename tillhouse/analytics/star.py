@@ -20,7 +20,7 @@ from tillhouse.functions.retail import category_or_unknown
 from tillhouse.functions.sql import named, one_of
 from tillhouse.functions.times import day_of_key, is_key_between
 from tillhouse.operators.joins import spread_join
-from tillhouse.sources.tables import Source, calendar_days, read_table
+from tillhouse.sources.tables import Source, calendar_days, find_table, read_table
 from tillhouse.sources.warehouse import Warehouse
 
 # If more ids than this repeat, all ids are counted distinctly, with the same result.
@@ -47,7 +47,7 @@ def read_orders(spark: SparkSession, source: Source, condition: str = "true") ->
         return facts
     # Ids whose hashes merely collide are taken for repeated, which changes no count.
     id_hash = named(id_hash="xxhash64(sale_id)")
-    recorded = source.repeated_sale_ids() if isinstance(source, Warehouse) else None
+    recorded = find_table(spark, source, "repeated_sale_ids") if isinstance(source, Warehouse) else None
     repeats = facts.groupBy(*id_hash).count().where("count > 1") if recorded is None else recorded.select(*id_hash)
     hashes = [row.id_hash for row in repeats.take(MOST_LISTED_REPEATS + 1)]
     may_repeat = "true" if len(hashes) > MOST_LISTED_REPEATS else one_of("xxhash64(sale_id)", hashes)
@@ -80,10 +80,22 @@ def subtotals(orders: DataFrame, dimension: DataFrame, key: str, /, **measures:
     return totals.unionByName(described, allowMissingColumns=True)
 
 
-def with_category(facts: DataFrame, products: DataFrame, typical_facts: DataFrame | None = None) -> DataFrame:
+def join_products(facts: DataFrame, source: Source, products: DataFrame, how: str) -> DataFrame:
+    """Join product versions to facts of the source. A warehouse knows its hot keys without a pass over the facts."""
+    spark = facts.sparkSession
+    counted = find_table(spark, source, "frequent_product_keys")
+    if counted is None:
+        typical = {"typical_rows": read_table(spark, source, "fact_sales") if facts.isStreaming else facts}
+    else:
+        typical = {"typical_rows": counted, "weight": "count"}
+    return spread_join(facts, products, ["product_key"], how, spread_by=["sale_key"], **typical)
+
+
+def with_category(facts: DataFrame, source: Source) -> DataFrame:
     """Add the ``category`` and ``cost_price`` of each fact's own product version, current or not."""
+    products = read_table(facts.sparkSession, source, "dim_products")
     booked = products.select("product_key", *named(booked_category="category"), "cost_price")
-    joined = spread_join(facts, booked, ["product_key"], "left", spread_by=["sale_key"], typical_rows=typical_facts)
+    joined = join_products(facts, source, booked, "left")
     return joined.select("*", *named(category=category_or_unknown("booked_category")))
 
 

@@ -11,6 +11,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES
 from tillhouse.functions.numbers import total
@@ -23,6 +24,9 @@ from tillhouse.session import map_together, run_together
 from tillhouse.sources.tables import union_all
 from tillhouse.sources.warehouse import SEED_LABEL, Warehouse
 
+# So many of a portion's best-selling product versions are noted, for reports to know which keys may be hot.
+FREQUENT_PRODUCTS = 1000
+
 
 class FactLedger:
     def __init__(self, warehouse: Warehouse) -> None:
@@ -74,14 +78,16 @@ class FactLedger:
         return measures.read()
 
     def _suspects(self) -> DataFrame:
-        """Foreign keys that had no parent when they were measured, and the seed's repeated ids; loads repeat none."""
+        """Counts of the keys that were orphans or frequent when measured, and of the seed's repeated ids."""
 
         def find(portion: DataFrame, is_seed: bool) -> DataFrame:
             parents, named_value = self._parents(), ["column_name", "value"]
             keys = ", ".join(f"'{key}', bigint({key})" for key in parents)
             used = portion.selectExpr(f"stack({len(parents)}, {keys}) AS (column_name, value)").dropna()
             known = union_all(rows().select(*named(column_name=f"'{key}'", value=key)) for key, rows in parents.items())
-            found = [used.groupBy(named_value).count().join(known, named_value, "left_anti")]
+            counts = used.groupBy(named_value).count()
+            frequent = counts.where("column_name = 'product_key'").orderBy(F.desc("count")).limit(FREQUENT_PRODUCTS)
+            found = [counts.join(known, named_value, "left_anti").union(frequent).distinct()]
             if is_seed:
                 ids = portion.groupBy(*named(column_name=literal(SALES.own_id), value=SALES.own_id)).count()
                 found.append(ids.where("count > 1 AND value IS NOT NULL"))

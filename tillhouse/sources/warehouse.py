@@ -137,12 +137,12 @@ class Warehouse:
     def audit(self, name: str) -> AppendTable:
         return AppendTable(self.root / "audit" / name, AUDIT_SCHEMAS[name], self._seeded(name))
 
-    def repeated_sale_ids(self) -> DataFrame | None:
-        """The ids that the facts hold more than once, if a load has recorded them. Only the seed can have any."""
+    def _noted(self, column: str, stored_as: str) -> DataFrame:
+        """Values of a column of the facts that the ledger has counted. Before the first load there is no such table."""
         suspects = self.audit("fact_suspects")
         if not suspects.has(SEED_LABEL):
-            return None
-        return suspects.part(SEED_LABEL).where("column_name = 'sale_id'").selectExpr("value AS sale_id")
+            raise KeyError(column)
+        return suspects.read().where(f"column_name = '{column}'").selectExpr(f"{stored_as}(value) AS {column}", "count")
 
     def _rejections(self) -> DataFrame:
         """The rejected rows with the decisions on them, of which there is at most one each."""
@@ -170,6 +170,10 @@ class Warehouse:
                 return self.calendar().read()
             case "rejected_rows":
                 return self._rejections()
+            case "repeated_sale_ids":
+                return self._noted(SALES.own_id, "string")
+            case "frequent_product_keys":
+                return self._noted(PRODUCTS.surrogate_key, "bigint")
             case "store_objects":
                 return self._objects()
         return self.audit(name).read()

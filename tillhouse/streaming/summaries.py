@@ -39,7 +39,7 @@ def stream_daily_revenue(
     root = output_folder(spark, out_dir)
     facts = dated(fact_stream(spark, source, pace, DAILY_REVENUE.has_run(root)), source)
     days = (
-        with_category(facts, read_table(spark, source, "dim_products"), read_table(spark, source, "fact_sales"))
+        with_category(facts, source)
         .groupBy(*named(full_date="sale_day"), "category")
         .agg(
             *named(
