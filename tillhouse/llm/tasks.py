@@ -30,6 +30,7 @@ BLOCK_BYTES = 1 << 20
 # What a row counts for beside its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 128
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 WHOLE_TEXT = "coalesce(make_valid_utf8(string(text)), '')"
@@ -47,8 +48,13 @@ def numbers_of(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for a function that yields its columns by name; those not in ``schema`` are ignored."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` for a function that yields its columns by name; those not in ``schema`` are ignored.
+
+    Several copies of a batch are in memory at once, so batches are kept small unless the session has set their size.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "16MB"))
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     layout = to_arrow_schema(fields)
 
