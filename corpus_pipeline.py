@@ -24,6 +24,9 @@ from tillhouse.llm.token_ids import vocabulary_file
 from tillhouse.session import build_session
 from tillhouse.sources.files import Location, materialize, scratch_scope
 
+# Here the pieces carry their token ids, up to 8 KB each, so fewer of them make a task's share.
+POOL_PIECES = 10_000
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
     """Drop what fails the fixed tests, or the trees learned from the labels of these documents."""
@@ -50,7 +53,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: Location)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
-    return pack_pieces(cut_pieces(docs, vocabulary_file(PACKING_VOCABULARY), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, vocabulary_file(PACKING_VOCABULARY), SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS, pool_pieces=POOL_PIECES)
 
 
 STAGES = [
