@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ BLOCK_BYTES = 1 << 20
 # What a row counts for beside its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 128
 
+_STALLED_SECONDS = 1.0
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,7 +68,33 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
         for columns in work(batches):
             yield pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], schema=layout)
 
-    return rows.mapInArrow(run, fields)
+    return rows.mapInArrow(partial(keep_reading, run), fields)
+
+
+def keep_reading[T, R](work: Callable[[Iterator[T]], Iterable[R]], inputs: Iterator[T]) -> Iterator[R]:
+    """``work(inputs)``, but whenever a result has not been taken for a while, one more input is read ahead.
+
+    A task's input and output share a socket. If both directions fill up, some kernels never tell the writer that
+    there is room again, and the task hangs until its input is read.
+    """
+    ahead: deque[T] = deque()
+
+    def incoming() -> Iterator[T]:
+        while (item := ahead.popleft() if ahead else next(inputs, None)) is not None:
+            yield item
+
+    def read_until(taken: Event) -> None:
+        while not taken.wait(_STALLED_SECONDS):
+            ahead.extend(islice(inputs, 1))
+
+    with ThreadPoolExecutor(1) as helper:
+        for result in work(incoming()):
+            reading = helper.submit(read_until, taken := Event())
+            try:
+                yield result
+            finally:
+                taken.set()
+            reading.result()
 
 
 def text_rows(docs: DataFrame, *carried: str | Column) -> DataFrame:
