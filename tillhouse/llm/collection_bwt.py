@@ -1,11 +1,14 @@
 """Sort the suffixes of a collection of strings column by column, through files that are only read in sequence.
 
-Step ``n`` inserts each string's suffix of length ``n``, which adds one symbol per string to the collection's
+Each step inserts the next longer suffix of every string, which adds one symbol per string to the collection's
 Burrows-Wheeler transform (BWT) and one entry to its array of longest common prefixes (LCP). The step streams the
 previous step's file, merges the new entries in and writes the next file; the same scan tells, by last-to-first
 mapping, where the next suffixes go and what they share with their neighbours there. See Bauer, Cox, Rosone and
 Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing Datasets" (WABI 2012).
 
+The strings are aligned at their starts and the columns taken from right to left. A shorter string thus joins late,
+and its entries are copied from file to file no more often than they must be.
+
 An *entry* of a file stands for one suffix: its low byte is the symbol before the suffix, the rest is the length of
 the prefix that the suffix shares with the one above it.
 """
@@ -49,54 +52,61 @@ class _Changes(NamedTuple):
     revised: np.ndarray
     common: np.ndarray
 
+    def with_empty_suffixes(self, ranks: np.ndarray) -> _Changes:
+        """These sort before all others and share nothing."""
+        shared = np.zeros(len(ranks), self.common.dtype)
+        return _Changes(np.append(ranks, self.inserted), np.append(ranks, self.revised), np.append(shared, self.common))
+
 
 def sort_suffixes(strings: Texts, folder: fs.FileSystem, shortest: int = 0) -> SortedSuffixes:
     """The suffixes of ``shortest`` bytes or more, of which there must be one. Files in ``folder`` come and go."""
     longest = int(strings.lengths.max())
     entry = np.dtype(np.uint16 if longest < 255 else np.uint32)
-    growing = np.arange(len(strings))
-    changes = _Changes(growing, growing, np.zeros(len(strings), entry))
-    totals = np.zeros(NO_SYMBOL + 1, np.int64)
-    ranks = starts = np.zeros(0, np.int64)
-
-    folder.open_output_stream(_file_name(-1)).close()
-    for length in range(longest + 1):
-        newest = strings.offsets[growing + 1] - length
-        symbols = np.full(len(growing), NO_SYMBOL, np.uint8)
-        goes_on = strings.lengths[growing] > length
-        symbols[goes_on] = strings.data[newest[goes_on] - 1]
+    nothing = np.zeros(0, np.int64)
+    growing, changes = nothing, _Changes(nothing, nothing, nothing.astype(entry))
+    ranks, starts, totals = nothing, nothing, np.zeros(NO_SYMBOL + 1, np.int64)
+
+    folder.open_output_stream(_file_name(longest + 1)).close()
+    for column in range(longest, -1, -1):
+        begun = np.flatnonzero(strings.lengths >= column)
+        joining = np.flatnonzero(strings.lengths[begun] == column)
+        growing, changes = np.append(begun[joining], growing), changes.with_empty_suffixes(joining)
+        newest = strings.offsets[growing] + column
+        symbols = strings.data[newest - 1] if column else np.full(len(growing), NO_SYMBOL, np.uint8)
         totals += np.bincount(symbols, minlength=len(totals))
-        if length >= shortest:
-            ranks, starts = _track(ranks, starts, changes.inserted, newest)
+        if longest - column >= shortest:
+            is_listed = strings.lengths[growing] - column >= shortest
+            ranks, starts = _track(ranks, starts, changes.inserted, newest, is_listed)
 
-        mapping = _LastToFirst(len(strings) + np.cumsum(totals) - totals, entry)
+        mapping = _LastToFirst(np.sum(strings.lengths >= column - 1) + np.cumsum(totals) - totals, entry)
         with (
-            folder.open_input_stream(_file_name(length - 1)) as old,
-            folder.open_output_stream(_file_name(length)) as new,
+            folder.open_input_stream(_file_name(column + 1)) as old,
+            folder.open_output_stream(_file_name(column)) as new,
         ):
             for page, is_new in _merge(old, changes, symbols, totals.sum()):
                 new.write(page)
                 mapping.scan(page, is_new)
-        folder.delete_file(_file_name(length - 1))
-        changes, growing = mapping.changes(), growing[np.argsort(symbols, kind="stable")[: goes_on.sum()]]
+        folder.delete_file(_file_name(column + 1))
+        growing, changes = growing[np.argsort(symbols, kind="stable")], mapping.changes()
 
-    with folder.open_input_stream(_file_name(longest)) as finished:
+    with folder.open_input_stream(_file_name(0)) as finished:
         entries = np.concatenate(list(_pick(finished, ranks, entry)))
-    folder.delete_file(_file_name(longest))
+    folder.delete_file(_file_name(0))
     return SortedSuffixes(starts, entries.astype(np.uint8), entries >> 8)
 
 
-def _file_name(length: int) -> str:
-    return f"columns-{length + 1}"
+def _file_name(column: int) -> str:
+    return f"from-column-{column}"
 
 
 def _track(
-    ranks: np.ndarray, starts: np.ndarray, inserted: np.ndarray, newest: np.ndarray
+    ranks: np.ndarray, starts: np.ndarray, inserted: np.ndarray, newest: np.ndarray, is_listed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the newest suffixes into the listed ones, whose ranks move down by the insertions above them."""
+    """Merge some of the newest suffixes into the listed ones, whose ranks move down by the insertions above them."""
     places = np.searchsorted(ranks, inserted - np.arange(len(inserted)))
     moved = ranks + np.repeat(np.arange(len(places) + 1), np.diff(places, prepend=0, append=len(ranks)))
-    return np.insert(moved, places, inserted), np.insert(starts, places, newest)
+    places = places[is_listed]
+    return np.insert(moved, places, inserted[is_listed]), np.insert(starts, places, newest[is_listed])
 
 
 def _between(ranks: np.ndarray, first: int) -> tuple[slice, np.ndarray]:
@@ -179,6 +189,8 @@ class _LastToFirst:
 def _shared_after_extension(page: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """One more than the least common prefix in each inclusive range; the place after the page sets no limit."""
     padded = np.append(page, np.full(2, np.iinfo(page.dtype).max - 256, page.dtype))
-    # In descending order, the stretches between the wanted ranges are empty and cost nothing.
-    edges = np.column_stack([lows, highs + 1])[::-1].ravel()
-    return (np.minimum.reduceat(padded, edges)[-2::-2] >> 8) + 1
+    least = np.minimum(padded.take(lows), padded.take(highs))
+    # In descending order, the stretches between the longer ranges are empty and cost nothing.
+    longer = np.flatnonzero(highs - lows > 1)[::-1]
+    least[longer] = np.minimum.reduceat(padded, np.column_stack([lows[longer], highs[longer] + 1]).ravel())[::2]
+    return (least >> 8) + 1
