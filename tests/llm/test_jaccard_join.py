@@ -88,6 +88,30 @@ def test_a_crowd_cut_into_tiles_loses_no_link(corpus, monkeypatch):
     assert bag(jaccard_classes(corpus(documents))) == bag(by_hand(documents))
 
 
+def test_crowds_with_copies_chains_and_odd_rows(corpus, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    drifting = [numbered("d", step, step + 100) for step in range(0, 120, 2)]
+    documents = [*enumerate([*crowd(60), *drifting, *crowd(20), *CASES]), (3, crowd(4)[3]), *odd_documents()]
+    docs, expected = corpus(documents), by_hand(documents)
+    assert bag(jaccard_classes(docs)) == bag(expected)
+    assert {row.doc_id for row in drop_near_duplicates(docs).collect()} == {class_id for _, class_id, _ in expected}
+
+
+def test_a_tight_crowd_is_counted_without_any_tile(corpus, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 20)
+    make_leaves, placed = jaccard_join._leaves, []
+
+    def counted_leaves(*arguments):
+        leaves = make_leaves(*arguments)
+        placed.append(leaves.count())
+        return leaves
+
+    monkeypatch.setattr(jaccard_join, "_leaves", counted_leaves)
+    documents = [(n, f"{numbered('w', 0, n)} changed {numbered('w', n + 1, 400)}") for n in range(400)]
+    assert bag(jaccard_classes(corpus(documents))) == bag((n, 0, 399) for n in range(400))
+    assert placed == [0]
+
+
 def test_one_document_of_each_class_stays(corpus):
     documents = [*enumerate(CASES), *odd_documents()]
     docs, leaders = corpus(documents), {class_id for _, class_id, _ in by_hand(documents)}

@@ -1,16 +1,19 @@
 """Self-join a corpus on the Jaccard similarity of its word shingles, and group the linked documents.
 
 1. Documents with the same shingles become one *set*, so copies cost nothing further.
-2. Each subtree of the forest that holds several sets is cut into blocks of bounded size; a *tile* is one block
-   or two, and is the unit of work. A crowded subtree is thus spread over many tasks.
-3. Tiles are searched on labels alone, and only the sets that have a candidate there are joined to their texts.
-4. Candidates are verified exactly. A tile reports a count of links per set and a spanning forest, never the pairs,
+2. The sets of crowded subtrees are gathered into :mod:`circles <tillhouse.llm.circles>`, within which no two sets
+   need to be compared.
+3. Each subtree of the forest that still holds an open pair is cut into blocks of bounded size; a *tile* is one block
+   or two, and is the unit of work. What is left of a crowd is thus spread over many tasks.
+4. Tiles are searched on labels alone, and only the sets that have a candidate there are joined to their texts.
+5. Candidates are verified exactly. A tile reports a count of links per set and a spanning forest, never the pairs,
    and connected components over those forests give the classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -21,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.functions.sql import named
 from tillhouse.llm.arrays import list_array, run_offsets
+from tillhouse.llm.circles import CIRCLE_SCHEMA, choose_hubs, circle_links, form_circles
 from tillhouse.llm.lsh_forest import HEIGHT, Forest, Leaves, ShingleSets
 from tillhouse.llm.tasks import (
     TEXT_TAG,
@@ -36,13 +40,16 @@ from tillhouse.llm.tasks import (
 )
 from tillhouse.llm.texts import Texts
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import screen, spread_join
 from tillhouse.sources.files import materialize
+from tillhouse.sources.tables import small_frame
 
 # A subtree is cut into blocks of about this many sets or shingles, whichever gives more blocks.
 BLOCK_SETS = 768
 BLOCK_SHINGLES = 1_000_000
 
+_LOAD = {"sets": "count(*)", "shingles": "sum(size)"}
+
 
 def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For every row: ``doc_id``, ``class_id`` and ``n_links``.
@@ -51,13 +58,32 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     is what chains of links connect, and its id is its least ``doc_id``; rows that share a ``doc_id`` may join their
     classes. A row without a word or without a ``doc_id`` has no links, and its own ``doc_id`` as its class.
     """
+    return _classify(docs, forest, (1 + forest.threshold) / 2)
+
+
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """One row of each class of :func:`jaccard_classes`, the one with the least ``doc_id``, with all its columns.
+
+    Of rows that share that ``doc_id``, one stays for each text. Rows without a ``doc_id`` all stay.
+    """
+    # A link to the hub is enough to put a set into the hub's class, so the circles can be twice as wide.
+    leaders = _classify(docs, forest, forest.threshold).where("doc_id = class_id").select("doc_id")
+    rows = docs.select("doc_id", *named(tag=TEXT_TAG, row="struct(*)")).join(leaders, "doc_id", "left_semi")
+    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "tag").orderBy("tag")))
+    return numbered.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+
+
+def _classify(docs: DataFrame, forest: Forest, closeness: Fraction) -> DataFrame:
+    """Classes and links, where the sets that have this ``closeness`` to the same hub all count as linked."""
     sketches = materialize(_sketch(docs, forest))
     sets = materialize(_distinct_sets(sketches))
-    leaves = _leaves(sets, forest)
-    involved = map_batches(gather_by(leaves, "tile"), partial(_keep_involved, forest), leaves.schema)
-    texts = docs.select("doc_id", *named(tag=TEXT_TAG, text=WHOLE_TEXT))
-    tiles = gather_by(materialize(involved).join(texts, ["doc_id", "tag"]), "tile", "set_no")
-    links = materialize(map_batches(tiles, partial(_verify, forest), "set_no long, node long, lower long, links long"))
+    subtrees = materialize(_entries(sets, forest).groupBy("subtree").agg(*named(**_LOAD)).where("sets > 1"))
+    circles = _circles(docs, sets, subtrees, forest, closeness)
+    leaves = _leaves(sets, subtrees, circles, forest)
+    involved = materialize(map_batches(gather_by(leaves, "tile"), partial(_keep_involved, forest), leaves.schema))
+    tiles = gather_by(_with_texts(involved, docs), "tile", "doc_id")
+    verified = map_batches(tiles, partial(_verify, forest), "set_no long, node long, lower long, links long")
+    links = materialize(verified.unionByName(circle_links(circles)))
 
     leaders = connected_components(links.where("lower < node").select("node", "lower"))
     classes = (
@@ -72,17 +98,6 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row of each class of :func:`jaccard_classes`, the one with the least ``doc_id``, with all its columns.
-
-    Of rows that share that ``doc_id``, one stays for each text. Rows without a ``doc_id`` all stay.
-    """
-    leaders = jaccard_classes(docs, forest).where("doc_id = class_id").select("doc_id")
-    rows = docs.select("doc_id", *named(tag=TEXT_TAG, row="struct(*)")).join(leaders, "doc_id", "left_semi")
-    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "tag").orderBy("tag")))
-    return numbered.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
-
-
 def _sketch(docs: DataFrame, forest: Forest) -> DataFrame:
     def measure(texts: Texts) -> Columns:
         sets = ShingleSets.of(texts, forest.shingle_words)
@@ -106,20 +121,67 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select("fingerprint", "copies", "first.*", F.monotonically_increasing_id().alias("set_no"))
 
 
-def _leaves(sets: DataFrame, forest: Forest) -> DataFrame:
-    """A row for each set in each tile. A tile of two blocks has them on sides 1 and -1, one of one block on side 0."""
+def _entries(sets: DataFrame, forest: Forest) -> DataFrame:
+    """A row for each set in each ``tree``, with the ``subtree`` that holds it."""
     prefix = f"shiftrightunsigned(label, {8 * (HEIGHT - forest.root_depth)})"
-    entries = sets.selectExpr("set_no", "size", "posexplode(labels) AS (tree, label)")
-    entries = entries.select("set_no", "size", "tree", *named(subtree=f"xxhash64(tree, {prefix})"))
-    blocks = f"least(count(*), ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES})))"
-    shared = materialize(entries.groupBy("subtree").agg(*named(sets="count(*)", blocks=blocks)).where("sets > 1"))
-    placed = spread_join(entries, shared, ["subtree"], spread_by=["set_no"], typical_rows=shared, weight="sets").select(
-        "*", *named(block="pmod(xxhash64(set_no), blocks)", other="explode(sequence(0, blocks - 1))")
+    entries = sets.selectExpr("*", "posexplode(labels) AS (tree, label)")
+    return entries.select("*", *named(subtree=f"xxhash64(tree, {prefix})")).drop("labels", "label")
+
+
+def _blocks(sets: str, shingles: str) -> str:
+    return f"least({sets}, ceil(greatest(({sets}) / {BLOCK_SETS}, ({shingles}) / {BLOCK_SHINGLES})))"
+
+
+def _in_subtrees(entries: DataFrame, subtrees: DataFrame) -> DataFrame:
+    return spread_join(entries, subtrees, ["subtree"], spread_by=["set_no"], typical_rows=subtrees, weight="sets")
+
+
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` of each row's ``doc_id`` and ``tag``. The corpus is screened first, so as not to shuffle it."""
+    wanted = screen(docs.select("doc_id", "text"), materialize(rows.select("doc_id").distinct()), "doc_id")
+    texts = wanted.select("doc_id", *named(tag=TEXT_TAG, text=WHOLE_TEXT)).dropDuplicates(["doc_id", "tag"])
+    return rows.join(texts, ["doc_id", "tag"])
+
+
+def _circles(docs: DataFrame, sets: DataFrame, subtrees: DataFrame, forest: Forest, closeness: Fraction) -> DataFrame:
+    """The circles among the sets of those subtrees that exceed one block."""
+    crowded = subtrees.where(f"{_blocks('sets', 'shingles')} > 1")
+    if crowded.isEmpty():
+        return small_frame(docs.sparkSession, [], CIRCLE_SCHEMA)
+    hubs = choose_hubs(_in_subtrees(_entries(sets, forest), materialize(crowded)))
+    members = materialize(hubs.join(sets.select("set_no", "doc_id", "tag", "copies"), "set_no"))
+    return form_circles(materialize(_with_texts(members, docs)), forest.shingle_words, closeness)
+
+
+def _layouts(subtrees: DataFrame, encircled: DataFrame) -> DataFrame:
+    """How to cut each subtree that has an open pair: its largest circle, the ``core``, has blocks of its own."""
+    circles = encircled.groupBy("subtree", "hub").agg(*named(**_LOAD))
+    cores = circles.groupBy("subtree").agg(*named(largest="max(struct(sets, shingles, hub))"))
+    layout = named(
+        core="largest.hub",
+        core_blocks=f"coalesce({_blocks('largest.sets', 'largest.shingles')}, 0)",
+        loose_blocks=_blocks("sets - coalesce(largest.sets, 0)", "shingles - coalesce(largest.shingles, 0)"),
+    )
+    return subtrees.join(cores, "subtree", "left").select("subtree", "sets", *layout).where("loose_blocks > 0")
+
+
+def _leaves(sets: DataFrame, subtrees: DataFrame, circles: DataFrame, forest: Forest) -> DataFrame:
+    """A row for each set in each tile. A tile of two blocks has them on sides 1 and -1, one of one block on side 0.
+
+    The blocks of a core meet only the loose blocks, which are numbered first. A set without a hub is its own circle.
+    """
+    sets = sets.drop("fingerprint").join(circles.select("set_no", "hub"), "set_no", "left")
+    layouts = materialize(_layouts(subtrees, _entries(sets.where("hub IS NOT NULL"), forest)))
+    meetings = named(
+        block="if(hub = core, loose_blocks + pmod(lot, core_blocks), pmod(lot, loose_blocks))",
+        other="explode(sequence(0, loose_blocks - 1 + if(hub = core, 0, core_blocks)))",
     )
     in_tile = named(
         tile="xxhash64(subtree, least(block, other), greatest(block, other))", side="int(sign(other - block))"
     )
-    return placed.select("set_no", "tree", *in_tile).join(sets.drop("fingerprint"), "set_no")
+    entries = _in_subtrees(_entries(sets, forest), layouts).withColumn("lot", F.xxhash64("set_no"))
+    placed = entries.select("set_no", "tree", "subtree", *meetings).select("set_no", "tree", *in_tile)
+    return placed.join(sets, "set_no").select("*", *named(circle="coalesce(hub, -1 - set_no)")).drop("hub")
 
 
 def _as_leaves(batch: pa.RecordBatch) -> Leaves:
@@ -147,14 +209,10 @@ def _keep_involved(forest: Forest, batches: Batches) -> Iterator[Columns]:
         yield columns_of(batch.filter(is_involved))
 
 
-def _first_of_each_set(batch: pa.RecordBatch) -> pa.RecordBatch:
-    return batch.take(run_offsets(batch["set_no"].to_numpy())[:-1])
-
-
 def _verify(forest: Forest, batches: Batches) -> Iterator[Columns]:
     """For each set in each tile: its links there, and the least document that they lead to."""
     for rows in groups(batches, "tile"):
-        tile = _first_of_each_set(pa.concat_batches([_first_of_each_set(batch) for batch in rows])).sort_by("doc_id")
+        tile = pa.concat_batches(list(rows))
         sets = ShingleSets.of(Texts.of(tile["text"]), forest.shingle_words)
         left, right = np.concatenate([np.stack(pairs) for pairs in forest.candidates(_as_leaves(tile))], axis=1)
         shared = sets.overlaps()[left, right]

@@ -25,6 +25,11 @@ HEIGHT = 8
 _MATRIX_CELLS = 1 << 22
 
 
+def reaches(shared: np.ndarray, together: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Whether ``shared / together`` is at least the similarity, without rounding."""
+    return shared * np.int64(similarity.denominator) >= together * np.int64(similarity.numerator)
+
+
 class ShingleSets(NamedTuple):
     """Set ``i`` is the sorted, distinct 64-bit hashes ``members[offsets[i]:offsets[i + 1]]``."""
 
@@ -49,6 +54,9 @@ class ShingleSets(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def at(self, number: int) -> np.ndarray:
+        return self.members[self.offsets[number] : self.offsets[number + 1]]
+
     def overlaps(self) -> np.ndarray:
         """The exact size of the intersection of every two different sets, as a product of incidence matrices."""
         sets, order = len(self.sizes), np.argsort(self.members)
@@ -65,12 +73,16 @@ class ShingleSets(NamedTuple):
 
 
 class Leaves(NamedTuple):
-    """Sets as they stand in tiles of subtrees. Two leaves of a tile may pair if their ``side`` adds up to 0."""
+    """Sets as they stand in tiles of subtrees.
+
+    Two leaves of a tile may pair if their ``side`` adds up to 0 and their ``circle`` differs.
+    """
 
     tile: np.ndarray
     tree: np.ndarray
     side: np.ndarray
     set_no: np.ndarray
+    circle: np.ndarray
     size: np.ndarray
     depth: np.ndarray
     labels: np.ndarray
@@ -101,7 +113,7 @@ class Forest:
         return max(1, sum(map(self._is_enough, range(1, HEIGHT + 1))) - 1)
 
     def is_similar(self, shared: np.ndarray, together: np.ndarray) -> np.ndarray:
-        return shared * np.int64(self.threshold.denominator) >= together * np.int64(self.threshold.numerator)
+        return reaches(shared, together, self.threshold)
 
     def plant(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
         """For each set, its label in each tree and the prefix length down to which it must search."""
@@ -139,13 +151,13 @@ class Forest:
         The smaller set of a pair searches for the larger. The pair belongs to the first tree in which that search
         succeeds, so across all tiles it is yielded once.
         """
-        tile, tree, side, set_no, size, depth, labels = leaves
+        tile, tree, side, set_no, circle, size, depth, labels = leaves
         own = labels[np.arange(len(tile)), tree]
         below_prefix = (np.uint64(1) << (8 * (HEIGHT - depth)).astype(np.uint64)) - 1
         standing = np.argsort(np.lexsort((set_no, size)))
         for seeker, met in _walk_outwards(tile, own, below_prefix):
             may_pair = (standing[seeker] < standing[met]) & (side[seeker] + side[met] == 0)
-            may_pair &= self.is_similar(size[seeker], size[met])
+            may_pair &= (circle[seeker] != circle[met]) & self.is_similar(size[seeker], size[met])
             seeker, met = seeker[may_pair], met[may_pair]
             differences = labels.take(seeker, axis=0) ^ labels.take(met, axis=0)
             is_first = (differences <= below_prefix[seeker, None]).argmax(axis=1) == tree[seeker]
