@@ -37,6 +37,7 @@ from tillhouse.llm.tasks import (
     map_batches,
     map_texts,
     numbers_of,
+    store_step,
 )
 from tillhouse.llm.texts import Texts
 from tillhouse.operators.components import connected_components
@@ -76,14 +77,14 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 def _classify(docs: DataFrame, forest: Forest, closeness: Fraction) -> DataFrame:
     """Classes and links, where the sets that have this ``closeness`` to the same hub all count as linked."""
     sketches = materialize(_sketch(docs, forest))
-    sets = materialize(_distinct_sets(sketches))
-    subtrees = materialize(_entries(sets, forest).groupBy("subtree").agg(*named(**_LOAD)).where("sets > 1"))
+    sets = store_step(_distinct_sets(sketches))
+    subtrees = store_step(_entries(sets, forest).groupBy("subtree").agg(*named(**_LOAD)).where("sets > 1"))
     circles = _circles(docs, sets, subtrees, forest, closeness)
     leaves = _leaves(sets, subtrees, circles, forest)
-    involved = materialize(map_batches(gather_by(leaves, "tile"), partial(_keep_involved, forest), leaves.schema))
+    involved = store_step(map_batches(gather_by(leaves, "tile"), partial(_keep_involved, forest), leaves.schema))
     tiles = gather_by(_with_texts(involved, docs), "tile", "doc_id")
     verified = map_batches(tiles, partial(_verify, forest), "set_no long, node long, lower long, links long")
-    links = materialize(verified.unionByName(circle_links(circles)))
+    links = store_step(verified.unionByName(circle_links(circles)))
 
     leaders = connected_components(links.where("lower < node").select("node", "lower"))
     classes = (
@@ -150,7 +151,7 @@ def _circles(docs: DataFrame, sets: DataFrame, subtrees: DataFrame, forest: Fore
         return small_frame(docs.sparkSession, [], CIRCLE_SCHEMA)
     hubs = choose_hubs(_in_subtrees(_entries(sets, forest), materialize(crowded)))
     members = materialize(hubs.join(sets.select("set_no", "doc_id", "tag", "copies"), "set_no"))
-    return form_circles(materialize(_with_texts(members, docs)), forest.shingle_words, closeness)
+    return form_circles(store_step(_with_texts(members, docs)), forest.shingle_words, closeness)
 
 
 def _layouts(subtrees: DataFrame, encircled: DataFrame) -> DataFrame:
