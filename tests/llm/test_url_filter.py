@@ -1,6 +1,9 @@
 """The URL list by hand-worked cases, and the mined rules against a brute-force count and search."""
 
+import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -34,6 +37,32 @@ def tokens(url: str | None) -> set[str]:
     return {f"{name}:{word}" for name, part in named for word in re.findall(r"[^\W_]+", part)}
 
 
+def rules_by_hand(labelled: list[tuple], mining: Mining = Mining()) -> list[tuple]:
+    """The rules in their order, from a count of every combination of every URL's frequent tokens."""
+    examples = [(tokens(url), label) for url, label in labelled if label]
+    needed = max(mining.fewest_urls, mining.least_support * len(examples))
+    uses, counts = Counter(token for found, _ in examples for token in found), Counter()
+    for found, label in examples:
+        frequent = sorted(token for token in found if uses[token] >= needed)
+        counts.update((some, label) for size in range(len(frequent)) for some in combinations(frequent, size + 1))
+
+    def confidence(some: tuple, verdict: str) -> float:
+        return counts[some, verdict] / max(1, counts[some, "allow"] + counts[some, "block"])
+
+    rules = [
+        (list(some), verdict, share, support)
+        for (some, verdict), support in counts.items()
+        if support >= needed and (share := confidence(some, verdict)) >= mining.least_confidence
+        if all(confidence(fewer, verdict) < share for fewer in combinations(some, len(some) - 1))
+    ]
+    rules.sort(key=lambda rule: (-rule[2], -rule[3], len(rule[0]), rule[1] != "block", rule[0]))
+    return [(*rule, position) for position, rule in enumerate(rules, start=1)]
+
+
+def in_order(rules) -> list[tuple]:
+    return [tuple(row) for row in rules.orderBy("position").collect()]
+
+
 @pytest.fixture(scope="module")
 def labelled() -> list[tuple]:
     """Neither "free" nor "spins" is bad alone; "ads" is mostly bad, and "rare" always but seldom."""
@@ -67,6 +96,32 @@ def test_rules_are_confident_frequent_and_exactly_counted(rules, labelled):
         assert rule.confidence == rule.support / len(labels) >= Mining.least_confidence
 
 
+@pytest.mark.parametrize("tracking", ["?utm_source=feed&page=2&ref=x", "?utm_source=feed&page=2&ref=x&a=b&c"])
+def test_tracking_parameters_hide_no_rule(spark, corpus, labelled, tracking):
+    tracked = [(url and url + tracking, label) for url, label in labelled]
+    rules = mine_url_rules(small_frame(spark, tracked, LABELLED))
+    assert filter_urls(corpus([(1, "http://free.new/spins")], PAGES), [], rules).first().verdict == "block"
+    assert in_order(rules) == rules_by_hand(tracked)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_short_and_long_urls_together_give_every_rule(spark):
+    chance, rows = random.Random(0), []
+    for _ in range(200):
+        words = {word for word in "abcdefg" if chance.random() < 0.6}
+        is_bad = (words >= set("abc") or words >= set("efg")) != (chance.random() < 0.05)
+        url = f"http://site.test/{'/'.join(sorted(words))}{chance.choice(['', '?utm_source=feed&page=2&ref=x'])}"
+        rows.append((url, "block" if is_bad else "allow"))
+    assert {len(tokens(url)) > 12 for url, _ in rows} == {True, False}
+    assert in_order(mine_url_rules(small_frame(spark, rows, LABELLED))) == rules_by_hand(rows)
+
+
+def test_sixty_shared_tokens_are_not_tried_in_all_combinations(spark, labelled):
+    plain = [(url, label) for url, label in labelled if url]
+    tracked = [(f"{url}?{'&'.join(f'p{n}' for n in range(60))}", label) for url, label in plain]
+    assert in_order(mine_url_rules(small_frame(spark, tracked, LABELLED))) == rules_by_hand(plain)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_index_finds_the_first_rule_that_fits(corpus, rules):
     urls = ["http://FREE.new/x/spins", "http://free.new/", "http://free.dance/spins", "http://spins.new/free", None, ""]

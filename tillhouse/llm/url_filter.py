@@ -6,8 +6,10 @@ Mining" (KDD 1998). Everything here runs in the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -27,6 +29,11 @@ _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 _TOKEN = r"[\p{L}\p{N}]+"
 
+_RULE = ["antecedent", "verdict"]
+
+# A rule's antecedent with each of its tokens left out in turn.
+_SHORTENED = "transform(antecedent, token -> array_remove(antecedent, token))"
+
 
 class ListEntry(NamedTuple):
     """Fits URLs on ``host`` or a subdomain of it whose path starts with ``path``."""
@@ -77,16 +84,15 @@ def apply_list(pages: DataFrame, entries: Iterable[ListEntry]) -> DataFrame:
 class Mining:
     """What a rule must reach, and the bounds on the search for rules and on the model.
 
-    A rule needs ``least_support`` of all labelled URLs, and ``fewest_urls`` at least. FP-growth proposes rules
-    from a sample of about ``sample_rows`` URLs. As a URL has exponentially many combinations of tokens, each offers
-    its ``tokens_per_url`` most telling ones among the ``most_tokens`` most frequent.
+    A rule needs ``least_support`` of all labelled URLs, and ``fewest_urls`` at least. FP-growth lists all frequent
+    combinations of a URL's tokens, which are exponentially many, so URLs with more than ``short_url_tokens`` frequent
+    tokens are mined in a second pass. That setting divides the work and has no effect on the rules.
     """
 
     least_support: float = 0.005
     fewest_urls: int = 10
     least_confidence: float = 0.95
-    sample_rows: int = 1_000_000
-    tokens_per_url: int = 8
+    short_url_tokens: int = 12
     most_tokens: int = 2000
     most_rules: int = 10_000
 
@@ -95,40 +101,93 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules from rows of ``url`` and ``verdict``; rows with a verdict other than allow and block are ignored.
 
     A rule has ``antecedent`` (tokens that a URL must all have), ``verdict``, ``confidence``, ``support`` (in URLs)
-    and its ``position`` by precedence. Confidence and support are counted on all labelled URLs and all their tokens.
+    and its ``position`` by precedence. Rules are sought and counted on all labelled URLs and all their tokens.
     """
     usable = labelled.where(one_of("verdict", (ALLOW, BLOCK)))
     examples = materialize(usable.select(*named(label="verdict", tokens=_tokens_among())))
-    total = examples.count()
-    needed = max(mining.fewest_urls, mining.least_support * total)
-    proposed = _ranked(_most_general(_propose(examples, total, needed, mining)), mining)
-
-    relevant = f"filter(tokens, token -> {one_of('token', _vocabulary(proposed))})"
-    profiles = examples.groupBy("label", *named(tokens=relevant)).agg(*named(urls="count(*)"))
+    needed = max(1, mining.fewest_urls, ceil(mining.least_support * examples.count()))
+    uses = examples.selectExpr("explode(tokens) AS token").groupBy("token").count()
+    frequent = uses.where(f"count >= {needed}").orderBy(F.desc("count"), "token").limit(mining.most_tokens).collect()
+    is_frequent = one_of("token", (row.token for row in frequent))
+    examples = examples.select("label", *named(tokens=f"filter(tokens, token -> {is_frequent})"))
+    profiles = materialize(examples.groupBy("label", "tokens").agg(*named(urls="count(*)")))
+
+    # A rule that fits no long URL has the same counts without them, so the two passes together miss none.
+    is_long = f"size(tokens) > {mining.short_url_tokens}"
+    of_short = _propose(examples.where(f"NOT {is_long}"), needed, mining)
+    of_long = _propose_for_long(profiles, is_long, needed, mining)
+    proposed = materialize(reduce(DataFrame.unionByName, of_long, of_short))
+
+    compared = proposed.select("verdict", *named(antecedent=f"explode(array_append({_SHORTENED}, antecedent))"))
     agreeing = "sum(if(label = verdict, urls, 0))"
-    counted = _matches(profiles, proposed).groupBy("antecedent", "verdict")
+    counted = _matches(profiles, compared.distinct()).groupBy(*_RULE)
     rules = counted.agg(*named(confidence=f"{agreeing} / sum(urls)", support=agreeing))
-    return _ranked(rules.where(f"confidence >= {mining.least_confidence} AND support >= {needed}"), mining)
+    sound = materialize(rules.where(f"confidence >= {mining.least_confidence} AND support >= {needed}"))
+    return _ranked(_most_general(sound).join(proposed, _RULE, "left_semi"), mining)
 
 
-def _propose(examples: DataFrame, total: int, needed: float, mining: Mining) -> DataFrame:
+def _propose(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
     """FP-growth's confident rules that conclude a verdict."""
-    uses = examples.selectExpr("label", "explode(tokens) AS token").groupBy("token")
-    tokens = uses.agg(*named(urls="count(*)", leaning=f"abs(avg(int(label = '{BLOCK}')) - 0.5)"))
-    frequent = tokens.where(f"urls >= {needed}").orderBy(F.desc("urls"), "token").limit(mining.most_tokens).collect()
-    telling = array(literal(row.token) for row in sorted(frequent, key=lambda row: (-row.leaning, row.token)))
-    items = f"array_append(slice(array_intersect({telling}, tokens), 1, {mining.tokens_per_url}), label) AS items"
-    sample = examples.sample(min(1.0, mining.sample_rows / max(total, 1)), seed=0).selectExpr(items)
-    miner = FPGrowth(minSupport=min(1.0, needed / max(total, 1)), minConfidence=mining.least_confidence)
-    rules = miner.fit(sample).associationRules.where(one_of("consequent[0]", (ALLOW, BLOCK)))
-    return materialize(
-        rules.selectExpr("sort_array(antecedent) AS antecedent", "consequent[0] AS verdict", "confidence", "support")
+    # FP-growth rounds its share up to whole URLs; half a URL less keeps a rounding error from asking for one more.
+    share = (needed - 0.5) / max(examples.count(), needed)
+    miner = FPGrowth(minSupport=share, minConfidence=mining.least_confidence)
+    rules = miner.fit(examples.selectExpr("array_append(tokens, label) AS items")).associationRules
+    concluding = rules.where(one_of("consequent[0]", (ALLOW, BLOCK)))
+    return concluding.selectExpr("sort_array(antecedent) AS antecedent", "consequent[0] AS verdict")
+
+
+def _propose_for_long(profiles: DataFrame, is_long: str, needed: int, mining: Mining) -> Iterator[DataFrame]:
+    """The confident rules that fit a long URL, grown by one token per step and counted on all URLs.
+
+    Each token of a rule must exclude a URL of the other verdict that the remaining tokens let in. If one does not,
+    the rule and all its extensions are at least as confident without it, so the search ends there at no loss.
+    """
+    if profiles.where(is_long).isEmpty():
+        return
+    verdicts = f"explode({array(map(literal, (ALLOW, BLOCK)))}) AS verdict"
+    sums = named(support="sum(support)", against="sum(against)", fits_long="any(fits_long)")
+    # A branch stands for the URLs that have all of a ``stem`` and the same ``tokens`` with which to extend it.
+    branches = profiles.selectExpr("*", verdicts).select(
+        "verdict",
+        "tokens",
+        *named(
+            stem="cast(array() AS array<string>)",
+            support="if(label = verdict, urls, 0)",
+            against="if(label = verdict, 0, urls)",
+            fits_long=is_long,
+        ),
     )
+    growing = None
+    while not branches.isEmpty():
+        counted = branches.selectExpr("*", "explode(tokens) AS token").groupBy("verdict", "stem", "token").agg(*sums)
+        frequent = counted.where(f"fits_long AND support >= {needed}")
+        rules = frequent.select("*", *named(antecedent="array_append(stem, token)"))
+        rules = materialize(rules if growing is None else _without_idle_tokens(rules, growing))
+        yield rules.where(f"support / (support + against) >= {mining.least_confidence}").select(*_RULE)
+
+        growing = rules.where("against > 0")
+        onward = materialize(growing.groupBy("verdict", "stem").agg(*named(onward="collect_list(token)")))
+        extended = (
+            spread_join(branches, onward, ["verdict", "stem"], spread_by=["tokens"])
+            .withColumn("tokens", F.expr("sort_array(array_intersect(tokens, onward))"))
+            .selectExpr("*", "posexplode(tokens) AS (place, token)")
+            .withColumn("stem", F.expr("array_append(stem, token)"))
+            .withColumn("tokens", F.expr("slice(tokens, place + 2, size(tokens))"))
+        )
+        branches = materialize(extended.where("size(tokens) > 0").groupBy("verdict", "stem", "tokens").agg(*sums))
+
+
+def _without_idle_tokens(rules: DataFrame, shorter_rules: DataFrame) -> DataFrame:
+    """The rules that, whichever token is left out, become one of ``shorter_rules`` with more URLs against it."""
+    general = shorter_rules.selectExpr("antecedent AS shorter", "verdict", "against AS without")
+    pairs = rules.selectExpr("*", f"explode({_SHORTENED}) AS shorter").join(general, ["shorter", "verdict"])
+    telling = pairs.where("without > against").groupBy(*rules.columns).count()
+    return telling.where("count = size(antecedent)").drop("count")
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
     """Drop each rule that is no more confident than it is with one of its tokens left out."""
-    shortened = "explode(transform(antecedent, token -> array_remove(antecedent, token))) AS shorter"
+    shortened = f"explode({_SHORTENED}) AS shorter"
     general = rules.selectExpr("antecedent AS shorter", "verdict", "confidence AS without")
     needless = rules.selectExpr("*", shortened).join(general, ["shorter", "verdict"]).where("without >= confidence")
     return rules.join(needless.select("antecedent", "verdict"), ["antecedent", "verdict"], "left_anti")
