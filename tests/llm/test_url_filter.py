@@ -122,6 +122,17 @@ def test_sixty_shared_tokens_are_not_tried_in_all_combinations(spark, labelled):
     assert in_order(mine_url_rules(small_frame(spark, tracked, LABELLED))) == rules_by_hand(plain)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_every_frequent_token_is_mined_and_every_rule_kept(spark, corpus):
+    sites = [(f"http://site{n}.test/", "block" if n % 2 else "allow") for n in range(10_100)]
+    mining = Mining(least_support=0, fewest_urls=2)
+    rules = mine_url_rules(small_frame(spark, sites * 2, LABELLED), mining)
+    assert rules.count() == len(sites)
+    assert in_order(rules) == rules_by_hand(sites * 2, mining)
+    judged = filter_urls(corpus([(n, url) for n, (url, _) in enumerate(sites)], PAGES), [], rules, default="none")
+    assert bag(judged.select("page_id", "verdict")) == bag((n, label) for n, (_, label) in enumerate(sites))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_index_finds_the_first_rule_that_fits(corpus, rules):
     urls = ["http://FREE.new/x/spins", "http://free.new/", "http://free.dance/spins", "http://spins.new/free", None, ""]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import array, first_label, literal, named, one_of
 from tillhouse.operators.joins import spread_join
-from tillhouse.operators.ordering import top_rows
+from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.files import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -82,7 +82,7 @@ def apply_list(pages: DataFrame, entries: Iterable[ListEntry]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mining:
-    """What a rule must reach, and the bounds on the search for rules and on the model.
+    """What a rule must reach; nothing else limits the tokens that are tried or the rules that are kept.
 
     A rule needs ``least_support`` of all labelled URLs, and ``fewest_urls`` at least. FP-growth lists all frequent
     combinations of a URL's tokens, which are exponentially many, so URLs with more than ``short_url_tokens`` frequent
@@ -93,8 +93,6 @@ class Mining:
     fewest_urls: int = 10
     least_confidence: float = 0.95
     short_url_tokens: int = 12
-    most_tokens: int = 2000
-    most_rules: int = 10_000
 
 
 def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -107,8 +105,7 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = materialize(usable.select(*named(label="verdict", tokens=_tokens_among())))
     needed = max(1, mining.fewest_urls, ceil(mining.least_support * examples.count()))
     uses = examples.selectExpr("explode(tokens) AS token").groupBy("token").count()
-    frequent = uses.where(f"count >= {needed}").orderBy(F.desc("count"), "token").limit(mining.most_tokens).collect()
-    is_frequent = one_of("token", (row.token for row in frequent))
+    is_frequent = one_of("token", (row.token for row in uses.where(f"count >= {needed}").collect()))
     examples = examples.select("label", *named(tokens=f"filter(tokens, token -> {is_frequent})"))
     profiles = materialize(examples.groupBy("label", "tokens").agg(*named(urls="count(*)")))
 
@@ -123,7 +120,7 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     counted = _matches(profiles, compared.distinct()).groupBy(*_RULE)
     rules = counted.agg(*named(confidence=f"{agreeing} / sum(urls)", support=agreeing))
     sound = materialize(rules.where(f"confidence >= {mining.least_confidence} AND support >= {needed}"))
-    return _ranked(_most_general(sound).join(proposed, _RULE, "left_semi"), mining)
+    return _ranked(_most_general(sound).join(proposed, _RULE, "left_semi"))
 
 
 def _propose(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
@@ -193,24 +190,26 @@ def _most_general(rules: DataFrame) -> DataFrame:
     return rules.join(needless.select("antecedent", "verdict"), ["antecedent", "verdict"], "left_anti")
 
 
-def _ranked(rules: DataFrame, mining: Mining) -> DataFrame:
-    precedence = [F.desc("confidence"), F.desc("support"), F.size("antecedent"), F.desc("verdict"), F.col("antecedent")]
-    return materialize(top_rows(rules, precedence, mining.most_rules))
+def _ranked(rules: DataFrame) -> DataFrame:
+    precedence = f"struct(-confidence, -support, size(antecedent), verdict != '{BLOCK}', antecedent)"
+    keyed = materialize(rules).select("*", *named(precedence=precedence))
+    return number_rows(keyed, ["precedence"], "position").drop("precedence")
 
 
 def _vocabulary(rules: DataFrame) -> list[str]:
-    return sorted({token for row in rules.select("antecedent").collect() for token in row.antecedent})
+    return sorted(row.token for row in rules.selectExpr("explode(antecedent) AS token").distinct().collect())
 
 
 def _matches(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each row with the rules that its ``tokens`` satisfy.
 
-    The inverted index lists each rule once, under that token of its own which the fewest rules have.
+    The inverted index lists each rule once, under that token of its own which the fewest rules have. It is joined
+    by shuffle when it is too large to broadcast.
     """
     postings = rules.selectExpr("struct(*) AS rule", "explode(antecedent) AS token")
     rarest = postings.join(F.broadcast(postings.groupBy("token").count()), "token").groupBy("rule")
-    index = rarest.agg(*named(token="min(struct(count, token)).token")).select("token", "rule.*")
-    probed = profiles.selectExpr("*", "explode(tokens) AS token").join(F.broadcast(index), "token")
+    index = materialize(rarest.agg(*named(token="min(struct(count, token)).token")).select("token", "rule.*"))
+    probed = spread_join(profiles.selectExpr("*", "explode(tokens) AS token"), index, ["token"], spread_by=["tokens"])
     return probed.where("size(array_except(antecedent, tokens)) = 0").drop("token")
 
 
