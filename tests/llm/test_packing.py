@@ -14,6 +14,7 @@ from tests.llm.samples import as_texts, bag, odd_documents, prose
 from tillhouse.llm.packing import BestFit, assemble_sequences, cut_pieces, pack_pieces
 from tillhouse.llm.queries import PACKING_VOCABULARY, packed_pieces
 from tillhouse.llm.token_ids import Encoder, vocabulary_file
+from tillhouse.sources.tables import small_frame
 
 AWKWARD_PARTS = [*"ab1'é中😀 \n\t\x0b\x1c\x85  .", "'s", "'ll", "  ", "<|endoftext|>"]
 
@@ -58,6 +59,15 @@ def test_the_tree_finds_the_tightest_sequence(case):
         used[sequence] += length
 
 
+@given(st.lists(st.tuples(st.integers(1, 33), st.integers(1, 40)), max_size=20))
+def test_placing_many_at_once_equals_placing_one_by_one(counts):
+    at_once, singly = BestFit(33), BestFit(33)
+    for length, count in counts:
+        runs = at_once.place_all(length, count)
+        places = [(n, run.offset + k * length) for run in runs for n in run.sequences for k in range(run.each)]
+        assert places == [singly.place(length) for _ in range(count)]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS), max_size=15).map("".join), max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole(encoders, texts):
@@ -78,6 +88,21 @@ def test_round_trip_through_several_pools(corpus, tokenizer):
         assert crc32(np.array(sequences[row.sequence_id][row.offset :][: row.length], "<u4")) == row.ids_crc32
 
 
+def test_many_pools_pack_as_tightly_as_one_search_over_all_pieces(spark):
+    lengths, used, expected = np.random.default_rng(0).integers(1, 65, 600).tolist(), [], {}
+    for doc_id, length in sorted(enumerate(lengths), key=lambda piece: -piece[1]):
+        expected[doc_id] = max((n for n in used if n + length <= 64), default=0)
+        if expected[doc_id]:
+            used.remove(expected[doc_id])
+        used.append(expected[doc_id] + length)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    pieces = small_frame(spark, [(n, 0, 0, length, 0) for n, length in enumerate(lengths)], schema)
+    rows = pack_pieces(pieces, 64, pool_pieces=20).collect()
+    assert len(filled_lengths(rows)) == len(used)
+    assert {row.doc_id: row.offset for row in rows} == expected
+    assert bag(rows) == bag(pack_pieces(pieces, 64))
+
+
 def test_an_empty_corpus(corpus):
     assert pack_pieces(cut_pieces(corpus([]), vocabulary_file(PACKING_VOCABULARY), 64), 64).count() == 0
 

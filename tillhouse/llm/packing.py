@@ -7,6 +7,7 @@ Only documents longer than a sequence are cut. See Ding et al., "Fewer Truncatio
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -14,14 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_array, offsets_of, ranges
-from tillhouse.llm.tasks import Batches, Columns, columns_of, gather_by, groups, map_batches, text_blocks, text_rows
+from tillhouse.llm.tasks import Batches, Columns, columns_of, map_batches, numbers_of, text_blocks, text_rows
 from tillhouse.llm.token_ids import TOKEN_ID, Encoder
+from tillhouse.operators.ordering import number_in_place
 from tillhouse.sources.files import Location, materialize
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
-# A sequence's id is its pool's number times this, plus its number in the pool.
-_POOL_ID_STEP = 1 << 36
+
+class Run(NamedTuple):
+    """Equally long pieces, of which the ``sequences`` in turn take ``each``, from ``offset`` on."""
+
+    sequences: range
+    each: int
+    offset: int
 
 
 class BestFit:
@@ -32,21 +39,39 @@ class BestFit:
         self.opened = 0
         self._first_leaf = 1 << capacity.bit_length()
         self._occurs = [False] * (2 * self._first_leaf)
-        self._with_room: dict[int, list[int]] = {}
+        self._with_room: dict[int, list[range]] = {}
 
     def place(self, length: int) -> tuple[int, int]:
         """Put a piece into the fullest sequence that holds it, or a new one; returns the sequence and the offset."""
-        room = self._tightest(length)
-        if room is None:
-            sequence, room = self.opened, self.capacity
-            self.opened += 1
-        else:
-            sequence = self._with_room[room].pop()
+        [run] = self.place_all(length, 1)
+        return run.sequences[0], run.offset
+
+    def place_all(self, length: int, count: int) -> list[Run]:
+        """Place ``count`` pieces as if one by one. Sequences that fare alike move as one range, however many."""
+        runs = []
+        while count:
+            room = self._tightest(length) or self.capacity
+            each = min(count, room // length)
+            taken = self._take(room, count // each)
+            self._put(room - each * length, taken)
+            runs.append(Run(taken, each, self.capacity - room))
+            count -= each * len(taken)
+        return runs
+
+    def _take(self, room: int, most: int) -> range:
+        """Up to ``most`` sequences with this free capacity, those that came to it last first."""
+        if room == self.capacity:
+            self.opened += most
+            return range(self.opened - most, self.opened)
+        latest = self._with_room[room].pop()
+        self._refresh(room)
+        self._put(room, latest[:-most])
+        return latest[-most:][::-1]
+
+    def _put(self, room: int, sequences: range) -> None:
+        if room and sequences:
+            self._with_room.setdefault(room, []).append(sequences)
             self._refresh(room)
-        if room > length:
-            self._with_room.setdefault(room - length, []).append(sequence)
-            self._refresh(room - length)
-        return sequence, self.capacity - room
 
     def _tightest(self, length: int) -> int | None:
         """The least free capacity from ``length`` up: climb to the next marked subtree, then descend on its left."""
@@ -103,23 +128,28 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int, *, pool_pieces: int = 100_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the result of :func:`cut_pieces`.
 
-    Pieces are dealt by a hash into pools of about ``pool_pieces``, which thus all have the corpus's mix of lengths.
-    Spark sorts each pool, longest first and ties by ``doc_id``, and a task places its pieces as they stream by.
+    This is best-fit decreasing over all pieces, longest first and ties by ``doc_id``. Its course depends only on how
+    many pieces have each length, so it is planned from at most ``capacity`` counts, and every piece then finds its
+    place by its number in that order. Tasks sort pools of about ``pool_pieces``, which has no effect on the result.
     """
+    stored, packer = materialize(pieces), BestFit(capacity)
+    counts = sorted(stored.groupBy("length").count().collect(), reverse=True)
+    runs = [run for length, count in counts for run in packer.place_all(length, count)]
+    plan = np.array([(run.sequences.start, run.sequences.step, run.each, run.offset) for run in runs], np.int64)
+    starts = offsets_of(np.array([len(run.sequences) * run.each for run in runs], np.int64))
 
     def place(batches: Batches) -> Iterator[Columns]:
-        for pool in groups(batches, "pool"):
-            sequences = BestFit(capacity)
-            for batch in pool:
-                numbers, offsets = np.array([sequences.place(n) for n in batch["length"].to_numpy().tolist()]).T
-                ids = batch["pool"].to_numpy() * _POOL_ID_STEP + numbers
-                yield {**columns_of(batch), "sequence_id": ids, "offset": offsets}
-
-    stored = materialize(pieces)
-    pools = max(1, -(-stored.count() // pool_pieces))
-    dealt = stored.withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(pools)))
-    ordered = gather_by(dealt, "pool", F.desc("length"), "doc_id", "piece", "ids_crc32")
-    return map_batches(ordered, place, f"{stored.schema.toDDL()}, sequence_id long, offset long")
+        for batch in batches:
+            numbers, lengths = numbers_of(batch, "_number", "length")
+            found = np.searchsorted(starts, numbers, side="right") - 1
+            first, step, each, offset = plan[found].T
+            turn, earlier = np.divmod(numbers - starts[found], each)
+            yield {**columns_of(batch), "sequence_id": first + step * turn, "offset": offset + earlier * lengths}
+
+    pools, order = max(1, -(-int(starts[-1]) // pool_pieces)), ["_room", "doc_id", "piece", "ids_crc32"]
+    dealt = stored.withColumn("_room", capacity - F.col("length")).repartitionByRange(pools, *order)
+    numbered = number_in_place(dealt, order, "_number", after=-1).drop("_room")
+    return map_batches(numbered, place, f"{stored.schema.toDDL()}, sequence_id long, offset long")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
