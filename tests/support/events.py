@@ -15,6 +15,11 @@ class Events(list[dict]):
         tasks = (event["Task Metrics"] for event in self if "Task Metrics" in event)
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
+    def most_rows_received(self) -> int:
+        """The most rows that one task read from a shuffle."""
+        tasks = (event["Task Metrics"] for event in self if "Task Metrics" in event)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
     def scans(self, table: str) -> list[dict[str, str]]:
         """The ``PushedFilters``, ``ReadSchema`` and so on of every planned scan of a table, eager ones too."""
 

@@ -4,9 +4,11 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_rows
+from tests.support.events import logged_events
 from tests.support.stops import Stopped, stop_before
 from tillhouse.plans.upkeep import compact_facts, fact_months
 from tillhouse.sources.tables import small_frame
@@ -60,3 +62,23 @@ def test_files_of_other_runs_are_listed_and_left(spark, warehouse, tmp_path):
     needless = compact_facts(inherited, keep_states=0)
     assert [Path(folder).name for folder in needless if Path(folder).exists()] == ["part=first", "part=second"]
     assert_rows(inherited["fact_sales"], warehouse["fact_sales"].collect())
+
+
+def test_months_that_would_fit_one_file_together_do_not_share_a_task(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "root")
+    append(warehouse, "year", *((n, 20240101 + n % 12 * 100, 1) for n in range(1200)))
+    with logged_events(spark, tmp_path / "events") as events:
+        compact_facts(warehouse)
+    assert events.most_rows_received() == 100
+    assert_rows(fact_months(warehouse).select("fact_rows", "data_files"), [(100, 1)] * 12)
+
+
+def test_only_a_month_beyond_the_file_size_is_cut_and_every_file_is_sorted(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    append(warehouse, "both", *((n, (20240628 if n < 50 else 20240528) - n % 28, 1) for n in range(3000)))
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    compact_facts(warehouse, file_bytes=stored // 3, keep_states=0)
+    assert_rows(fact_months(warehouse).select("sale_month", "fact_rows", "data_files"), [(MAY, 2950, 3), (JUNE, 50, 1)])
+    for file in tmp_path.rglob("*.parquet"):
+        days = pq.ParquetFile(file).read()["date_key"].to_pylist()
+        assert days == sorted(days)
