@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import made_up
 from tests.support.compare import table
-from tillhouse.operators import joins, ordering
+from tillhouse.operators import findings, joins, ordering
 from tillhouse.session import build_session
 from tillhouse.sources import objects
 
@@ -58,6 +58,7 @@ def empty(write_tables: Callable[..., Path]) -> Path:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths meant for large ones: no broadcast, salted keys, many partitions."""
+    monkeypatch.setattr(findings, "COPIED_FEED_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)
     monkeypatch.setattr(objects, "LARGE_OBJECT_BYTES", 2000)

@@ -15,6 +15,10 @@ class Events(list[dict]):
         tasks = (event["Task Metrics"] for event in self if "Task Metrics" in event)
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
+    def written_rows(self) -> int:
+        tasks = (event["Task Metrics"] for event in self if "Task Metrics" in event)
+        return sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
     def most_rows_received(self) -> int:
         """The most rows that one task read from a shuffle."""
         tasks = (event["Task Metrics"] for event in self if "Task Metrics" in event)
