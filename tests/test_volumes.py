@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
@@ -18,8 +19,8 @@ from tillhouse.plans import gate_reports
 from tillhouse.plans.gate import Gate
 from tillhouse.settings.files import load_rules
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.landing import FeedTables, LandingZone
-from tillhouse.sources.tables import read_feeds
+from tillhouse.sources.landing import FILE_STAMP, LISTED_STAMPS, FeedTables, LandingZone, stamp_among
+from tillhouse.sources.tables import read_feeds, small_frame
 from tillhouse.sources.warehouse import Warehouse
 
 PAYMENT_RULES = [rule for rule in load_rules() if rule.rule_name == "payment_method_enum"]
@@ -91,3 +92,11 @@ def test_rows_are_shuffled_for_publishing_only_if_their_partitions_overlap(spark
     assert (events.shuffled_rows() < 100) == ("7000" in row_id)
     received = landing.extract(BATCHES).feeds[SALES]
     assert_rows(received.selectExpr("count(*)", "count_if(row_id = int(sale_id) + 1)"), [(30_000, 30_000)])
+
+
+@pytest.mark.parametrize("count", [LISTED_STAMPS, LISTED_STAMPS + 1])
+def test_stamps_of_few_batches_are_not_formatted_row_by_row(spark, count):
+    batches = [BATCHES[0] + timedelta(seconds=2.5 * n) for n in range(count)]
+    rows = small_frame(spark, zip(batches), "batch_ts timestamp_ntz")
+    assert rows.where(f"{stamp_among(batches)} = {FILE_STAMP}").count() == count
+    assert (FILE_STAMP in stamp_among(batches)) == (count > LISTED_STAMPS)

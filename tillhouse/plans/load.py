@@ -19,6 +19,7 @@ from tillhouse.clock import REPORT_DATE, now
 from tillhouse.entities import DIMENSIONS, ENTITIES, SALES
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.functions.sql import first_label, literal, named
+from tillhouse.functions.times import whole_seconds
 from tillhouse.plans.audit import check_loaded_warehouse, check_staging
 from tillhouse.plans.gate import Gate
 from tillhouse.plans.journal import WAREHOUSE_LOAD, FileOutcome, Journal, Run
@@ -28,7 +29,7 @@ from tillhouse.plans.steps import extend_calendar, load_staged
 from tillhouse.session import map_together, run_together
 from tillhouse.settings.model import STANDARD_POLICY, Contract, Policy, declared_entities, read_contracts, read_rules
 from tillhouse.sources.files import Location, scratch_scope
-from tillhouse.sources.landing import Deliveries, FeedTables, LandingZone, complete_batches
+from tillhouse.sources.landing import Deliveries, FeedTables, LandingZone, complete_batches, stamp_among
 from tillhouse.sources.objects import WAITING_BUCKET
 from tillhouse.sources.tables import Source, read_feeds, small_frame
 from tillhouse.sources.warehouse import FILE_OUTCOME_SCHEMA, Warehouse
@@ -141,7 +142,7 @@ class Loader:
 
     def _store(self, run: Run, validation: Validation, files: Sequence[FileOutcome]) -> list[FileOutcome]:
         warehouse, spark = self.warehouse, self.warehouse.spark
-        staged = stage(validation.checked, warehouse, run.label)
+        staged = stage(validation.checked, warehouse, run.label, whole_seconds(stamp_among(run.batches)))
         load = {e: partial(load_staged, warehouse, e, staged[e], run.label, files) for e in ENTITIES}
         customers, products, *_ = run_together(
             spark,
