@@ -9,9 +9,10 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.events import logged_events
 from tests.support.made_up import BATCHES, customer, feed, product, sale
-from tillhouse.entities import SALES
+from tillhouse.entities import DIMENSIONS, SALES
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators import findings, joins
+from tillhouse.operators.facts import key_timeline, new_facts
 from tillhouse.operators.keys import KeyTests
 from tillhouse.operators.profile import column_profile
 from tillhouse.operators.rules import apply_rules
@@ -100,3 +101,19 @@ def test_stamps_of_few_batches_are_not_formatted_row_by_row(spark, count):
     rows = small_frame(spark, zip(batches), "batch_ts timestamp_ntz")
     assert rows.where(f"{stamp_among(batches)} = {FILE_STAMP}").count() == count
     assert (FILE_STAMP in stamp_among(batches)) == (count > LISTED_STAMPS)
+
+
+def test_a_sale_is_shuffled_once_per_parent_and_once_by_its_id(spark, as_if_large, tmp_path):
+    def timeline(entity):
+        columns = {entity.own_id: "string(id)", entity.surrogate_key: "id + 100"}
+        return key_timeline(entity, spark.range(40).select(*named(**columns, is_current="true")))
+
+    warehouse = Warehouse(spark, tmp_path / "root")
+    ids = named(row_id="id", source_id="string(id)", customer_id="string(id % 50)", product_id="string(id % 40)")
+    rows = spark.range(2000).select(*ids, *named(total_amount="20", discount_percent="5", batch_ts=literal(BATCHES[0])))
+    staged = warehouse.staging(SALES).replace(rows)
+    with logged_events(spark, tmp_path / "events") as events:
+        facts = new_facts(staged, warehouse[SALES.table], 0, {e: timeline(e) for e in DIMENSIONS}, BATCHES[0])
+    expected = [(str(n), n % 50 + 100 if n % 50 < 40 else None, n % 40 + 100, 19) for n in range(2000)]
+    assert_rows(facts.select("sale_id", "customer_key", "product_key", "net_amount"), expected)
+    assert events.shuffled_rows() < 4 * 2000

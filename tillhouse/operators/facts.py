@@ -11,7 +11,7 @@ from tillhouse.entities import SALES, Entity
 from tillhouse.functions.retail import discount_amount
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import date_key
-from tillhouse.operators.joins import look_up, screen
+from tillhouse.operators.joins import screen, spread_join
 from tillhouse.operators.ordering import number_in_place
 
 
@@ -42,36 +42,44 @@ def new_facts(
     Each points at the customer and product versions that were current in its own batch, or at null. The facts
     of each partition come sorted by day, so that date filters can skip most of a written file.
     """
-    keys = {
-        key: f"array_max(filter({key}s, k -> k.since IS NULL OR k.since <= batch_ts)).key"
-        for key in (entity.surrogate_key for entity in timelines)
-    }
     declared = [name for name in staged.columns if name in facts.columns and name not in (*SALES.fields, "batch_ts")]
-    sides = [(timeline, [entity.own_id]) for entity, timeline in timelines.items()]
-    priced = look_up(staged, ["batch_ts", "row_id"], sides).select(
-        *named(sale_id="source_id", **keys, date_key=date_key("sale_date")),
+    sales = staged.select(
+        *named(sale_id="source_id", date_key=date_key("sale_date")),
+        *(entity.own_id for entity in timelines),
         "quantity",
         "unit_price",
         "total_amount",
-        *named(
-            discount_percent="coalesce(discount_percent, 0.00)",
-            discount_amount=discount_amount("total_amount", "discount_percent"),
-            net_amount="cast(total_amount - discount_amount AS decimal(12,2))",
-        ),
+        *named(discount_percent="coalesce(discount_percent, 0.00)"),
         "payment_method",
         "store_location",
         "row_hash",
         *declared,
-        *named(created_at=literal(loaded_at)),
         "batch_ts",
         "row_id",
     )
+    for entity, timeline in timelines.items():
+        sales = _with_version_key(sales, entity, timeline)
     # Only those stored ids that the delivery may repeat are shuffled.
     repeated = screen(facts.select("sale_id"), staged.selectExpr("source_id AS sale_id"), "sale_id").distinct()
     unseen = (
-        priced.selectExpr("*", "row_number() OVER (PARTITION BY sale_id ORDER BY batch_ts, row_id) AS delivery_no")
+        sales.selectExpr("*", "row_number() OVER (PARTITION BY sale_id ORDER BY batch_ts, row_id) AS delivery_no")
         .where("delivery_no = 1 AND sale_id IS NOT NULL")
         .drop("row_id", "delivery_no")
         .join(repeated, "sale_id", "left_anti")
     )
-    return number_in_place(unseen, ["date_key", "sale_id"], SALES.surrogate_key, last_key)
+    return number_in_place(unseen, ["date_key", "sale_id"], SALES.surrogate_key, last_key).select(
+        "*",
+        *named(
+            discount_amount=discount_amount("total_amount", "discount_percent"),
+            net_amount="cast(total_amount - discount_amount AS decimal(12,2))",
+            created_at=literal(loaded_at),
+        ),
+    )
+
+
+def _with_version_key(sales: DataFrame, entity: Entity, timeline: DataFrame) -> DataFrame:
+    """Replace a parent's id by its key. Sales are too narrow for matching the ids apart and joining back to pay."""
+    key = entity.surrogate_key
+    in_batch = f"array_max(filter({key}s, k -> k.since IS NULL OR k.since <= batch_ts)).key"
+    joined = spread_join(sales, timeline, [entity.own_id], "left", spread_by=["batch_ts", "row_id"])
+    return joined.select("*", *named(**{key: in_batch})).drop(entity.own_id, f"{key}s")
