@@ -9,13 +9,14 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.events import logged_events
 from tests.support.made_up import BATCHES, customer, feed, product, sale
-from tillhouse.entities import DIMENSIONS, SALES
+from tillhouse.entities import DIMENSIONS, PRODUCTS, SALES
 from tillhouse.functions.sql import literal, named
 from tillhouse.operators import findings, joins
 from tillhouse.operators.facts import key_timeline, new_facts
 from tillhouse.operators.keys import KeyTests
 from tillhouse.operators.profile import column_profile
 from tillhouse.operators.rules import apply_rules
+from tillhouse.operators.scd2 import spliced_versions
 from tillhouse.plans import gate_reports
 from tillhouse.plans.gate import Gate
 from tillhouse.settings.files import load_rules
@@ -117,3 +118,18 @@ def test_a_sale_is_shuffled_once_per_parent_and_once_by_its_id(spark, as_if_larg
     expected = [(str(n), n % 50 + 100 if n % 50 < 40 else None, n % 40 + 100, 19) for n in range(2000)]
     assert_rows(facts.select("sale_id", "customer_key", "product_key", "net_amount"), expected)
     assert events.shuffled_rows() < 4 * 2000
+
+
+def test_splicing_shuffles_only_the_history_of_the_late_ids(spark, as_if_large, tmp_path):
+    def staged(count, batch, row_hash):
+        columns = named(row_id="id", source_id="id", row_hash=literal(row_hash), batch_ts=literal(BATCHES[batch]))
+        return warehouse.staging(PRODUCTS).replace(spark.range(count).select(*columns))
+
+    given = spark.range(5000).select(*named(product_key="id", product_id="id", row_hash="'old'", is_current="true"))
+    warehouse = Warehouse(spark, tmp_path / "root", {PRODUCTS.table: given})
+    late, newer, dimension = staged(3, 0, "new"), staged(5000, 1, "old"), warehouse.dimension(PRODUCTS)
+    with logged_events(spark, tmp_path / "events") as events:
+        added = spliced_versions(PRODUCTS, late, newer, dimension.initial(), dimension.changes.read())
+    expected = [(5000 + 3 * batch + n, str(n), BATCHES[batch], batch == 1) for batch in range(2) for n in range(3)]
+    assert_rows(added.select("product_key", "product_id", "effective_date", "is_current"), expected)
+    assert events.shuffled_rows() < 100
